@@ -107,7 +107,7 @@ def load_hybrid_market_tables(
     )
 
     sold = sales.groupBy("product_id").agg(*named(sales_rows="count(*)", mean_units="avg(units_sold)"))
-    sold = assumed.join(sold, "product_id")
+    sold = materialize(assumed.join(sold, "product_id"))
     averages = derive(sold, avg_price="real_avg_price", avg_daily_units="mean_units")
     inventory = store.replace(INVENTORY_COST, stand_ins.estimate_inventory_cost(averages, seed))
 

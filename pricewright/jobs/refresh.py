@@ -70,8 +70,7 @@ def refresh_daily_sales(
     before, touched = concurrently(store.spark, stored_days, touched_days)
     before = before.selectExpr(*key, "units_sold AS units_before")
     touched = materialize(touched.join(before, key, "left"))
-    emptied = touched.where("units_sold IS NULL")
-    store.upsert(DAILY_SALES, touched.where("units_sold IS NOT NULL"), remove=emptied)
+    store.upsert(DAILY_SALES, touched.where("lines > 0"), remove=touched.where("lines = 0"))
 
     history = touched.selectExpr(*key, "units_before", "true AS is_touched")
     refreshed = store.read(DAILY_SALES).join(history, key, "left")

@@ -1,10 +1,11 @@
 """Working out what a feed of corrections changes in the tables that it applies to."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.functions.expressions import derive, named
 from pricewright.operators.features import with_cost
-from pricewright.operators.orders import attach_order_date, daily_sales
+from pricewright.operators.orders import DAILY_FIGURES, order_dates
 from pricewright.operators.pricing import recommend_prices
 from pricewright.plans.staging import materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
@@ -31,10 +32,6 @@ def latest_corrections(parsed_lines: DataFrame) -> DataFrame:
     )
 
 
-def uncorrected_lines(items: DataFrame, corrections: DataFrame) -> DataFrame:
-    return items.join(corrections, _LINE, "left_anti").select(*ORDER_ITEMS.columns)
-
-
 def merge_order_lines(items: DataFrame, corrections: DataFrame) -> DataFrame:
     """The order lines after ``latest_corrections``, each with its ``origin``.
 
@@ -44,22 +41,35 @@ def merge_order_lines(items: DataFrame, corrections: DataFrame) -> DataFrame:
     applied = corrections.join(replaced, _LINE, "left").selectExpr(
         *ORDER_ITEMS.columns, "if(count IS NULL, 'inserted', 'updated') AS origin"
     )
-    return derive(uncorrected_lines(items, corrections), origin="'kept'").unionByName(applied)
+    kept = items.join(corrections, _LINE, "left_anti")
+    return kept.selectExpr(*ORDER_ITEMS.columns, "'kept' AS origin").unionByName(applied)
 
 
 def corrected_days(items: DataFrame, headers: DataFrame, corrections: DataFrame) -> DataFrame:
     """The product-days that corrections take a line from or give one to, with their new sales.
 
-    ``units_sold`` is null for a day left without lines. Days are recomputed rather than adjusted,
-    so applying the same corrections twice does no harm.
+    ``lines`` is 0 for a day left without any. Days are recomputed rather than adjusted, so applying
+    the same corrections twice does no harm. Only orders from the dates of corrected orders are
+    joined.
     """
-    old_lines = items.join(corrections, _LINE, "left_semi").select(*ORDER_ITEMS.columns)
-    moved = attach_order_date(old_lines.unionByName(corrections), headers)
-    touched = materialize(moved.select(*_DAY).dropna().distinct())
-    lines = uncorrected_lines(items, corrections).unionByName(corrections)
-    # Spark pushes the semi join below the aggregation, so only touched days are summed.
-    recomputed = daily_sales(lines, headers).join(touched, _DAY, "left_semi")
-    return touched.join(recomputed, _DAY, "left")
+    dates = order_dates(headers)
+    corrected_dates = dates.join(corrections, "order_id", "left_semi").select("sale_date").distinct()
+    # The calendar bounds the size of this broadcast.
+    dates = dates.join(F.broadcast(corrected_dates), "sale_date", "left_semi")
+    replaced = corrections.selectExpr(*_LINE, "'replaced' AS change")
+    lines = items.join(replaced, _LINE, "left").unionByName(derive(corrections, change="'new'"))
+    stays = "change IS DISTINCT FROM 'replaced'"
+    counted = derive(
+        lines, order_item_id=f"if({stays}, order_item_id, NULL)", price=f"if({stays}, price, NULL)"
+    )
+    return (
+        counted.where("product_id IS NOT NULL")
+        .join(dates, "order_id")
+        .groupBy(*_DAY)
+        .agg(*named(**DAILY_FIGURES, lines=f"count_if({stays})", changes="count(change)"))
+        .where("changes > 0")
+        .drop("changes")
+    )
 
 
 # An inventory ledger has one row per product in the layout of the update feed. Deleted products

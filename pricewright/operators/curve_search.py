@@ -11,7 +11,7 @@ steepest exponent the first term left out is about 1e-15 of the sum, the size of
 """
 
 import sys
-from math import factorial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,92 +32,112 @@ _CELLS_PER_PASS = 32_768
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class _Fits(NamedTuple):
+    """The best curves for given exponents.
+
+    ``error`` is the squared error less a constant of the group. It ranks exponents as ``gain``
+    does, but is summed from residuals and so keeps its digits where the fits hardly differ.
+    """
+
+    scale: np.ndarray
+    gain: np.ndarray
+    error: np.ndarray
+
+
 class _Cells:
     """The cells of a batch of groups, each group's in ascending order of price."""
 
     def __init__(self, cells: pa.Array):
-        values = cells.flatten().to_numpy(zero_copy_only=False).reshape(-1, _CELL_WIDTH).T
-        self.counts = cells.value_lengths().to_numpy(zero_copy_only=False) // _CELL_WIDTH
+        values = cells.flatten().to_numpy().reshape(-1, _CELL_WIDTH).T.copy()
+        self.counts = cells.value_lengths().to_numpy() // _CELL_WIDTH
         self._starts = np.cumsum(self.counts) - self.counts
-        self._centres = values[0]
+        self._centres, by_rows, by_units = values[0], values[1 : 1 + TERMS], values[1 + TERMS :]
         # Prices are taken relative to the group's lowest, so no power of them overflows.
-        self._rises = values[0] - values[0][np.repeat(self._starts, self.counts)]
-        factorials = np.array([[factorial(term)] for term in range(TERMS)])
-        self._by_rows = np.ascontiguousarray(values[1 : 1 + TERMS] / factorials)
-        self._by_units = np.ascontiguousarray(values[1 + TERMS :] / factorials)
-
-    def gain(self, groups: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        unit_sums, norms = self._sums(groups, steps)
-        return unit_sums**2 / norms
-
-    def scale(self, groups: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        unit_sums, norms = self._sums(groups, steps)
-        lowest = self._centres[self._starts[groups]]
-        return unit_sums / norms * np.exp(-lowest * steps / STEPS_PER_UNIT)
-
-    def _sums(self, groups: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``max(0, Sy)`` and ``Sn`` for each pair of a group and an exponent."""
-        unit_sums, norms = np.empty(len(groups)), np.empty(len(groups))
+        self._rises = self._centres - self._centres[np.repeat(self._starts, self.counts)]
+        self._rows, self._units = by_rows[0], by_units[0]
+        # Taylor coefficients, from the first power of b, of what a cell adds to Sy and Sn beyond
+        # its units and its row count, and of the nearly cancelling difference between the two.
+        powers = np.arange(1, TERMS)[:, None]
+        self._unit_terms = by_units[1:] / np.cumprod(powers, axis=0)
+        self._norm_terms = by_rows[1:] * 2**powers / np.cumprod(powers, axis=0)
+        self._net_terms = 2 * self._unit_terms - self._units / self._rows * self._norm_terms
+
+    def fits(self, groups: np.ndarray, steps: np.ndarray) -> _Fits:
+        """The fit for each pair of a group and an exponent."""
+        results = np.empty((len(_Fits._fields), len(groups)))
         passes = np.cumsum(self.counts[groups]) // _CELLS_PER_PASS
         edges = [*np.flatnonzero(np.diff(passes, prepend=-1)), len(groups)]
         for part in map(slice, edges, edges[1:]):
-            counts = self.counts[groups[part]]
-            firsts = np.cumsum(counts) - counts
-            cell = np.repeat(self._starts[groups[part]] - firsts, counts) + np.arange(counts.sum())
-            b = np.repeat(steps[part] / STEPS_PER_UNIT, counts)
-            power = np.exp(b * self._rises[cell])
-            unit_sums[part] = np.add.reduceat(power * _series(self._by_units, cell, b), firsts)
-            norms[part] = np.add.reduceat(power**2 * _series(self._by_rows, cell, 2 * b), firsts)
-        return np.maximum(unit_sums, 0), norms
-
-
-def _series(coefficients: np.ndarray, cell: np.ndarray, x: np.ndarray) -> np.ndarray:
-    total = coefficients[-1][cell]
-    for coefficient in coefficients[-2::-1]:
-        total *= x
+            results[:, part] = self._one_pass(groups[part], steps[part] / STEPS_PER_UNIT)
+        return _Fits(*results)
+
+    def _one_pass(self, groups: np.ndarray, exponents: np.ndarray) -> _Fits:
+        counts, starts = self.counts[groups], self._starts[groups]
+        firsts = np.cumsum(counts) - counts
+        cell = np.repeat(starts - firsts, counts) + np.arange(counts.sum())
+        b = np.repeat(exponents, counts)
+
+        extra_units = _series(self._unit_terms, cell, b)
+        units = self._units[cell] + extra_units
+        norms = self._rows[cell] + _series(self._norm_terms, cell, b)
+        height = np.exp(b * self._rises[cell])
+        sy = np.maximum(np.add.reduceat(height * units, firsts), 0)
+        scale = sy / np.add.reduceat(height**2 * norms, firsts)
+
+        between = (units - np.repeat(scale, counts) * height * norms) ** 2
+        within = self._units[cell] * _series(self._net_terms, cell, b) + extra_units**2
+        error = np.add.reduceat((between - within) / norms, firsts)
+        return _Fits(scale * np.exp(-exponents * self._centres[starts]), scale * sy, error)
+
+
+def _series(coefficients: np.ndarray, cell: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each cell's polynomial in ``b``, which has no constant term."""
+    total = np.zeros(len(cell))
+    for coefficient in coefficients[::-1]:
         total += coefficient[cell]
+        total *= b
     return total
 
 
 def _best_steps(cells: _Cells, groups: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """The step with the greatest gain for each group, the smallest one on a tie.
+    """The step with the least error for each group, the smallest one on a tie.
 
-    Between two exponents ``w`` apart, the gain exceeds its greater end by at most
+    Between two exponents ``w`` apart, the error falls below its lower end by at most
     ``curvature * w^2 / 8``. Intervals are halved until none could hold a better step, so the
-    optimum is global even where the gain has several peaks.
+    optimum is global even where the error has several valleys.
     """
     owner = np.arange(len(groups))
     low, high = np.full(len(groups), STEEPEST), np.full(len(groups), FLATTEST)
-    at_low, at_high = cells.gain(groups, low), cells.gain(groups, high)
-    best, best_gain = np.where(at_high > at_low, high, low), np.maximum(at_low, at_high)
+    at_low, at_high = cells.fits(groups, low).error, cells.fits(groups, high).error
+    best, least = np.where(at_high < at_low, high, low), np.minimum(at_low, at_high)
     while True:
-        headroom = curvature[owner] * ((high - low) / STEPS_PER_UNIT) ** 2 / 8
-        is_open = (high - low > 1) & (np.maximum(at_low, at_high) + headroom > best_gain[owner])
+        slack = curvature[owner] * ((high - low) / STEPS_PER_UNIT) ** 2 / 8
+        is_open = (high - low > 1) & (np.minimum(at_low, at_high) - slack < least[owner])
         if not is_open.any():
-            return best
-        owner, low, high, at_low, at_high = (x[is_open] for x in (owner, low, high, at_low, at_high))
+            # Where no curve beats a = 0, all exponents tie.
+            return np.where(cells.fits(groups, best).gain > 0, best, STEEPEST)
+        owner, low, high = owner[is_open], low[is_open], high[is_open]
         middle = (low + high) // 2
-        at_middle = cells.gain(groups[owner], middle)
+        at_middle = cells.fits(groups[owner], middle).error
 
-        best[owner[at_middle > best_gain[owner]]] = FLATTEST
-        np.maximum.at(best_gain, owner, at_middle)
-        leads = at_middle == best_gain[owner]
+        best[owner[at_middle < least[owner]]] = FLATTEST
+        np.minimum.at(least, owner, at_middle)
+        leads = at_middle == least[owner]
         np.minimum.at(best, owner[leads], middle[leads])
 
         owner, low, high = np.r_[owner, owner], np.r_[low, middle], np.r_[middle, high]
-        at_low, at_high = np.r_[at_low, at_middle], np.r_[at_middle, at_high]
+        at_low, at_high = np.r_[at_low[is_open], at_middle], np.r_[at_middle, at_high[is_open]]
 
 
 def fit(cells: pa.Array, curvature: pa.Array) -> pa.Array:
     """The best ``a`` and ``b`` of each group, with their ``gain``; zeros for one without cells."""
-    batch = _Cells(cells)
-    curvatures = curvature.to_numpy(zero_copy_only=False)
+    batch, curvatures = _Cells(cells), curvature.to_numpy(zero_copy_only=False)
     a, b, gain = np.zeros((3, len(cells)))
     fittable = np.flatnonzero(batch.counts)
     for start in range(0, len(fittable), _GROUPS_PER_SEARCH):
         groups = fittable[start : start + _GROUPS_PER_SEARCH]
         steps = _best_steps(batch, groups, curvatures[groups])
-        a[groups], gain[groups] = batch.scale(groups, steps), batch.gain(groups, steps)
+        a[groups], gain[groups], _ = batch.fits(groups, steps)
         b[groups] = steps / STEPS_PER_UNIT
     return pa.StructArray.from_arrays([a, b, gain], ["a", "b", "gain"])
 
@@ -126,10 +146,10 @@ def gains_at(cells: pa.Array, steps: pa.Array) -> pa.Array:
     """The gain of each group at each exponent of its list of ``steps``."""
     lengths = steps.value_lengths().to_numpy()
     groups = np.repeat(np.arange(len(steps)), lengths)
-    gains = _Cells(cells).gain(groups, steps.flatten().to_numpy())
+    gains = _Cells(cells).fits(groups, steps.flatten().to_numpy()).gain
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), gains)
 
 
 def scale_at(cells: pa.Array, step: pa.Array) -> pa.Array:
     """The best ``a`` of each group for a given exponent."""
-    return pa.array(_Cells(cells).scale(np.arange(len(step)), step.to_numpy()))
+    return pa.array(_Cells(cells).fits(np.arange(len(step)), step.to_numpy()).scale)

@@ -1,10 +1,11 @@
-"""How far the demand curves can be trusted: on later sales, over time, and pooled by category."""
+"""How far the demand curves hold: on later sales, over time, in promotions and by category."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pricewright.functions.expressions import derive, named
+from pricewright.functions.numeric import money_mean, percent_change
 from pricewright.functions.prices import daily_demand
 from pricewright.operators import curve_search
 from pricewright.operators.curve_search import FLATTEST, STEEPEST, STEPS_PER_UNIT
@@ -74,6 +75,32 @@ def elasticity_drift(sales: DataFrame) -> DataFrame:
     )
 
 
+def promotion_lift(sales: DataFrame) -> DataFrame:
+    """Per product, the units sold on promotion beyond what the promotion's price explains.
+
+    The curve is fitted to the other days only. Products for which that fails are left out, as
+    their price effect is unknown. A large lift means that promotions bias the product's usual curve.
+    """
+    is_promoted = "(trim(promotion_status) RLIKE '(?i)^yes$') IS TRUE"
+    curves = fit_curves(_fittable(sales.where(f"NOT ({is_promoted})")), ["product_id"])
+    promoted = Slices(_fittable(sales.where(is_promoted)), "product_id", SERIES_ORDER)
+    expected = f"sum({daily_demand('price')})"
+    return (
+        promoted.lookup(promoted.rows, curves.where("NOT is_fallback"), "inner")
+        .groupBy("product_id")
+        .agg(
+            *named(
+                promoted_rows="count(*)",
+                regular_price="max(avg_price)",
+                promoted_price=money_mean("price"),
+                promoted_units="sum(units_sold)",
+                expected_units=expected,
+                lift_pct=percent_change("sum(units_sold)", expected),
+            )
+        )
+    )
+
+
 def category_demand_curves(
     sales: DataFrame, products: DataFrame, translation: DataFrame
 ) -> DataFrame:

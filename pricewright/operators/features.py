@@ -17,6 +17,7 @@ from pricewright.operators.sales import (
     with_previous_sale,
 )
 from pricewright.plans.ranking import numbered
+from pricewright.plans.slices import Slices
 from pricewright.plans.staging import materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import PRICING_FEATURES
@@ -71,6 +72,19 @@ def pricing_base(
     return rows.select(*SALE_KEY, "price", "units_sold", "competitor_price", "cost_price")
 
 
+def with_price_ratio(series: Slices, rows: DataFrame) -> DataFrame:
+    """Add the product's means over its whole series, and the row's price relative to that mean."""
+    means = series.rows.groupBy("product_id").agg(*named(**PRODUCT_MEANS))
+    return derive(series.lookup(rows, means), price_ratio=_PRICE_RATIO)
+
+
+def price_ratio(sales: DataFrame) -> DataFrame:
+    """Every dated sale with its price relative to the product's mean price."""
+    series = sales_series(sales)
+    rows = with_price_ratio(series, series.rows)
+    return rows.select(*SALE_KEY, "price", *PRODUCT_MEANS, "price_ratio")
+
+
 def pricing_features(
     sales: DataFrame,
     competitors: DataFrame,
@@ -83,14 +97,12 @@ def pricing_features(
     A shop without an inventory table gets features without a cost column.
     """
     series = sales_series(sales)
-    means = series.rows.groupBy("product_id").agg(*named(**PRODUCT_MEANS))
     moves = derive(with_previous_sale(series), price_elasticity=CLIPPED_ELASTICITY)
-    rows = series.lookup(moves.where("price_elasticity IS NOT NULL"), means)
+    rows = with_price_ratio(series, moves.where("price_elasticity IS NOT NULL"))
     rows = with_market_price(rows, competitor_average(competitors), series.lookup)
     if inventory is not None:
         rows = with_cost(rows, inventory, policy, series.lookup)
-    rows = derive(rows, price_ratio=_PRICE_RATIO)
-    return rows.select(*(name for name in PRICING_FEATURES.columns if name in rows.columns))
+    return rows.selectExpr(*(name for name in PRICING_FEATURES.columns if name in rows.columns))
 
 
 def default_cost(features: DataFrame, policy: PricingPolicy = STANDARD_POLICY) -> DataFrame:

@@ -1,15 +1,15 @@
-"""The linear demand forecast: ordinary least squares from one pass of Spark aggregates.
+"""The linear demand forecast: ordinary least squares from Spark aggregates.
 
-The means and covariances of the seven columns say all that the fit needs, and those of two row
-sets merge exactly. So a model for every quarter of a walk-forward test costs one pass in all.
+The sums and cross products of the seven columns say all that the fit needs, and those of two sets
+of rows simply add. So one aggregation yields the models of all quarters of a walk-forward test.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.functions.expressions import derive, double, named
 from pricewright.functions.numeric import r_squared
@@ -26,43 +26,57 @@ _RANK_TOLERANCE = 1e-12
 
 @dataclass(frozen=True)
 class Moments:
-    """Count, means, population covariances and ranges of some columns."""
+    """Count, sums, cross products and ranges of some columns, measured from an ``origin``.
 
+    With an origin near the means, covariances follow from plain sums without losing digits.
+    """
+
+    origin: np.ndarray
     count: int
-    mean: np.ndarray
-    covariance: np.ndarray
+    sums: np.ndarray
+    products: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
-    @staticmethod
-    def aggregates(names: Sequence[str]) -> list[Column]:
-        def each(function: str) -> str:
-            return f"array({', '.join(f'{function}(double({name}))' for name in names)})"
-
-        pairs = (f"covar_pop({x}, {y})" for x, y in combinations_with_replacement(names, 2))
-        return named(
-            n="count(*)",
-            mean=each("avg"),
-            covariance=f"array({', '.join(pairs)})",
-            low=each("min"),
-            high=each("max"),
-        )
-
     @classmethod
-    def from_row(cls, row: Row) -> "Moments":
-        size = len(row.mean)
-        covariance = np.empty((size, size))
-        upper = np.triu_indices(size)
-        covariance[upper] = covariance.T[upper] = row.covariance
-        return cls(row.n, np.array(row.mean), covariance, np.array(row.low), np.array(row.high))
+    def by_group(cls, rows: DataFrame, names: Sequence[str], *keys: str) -> dict[tuple, "Moments"]:
+        """The moments of each group, of which there must be few; none for an empty table."""
+        origin = list(rows.selectExpr(*(f"avg({name})" for name in names)).collect()[0])
+        if None in origin:
+            return {}
+        shifted = {name: f"{name} - ({double(mean)})" for name, mean in zip(names, origin)}
+
+        def each(function: str, terms: Iterable[str] = names) -> str:
+            return f"array({', '.join(f'{function}({term})' for term in terms)})"
+
+        pairs = (f"{x} * {y}" for x, y in combinations_with_replacement(names, 2))
+        totals = named(sums=each("sum"), products=each("sum", pairs), low=each("min"), high=each("max"))
+        groups = derive(rows, **shifted).groupBy(*keys).agg(*named(n="count(*)"), *totals)
+        return {
+            row[: len(keys)]: cls(np.array(origin), row.n, *map(np.array, row[-len(totals) :]))
+            for row in groups.collect()
+        }
 
     def __add__(self, other: "Moments") -> "Moments":
-        count = self.count + other.count
-        share, shift = other.count / count, other.mean - self.mean
-        within = (1 - share) * self.covariance + share * other.covariance
-        between = share * (1 - share) * np.outer(shift, shift)
-        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
-        return Moments(count, self.mean + share * shift, within + between, low, high)
+        return Moments(
+            self.origin,
+            self.count + other.count,
+            self.sums + other.sums,
+            self.products + other.products,
+            np.minimum(self.low, other.low),
+            np.maximum(self.high, other.high),
+        )
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.origin + self.sums / self.count
+
+    @property
+    def covariance(self) -> np.ndarray:
+        products = np.empty((len(self.sums), len(self.sums)))
+        upper = np.triu_indices_from(products)
+        products[upper] = products.T[upper] = self.products
+        return (products - np.outer(self.sums, self.sums) / self.count) / self.count
 
 
 @dataclass(frozen=True)
@@ -77,10 +91,11 @@ class LinearModel:
 
         A constant feature gets 0, and features that depend on each other share their weight.
         """
-        varying = np.flatnonzero(moments.low[:-1] < moments.high[:-1])
-        scale = np.sqrt(np.diag(moments.covariance)[varying])
-        correlations = moments.covariance[np.ix_(varying, varying)] / np.outer(scale, scale)
-        with_target = moments.covariance[varying, -1] / scale
+        covariance = moments.covariance
+        varying = np.flatnonzero(((moments.low < moments.high) & (np.diag(covariance) > 0))[:-1])
+        scale = np.sqrt(np.diag(covariance)[varying])
+        correlations = covariance[np.ix_(varying, varying)] / np.outer(scale, scale)
+        with_target = covariance[varying, -1] / scale
         weights = np.zeros(len(features))
         weights[varying] = np.linalg.lstsq(correlations, with_target, _RANK_TOLERANCE)[0] / scale
         target_mean = float(moments.mean[-1])
@@ -103,8 +118,8 @@ class LinearModel:
 
 def fit_linear(train: DataFrame, features: Sequence[str] = FEATURES) -> LinearModel | None:
     """Ordinary least squares with an intercept, or None if there are no rows to learn from."""
-    row = train.agg(*Moments.aggregates([*features, TARGET])).first()
-    return LinearModel.solve(features, Moments.from_row(row)) if row.n else None
+    moments = Moments.by_group(train, [*features, TARGET])
+    return LinearModel.solve(features, moments[()]) if moments else None
 
 
 def model_table(spark: SparkSession, model: LinearModel | None) -> DataFrame:
@@ -171,14 +186,13 @@ def walk_forward_validation(dataset: DataFrame, min_products: int = 10) -> DataF
     debuts = rows.groupBy("product_id").agg(*named(debut="min(quarter_start)"))
     quarters, newcomers = concurrently(
         spark,
-        rows.groupBy("quarter_start").agg(*Moments.aggregates([*FEATURES, TARGET])).collect,
+        lambda: Moments.by_group(rows, [*FEATURES, TARGET], "quarter_start"),
         debuts.groupBy("debut").count().collect,
     )
-    quarters.sort(key=lambda quarter: quarter.quarter_start)
+    in_order = sorted(quarters)
 
     models = []
-    for earlier, quarter in zip(accumulate(map(Moments.from_row, quarters)), quarters[1:]):
-        start = quarter.quarter_start
+    for earlier, (start,) in zip(accumulate(map(quarters.get, in_order)), in_order[1:]):
         if sum(products for debut, products in newcomers if debut < start) >= min_products:
             model = LinearModel.solve(FEATURES, earlier)
             weights = model.coefficients.values()

@@ -13,12 +13,17 @@ MIN_HISTORY_DAYS = 60
 # The price spread assumed for a product that was sold once, as a share of its price.
 SINGLE_SALE_SPREAD = 0.10
 UNKNOWN_CATEGORY = "unknown"
+# Each line with a position in its order is one unit; a line without one still has a price.
+DAILY_FIGURES = {"units_sold": "count(order_item_id)", "price": money_mean("price")}
+
+
+def order_dates(headers: DataFrame) -> DataFrame:
+    return headers.selectExpr("order_id", "date(order_purchase_timestamp) AS sale_date")
 
 
 def attach_order_date(items: DataFrame, headers: DataFrame) -> DataFrame:
     """Add ``sale_date`` to the lines that have a header. The order's status plays no part."""
-    dates = headers.selectExpr("order_id", "date(order_purchase_timestamp) AS sale_date")
-    return items.join(dates, "order_id")
+    return items.join(order_dates(headers), "order_id")
 
 
 def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -48,15 +53,12 @@ def categorized_order_lines(
 
 
 def daily_sales(items: DataFrame, headers: DataFrame) -> DataFrame:
-    """Units and mean price per product and day. ``items`` may be a stream.
-
-    Each line with a position in its order is one unit; a line without one still has a price.
-    """
+    """Units and mean price per product and day. ``items`` may be a stream."""
     return (
         attach_order_date(items, headers)
         .where("product_id IS NOT NULL AND sale_date IS NOT NULL")
         .groupBy("product_id", "sale_date")
-        .agg(*named(units_sold="count(order_item_id)", price=money_mean("price")))
+        .agg(*named(**DAILY_FIGURES))
     )
 
 

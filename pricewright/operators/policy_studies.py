@@ -64,6 +64,35 @@ def recommend_with_fitted_risk(book: DataFrame, policy: PricingPolicy = STANDARD
     return both.selectExpr("product_id", *(column for pair in pairs for column in pair))
 
 
+def profit_optimal_prices(book: DataFrame, policy: PricingPolicy = STANDARD_POLICY) -> DataFrame:
+    """Each recommendation beside the price, within the same limits, of greatest gross profit.
+
+    Profit can peak between the limits, so every candidate is scored. Ties go to the current price
+    and then to the lower candidate.
+    """
+
+    def profit(price: str) -> str:
+        return f"(({price} - cost_price) * {prices.weekly_demand(price)})"
+
+    feasible = prices.feasible_prices("price", policy, prices.multipliers_in_range(policy))
+    scored = f"named_struct('loss', -{profit('offer')}, 'moves', offer != price, 'offer', offer)"
+    best = f"array_min(transform(array_prepend({feasible}, price), offer -> {scored})).offer"
+    chosen = derive(recommend_prices(book, policy), winner=best)
+    return derive(chosen, profit_price=round_exact("winner")).select(
+        "product_id",
+        "cost_price",
+        "current_price",
+        *named(
+            revenue_price="optimal_price",
+            profit_price="profit_price",
+            profit_decision=prices.decision("winner", "price"),
+            current_profit=profit("current_price"),
+            revenue_price_profit=profit("optimal_price"),
+            best_profit=profit("profit_price"),
+        ),
+    )
+
+
 def guardrail_sweep(
     book: DataFrame,
     margins: Sequence[int] = (8, 20),

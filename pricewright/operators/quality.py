@@ -105,15 +105,15 @@ def price_demand_correlation(sales: DataFrame) -> DataFrame:
 
 def duplicate_audit(sales: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` product-days with the most rows, and how many rows merely repeat another."""
-    copies = sales.drop("sale_id").groupBy(*(c for c in sales.columns if c != "sale_id")).count()
+    copies = sales.groupBy(*sales.drop("sale_id").columns).count()
     days = copies.groupBy("product_id", "sale_date").agg(
         *named(row_count="sum(count)", duplicate_rows="sum(count) - count(*)")
     )
-    order = ["-row_count", "product_id", "sale_date"]
-    total = copies.selectExpr("sum(count) - count(*)").scalar().alias("total_duplicate_rows")
-    return top_rows(days.where(IS_DATED), order, count, "group_rank").select(
-        "group_rank", *days.columns, total
-    )
+    total = days.selectExpr("sum(duplicate_rows)").scalar().alias("total_duplicate_rows")
+    # Undated groups sort last instead of being filtered first, so both uses share their shuffles.
+    order = [f"NOT ({IS_DATED})", "-row_count", "product_id", "sale_date"]
+    largest = top_rows(days, order, count, "group_rank").where(IS_DATED)
+    return largest.select("group_rank", *days.columns, total)
 
 
 def with_broken_rules(name: str, rows: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Checking and typing raw CSV lines and JSON messages. Bad input gets a status, never an error."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.functions.expressions import derive, string
 
@@ -9,7 +12,9 @@ IS_OK = "status = 'ok'"
 ORDER_FILE_FIELDS = ("order_id", "order_item_id", "product_id", "price", "note")
 # A field as in RFC 4180: quoted, with quotes doubled inside, or free of quotes and commas.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
-_LINE_WRAPPING = r"\A\x{FEFF}|\r\z"
+_BYTE_ORDER_MARK = chr(0xFEFF)
+# A whole line of five fields. The first group holds all but the note, each with its comma.
+_ORDER_LINE = rf"\A{_BYTE_ORDER_MARK}?+((?:{_CSV_FIELD},){{4}}){_CSV_FIELD}\r?\z"
 _POSITION = r"\A[0-9]{1,18}\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]++(\.[0-9]++)?\z"
 
@@ -31,20 +36,19 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     Spark's CSV reader would repair stray quotes and accept numbers such as ``1e3``, so the line
     is matched against the format instead.
     """
-    records = derive(lines, record=f"regexp_replace(line_text, {string(_LINE_WRAPPING)}, '')")
-    records = records.where(f"record NOT IN ('', {string(','.join(ORDER_FILE_FIELDS))})")
-    shape = r"\A" + ",".join([_CSV_FIELD] * len(ORDER_FILE_FIELDS)) + r"\z"
-    fields = f"regexp_extract_all(concat(',', record), {string(',' + _CSV_FIELD)})"
-    split = derive(records, fields=f"if({_matches('record', shape)}, {fields}, NULL)")
+    skipped = product(("", _BYTE_ORDER_MARK), ("", ",".join(ORDER_FILE_FIELDS)), ("", "\r"))
+    records = lines.where(~F.col("line_text").isin(["".join(parts) for parts in skipped]))
+    head = f"regexp_extract(line_text, {string(_ORDER_LINE)})"
+    split = derive(records, fields=f"regexp_extract_all({head}, {string(_CSV_FIELD + ',')})")
 
     def content(field: str) -> str:
         inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
         return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
 
-    texts = {name: content(f"fields[{i}]") for i, name in enumerate(ORDER_FILE_FIELDS)}
+    texts = {name: content(f"get(fields, {i})") for i, name in enumerate(ORDER_FILE_FIELDS[:-1])}
     numbers_parse = f"{_matches('order_item_id', _POSITION)} AND {_matches('price', _PLAIN_DECIMAL)}"
     status = (
-        "CASE WHEN fields IS NULL THEN 'malformed' "
+        "CASE WHEN size(fields) = 0 THEN 'malformed' "
         f"WHEN NOT ({numbers_parse}) THEN 'bad_number' "
         "WHEN order_id IS NULL OR order_item_id IS NULL THEN 'missing_key' ELSE 'ok' END"
     )
@@ -86,7 +90,8 @@ def parse_quote_messages(messages: DataFrame) -> DataFrame:
     typed_id = f"from_json(body_text, 'product_id variant', {_STRICT_JSON}).product_id"
     is_text = (
         f"if({_matches('product_id', _JSON_OTHER_TYPE)}, "
-        f"schema_of_variant({typed_id}) = 'STRING', product_id IS NOT NULL)"
+        f"schema_of_variant({typed_id}) = 'STRING' AND string({typed_id}) = product_id, "
+        "product_id IS NOT NULL)"
     )
     is_number = f"{_matches('price_text', _JSON_NUMBER)} AND abs(current_price) < double('inf')"
     status = (

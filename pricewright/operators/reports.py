@@ -175,3 +175,22 @@ def margin_impact(impact: DataFrame, policy: PricingPolicy = STANDARD_POLICY) ->
         "(optimal_price - cost_price) * predicted_demand AS new_profit",
         f"optimal_price < {margin_floor(policy)} AS below_margin",
     )
+
+
+def stockout_risk(recommendations: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The products whose stock cannot meet a week of demand at the recommended price.
+
+    No signal reads the stock, so a recommendation can count on sales that cannot be made.
+    Products whose stock is unknown are not listed.
+    """
+    stocked = recommendations.join(inventory.where("current_stock IS NOT NULL"), "product_id")
+    short = derive(stocked, short_units="predicted_demand - greatest(current_stock, 0)")
+    return short.where("short_units > 0").selectExpr(
+        "product_id",
+        "decision",
+        "optimal_price",
+        "predicted_demand",
+        "current_stock",
+        "short_units",
+        "short_units * optimal_price AS revenue_at_risk",
+    )

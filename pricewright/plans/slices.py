@@ -118,11 +118,12 @@ class Slices:
         """All cut points in order, and the slice numbers of each hot group."""
         cuts, hot = [], {}
         for group, members in groupby(sample, lambda point: point[: len(self._group)]):
-            inner = list(members)[SAMPLES_PER_SLICE : 1 - SAMPLES_PER_SLICE : SAMPLES_PER_SLICE]
-            if inner:
-                start = (*group, *[None] * len(self._order))
-                hot[group] = range(len(cuts) + 1, len(cuts) + len(inner) + 2)
-                cuts += [start, *inner]
+            points = list(members)
+            count = len(points) // SAMPLES_PER_SLICE
+            if count > 1:
+                hot[group] = range(len(cuts) + 1, len(cuts) + 1 + count)
+                cuts.append((*group, *[None] * len(self._order)))
+                cuts.extend(points[n * len(points) // count] for n in range(1, count))
         return cuts, hot
 
     def _locate(self, points: DataFrame, cuts: list[tuple]) -> Column:

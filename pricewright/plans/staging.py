@@ -27,7 +27,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared).make_temporary(f"pricewright-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, for a result that several plans read.
 
     The written table outlives any executor, is read column by column, and has a known size for
@@ -35,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

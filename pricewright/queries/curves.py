@@ -41,6 +41,11 @@ def elasticity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve_studies.elasticity_drift(read_table(spark, data_dir, SALES_HISTORY))
 
 
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that each product sells on promotion beyond what the lower price explains."""
+    return curve_studies.promotion_lift(read_table(spark, data_dir, SALES_HISTORY))
+
+
 def category_demand_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curves with one elasticity per category, also for products with a thin history."""
     tables = read_tables(spark, data_dir, SALES_HISTORY, *CATALOG_TABLES)

@@ -129,6 +129,20 @@ WHERE NOT is_fallback
 WINDOW by_quarter AS (PARTITION BY product_id ORDER BY quarter_start)
 """
 
+PROMOTION_LIFT = f"""
+WITH marked AS (
+    SELECT *, coalesce(lower(trim(promotion_status)) = 'yes', false) AS is_promoted
+    FROM ({_USABLE_SALES})
+)
+SELECT product_id, count(*) AS promoted_rows, avg_price AS regular_price,
+    avg(price) AS promoted_price, sum(units_sold)::BIGINT AS promoted_units,
+    sum(a * pow(price, b)) AS expected_units,
+    (promoted_units / nullif(expected_units, 0) - 1) * 100 AS lift_pct
+FROM marked JOIN ({curves_of("FROM marked WHERE NOT is_promoted")}) USING (product_id)
+WHERE is_promoted AND NOT is_fallback
+GROUP BY product_id, avg_price
+"""
+
 CATEGORY_DEMAND_CURVES = f"""
 WITH labelled AS MATERIALIZED (
     SELECT product_id, coalesce(category, 'unknown') AS category, price, units_sold,

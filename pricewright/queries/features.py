@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.operators import features
+from pricewright.operators.competitors import with_price_gap
 from pricewright.schemas import CORE_TABLES, SALES_HISTORY
 from pricewright.sources.inputs import read_table, read_tables
 
@@ -12,6 +13,16 @@ def pricing_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.pricing_base(*read_tables(spark, data_dir, *CORE_TABLES))
 
 
+def price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sale's price lies above the mean competitor price, in money and percent."""
+    return with_price_gap(pricing_base(spark, data_dir)).drop("units_sold", "cost_price")
+
+
+def price_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's price relative to its product's mean, also where the price did not move."""
+    return features.price_ratio(read_table(spark, data_dir, SALES_HISTORY))
+
+
 def pricing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of the pricing signals, for every sale with a defined elasticity."""
     return features.pricing_features(*read_tables(spark, data_dir, *CORE_TABLES))

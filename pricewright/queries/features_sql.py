@@ -1,7 +1,7 @@
 """The queries that build the context of pricing decisions, in DuckDB SQL."""
 
 from pricewright.queries.sales_sql import POINT_ELASTICITY
-from pricewright.queries.shared_sql import DATED_SALES, money_mean
+from pricewright.queries.shared_sql import DATED_SALES, money_mean, round_scaled
 
 MARKET_PRICES = f"""
 SELECT product_id, {money_mean("competitor_price")} AS market_price
@@ -17,17 +17,28 @@ LEFT JOIN ({MARKET_PRICES}) USING (product_id)
 LEFT JOIN inventory_cost USING (product_id)
 """
 
-PRICING_FEATURES = f"""
-WITH base AS ({PRICING_BASE}),
-means AS (
+PRICE_GAP = f"""
+SELECT sale_id, product_id, sale_date, price, competitor_price,
+    price - competitor_price AS price_gap,
+    {round_scaled("price_gap / nullif(competitor_price, 0) * 100")} AS price_gap_percentage
+FROM ({PRICING_BASE})
+"""
+
+PRICE_RATIO = f"""
+WITH means AS (
     SELECT product_id, {money_mean("price")} AS avg_price, avg(units_sold::DOUBLE) AS base_demand
-    FROM base GROUP BY product_id
+    FROM ({DATED_SALES}) GROUP BY product_id
 )
-SELECT sale_id, product_id, sale_date, cost_price, price, avg_price, base_demand,
-    price / nullif(avg_price, 0) AS price_ratio, clipped AS price_elasticity,
-    price - competitor_price AS price_gap
-FROM base
-JOIN means USING (product_id)
+SELECT sale_id, product_id, sale_date, price, avg_price, base_demand,
+    price / nullif(avg_price, 0) AS price_ratio
+FROM ({DATED_SALES}) JOIN means USING (product_id)
+"""
+
+PRICING_FEATURES = f"""
+SELECT sale_id, product_id, sale_date, cost_price, base.price, avg_price, base_demand, price_ratio,
+    clipped AS price_elasticity, base.price - competitor_price AS price_gap
+FROM ({PRICING_BASE}) AS base
+JOIN ({PRICE_RATIO}) USING (sale_id, product_id, sale_date)
 JOIN ({POINT_ELASTICITY}) USING (sale_id, product_id, sale_date)
 WHERE clipped IS NOT NULL AND price_gap IS NOT NULL
 """

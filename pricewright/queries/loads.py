@@ -15,6 +15,11 @@ def _assumptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stand_ins.demand_assumptions(profiles)
 
 
+def build_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sales history of the 50 best sellers, for a pilot that prices only those."""
+    return load.build_sales_history(*read_tables(spark, data_dir, *ORDER_TABLES), top_products=50)
+
+
 def load_market_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three core tables from order exports, and return the sales history."""
     tables = read_tables(spark, data_dir, *ORDER_TABLES)

@@ -1,9 +1,16 @@
 """The loaded sales history, in DuckDB SQL. Stand-in tables are random and have no SQL."""
 
-from pricewright.queries.orders_sql import DAILY_SALES
+from pricewright.queries.orders_sql import MIN_HISTORY_FILTER, TOP_PRODUCTS_BY_UNITS
 
-LOAD_MARKET_TABLES = f"""
+
+def _history_of(daily: str) -> str:
+    return f"""
 SELECT row_number() OVER (ORDER BY product_id, sale_date) AS sale_id,
     sale_date, product_id, units_sold, price, 'no' AS promotion_status
-FROM (SELECT * FROM ({DAILY_SALES}) QUALIFY count(*) OVER (PARTITION BY product_id) >= 60)
+FROM ({daily})
 """
+
+
+BUILD_SALES_HISTORY = _history_of(TOP_PRODUCTS_BY_UNITS)
+
+LOAD_MARKET_TABLES = _history_of(MIN_HISTORY_FILTER)

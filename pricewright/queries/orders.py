@@ -7,11 +7,21 @@ from pricewright.schemas import CATALOG_TABLES, ORDER_ITEMS, ORDER_TABLES
 from pricewright.sources.inputs import read_table, read_tables
 
 
+def attach_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line that has a header, with the date of its order."""
+    return orders.attach_order_date(*read_tables(spark, data_dir, *ORDER_TABLES))
+
+
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and mean price per product and day."""
     return orders.daily_sales(*read_tables(spark, data_dir, *ORDER_TABLES))
 
 
+def min_history_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sales of the products that sold on at least 60 days."""
+    return orders.min_history_filter(daily_sales(spark, data_dir))
+
+
 def categorized_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with its date and English category."""
     tables = read_tables(spark, data_dir, *ORDER_TABLES, *CATALOG_TABLES)

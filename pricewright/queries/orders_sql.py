@@ -13,8 +13,17 @@ GROUP BY 1, 2
 """
 
 
+ATTACH_ORDER_DATE = """
+SELECT order_items.*, order_purchase_timestamp::DATE AS sale_date
+FROM order_items JOIN order_headers USING (order_id)
+"""
+
 DAILY_SALES = daily_sales_of("order_items")
 
+MIN_HISTORY_FILTER = f"""
+SELECT * FROM ({DAILY_SALES}) QUALIFY count(DISTINCT sale_date) OVER (PARTITION BY product_id) >= 60
+"""
+
 CATEGORIZED_ORDER_LINES = f"""
 SELECT order_id, order_item_id, product_id, price, order_purchase_timestamp::DATE AS sale_date,
     product_category_name, category

@@ -27,6 +27,11 @@ def recommend_with_fitted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy_studies.recommend_with_fitted_risk(fresh_book(spark, data_dir))
 
 
+def profit_optimal_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price of greatest gross profit beside the recommended one, within the same limits."""
+    return policy_studies.profit_optimal_prices(fresh_book(spark, data_dir))
+
+
 def repricing_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each price settles if the search is repeated for up to twelve cycles."""
     return policy_studies.repricing_cycles(fresh_book(spark, data_dir))

@@ -1,12 +1,15 @@
 """The studies of the pricing policy, in DuckDB SQL."""
 
 from pricewright.queries.pricing_sql import (
+    CEILING,
+    FLOOR,
+    MULTIPLIERS,
     PRICE_BOOK,
     PRICING_SIGNALS,
     recommendations_of,
     search_of,
 )
-from pricewright.queries.shared_sql import DECISION_COUNTS, SIGNALS
+from pricewright.queries.shared_sql import DECISION_COUNTS, SIGNALS, round_exact, weekly_demand
 
 SIGNAL_RANGE_COST = f"""
 WITH book AS MATERIALIZED ({PRICE_BOOK})
@@ -72,6 +75,30 @@ FROM ({recommendations_of("FROM book")}) AS usual
 JOIN ({recommendations_of("FROM book", risk="b")}) AS fitted USING (product_id)
 """
 
+
+def _profit(price: str) -> str:
+    return f"(({price} - cost_price) * {weekly_demand(price)})"
+
+
+PROFIT_OPTIMAL_PRICES = f"""
+WITH offers AS (
+    SELECT *,
+        unnest([price] || [{round_exact("price * m")} FOR m IN {MULTIPLIERS} IF m >= lo AND m <= hi])
+            AS offer
+    FROM ({recommendations_of(PRICE_BOOK)})
+)
+SELECT product_id, cost_price, current_price, optimal_price AS revenue_price,
+    {round_exact("offer")} AS profit_price,
+    ['decrease', 'hold', 'increase'][sign(offer - price) + 2] AS profit_decision,
+    {_profit("current_price")} AS current_profit,
+    {_profit("optimal_price")} AS revenue_price_profit,
+    {_profit("profit_price")} AS best_profit
+FROM offers
+WHERE offer = price OR offer BETWEEN {FLOOR} AND {CEILING}
+QUALIFY row_number() OVER (
+    PARTITION BY product_id ORDER BY {_profit("offer")} DESC, offer != price, offer) = 1
+"""
+
 _STILL_MOVING = """
 SELECT product_id, cost_price, a, b, start_price, cycle_no, final_price AS price
 FROM cycles WHERE NOT settled AND cycle_no < 12

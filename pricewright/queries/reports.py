@@ -6,8 +6,8 @@ from pricewright.jobs import pricing as jobs
 from pricewright.operators import reports
 from pricewright.plans.staging import materialize
 from pricewright.queries.shared import fresh_impact, fresh_recommendations
-from pricewright.schemas import CATALOG_TABLES, RECOMMENDATIONS, REVENUE_IMPACT
-from pricewright.sources.inputs import read_tables
+from pricewright.schemas import CATALOG_TABLES, INVENTORY_COST, RECOMMENDATIONS, REVENUE_IMPACT
+from pricewright.sources.inputs import read_table, read_tables
 from pricewright.sources.store import Store
 
 
@@ -59,3 +59,9 @@ def category_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the revenue-maximizing prices do to weekly gross profit."""
     return reports.margin_impact(fresh_impact(spark, data_dir))
+
+
+def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose stock cannot meet a week of demand at the recommended price."""
+    recommendations = materialize(RECOMMENDATIONS.conform(fresh_recommendations(spark, data_dir)))
+    return reports.stockout_risk(recommendations, read_table(spark, data_dir, INVENTORY_COST))

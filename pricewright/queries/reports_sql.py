@@ -72,3 +72,11 @@ SELECT product_id, cost_price, current_price, optimal_price, decision,
     optimal_price < cost_price * 1.08::DOUBLE AS below_margin
 FROM ({FULL_IMPACT})
 """
+
+STOCKOUT_RISK = f"""
+SELECT product_id, decision, optimal_price, predicted_demand, current_stock,
+    predicted_demand - greatest(current_stock, 0) AS short_units,
+    short_units * optimal_price AS revenue_at_risk
+FROM ({RECOMMEND_PRICES}) JOIN inventory_cost USING (product_id)
+WHERE predicted_demand > current_stock AND predicted_demand > 0
+"""

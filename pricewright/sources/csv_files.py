@@ -17,10 +17,15 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": _ROWS_PER_FILE,
 }
-_READ_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
-# An empty field reads as null whatever nullValue is. Setting that to a Unicode noncharacter keeps
-# the quoted empty string apart from it.
-_READ_BACK_OPTIONS = {"multiLine": True, "lineSep": "\n", "nullValue": chr(0xFFFF)}
+_READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    # An empty field reads as null whatever this is set to. With a Unicode noncharacter here, the
+    # quoted empty string stays a string.
+    "nullValue": chr(0xFFFF),
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -29,7 +34,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.options(**_READ_OPTIONS, **_READ_BACK_OPTIONS).schema(schema).csv(path)
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=True, lineSep="\n")
+    return reader.schema(schema).csv(path)
 
 
 def header_schema(spark: SparkSession, path: str, table: Table) -> StructType:

@@ -34,8 +34,12 @@ def start(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch reads several times, and let them go when the batch is done."""
+    """Compute rows that one batch reads several times, and let them go when the batch is done.
+
+    Filling the cache at once tells Spark its size before any join against it is planned.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
