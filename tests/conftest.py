@@ -7,6 +7,7 @@ from pricewright.plans.slices import MIN_ROWS_SETTING
 from pricewright.plans.staging import CHECKPOINT_SETTING
 from pricewright.session import build_session
 from pricewright.sources.store import Store
+from tests.odd_shop import write_odd_shop
 from tests.support import settings
 
 
@@ -42,6 +43,13 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd_shop")
+    write_odd_shop(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
