@@ -112,7 +112,7 @@ def refresh_demand_curves(store: Store, sales: DataFrame, new_sales: DataFrame)
     known = derive(store.read(DEMAND_CURVES).select("product_id"), refresh_state="'refitted'")
     touched = dated_sales(new_sales).select("product_id").distinct().join(known, "product_id", "left")
     touched = materialize(touched.fillna({"refresh_state": "added"}))
-    store.upsert(DEMAND_CURVES, fit_demand_curves(sales.join(touched, "product_id", "left_semi")))
+    store.upsert(DEMAND_CURVES, fit_demand_curves(sales, touched))
     refreshed = store.read(DEMAND_CURVES).join(touched, "product_id", "left")
     return finish("refresh curves", refreshed.fillna({"refresh_state": "kept"}))
 

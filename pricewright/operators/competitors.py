@@ -10,8 +10,6 @@ from pricewright.plans.slices import SLICE, Slices
 from pricewright.plans.staging import fan_out
 
 _IS_PRICED = "product_id IS NOT NULL AND competitor_price IS NOT NULL"
-# Rows on each side of one tile of market_observations.
-_TILE_ROWS = 2_048
 
 UNDERCUT_GAP = 3
 SPELL_BREAK_DAYS = 7
@@ -67,14 +65,16 @@ def with_price_gap(rows: DataFrame) -> DataFrame:
     return derive(rows, price_gap=gap, price_gap_percentage=percentage)
 
 
-def market_observations(sales: DataFrame, competitors: DataFrame, inventory: DataFrame) -> DataFrame:
+def market_observations(
+    sales: DataFrame, competitors: DataFrame, inventory: DataFrame, tile_rows: int = 2_048
+) -> DataFrame:
     """Each sale beside each observation of its product, for exploring the market.
 
     A product yields its sales times its observations, so no other job builds on this table;
-    ``price_gap_as_of`` gives one row per sale. Both sides are sliced, and a task joins one slice
-    of a product's sales to one slice of its observations.
+    ``price_gap_as_of`` gives one row per sale. Both sides are cut into slices of about
+    ``tile_rows``, and a task joins one slice of a product's sales to one of its observations.
     """
-    sold = sales_series(sales, _TILE_ROWS)
+    sold = sales_series(sales, tile_rows)
     seen = Slices(
         competitors.where("product_id IS NOT NULL").select(
             "product_id", "intel_id", "competitor_price"
@@ -82,7 +82,7 @@ def market_observations(sales: DataFrame, competitors: DataFrame, inventory: Dat
         "product_id",
         ["intel_id"],
         competitors.count(),
-        _TILE_ROWS,
+        tile_rows,
     )
     stocked = sold.lookup(sold.rows, inventory).withColumnRenamed(SLICE, "sales_slice")
     left = seen.copy_to_slices(stocked).withColumnRenamed(SLICE, "seen_slice")

@@ -123,12 +123,15 @@ def latest_snapshot(features: DataFrame) -> DataFrame:
     return features.groupBy("product_id").agg(*named(sale_date="max(sale_date)", **latest))
 
 
-def latest_prices(sales: DataFrame) -> DataFrame:
-    """The part of the snapshot that depends on the sales alone.
+def latest_prices(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """The part of the snapshot that depends on the sales alone, for all or the given products.
 
     The aggregation runs on the partitions of the window, so the sales are shuffled once.
     """
-    moves = derive(with_previous_sale(sales_series(sales)), price_elasticity=CLIPPED_ELASTICITY)
+    series = sales_series(sales)
+    if products is not None:
+        series = series.only(products)
+    moves = derive(with_previous_sale(series), price_elasticity=CLIPPED_ELASTICITY)
     last_move = (
         f"max(struct({', '.join(SERIES_ORDER)}, price, price_elasticity)) "
         "FILTER (WHERE price_elasticity IS NOT NULL)"

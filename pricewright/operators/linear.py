@@ -10,6 +10,7 @@ from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright.functions.expressions import derive, double, named
 from pricewright.functions.numeric import r_squared
@@ -205,7 +206,9 @@ def walk_forward_validation(dataset: DataFrame, min_products: int = 10) -> DataF
         **{f"{name}_weight": DOUBLE for name in FEATURES},
     )
     forecast = " + ".join(["intercept", *(f"{name}_weight * {name}" for name in FEATURES)])
-    scored = derive(rows.join(local_table(spark, models, schema), "quarter_start"), units=forecast)
+    # One row per calendar quarter.
+    by_quarter = F.broadcast(local_table(spark, models, schema))
+    scored = derive(rows.join(by_quarter, "quarter_start"), units=forecast)
     baseline_mae = forecast_errors("target_mean")["mae"]
     return (
         scored.groupBy("quarter_start", "train_rows")

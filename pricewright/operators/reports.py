@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.expressions import derive, double, named, string
-from pricewright.functions.numeric import percent_change, round_scaled
+from pricewright.functions.numeric import money_mean, percent_change, round_scaled
 from pricewright.functions.prices import margin_floor
 from pricewright.operators.orders import label_category
 from pricewright.plans.ranking import numbered, top_rows
@@ -31,7 +31,7 @@ def recommendation_summary(recommendations: DataFrame) -> DataFrame:
         *named(
             products="count(*)",
             **DECISION_COUNTS,
-            mean_predicted_demand=round_scaled("avg(predicted_demand)"),
+            mean_predicted_demand=round_scaled(money_mean("predicted_demand")),
             mean_price_change_pct=round_scaled(f"avg({_PRICE_CHANGE})"),
         )
     )

@@ -9,8 +9,11 @@ Where it finds no hot group, the plans are the plain ones.
 
 import json
 from collections.abc import Mapping, Sequence
-from itertools import groupby
+from copy import copy
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,17 +24,16 @@ SLICE = "_slice"
 MIN_ROWS_SETTING = "spark.pricewright.minSliceRows"
 DEFAULT_MIN_ROWS = 10_000
 
-# A slice spans at least this many sampled rows, so it never has fewer rows than this.
-SAMPLES_PER_SLICE = 16
-# Bounds the sample, and the cut points that every task receives, whatever the size of the table.
-MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 4
-
-_BORROWED = "_borrowed"
+SAMPLES_PER_SLICE = 64
+# Bounds the sample, and the cut points that every task receives, whatever the size of the table.
+MAX_SLICES = 16_384
+# How many rows a window may look back or ahead.
+MAX_REACH = SAMPLES_PER_SLICE // 2
 
 
 class Slices:
-    """A table whose hot groups are cut into slices.
+    """A table whose hot groups are cut into slices, numbered from 1. Other rows are in slice 0.
 
     ``key`` is the string column that forms the groups, or None to take the table as one group.
     The ``order`` columns sort ascending and must be unique within a group. ``row_count`` saves a
@@ -48,15 +50,23 @@ class Slices:
         slice_rows: int | None = None,
     ):
         self._key = key
-        self._order = list(order)
         self._group = [key] if key else []
-        points = rows.select(*self._group, *order)
+        self._order = list(order)
+        points = rows.selectExpr(*self._group, *order)
+        self._point_type = points.schema
         total = rows.count() if row_count is None else row_count
         size = max(slice_rows or _slice_size(rows, total), total // MAX_SLICES)
-        cuts, self._hot = self._choose_cuts(_sample(points, total, size))
+
+        # The slice numbers of each hot group, and the positions in the sample that each slice spans.
+        self._hot: dict[str | None, range] = {}
+        self._spans: dict[int, range] = {}
+        self._sample: pa.Table | None = None
+        if total >= 2 * size:
+            self._sample = _sorted_sample(points, min(1.0, SAMPLES_PER_SLICE / size))
+            self._cut_hot_groups()
         # Without a key the slice number is the only thing to partition by.
         self._is_cut = bool(self._hot) or key is None
-        self.rows = rows.withColumn(SLICE, self._locate(points, cuts)) if self._is_cut else rows
+        self.rows = self._with_slice_numbers(rows) if self._is_cut else rows
 
     @property
     def keys(self) -> list[str]:
@@ -72,18 +82,27 @@ class Slices:
     ) -> DataFrame:
         """Add columns over ``window`` that look at most ``before`` rows back and ``after`` ahead.
 
-        Each slice borrows that many rows from its neighbours while the columns are computed.
+        While the columns are computed, the rows at either end of a slice also stand in the
+        neighbouring one. An end that spans n sampled rows is sure to hold at least n rows.
         """
-        if max(before, after) > SAMPLES_PER_SLICE:
-            raise ValueError(f"a window may reach at most {SAMPLES_PER_SLICE} rows")
+        if max(before, after) > MAX_REACH:
+            raise ValueError(f"a window may reach at most {MAX_REACH} rows")
         if not self._hot:
             return self.rows.withColumns(dict(columns))
-        padded = self.rows.withColumn(_BORROWED, F.lit(False))
-        if before:
-            padded = padded.unionByName(self._lend(before, to_next=True))
-        if after:
-            padded = padded.unionByName(self._lend(after, to_next=False))
-        return padded.withColumns(dict(columns)).where(f"NOT {_BORROWED}").drop(_BORROWED)
+        tail_starts, head_ends = ([None] * (len(self._spans) + 1) for _ in range(2))
+        for numbers in self._hot.values():
+            for earlier, later in pairwise(numbers):
+                tail_starts[earlier] = self._spans[earlier][-before] if before else None
+                head_ends[later] = self._spans[later][after - 1] if after else None
+        point, number = F.struct(*self._point_type.names), F.col(SLICE)
+        shifts = (
+            F.when(point >= self._sampled(tail_starts)[number], F.lit([0, 1]))
+            .when(point <= self._sampled(head_ends)[number], F.lit([0, -1]))
+            .otherwise(F.lit([0]))
+        )
+        padded = self.rows.withColumn("_shift", F.explode(shifts))
+        padded = padded.withColumn(SLICE, number + F.col("_shift"))
+        return padded.withColumns(dict(columns)).where("_shift = 0").drop("_shift")
 
     def with_running_total(self, name: str, weight: str = "1") -> DataFrame:
         """Add the sum of the whole number ``weight`` up to each row: by default, its row number."""
@@ -91,11 +110,10 @@ class Slices:
         total = F.expr(f"sum({weight})")
         if not self._hot:
             return self.rows.withColumn(name, total.over(so_far))
-        slice_totals = dict(self._hot_rows().groupBy(SLICE).agg(total).collect())
-        offsets = [0] * max(numbers.stop for numbers in self._hot.values())
+        slice_totals = dict(self.rows.groupBy(SLICE).agg(total).collect())
+        offsets = [0]
         for numbers in self._hot.values():
-            for number in numbers[1:]:
-                offsets[number] = offsets[number - 1] + slice_totals.get(number - 1, 0)
+            offsets += accumulate((slice_totals.get(n, 0) for n in numbers[:-1]), initial=0)
         offset = _literal(offsets, T.ArrayType(T.LongType()))[F.col(SLICE)]
         return self.rows.withColumn(name, total.over(so_far) + offset)
 
@@ -104,65 +122,59 @@ class Slices:
         if not self._hot:
             return table
         numbers = _literal(
-            {name: list(self._hot[name,]) for name in self._hot_names()},
+            {name: list(numbers) for name, numbers in self._hot.items() if name is not None},
             T.MapType(T.StringType(), T.ArrayType(T.IntegerType())),
         )
-        targets = F.when(self._is_hot(), numbers[F.col(self._key)]).otherwise(F.array(F.lit(0)))
+        targets = F.when(self._is_hot(), numbers[F.col(self._key)]).otherwise(F.lit([0]))
         return table.withColumn(SLICE, F.explode(targets))
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """Join rows derived from ``self.rows`` to a table with one row per group."""
         return rows.join(self.copy_to_slices(table), self.keys, how)
 
-    def _choose_cuts(self, sample: list[tuple]) -> tuple[list[tuple], dict[tuple, range]]:
-        """All cut points in order, and the slice numbers of each hot group."""
-        cuts, hot = [], {}
-        for group, members in groupby(sample, lambda point: point[: len(self._group)]):
-            points = list(members)
-            count = len(points) // SAMPLES_PER_SLICE
-            if count > 1:
-                hot[group] = range(len(cuts) + 1, len(cuts) + 1 + count)
-                cuts.append((*group, *[None] * len(self._order)))
-                cuts.extend(points[n * len(points) // count] for n in range(1, count))
-        return cuts, hot
-
-    def _locate(self, points: DataFrame, cuts: list[tuple]) -> Column:
-        """The number of cuts at or before a row, by binary search; 0 outside the hot groups."""
-        names = points.columns
-        sorted_cuts = _literal([dict(zip(names, cut)) for cut in cuts], T.ArrayType(points.schema))
-        point = F.struct(*names)
-        strides = [2**power for power in reversed(range(max(len(cuts), 1).bit_length()))]
-
-        def advance(found: Column, stride: Column) -> Column:
-            probe = found + stride
-            return F.when(F.try_element_at(sorted_cuts, probe) <= point, probe).otherwise(found)
-
-        number = F.aggregate(F.lit(strides), F.lit(0), advance)
-        return F.when(self._is_hot(), number).otherwise(0)
+    def only(self, groups: DataFrame) -> "Slices":
+        """The same slices, with the rows of just the groups that another table lists."""
+        narrowed = copy(self)
+        narrowed.rows = self.lookup(self.rows, groups.select(self._key), "left_semi")
+        return narrowed
+
+    def _cut_hot_groups(self) -> None:
+        groups = self._sample[self._key] if self._key else pa.nulls(len(self._sample), pa.string())
+        names, sizes = groups.value_counts().flatten()
+        edges = np.r_[0, np.cumsum(sizes.to_numpy())]
+        for group in np.flatnonzero(np.diff(edges) >= 2 * SAMPLES_PER_SLICE):
+            start, size = int(edges[group]), sizes[group].as_py()
+            count, first = size // SAMPLES_PER_SLICE, len(self._spans) + 1
+            bounds = (start + part * size // count for part in range(count + 1))
+            self._spans.update(enumerate((range(*span) for span in pairwise(bounds)), first))
+            self._hot[names[group].as_py()] = range(first, first + count)
+
+    def _with_slice_numbers(self, rows: DataFrame) -> DataFrame:
+        """A binary search among the slices' first points, as one generated projection per level."""
+        cuts = self._records([span.start for span in self._spans.values()])
+        for numbers in self._hot.values():
+            # Nulls sort first, so this takes in the rows ahead of the group's first sampled one.
+            cuts[numbers.start - 1].update(dict.fromkeys(self._order))
+        point, is_hot, number = F.struct(*self._point_type.names), self._is_hot(), F.col(SLICE)
+        rows = rows.withColumn(SLICE, F.lit(0))
+        for level in reversed(range(max(len(cuts), 1).bit_length())):
+            probes = _literal(cuts[2**level - 1 :: 2 ** (level + 1)], T.ArrayType(self._point_type))
+            is_passed = F.when(is_hot & (F.get(probes, number) <= point), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, number * 2 + is_passed)
+        return rows
 
     def _is_hot(self) -> Column:
         if self._key is None:
             return F.lit(True)
         key = F.col(self._key)
-        listed = key.isin(self._hot_names())
-        return listed | key.isNull() if (None,) in self._hot else listed
+        listed = key.isin([name for name in self._hot if name is not None])
+        return listed | key.isNull() if None in self._hot else listed
 
-    def _hot_names(self) -> list[str]:
-        return [name for (name,) in self._hot if name is not None]
+    def _records(self, positions: list[int | None]) -> list[dict | None]:
+        return [None if at is None else self._sample.slice(at, 1).to_pylist()[0] for at in positions]
 
-    def _hot_rows(self) -> DataFrame:
-        return self.rows.where(self._is_hot())
-
-    def _lend(self, count: int, to_next: bool) -> DataFrame:
-        """The last rows of each slice moved to the next one, or its first rows to the one before.
-
-        Spark applies the row limit ahead of the shuffle, so only these few rows travel.
-        """
-        order = [F.desc(name) if to_next else F.asc(name) for name in self._order]
-        from_edge = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-        edges = self._hot_rows().withColumn("_from_edge", from_edge).where(f"_from_edge <= {count}")
-        moved = {SLICE: F.col(SLICE) + (1 if to_next else -1), _BORROWED: F.lit(True)}
-        return edges.drop("_from_edge").withColumns(moved)
+    def _sampled(self, positions: list[int | None]) -> Column:
+        return _literal(self._records(positions), T.ArrayType(self._point_type))
 
 
 def _slice_size(rows: DataFrame, total: int) -> int:
@@ -171,14 +183,13 @@ def _slice_size(rows: DataFrame, total: int) -> int:
     return max(smallest, total // (SLICES_PER_PARTITION * shuffle_partitions(spark)))
 
 
-def _sample(points: DataFrame, total: int, slice_rows: int) -> list[tuple]:
-    """About ``SAMPLES_PER_SLICE`` points per slice, in Spark's ascending order (nulls first)."""
-    if total < 2 * slice_rows:
-        return []
-    sample = points.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0).collect()
-    return sorted(map(tuple, sample), key=lambda point: [(v is not None, v) for v in point])
+def _sorted_sample(points: DataFrame, fraction: float) -> pa.Table:
+    """Arrow sorts as Spark does: strings by their UTF-8 bytes and, if asked to, nulls first."""
+    sample = points.sample(fraction, seed=0).toArrow()
+    return sample.sort_by([(name, "ascending") for name in points.columns], null_placement="at_start")
 
 
 def _literal(value: list | dict, data_type: T.DataType) -> Column:
     """A nested constant. Spark parses the JSON once, while it optimizes the plan."""
-    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+    wrapped = F.lit(json.dumps({"value": value}, default=str))
+    return F.from_json(wrapped, T.StructType([T.StructField("value", data_type)]))["value"]

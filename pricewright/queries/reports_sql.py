@@ -1,11 +1,17 @@
 """The reports on a pricing run, in DuckDB SQL."""
 
 from pricewright.queries.pricing_sql import FULL_IMPACT, RECOMMEND_PRICES
-from pricewright.queries.shared_sql import CATEGORIES, DECISION_COUNTS, SIGNALS, round_scaled
+from pricewright.queries.shared_sql import (
+    CATEGORIES,
+    DECISION_COUNTS,
+    SIGNALS,
+    money_mean,
+    round_scaled,
+)
 
 RECOMMENDATION_SUMMARY = f"""
 SELECT count(*) AS products, {DECISION_COUNTS},
-    {round_scaled("avg(predicted_demand)")} AS mean_predicted_demand,
+    {round_scaled(money_mean("predicted_demand"))} AS mean_predicted_demand,
     {round_scaled("avg((optimal_price - current_price) / current_price * 100)")}
         AS mean_price_change_pct
 FROM ({RECOMMEND_PRICES})

@@ -40,8 +40,8 @@ def maintain_recommendations(
     def take_batch(batch: DataFrame, tag: str) -> None:
         store.append(RECEIVED_SALES, batch, tag)
         with cached(batch.select("product_id").distinct()) as touched:
-            history = store.read(RECEIVED_SALES).join(touched, "product_id", "left_semi")
-            snapshot = complete_snapshot(latest_prices(history), market, inventory, policy)
+            latest = latest_prices(store.read(RECEIVED_SALES), touched)
+            snapshot = complete_snapshot(latest, market, inventory, policy)
             priced = recommend_prices(price_book(snapshot, curves), policy)
             rows = priced.withColumnRenamed("sale_date", "snapshot_date")
             store.upsert(LIVE_RECOMMENDATIONS, rows, remove=touched, tag=tag)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricewright.plans.ranking import exact_quantiles, numbered, top_rows
-from pricewright.plans.slices import SAMPLES_PER_SLICE, Slices
+from pricewright.plans.slices import MAX_REACH, Slices
 from pricewright.plans.staging import CHECKPOINT_SETTING, local_table, materialize, scratch_folder
 from pricewright.schemas import DATE, DOUBLE, LONG, STRING, columns
 from tests.support import assert_same_rows, day, physical_plan, values
@@ -54,7 +54,7 @@ def test_a_table_without_hot_groups_keeps_its_plain_plan(skewed):
     assert slices.rows is even and slices.keys == ["key"]
 
 
-@pytest.mark.parametrize(("before", "after"), [(1, 0), (0, 7), (SAMPLES_PER_SLICE,) * 2])
+@pytest.mark.parametrize(("before", "after"), [(1, 0), (0, 7), (MAX_REACH,) * 2])
 def test_windows_reach_across_slices(skewed, slices, before, after):
     def neighbours(window):
         return {"seen": F.collect_list("id").over(window.rowsBetween(-before, after))}
@@ -66,7 +66,7 @@ def test_windows_reach_across_slices(skewed, slices, before, after):
 
 def test_a_window_cannot_reach_past_the_next_slice(slices):
     with pytest.raises(ValueError, match="at most"):
-        slices.with_window_columns({}, before=SAMPLES_PER_SLICE + 1)
+        slices.with_window_columns({}, before=MAX_REACH + 1)
 
 
 def test_running_totals_carry_over_slices(skewed, slices):

@@ -12,7 +12,7 @@ from pricewright.schemas import (
     SALES_HISTORY,
     SchemaError,
 )
-from tests.support import assert_same_rows, day, frame, moment, sales_of, values
+from tests.support import assert_same_rows, day, frame, moment, physical_plan, sales_of, values
 
 
 def test_point_elasticity_is_undefined_without_a_price_move_or_earlier_units(spark):
@@ -81,3 +81,13 @@ def test_a_sale_sees_observations_up_to_the_end_of_its_day_and_no_later(spark):
         values(gaps, "sale_id", "intel_id", "age_days", "price_gap"),
         [(1, None, None, None), (2, 5, 0, 3.0), (3, 5, 1, 3.0), (4, 1, 0, 2.0)],
     )
+
+
+def test_tiles_pair_each_sale_with_each_observation_once(spark):
+    history = sales_of(spark, both=[(5.0, 1)] * 200, sold=[(5.0, 1)] * 150, seen=[(5.0, 1)], alone=[(5.0, 1)])
+    watched = ["both"] * 140 + ["sold"] * 2 + ["seen"] * 200 + [None] * 150
+    seen = frame(spark, COMPETITOR_INTELLIGENCE, [(n, p, "x", 4.0, None) for n, p in enumerate(watched)])
+    tiled = competitors.market_observations(history, seen, frame(spark, INVENTORY_COST, []), tile_rows=20)
+    plain = history.join(seen, "product_id", "left")
+    assert "sales_slice" in physical_plan(tiled) and "seen_slice" in physical_plan(tiled)
+    assert_same_rows(values(tiled, "sale_id", "intel_id"), values(plain, "sale_id", "intel_id"))
