@@ -26,7 +26,7 @@ def round_exact(value: str, digits: int = 2) -> str:
 
 def clip(value: str, low: str, high: str) -> str:
     """Limit a value to a range. Null stays null, which ``least`` and ``greatest`` would not do."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
 
 
 def relative_change(new: str, old: str) -> str:

@@ -26,7 +26,9 @@ from pricewright.sources.store import Store
 ORDER_CORRECTIONS = Table(
     "order_corrections", columns(*ORDER_ITEMS.schema, file_name=STRING, line_no=LONG)
 )
-REJECTED_ORDER_LINES = Table("rejected_order_lines", columns(*ORDER_FILE_LINES.schema, status=STRING))
+REJECTED_ORDER_LINES = Table(
+    "rejected_order_lines", columns(*ORDER_FILE_LINES.schema, status=STRING)
+)
 VALID_QUOTE_MESSAGES = Table(
     "valid_quote_messages",
     columns(message_id=LONG, received_at=TIMESTAMP, product_id=STRING, current_price=DOUBLE),
@@ -62,12 +64,18 @@ def ingest_order_files(store: Store, lines: DataFrame) -> Outcome:
 def validate_quote_messages(store: Store, messages: DataFrame) -> Outcome:
     """Type raw JSON price requests, each once however often it was delivered."""
     parsed = raw_feeds.parse_quote_messages(QUOTE_MESSAGES.conform(messages).distinct())
-    checked = _sort_out(store, parsed, raw_feeds.IS_OK, VALID_QUOTE_MESSAGES, REJECTED_QUOTE_MESSAGES)
+    checked = _sort_out(
+        store, parsed, raw_feeds.IS_OK, VALID_QUOTE_MESSAGES, REJECTED_QUOTE_MESSAGES
+    )
     return finish("validate", checked.select("message_id", "status", "product_id", "current_price"))
 
 
 def validate_core_tables(
-    store: Store, sales: DataFrame, competitors: DataFrame, inventory: DataFrame, products: DataFrame
+    store: Store,
+    sales: DataFrame,
+    competitors: DataFrame,
+    inventory: DataFrame,
+    products: DataFrame,
 ) -> Outcome:
     """Count the rows that break each rule, and store the core tables without those rows."""
     products = PRODUCTS.conform(products)

@@ -54,7 +54,8 @@ def load_market_tables(
     seed: int = DEFAULT_SEED,
 ) -> Outcome:
     """Replace the core tables with real daily sales and stand-in competitors and inventory."""
-    sales = store.replace(SALES_HISTORY, build_sales_history(items, headers, min_days, top_products))
+    history = build_sales_history(items, headers, min_days, top_products)
+    sales = store.replace(SALES_HISTORY, history)
     panel = stand_ins.competitor_panel(sales, seed=seed)
     stock = stand_ins.estimate_inventory_cost(stand_ins.product_averages(sales), seed)
     competitors, inventory = concurrently(
@@ -106,7 +107,9 @@ def load_hybrid_market_tables(
         partial(store.replace, COMPETITOR_INTELLIGENCE, _observations(panel, "product_no")),
     )
 
-    sold = sales.groupBy("product_id").agg(*named(sales_rows="count(*)", mean_units="avg(units_sold)"))
+    sold = sales.groupBy("product_id").agg(
+        *named(sales_rows="count(*)", mean_units="avg(units_sold)")
+    )
     sold = materialize(assumed.join(sold, "product_id"))
     averages = derive(sold, avg_price="real_avg_price", avg_daily_units="mean_units")
     inventory = store.replace(INVENTORY_COST, stand_ins.estimate_inventory_cost(averages, seed))

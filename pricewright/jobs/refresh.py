@@ -22,6 +22,7 @@ from pricewright.schemas import (
     DEMAND_CURVES,
     INVENTORY_COST,
     INVENTORY_UPDATES,
+    LONG,
     ORDER_FILE_LINES,
     ORDER_HEADERS,
     ORDER_ITEMS,
@@ -34,6 +35,7 @@ from pricewright.schemas import (
 from pricewright.sources.store import Store
 
 MERGED_ORDER_ITEMS = Table(ORDER_ITEMS.name, columns(*ORDER_ITEMS.schema, origin=STRING))
+MERGED_INVENTORY = Table(INVENTORY_COST.name, columns(*INVENTORY_COST.schema, last_update_id=LONG))
 INVENTORY_LEDGER = replace(INVENTORY_UPDATES, name="inventory_ledger", key=("product_id",))
 REJECTED_UPDATES = replace(INVENTORY_UPDATES, name="rejected_inventory_updates", key=("update_id",))
 
@@ -79,28 +81,26 @@ def refresh_daily_sales(
 
 
 def upsert_inventory_cost(store: Store, inventory: DataFrame, updates: DataFrame) -> Outcome:
-    """Apply a batch of stock and cost changes to the stored ledger, which ``inventory`` opens.
+    """Store the inventory as it stands after this and all earlier batches of updates.
 
-    Batches may come in any order and more than once. The result is the inventory as it now stands.
+    A stored ledger remembers each product's latest update, so batches may come in any order and
+    more than once. Updates without a product or a time are quarantined.
     """
     inventory, updates = INVENTORY_COST.conform(inventory), INVENTORY_UPDATES.conform(updates)
-
-    def apply_updates() -> None:
-        if not store.has(INVENTORY_LEDGER.name):
-            _require_one_row_per_product(inventory)
-            store.replace(INVENTORY_LEDGER, changes.opening_ledger(inventory))
-        store.upsert(INVENTORY_LEDGER, changes.ledger_changes(store.read(INVENTORY_LEDGER), updates))
-
+    latest = changes.latest_updates(updates)
+    if store.has(INVENTORY_LEDGER.name):
+        latest = changes.newer_updates(latest, store.read(INVENTORY_LEDGER))
     ignored = updates.where(f"NOT ({changes.IS_APPLICABLE_UPDATE})").distinct()
-    concurrently(store.spark, apply_updates, partial(store.upsert, REJECTED_UPDATES, ignored))
-    return finish("upsert inventory", changes.ledger_inventory(store.read(INVENTORY_LEDGER)))
-
-
-def _require_one_row_per_product(inventory: DataFrame) -> None:
-    """Upserts keep the key unique, so only the opening table can break it."""
-    repeated = inventory.groupBy("product_id").count().where("count > 1").first()
+    concurrently(
+        store.spark,
+        partial(store.upsert, INVENTORY_LEDGER, latest),
+        partial(store.upsert, REJECTED_UPDATES, ignored),
+    )
+    merged = changes.updated_inventory(inventory, store.read(INVENTORY_LEDGER))
+    repeated = merged.groupBy("product_id").count().where("count > 1").first()
     if repeated:
         raise ValueError(f"the inventory has several rows for product {repeated.product_id!r}")
+    return finish("upsert inventory", store.replace(MERGED_INVENTORY, merged))
 
 
 def refresh_demand_curves(store: Store, sales: DataFrame, new_sales: DataFrame) -> Outcome:
@@ -110,7 +110,8 @@ def refresh_demand_curves(store: Store, sales: DataFrame, new_sales: DataFrame)
     """
     sales, new_sales = SALES_HISTORY.conform(sales), SALES_HISTORY.conform(new_sales)
     known = derive(store.read(DEMAND_CURVES).select("product_id"), refresh_state="'refitted'")
-    touched = dated_sales(new_sales).select("product_id").distinct().join(known, "product_id", "left")
+    sold = dated_sales(new_sales).select("product_id").distinct()
+    touched = sold.join(known, "product_id", "left")
     touched = materialize(touched.fillna({"refresh_state": "added"}))
     store.upsert(DEMAND_CURVES, fit_demand_curves(sales, touched))
     refreshed = store.read(DEMAND_CURVES).join(touched, "product_id", "left")

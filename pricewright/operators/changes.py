@@ -9,8 +9,10 @@ from pricewright.operators.orders import DAILY_FIGURES, order_dates
 from pricewright.operators.pricing import recommend_prices
 from pricewright.plans.staging import materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
-from pricewright.schemas import INVENTORY_COST, INVENTORY_UPDATES, ORDER_ITEMS
+from pricewright.schemas import INVENTORY_COST, ORDER_ITEMS
 
+IS_APPLICABLE_UPDATE = "product_id IS NOT NULL AND changed_at IS NOT NULL"
+_UPDATE_ORDER = "struct(changed_at, update_id)"
 _LINE = ["order_id", "order_item_id"]
 _DAY = ["product_id", "sale_date"]
 
@@ -53,7 +55,7 @@ def corrected_days(items: DataFrame, headers: DataFrame, corrections: DataFrame)
     joined.
     """
     dates = order_dates(headers)
-    corrected_dates = dates.join(corrections, "order_id", "left_semi").select("sale_date").distinct()
+    corrected_dates = dates.join(corrections, "order_id", "left_semi").drop("order_id").distinct()
     # The calendar bounds the size of this broadcast.
     dates = dates.join(F.broadcast(corrected_dates), "sale_date", "left_semi")
     replaced = corrections.selectExpr(*_LINE, "'replaced' AS change")
@@ -72,48 +74,29 @@ def corrected_days(items: DataFrame, headers: DataFrame, corrections: DataFrame)
     )
 
 
-# An inventory ledger has one row per product in the layout of the update feed. Deleted products
-# keep a row, so that an older update which arrives later cannot bring them back.
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """A ledger: each product's latest inventory update, by the time of the change and then by id.
 
-IS_APPLICABLE_UPDATE = "product_id IS NOT NULL AND changed_at IS NOT NULL"
+    A deletion stays in it, so that an older update which arrives later cannot undo it.
+    """
+    latest = named(latest=f"max_by(struct(*), {_UPDATE_ORDER})")
+    return updates.where(IS_APPLICABLE_UPDATE).groupBy("product_id").agg(*latest).select("latest.*")
 
 
-def opening_ledger(inventory: DataFrame) -> DataFrame:
-    """The inventory as a ledger whose rows any update supersedes."""
-    unchanged = derive(
-        inventory, update_id="bigint(NULL)", changed_at="CAST(NULL AS TIMESTAMP_NTZ)", is_deleted="false"
-    )
-    return unchanged.select(*INVENTORY_UPDATES.columns)
+def newer_updates(offered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows of the ``offered`` ledger that supersede what the stored ``ledger`` holds."""
+    held = ledger.selectExpr("product_id", f"{_UPDATE_ORDER} AS held")
+    compared = offered.join(held, "product_id", "left")
+    return compared.where(f"held IS NULL OR {_UPDATE_ORDER} > held").drop("held")
 
 
-def ledger_changes(ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each product's latest update, where it is later than what the ledger holds."""
-    version = "struct(changed_at, update_id)"
-    latest = (
-        updates.where(IS_APPLICABLE_UPDATE)
-        .groupBy("product_id")
-        .agg(*named(latest=f"max_by(struct(*), {version})", offered=f"max({version})"))
-    )
-    held = ledger.selectExpr("product_id", f"{version} AS held")
-    return (
-        latest.join(held, "product_id", "left")
-        .where("held IS NULL OR offered > held")
-        .select("latest.*")
-    )
-
-
-def ledger_inventory(ledger: DataFrame) -> DataFrame:
-    """The inventory that a ledger stands for, with the ``last_update_id`` of each product."""
-    return ledger.where("is_deleted IS NOT TRUE").selectExpr(
+def updated_inventory(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The inventory after the updates in a ledger, with each product's ``last_update_id``."""
+    updated = ledger.where("is_deleted IS NOT TRUE").selectExpr(
         *INVENTORY_COST.columns, "update_id AS last_update_id"
     )
-
-
-def updated_inventory(inventory: DataFrame, updates: DataFrame) -> DataFrame:
-    """The inventory after a whole feed of updates, in one step and without a stored ledger."""
-    entries = opening_ledger(inventory).unionByName(updates.where(IS_APPLICABLE_UPDATE))
-    latest = named(latest="max_by(struct(*), struct(changed_at, update_id))")
-    return ledger_inventory(entries.groupBy("product_id").agg(*latest).select("latest.*"))
+    untouched = inventory.join(ledger, "product_id", "left_anti")
+    return updated.unionByName(untouched, allowMissingColumns=True)
 
 
 def reprice_changed_costs(

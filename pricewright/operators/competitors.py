@@ -36,7 +36,9 @@ def competitor_bands(competitors: DataFrame, accuracy: int = 400) -> DataFrame:
         competitors.where(_IS_PRICED)
         .groupBy("product_id")
         .agg(*named(observations="count(*)", bands=bands))
-        .select("product_id", "observations", *named(p10="bands[0]", p50="bands[1]", p90="bands[2]"))
+        .select(
+            "product_id", "observations", *named(p10="bands[0]", p50="bands[1]", p90="bands[2]")
+        )
     )
 
 

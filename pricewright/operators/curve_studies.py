@@ -79,7 +79,7 @@ def promotion_lift(sales: DataFrame) -> DataFrame:
     """Per product, the units sold on promotion beyond what the promotion's price explains.
 
     The curve is fitted to the other days only. Products for which that fails are left out, as
-    their price effect is unknown. A large lift means that promotions bias the product's usual curve.
+    their price effect is unknown. A large lift means that promotions bias the usual curve.
     """
     is_promoted = "(trim(promotion_status) RLIKE '(?i)^yes$') IS TRUE"
     curves = fit_curves(_fittable(sales.where(f"NOT ({is_promoted})")), ["product_id"])
@@ -151,10 +151,11 @@ def _shared_steps(summaries: DataFrame) -> DataFrame:
             }
         )
         headroom = f"curvature * pow((next_step - step) / {STEPS_PER_UNIT}, 2) / 8"
+        could_lead = f"greatest(gain, next_gain) + {headroom} > best_gain"
         refined = f"array_append(sequence(step, next_step, {finer}), next_step)"
         leads = materialize(
             intervals.where(f"next_step - step <= {stride}")
-            .where(f"best_step IN (step, next_step) OR greatest(gain, next_gain) + {headroom} > best_gain")
+            .where(f"best_step IN (step, next_step) OR {could_lead}")
             .groupBy("category", "best_step")
             .agg(*named(step=f"array_distinct(flatten(collect_list({refined})))"))
         )

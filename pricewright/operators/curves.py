@@ -16,14 +16,16 @@ from pricewright.operators.curve_search import CELLS_PER_LOG_UNIT, TERMS
 from pricewright.operators.sales import dated_sales, sales_series
 from pricewright.schemas import DEMAND_CURVES, DOUBLE, columns
 
+CURVE = ("a", "b", "r2", "is_fallback")
 CURVE_DIGITS = 4
 
 
-def summarize_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+def summarize_prices(sales: DataFrame, keys: Sequence[str], **carried: str) -> DataFrame:
     """One row per group with all that a fit needs: totals, a ``curvature`` bound and ``cells``.
 
     The number of cells depends on the range of a group's prices, not on its rows: at most 512 for
-    each factor of e, or under 10,000 from a cent to a million.
+    each factor of e, or under 10,000 from a cent to a million. ``carried`` are further aggregates
+    to take along; each must also apply to its own results.
     """
     by_price = sales.groupBy(*keys, "price").agg(
         *named(
@@ -33,6 +35,7 @@ def summarize_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
             squares="sum(double(units_sold) * units_sold)",
             least_units="min(units_sold)",
             most_units="max(units_sold)",
+            **carried,
         )
     )
     centre = f"rint(ln(price) * {CELLS_PER_LOG_UNIT}) / {CELLS_PER_LOG_UNIT}"
@@ -51,6 +54,7 @@ def summarize_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
         **{name: f"sum({name})" for name in summed},
         **{name: f"min({name})" for name in ("least_units", "least_price")},
         **{name: f"max({name})" for name in ("most_units", "most_price")},
+        **carried,
     }
     power_sums = [
         f"sum(double({weight}){' * distance' * power})"
@@ -67,46 +71,48 @@ def summarize_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     # vector's second derivative in b is no longer than spread^2 / sqrt(12), where spread is the
     # range of log prices. Without a positive unit the gain is 0 throughout.
     spread = "(ln(most_price) - ln(least_price))"
-    return derive(summary, curvature=f"if(most_units > 0, squares * pow({spread}, 2) / sqrt(3), 0D)")
+    return derive(
+        summary,
+        curvature=f"if(most_units > 0, squares * pow({spread}, 2) / sqrt(3), 0D)",
+        avg_price=mean_of_parts("cents", "remainder", "price_rows"),
+        base_demand="try_divide(units, unit_rows)",
+    )
 
 
-def fit_curves(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One curve per group, with ``a >= 0`` and ``b`` a multiple of 0.0001 from -5 to -0.01.
+def with_curves(summary: DataFrame) -> DataFrame:
+    """Add the ``CURVE`` to ``summarize_prices``: ``a >= 0``, and ``b`` from -5 to -0.01.
 
     A group with a missing value, a price that is not positive, or a single price cannot be fitted.
     It gets the constant-revenue curve through its means (``b = -1``) and ``is_fallback``. Fitted
-    values are rounded to four decimals; those of a fallback are not.
+    values have four decimals; those of a fallback are not rounded.
     """
-    summary = derive(
-        summarize_prices(sales, keys),
-        avg_price=mean_of_parts("cents", "remainder", "price_rows"),
-        base_demand="try_divide(units, unit_rows)",
-        is_fallback="least(price_rows, unit_rows) < n OR least_price <= 0 OR least_price = most_price",
-    )
+    is_unfit = "least(price_rows, unit_rows) < n OR least_price <= 0 OR least_price = most_price"
     search = F.arrow_udf(curve_search.fit, columns(a=DOUBLE, b=DOUBLE, gain=DOUBLE))
-    searched = summary.withColumn("best", search(F.expr("if(is_fallback, array(), cells)"), "curvature"))
+    best = search(F.expr(f"if({is_unfit}, array(), cells)"), "curvature")
     # A falling curve meets constant units exactly only if they are all zero.
     scored = derive(
-        searched,
+        summary.withColumn("best", best),
+        is_fallback=is_unfit,
         r2="CASE WHEN least_units = most_units THEN if(most_units = 0, 1D, 0D) "
         "ELSE 1 - try_divide(squares - best.gain, squares - units * units / n) END",
     )
+    return derive(
+        scored,
+        a=_published("best.a", "base_demand * avg_price"),
+        b="if(is_fallback, -1D, best.b)",
+        r2=_published("r2", "0D"),
+    )
 
-    def either(fallback: str, fitted: str) -> str:
-        return f"if(is_fallback, {fallback}, {round_exact(fitted, CURVE_DIGITS)})"
 
-    return scored.select(
-        *keys,
-        *named(
-            a=either("base_demand * avg_price", "best.a"),
-            b="if(is_fallback, -1D, best.b)",
-            r2=either("0D", "r2"),
-            avg_price=either("avg_price", "avg_price"),
-            base_demand=either("base_demand", "base_demand"),
-            is_fallback="is_fallback",
-            sales_rows="n",
-        ),
-    )
+def _published(fitted: str, fallback: str) -> str:
+    return f"if(is_fallback, {fallback}, {round_exact(fitted, CURVE_DIGITS)})"
+
+
+def fit_curves(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One curve per group, with the group's means and its number of rows."""
+    means = (f"{_published(name, name)} AS {name}" for name in ("avg_price", "base_demand"))
+    curves = with_curves(summarize_prices(sales, keys))
+    return curves.selectExpr(*keys, *CURVE, *means, "n AS sales_rows")
 
 
 def fit_demand_curves(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pricewright.operators.sales import (
     PRODUCT_MEANS,
     SALE_KEY,
     SERIES_ORDER,
+    previous_sale,
     sales_series,
     with_previous_sale,
 )
@@ -26,6 +27,11 @@ log = logging.getLogger(__name__)
 
 FEATURE_VALUES = tuple(name for name in PRICING_FEATURES.columns if name not in SALE_KEY)
 _PRICE_RATIO = "try_divide(price, avg_price)"
+# Aggregates that find a product's last price move. They also apply to their own results.
+LAST_MOVE = {
+    "move_no": "max(move_no)",
+    **{name: f"max_by({name}, move_no)" for name in ("move_date", "move_price", "move_elasticity")},
+}
 
 Lookup = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -123,28 +129,36 @@ def latest_snapshot(features: DataFrame) -> DataFrame:
     return features.groupBy("product_id").agg(*named(sale_date="max(sale_date)", **latest))
 
 
+def with_price_moves(series: Slices) -> DataFrame:
+    """Add the columns of ``LAST_MOVE``; ``move_no`` is null where the elasticity is undefined."""
+    neighbours = previous_sale(series.window) | {"move_no": series.sequence_no}
+    rows = series.with_window_columns(neighbours, before=1)
+    rows = derive(rows, move_elasticity=CLIPPED_ELASTICITY)
+    move_no = "if(move_elasticity IS NULL, NULL, move_no)"
+    return derive(rows, move_no=move_no, move_date="sale_date", move_price="price")
+
+
+def at_last_move(products: DataFrame, *kept: str) -> DataFrame:
+    """Snapshot columns from the aggregates ``LAST_MOVE`` and ``PRODUCT_MEANS`` of each product."""
+    latest = products.where("move_no IS NOT NULL").selectExpr(
+        "product_id",
+        "move_date AS sale_date",
+        "move_price AS price",
+        "move_elasticity AS price_elasticity",
+        *PRODUCT_MEANS,
+        *kept,
+    )
+    return derive(latest, price_ratio=_PRICE_RATIO)
+
+
 def latest_prices(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """The part of the snapshot that depends on the sales alone, for all or the given products.
 
     The aggregation runs on the partitions of the window, so the sales are shuffled once.
     """
     series = sales_series(sales)
-    if products is not None:
-        series = series.only(products)
-    moves = derive(with_previous_sale(series), price_elasticity=CLIPPED_ELASTICITY)
-    last_move = (
-        f"max(struct({', '.join(SERIES_ORDER)}, price, price_elasticity)) "
-        "FILTER (WHERE price_elasticity IS NOT NULL)"
-    )
-    latest = (
-        moves.groupBy("product_id")
-        .agg(*named(move=last_move, **PRODUCT_MEANS))
-        .where("move IS NOT NULL")
-        .selectExpr(
-            "product_id", "move.sale_date", "move.price", "move.price_elasticity", *PRODUCT_MEANS
-        )
-    )
-    return derive(latest, price_ratio=_PRICE_RATIO)
+    moves = with_price_moves(series if products is None else series.only(products))
+    return at_last_move(moves.groupBy("product_id").agg(*named(**LAST_MOVE, **PRODUCT_MEANS)))
 
 
 def complete_snapshot(
@@ -153,9 +167,8 @@ def complete_snapshot(
     inventory: DataFrame,
     policy: PricingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
-    """``latest_prices`` with the gap to ``competitor_average`` and the unit cost."""
-    rows = with_cost(with_market_price(prices, averages), inventory, policy)
-    return rows.selectExpr("product_id", "sale_date", *FEATURE_VALUES)
+    """Add the gap to ``competitor_average`` and the unit cost to ``latest_prices``."""
+    return with_cost(with_market_price(prices, averages), inventory, policy)
 
 
 def current_snapshot(
@@ -165,9 +178,9 @@ def current_snapshot(
     policy: PricingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """The rows of ``latest_snapshot(pricing_features(...))``, joined per product, not per sale."""
-    return complete_snapshot(
-        latest_prices(sales), competitor_average(competitors), inventory, policy
-    )
+    averages = competitor_average(competitors)
+    rows = complete_snapshot(latest_prices(sales), averages, inventory, policy)
+    return rows.selectExpr("product_id", "sale_date", *FEATURE_VALUES)
 
 
 def product_catalog(snapshot: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ class Moments:
             return f"array({', '.join(f'{function}({term})' for term in terms)})"
 
         pairs = (f"{x} * {y}" for x, y in combinations_with_replacement(names, 2))
-        totals = named(sums=each("sum"), products=each("sum", pairs), low=each("min"), high=each("max"))
+        totals = named(
+            sums=each("sum"), products=each("sum", pairs), low=each("min"), high=each("max")
+        )
         groups = derive(rows, **shifted).groupBy(*keys).agg(*named(n="count(*)"), *totals)
         return {
             row[: len(keys)]: cls(np.array(origin), row.n, *map(np.array, row[-len(totals) :]))
@@ -154,9 +156,14 @@ def predict(
 def score_price_rise(model: LinearModel | None, latest: DataFrame, rise: float = 0.05) -> DataFrame:
     """Each product's forecast at its latest price, and at a price higher by the share ``rise``."""
     current = derive(predict(model, latest, "predicted_units"), latest_price="price")
-    raised = predict(model, shift_price(current, f"{double(rise)} * price"), "predicted_units_raised")
+    dearer = shift_price(current, f"{double(rise)} * price")
+    raised = predict(model, dearer, "predicted_units_raised")
     return raised.selectExpr(
-        "product_id", "sale_date", "latest_price AS price", "predicted_units", "predicted_units_raised"
+        "product_id",
+        "sale_date",
+        "latest_price AS price",
+        "predicted_units",
+        "predicted_units_raised",
     )
 
 

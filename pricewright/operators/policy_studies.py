@@ -50,7 +50,9 @@ def signal_range_cost(book: DataFrame, policy: PricingPolicy = STANDARD_POLICY)
     )
 
 
-def recommend_with_fitted_risk(book: DataFrame, policy: PricingPolicy = STANDARD_POLICY) -> DataFrame:
+def recommend_with_fitted_risk(
+    book: DataFrame, policy: PricingPolicy = STANDARD_POLICY
+) -> DataFrame:
     """Each recommendation beside the one made when risk is read from the curve's exponent.
 
     The standard risk signal reads the last point elasticity, which rests on just two rows.
@@ -106,7 +108,10 @@ def guardrail_sweep(
 
     def bounds(margin: int, discount: int, increase: int) -> str:
         limits = replace(
-            policy, min_margin=margin / 100, max_discount=discount / 100, max_increase=increase / 100
+            policy,
+            min_margin=margin / 100,
+            max_discount=discount / 100,
+            max_increase=increase / 100,
         )
         floor, ceiling = prices.floor_price("price", limits), prices.ceiling_price("price", limits)
         return f"{margin}, {discount}, {increase}, {floor}, {ceiling}"
@@ -125,7 +130,8 @@ def guardrail_sweep(
     outcomes = valued.groupBy(*names).agg(
         *named(**DECISION_COUNTS, total_revenue=f"sum({round_exact('revenue')})")
     )
-    return local_table(book.sparkSession, settings, _SETTING).join(outcomes, names, "left").fillna(0)
+    all_settings = local_table(book.sparkSession, settings, _SETTING)
+    return all_settings.join(outcomes, names, "left").fillna(0)
 
 
 def repricing_cycles(
@@ -179,5 +185,7 @@ def signal_calibration(snapshot: DataFrame, policy: PricingPolicy = STANDARD_POL
         all_labels.join(ranges.join(medians, "band", "left"), ["signal_name", "label"], "left")
         .fillna({"products": 0})
         .withColumn("share", F.try_divide("products", catalog_size))
-        .select("signal_name", "label", "products", "share", "min_input", "median_input", "max_input")
+        .select(
+            "signal_name", "label", "products", "share", "min_input", "median_input", "max_input"
+        )
     )

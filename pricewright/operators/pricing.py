@@ -10,17 +10,32 @@ from pricewright.functions import prices
 from pricewright.functions.expressions import derive, double, doubles, named
 from pricewright.functions.numeric import percent_change, round_exact, round_scaled
 from pricewright.functions.signals import highest_multiplier, lowest_multiplier, signal_label
-from pricewright.operators.curves import fit_demand_curves
-from pricewright.operators.features import current_snapshot
+from pricewright.operators import features
+from pricewright.operators.competitors import competitor_average
+from pricewright.operators.curves import CURVE, summarize_prices, with_curves
+from pricewright.operators.sales import sales_series
 from pricewright.plans.staging import fan_out
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 
-SEARCH_RESULT = ("current_price", "optimal_price", "predicted_demand", "optimal_revenue", "decision")
+SEARCH_RESULT = (
+    "current_price",
+    "optimal_price",
+    "predicted_demand",
+    "optimal_revenue",
+    "decision",
+)
 
 
 def price_book(snapshot: DataFrame, curves: DataFrame) -> DataFrame:
     """The snapshot with ``a``, ``b``, ``r2`` and ``is_fallback``, null where there is no curve."""
-    return snapshot.join(curves.drop("avg_price", "base_demand"), "product_id", "left")
+    return snapshot.join(curves.selectExpr("product_id", *CURVE), "product_id", "left")
+
+
+def latest_prices_on_curves(sales: DataFrame) -> DataFrame:
+    """``latest_prices`` with freshly fitted curves, from one scan and one shuffle of the sales."""
+    moves = features.with_price_moves(sales_series(sales))
+    summary = summarize_prices(moves, ["product_id"], **features.LAST_MOVE)
+    return features.at_last_move(with_curves(summary), *CURVE)
 
 
 def current_price_book(
@@ -30,8 +45,8 @@ def current_price_book(
     policy: PricingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """The price book straight from the core tables, with freshly fitted curves."""
-    snapshot = current_snapshot(sales, competitors, inventory, policy)
-    return price_book(snapshot, fit_demand_curves(sales))
+    averages = competitor_average(competitors)
+    return features.complete_snapshot(latest_prices_on_curves(sales), averages, inventory, policy)
 
 
 def priceable(rows: DataFrame, policy: PricingPolicy = STANDARD_POLICY) -> DataFrame:
@@ -157,7 +172,7 @@ def demand_curve_points(priced: DataFrame, points: int = 200, reach: float = 0.3
     factor = f"{double(1 - reach)} + {double(2 * reach)} * point_no / {points - 1}"
 
     def by_kind(curve: str, current: str, optimal: str) -> str:
-        return f"CASE point_no - {points} WHEN 0 THEN {current} WHEN 1 THEN {optimal} ELSE {curve} END"
+        return f"if(point_no < {points}, {curve}, if(point_no = {points}, {current}, {optimal}))"
 
     rows = derive(
         rows,

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from pricewright.functions.expressions import derive, double, named, string
+from pricewright.functions.expressions import double, named, string
 from pricewright.functions.numeric import correlation
 from pricewright.operators.features import latest_prices
 from pricewright.operators.sales import IS_DATED
@@ -97,10 +97,11 @@ def mean_correlation(sales: DataFrame) -> DataFrame:
 
 def price_demand_correlation(sales: DataFrame) -> DataFrame:
     """``product_correlations`` beside their mean and the correlation over all rows pooled."""
-    pooled = _price_unit_pairs(sales).selectExpr(correlation("price", "units"))
-    return product_correlations(sales).withColumns(
-        {"mean_correlation": mean_correlation(sales).scalar(), "pooled_correlation": pooled.scalar()}
-    )
+    products = product_correlations(sales)
+    # Using both columns keeps this aggregation equal to the main one, whose shuffle it then reuses.
+    mean = products.selectExpr("avg(correlation) FILTER (WHERE pairs > 1)").scalar()
+    pooled = _price_unit_pairs(sales).selectExpr(correlation("price", "units")).scalar()
+    return products.withColumns({"mean_correlation": mean, "pooled_correlation": pooled})
 
 
 def duplicate_audit(sales: DataFrame, count: int = 10) -> DataFrame:
@@ -157,7 +158,8 @@ def pricing_coverage(
     )
     watched = competitors.groupBy("product_id").agg(*named(observations="count(competitor_price)"))
     status = (
-        "CASE WHEN last_sale_date IS NULL THEN 'no_sales' WHEN sale_date IS NULL THEN 'no_features' "
+        "CASE WHEN last_sale_date IS NULL THEN 'no_sales' "
+        "WHEN sale_date IS NULL THEN 'no_features' "
         f"WHEN price < {double(policy.min_price)} THEN 'bad_price' ELSE 'priced' END"
     )
     return (

@@ -19,7 +19,7 @@ _POSITION = r"\A[0-9]{1,18}\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]++(\.[0-9]++)?\z"
 
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
-_JSON_OBJECT_START = r"\A[ \t\r\n]*+\{"
+_JSON_OBJECT = r"\A[ \t\r\n]*+\{"
 # How a JSON value other than a string looks once Spark has read it into a string column.
 _JSON_OTHER_TYPE = r'\A([\[{"]|(true|false|[-+.0-9E]++)\z)'
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -46,7 +46,8 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
         return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
 
     texts = {name: content(f"get(fields, {i})") for i, name in enumerate(ORDER_FILE_FIELDS[:-1])}
-    numbers_parse = f"{_matches('order_item_id', _POSITION)} AND {_matches('price', _PLAIN_DECIMAL)}"
+    position_parses = _matches("order_item_id", _POSITION)
+    numbers_parse = f"{position_parses} AND {_matches('price', _PLAIN_DECIMAL)}"
     status = (
         "CASE WHEN size(fields) = 0 THEN 'malformed' "
         f"WHEN NOT ({numbers_parse}) THEN 'bad_number' "
@@ -81,7 +82,7 @@ def parse_quote_messages(messages: DataFrame) -> DataFrame:
     )
     read = derive(
         parsed,
-        is_object=f"{_matches('body_text', _JSON_OBJECT_START)} AND get(parsed, 1).product_id = seal",
+        is_object=f"{_matches('body_text', _JSON_OBJECT)} AND get(parsed, 1).product_id = seal",
         product_id="get(parsed, 0).product_id",
         price_text="get(parsed, 0).current_price",
         current_price="try_cast(get(parsed, 0).current_price AS DOUBLE)",

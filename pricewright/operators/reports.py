@@ -20,7 +20,10 @@ LOSS_TOLERANCE = 1.0
 
 # List name, the column that it ranks by, and whether the highest values come first.
 REVENUE_LISTS = (("top_gains", "revenue_change", True), ("top_losses", "revenue_change", False))
-DEMAND_LISTS = (("high_demand", "predicted_demand", True), ("low_demand", "predicted_demand", False))
+DEMAND_LISTS = (
+    ("high_demand", "predicted_demand", True),
+    ("low_demand", "predicted_demand", False),
+)
 
 _PRICE_CHANGE = percent_change("optimal_price", "current_price")
 

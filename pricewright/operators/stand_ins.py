@@ -30,7 +30,15 @@ ELASTICITY_TIERS = ((100, -2.0, -1.2), (50, -1.8, -0.9), (0, -1.5, -0.7))
 # Sales scenario: its calendar, the chance of each price multiplier, and the noise in units.
 SCENARIO_START = dt.date(2017, 1, 1)
 SCENARIO_DAYS = 365
-PRICE_STEP_CHANCES = {0.85: 0.05, 0.90: 0.10, 0.95: 0.20, 1.00: 0.30, 1.05: 0.20, 1.10: 0.10, 1.15: 0.05}
+PRICE_STEP_CHANCES = {
+    0.85: 0.05,
+    0.90: 0.10,
+    0.95: 0.20,
+    1.00: 0.30,
+    1.05: 0.20,
+    1.10: 0.10,
+    1.15: 0.05,
+}
 DEMAND_NOISE = 0.04
 
 
@@ -52,7 +60,7 @@ def product_averages(sales: DataFrame) -> DataFrame:
 def weekly_competitor_prices(
     products: DataFrame, spread: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Competitor prices within ``spread`` of ``avg_price``, weekly from ``first_day`` to ``last_day``.
+    """Weekly prices within ``spread`` of ``avg_price``, from ``first_day`` to ``last_day``.
 
     ``panel_no`` numbers a product's rows from 1 to ``panel_size``.
     """

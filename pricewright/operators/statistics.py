@@ -14,7 +14,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.50, "p75": 0.75}
 def _one_row_each(rows: DataFrame, entries: Sequence[str], names: str) -> DataFrame:
     """Aggregate once, and lay out each entry (a comma-separated list of aggregates) as a row."""
     structs = ", ".join(f"struct({entry})" for entry in entries)
-    return rows.selectExpr(f"array({structs}) AS entries").selectExpr(f"inline(entries) AS ({names})")
+    aggregated = rows.selectExpr(f"array({structs}) AS entries")
+    return aggregated.selectExpr(f"inline(entries) AS ({names})")
 
 
 def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -33,7 +34,8 @@ def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         "feature, row_count, mean_value, std_value, min_value, max_value",
     )
     values = numbers.unpivot([], list(features), "feature", "value")
-    return basics.join(exact_quantiles(values, "feature", "value", QUARTILES), "feature", "left").select(
+    quartiles = exact_quantiles(values, "feature", "value", QUARTILES)
+    return basics.join(quartiles, "feature", "left").select(
         "feature", "row_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )
 
@@ -76,7 +78,8 @@ def standardize(rows: DataFrame, train: DataFrame, features: Sequence[str]) -> D
     A feature that is constant there is only centred.
     """
     scales = ", ".join(
-        f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), array(double(min({x})), 1D)) AS {x}"
+        f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), "
+        f"array(double(min({x})), 1D)) AS {x}"
         for x in features
     )
     scores = (f"({x} - _scales.{x}[0]) / _scales.{x}[1] AS {x}_z" for x in features)

@@ -12,7 +12,14 @@ from pricewright.operators.competitors import competitor_average
 from pricewright.plans.ranking import numbered
 from pricewright.schemas import TRAINING_DATASET
 
-FEATURES = ("units_sold", "price", "price_elasticity", "inventory_velocity", "price_gap", "demand_trend")
+FEATURES = (
+    "units_sold",
+    "price",
+    "price_elasticity",
+    "inventory_velocity",
+    "price_gap",
+    "demand_trend",
+)
 TARGET = "units_sold_next_7_days"
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
@@ -85,7 +92,9 @@ def time_split(dataset: DataFrame, train_percent: int = 70) -> DataFrame:
     return dataset.withColumn("split", F.when(is_train, "train").otherwise("test"))
 
 
-def random_split(dataset: DataFrame, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
+def random_split(
+    dataset: DataFrame, test_share: float = 0.2, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add ``split``: 'test' with chance ``test_share``, the same for a row on every run."""
     draw = Draws("sale_id", seed).unit("split")
     return derive(dataset, split=f"if({draw} < {double(test_share)}, 'test', 'train')")

@@ -33,7 +33,9 @@ def numbered(
     return slices.with_running_total(name).drop(SLICE, *sort_keys)
 
 
-def exact_quantiles(rows: DataFrame, key: str, value: str, shares: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, key: str, value: str, shares: Mapping[str, float]
+) -> DataFrame:
     """Per key, one column for each of ``shares``: the linearly interpolated quantile of ``value``.
 
     Spark's ``percentile`` holds all distinct values of a group in the memory of one task. Here

@@ -57,7 +57,7 @@ class Slices:
         total = rows.count() if row_count is None else row_count
         size = max(slice_rows or _slice_size(rows, total), total // MAX_SLICES)
 
-        # The slice numbers of each hot group, and the positions in the sample that each slice spans.
+        # The slice numbers of each hot group, and the sample positions that each slice spans.
         self._hot: dict[str | None, range] = {}
         self._spans: dict[int, range] = {}
         self._sample: pa.Table | None = None
@@ -77,6 +77,12 @@ class Slices:
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self._order)
 
+    @property
+    def sequence_no(self) -> Column:
+        """A window column that rises, with gaps, along each group: the order as a single number."""
+        in_slice = F.row_number().over(self.window).cast("long")
+        return F.col(SLICE) * 2**32 + in_slice if self._is_cut else in_slice
+
     def with_window_columns(
         self, columns: Mapping[str, Column], before: int = 0, after: int = 0
     ) -> DataFrame:
@@ -155,9 +161,11 @@ class Slices:
         for numbers in self._hot.values():
             # Nulls sort first, so this takes in the rows ahead of the group's first sampled one.
             cuts[numbers.start - 1].update(dict.fromkeys(self._order))
+        # A table without a key that is too small to cut is a single slice.
+        cuts = cuts or [dict.fromkeys(self._order)]
         point, is_hot, number = F.struct(*self._point_type.names), self._is_hot(), F.col(SLICE)
         rows = rows.withColumn(SLICE, F.lit(0))
-        for level in reversed(range(max(len(cuts), 1).bit_length())):
+        for level in reversed(range(len(cuts).bit_length())):
             probes = _literal(cuts[2**level - 1 :: 2 ** (level + 1)], T.ArrayType(self._point_type))
             is_passed = F.when(is_hot & (F.get(probes, number) <= point), 1).otherwise(0)
             rows = rows.withColumn(SLICE, number * 2 + is_passed)
@@ -171,7 +179,8 @@ class Slices:
         return listed | key.isNull() if None in self._hot else listed
 
     def _records(self, positions: list[int | None]) -> list[dict | None]:
-        return [None if at is None else self._sample.slice(at, 1).to_pylist()[0] for at in positions]
+        sample = self._sample
+        return [None if at is None else sample.slice(at, 1).to_pylist()[0] for at in positions]
 
     def _sampled(self, positions: list[int | None]) -> Column:
         return _literal(self._records(positions), T.ArrayType(self._point_type))
@@ -186,7 +195,8 @@ def _slice_size(rows: DataFrame, total: int) -> int:
 def _sorted_sample(points: DataFrame, fraction: float) -> pa.Table:
     """Arrow sorts as Spark does: strings by their UTF-8 bytes and, if asked to, nulls first."""
     sample = points.sample(fraction, seed=0).toArrow()
-    return sample.sort_by([(name, "ascending") for name in points.columns], null_placement="at_start")
+    order = [(name, "ascending") for name in points.columns]
+    return sample.sort_by(order, null_placement="at_start")
 
 
 def _literal(value: list | dict, data_type: T.DataType) -> Column:

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared checkpoint folder, and other small helpers for running plans."""
+"""Intermediate tables in the shared checkpoint folder, and other helpers for running plans."""
 
 import tempfile
 import uuid

@@ -4,7 +4,8 @@ from pricewright.queries.features_sql import LATEST_SNAPSHOT
 from pricewright.queries.shared_sql import DATED_SALES, round_scaled
 
 COMPETITOR_AVERAGE = """
-SELECT product_id, count(competitor_price) AS observations, avg(competitor_price) AS competitor_price
+SELECT product_id, count(competitor_price) AS observations,
+    avg(competitor_price) AS competitor_price
 FROM competitor_intelligence
 WHERE product_id IS NOT NULL
 GROUP BY product_id

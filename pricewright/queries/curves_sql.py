@@ -153,7 +153,8 @@ informative AS (SELECT * FROM labelled QUALIFY bool_or(varies) OVER (PARTITION B
 stepped AS (
     SELECT labelled.*, coalesce(exponent, -1) AS exponent
     FROM labelled
-    LEFT JOIN ({_best_exponents("informative", "category", "category, product_id")}) USING (category)
+    LEFT JOIN ({_best_exponents("informative", "category", "category, product_id")})
+        USING (category)
 )
 SELECT product_id, category, count(*) AS sales_rows, {_SCALE} AS a, exponent AS b
 FROM stepped

@@ -43,9 +43,10 @@ JOIN ({POINT_ELASTICITY}) USING (sale_id, product_id, sale_date)
 WHERE clipped IS NOT NULL AND price_gap IS NOT NULL
 """
 
+_FEATURES = "cost_price price avg_price base_demand price_ratio price_elasticity price_gap".split()
 _LAST_VALUES = ", ".join(
     f"last({name} ORDER BY sale_date, sale_id) FILTER ({name} IS NOT NULL) AS {name}"
-    for name in "cost_price price avg_price base_demand price_ratio price_elasticity price_gap".split()
+    for name in _FEATURES
 )
 
 LATEST_SNAPSHOT = f"""

@@ -95,9 +95,9 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_latest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's demand by the stored linear model, at each product's price and at 5% more."""
-    features = training.forecast_features(*read_tables(spark, data_dir, *CORE_TABLES))
-    store = _store_with(training.complete_rows(features, (*FEATURES, TARGET)))
-    jobs.train_linear_model(store)
+    store, tables = Store.scratch(spark), read_tables(spark, data_dir, *CORE_TABLES)
+    features = materialize(training.forecast_features(*tables))
+    jobs.train_linear_model(store, training.complete_rows(features, (*FEATURES, TARGET)))
     return jobs.score_latest_demand(store, features).rows
 
 
@@ -108,15 +108,15 @@ def forest_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast features by their importance in the stored forest."""
-    store = _store_with(_dataset(spark, data_dir))
-    jobs.train_forest_model(store)
+    store = Store.scratch(spark)
+    jobs.train_forest_model(store, materialize(_dataset(spark, data_dir).drop("product_id")))
     return forest.feature_importance(spark, jobs.stored_forest(store))
 
 
 def forest_price_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's best feasible price by the stored forest instead of its demand curve."""
     sales, competitors, inventory = read_tables(spark, data_dir, *CORE_TABLES)
-    features = training.forecast_features(sales, competitors, inventory)
-    store = _store_with(training.complete_rows(features, (*FEATURES, TARGET)))
-    jobs.train_forest_model(store)
+    features = materialize(training.forecast_features(sales, competitors, inventory))
+    store = Store.scratch(spark)
+    jobs.train_forest_model(store, training.complete_rows(features, (*FEATURES, TARGET)))
     return jobs.forest_price_search(store, features, inventory).rows

@@ -24,8 +24,8 @@ PUBLISH_TRAINING_FEATURES = BUILD_TRAINING_DATASET
 
 _SPLIT_DATASET = f"""
 SELECT *,
-    if(row_number() OVER (ORDER BY sale_date, sale_id) <= 7 * count(*) OVER () // 10, 'train', 'test')
-        AS split
+    if(row_number() OVER (ORDER BY sale_date, sale_id) <= 7 * count(*) OVER () // 10,
+        'train', 'test') AS split
 FROM ({BUILD_TRAINING_DATASET})
 """
 
@@ -41,7 +41,8 @@ STANDARDIZE_FEATURES = f"SELECT sale_id, split, {_Z_SCORES} FROM ({_SPLIT_DATASE
 
 _DESCRIPTIONS = " UNION ALL ".join(
     f"""
-SELECT '{name}' AS feature, count(x) AS row_count, avg(x) AS mean_value, stddev_samp(x) AS std_value,
+SELECT '{name}' AS feature, count(x) AS row_count,
+    avg(x) AS mean_value, stddev_samp(x) AS std_value,
     min(x) AS min_value, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
     quantile_cont(x, 0.75) AS p75, max(x) AS max_value
 FROM (SELECT {name}::DOUBLE AS x FROM dataset)"""
@@ -51,7 +52,8 @@ FROM (SELECT {name}::DOUBLE AS x FROM dataset)"""
 FEATURE_DESCRIBE = f"WITH dataset AS MATERIALIZED ({BUILD_TRAINING_DATASET}) {_DESCRIPTIONS}"
 
 _CORRELATIONS = " UNION ALL ".join(
-    f"SELECT '{x}' AS feature_a, '{y}' AS feature_b, {correlation(x, y)} AS correlation FROM dataset"
+    f"SELECT '{x}' AS feature_a, '{y}' AS feature_b, {correlation(x, y)} AS correlation "
+    "FROM dataset"
     for x in _CORRELATED
     for y in _CORRELATED
 )

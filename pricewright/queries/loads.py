@@ -35,7 +35,9 @@ def load_hybrid_market_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def competitor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly stand-in prices of three competitors, for a history without market data."""
     panel = stand_ins.competitor_panel(read_table(spark, data_dir, SALES_HISTORY))
-    return panel.select("product_id", "recorded_at", "competitor_no", "avg_price", "competitor_price")
+    return panel.select(
+        "product_id", "recorded_at", "competitor_no", "avg_price", "competitor_price"
+    )
 
 
 def estimate_inventory_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,8 +83,9 @@ def _profit(price: str) -> str:
 PROFIT_OPTIMAL_PRICES = f"""
 WITH offers AS (
     SELECT *,
-        unnest([price] || [{round_exact("price * m")} FOR m IN {MULTIPLIERS} IF m >= lo AND m <= hi])
-            AS offer
+        unnest([price] || [
+            {round_exact("price * m")} FOR m IN {MULTIPLIERS} IF m >= lo AND m <= hi
+        ]) AS offer
     FROM ({recommendations_of(PRICE_BOOK)})
 )
 SELECT product_id, cost_price, current_price, optimal_price AS revenue_price,
@@ -115,7 +116,8 @@ cycles AS (
         optimal_price, optimal_revenue, decision = 'hold'
     FROM ({search_of(_STILL_MOVING)})
 )
-SELECT product_id, start_price, final_price, final_revenue, cycle_no - settled::INT AS moves, settled
+SELECT product_id, start_price, final_price, final_revenue,
+    cycle_no - settled::INT AS moves, settled
 FROM cycles
 WHERE settled OR cycle_no = 12
 """

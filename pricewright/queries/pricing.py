@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.jobs import chain
 from pricewright.jobs import pricing as jobs
 from pricewright.operators import pricing
-from pricewright.operators.curves import fit_demand_curves
-from pricewright.operators.features import latest_prices
 from pricewright.plans.staging import scratch_folder
 from pricewright.policy import STANDARD_POLICY
 from pricewright.queries.features import latest_snapshot
@@ -31,7 +29,7 @@ def price_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly demand and revenue of every product at each candidate price, without limits."""
     sales = read_table(spark, data_dir, SALES_HISTORY)
-    return pricing.price_ladder(pricing.price_book(latest_prices(sales), fit_demand_curves(sales)))
+    return pricing.price_ladder(pricing.latest_prices_on_curves(sales))
 
 
 def optimize_prices(spark: SparkSession, data_dir: str) -> DataFrame:

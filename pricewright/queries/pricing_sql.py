@@ -18,7 +18,8 @@ SELECT *,
     CASE WHEN base_demand > 90 THEN 'high_demand' WHEN base_demand < 55 THEN 'low_demand'
         ELSE 'normal_demand' END AS demand_signal,
     CASE WHEN price_ratio < 0.93::DOUBLE THEN 'increase_price'
-        WHEN price_ratio > 1.07::DOUBLE THEN 'lower_price' ELSE 'hold_price' END AS inventory_signal,
+        WHEN price_ratio > 1.07::DOUBLE THEN 'lower_price'
+        ELSE 'hold_price' END AS inventory_signal,
     CASE WHEN price_gap > 3 THEN 'lower_price' WHEN price_gap < -3 THEN 'raise_price'
         ELSE 'maintain' END AS competition_signal,
     CASE WHEN {risk} < -1.5::DOUBLE THEN 'high_risk' WHEN {risk} < -0.8::DOUBLE THEN 'medium_risk'
@@ -151,7 +152,8 @@ SELECT product_id, {RESULT}, cost_price FROM ({recommendations_of(_COSTLESS_BOOK
 DEMAND_CURVE_POINTS = f"""
 WITH points AS (
     SELECT product_id, a, b, point_no,
-        CASE point_no WHEN 200 THEN 'current' WHEN 201 THEN 'optimal' ELSE 'curve' END AS point_kind,
+        CASE point_no WHEN 200 THEN 'current' WHEN 201 THEN 'optimal'
+            ELSE 'curve' END AS point_kind,
         CASE point_no WHEN 200 THEN current_price WHEN 201 THEN optimal_price
             ELSE current_price * (0.7::DOUBLE + 0.6::DOUBLE * point_no / 199) END AS price
     FROM (SELECT *, unnest(range(202))::INT AS point_no FROM ({recommendations_of(PRICE_BOOK)}))

@@ -8,7 +8,7 @@ from pricewright.functions.expressions import string
 from pricewright.jobs import pricing as pricing_jobs
 from pricewright.jobs import refresh as jobs
 from pricewright.operators import pricing
-from pricewright.operators.changes import updated_inventory
+from pricewright.operators.changes import latest_updates, updated_inventory
 from pricewright.operators.features import current_snapshot
 from pricewright.operators.sales import IS_DATED, split_by_age
 from pricewright.plans.staging import concurrently, materialize
@@ -57,11 +57,13 @@ def refresh_demand_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprice_after_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the recommendations move for the products whose cost the inventory feed changes."""
-    *core, updates = read_tables(spark, data_dir, *CORE_TABLES, INVENTORY_UPDATES)
-    book = materialize(pricing.current_price_book(*core))
+    tables = read_tables(spark, data_dir, *CORE_TABLES, INVENTORY_UPDATES)
+    sales, competitors, inventory, updates = tables
+    book = materialize(pricing.current_price_book(sales, competitors, inventory))
     store = Store.scratch(spark)
     store.replace(RECOMMENDATIONS, pricing.recommend_prices(book))
-    return jobs.reprice_after_cost_changes(store, book, updated_inventory(core[-1], updates)).rows
+    updated = updated_inventory(inventory, latest_updates(updates))
+    return jobs.reprice_after_cost_changes(store, book, updated).rows
 
 
 def reprice_with_stored_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ GROUP BY decision
 
 REVENUE_KPIS = f"""
 SELECT count(*) AS products, coalesce(sum(old_revenue), 0) AS old_revenue,
-    coalesce(sum(new_revenue), 0) AS new_revenue, coalesce(sum(revenue_change), 0) AS revenue_change,
+    coalesce(sum(new_revenue), 0) AS new_revenue,
+    coalesce(sum(revenue_change), 0) AS revenue_change,
     sum(revenue_change) / nullif(sum(old_revenue), 0) * 100 AS lift_pct, {DECISION_COUNTS}
 FROM ({FULL_IMPACT})
 """
@@ -44,7 +45,8 @@ PRODUCT_EXTREMES = f"""
 WITH entries AS (
     SELECT *,
         unnest(['top_gains', 'top_losses', 'high_demand', 'low_demand']) AS list_name,
-        unnest([revenue_change, revenue_change, predicted_demand, predicted_demand]) AS metric_value,
+        unnest([revenue_change, revenue_change, predicted_demand, predicted_demand])
+            AS metric_value,
         unnest([-1, 1, -1, 1]) AS direction
     FROM ({FULL_IMPACT})
 )

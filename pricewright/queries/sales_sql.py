@@ -9,7 +9,8 @@ QUALIFY row_number() OVER (PARTITION BY product_id, sale_date ORDER BY sale_id)
 
 POINT_ELASTICITY = f"""
 WITH steps AS (
-    SELECT *, lag(units_sold) OVER ({SERIES}) AS last_units, lag(price) OVER ({SERIES}) AS last_price
+    SELECT *, lag(units_sold) OVER ({SERIES}) AS last_units,
+        lag(price) OVER ({SERIES}) AS last_price
     FROM ({DATED_SALES})
 ),
 ratios AS (

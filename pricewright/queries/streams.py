@@ -27,7 +27,8 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_competitor_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly competitor prices per product, kept current as observations arrive."""
-    store, observations = Store.scratch(spark), stream_table(spark, data_dir, COMPETITOR_INTELLIGENCE)
+    store = Store.scratch(spark)
+    observations = stream_table(spark, data_dir, COMPETITOR_INTELLIGENCE)
     aggregates.maintain_competitor_weeks(store, observations).awaitTermination()
     return store.read(aggregates.COMPETITOR_WEEKS)
 
@@ -50,13 +51,15 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations by stored curves, kept current as sales arrive."""
     history, competitors, inventory = read_tables(spark, data_dir, *CORE_TABLES)
     store, sales = store_with_curves(history), stream_table(spark, data_dir, SALES_HISTORY)
-    recommendations.maintain_recommendations(store, sales, competitors, inventory).awaitTermination()
+    stream = recommendations.maintain_recommendations(store, sales, competitors, inventory)
+    stream.awaitTermination()
     return store.read(recommendations.LIVE_RECOMMENDATIONS)
 
 
 def stream_undercut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which a product is undercut by more than 3, as observations arrive."""
-    store, observations = Store.scratch(spark), stream_table(spark, data_dir, COMPETITOR_INTELLIGENCE)
+    store = Store.scratch(spark)
+    observations = stream_table(spark, data_dir, COMPETITOR_INTELLIGENCE)
     sales = read_table(spark, data_dir, SALES_HISTORY)
     undercuts.maintain_undercut_spells(store, observations, sales).awaitTermination()
     return store.read(undercuts.UNDERCUT_SPELLS)

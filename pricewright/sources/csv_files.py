@@ -46,14 +46,15 @@ def header_schema(spark: SparkSession, path: str, table: Table) -> StructType:
     return StructType([StructField(name, declared.get(name, STRING)) for name in names])
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read an export with one record per line as ``table``, matching columns by their header.
+def read_csv(spark: SparkSession, path: str, table: Table, multi_line: bool = False) -> DataFrame:
+    """Read an export as ``table``, matching columns by their header.
 
     Extra columns and a byte order mark are ignored. A missing column fails at once, and a value
-    that does not parse fails when it is read.
+    that does not parse fails when it is read. ``multi_line`` allows line breaks in quoted fields,
+    at the cost of reading each file in a single task.
     """
-    schema = header_schema(spark, path, table)
-    return table.conform(spark.read.options(**_READ_OPTIONS).schema(schema).csv(path))
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=multi_line)
+    return table.conform(reader.schema(header_schema(spark, path, table)).csv(path))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -59,6 +59,10 @@ def maintain_latest_sales(
     return _maintain(latest_sales(sales), store, LATEST_SALES, interval)
 
 
-def _maintain(groups: DataFrame, store: Store, table: Table, interval: str | None) -> StreamingQuery:
+def _maintain(
+    groups: DataFrame, store: Store, table: Table, interval: str | None
+) -> StreamingQuery:
     """A batch holds totals rather than increments, so a replayed one upserts the same rows."""
-    return start(groups, store, table, lambda rows, tag: store.upsert(table, rows, tag=tag), interval)
+    return start(
+        groups, store, table, lambda rows, tag: store.upsert(table, rows, tag=tag), interval
+    )

@@ -17,7 +17,9 @@ from pricewright.streaming.runner import cached, start
 
 RECEIVED_SALES = replace(SALES_HISTORY, name="received_sales")
 LIVE_RECOMMENDATIONS = Table(
-    "live_recommendations", columns(*RECOMMENDATIONS.schema, snapshot_date=DATE), key=("product_id",)
+    "live_recommendations",
+    columns(*RECOMMENDATIONS.schema, snapshot_date=DATE),
+    key=("product_id",),
 )
 
 

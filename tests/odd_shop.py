@@ -38,7 +38,8 @@ class _Shop:
         return HOT if self.random.random() < 1 / 3 else self.random.choice(PRODUCTS)
 
     def price(self, product, digits=2):
-        return round(self.level[product] * self.random.choice([0.85, 0.93, 1, 1, 1.06, 1.15]), digits)
+        step = self.random.choice([0.85, 0.93, 1, 1, 1.06, 1.15])
+        return round(self.level[product] * step, digits)
 
     def with_copies(self, rows):
         return rows + self.random.sample(rows, len(rows) // 10)
@@ -54,7 +55,8 @@ class _Shop:
                 price, units = self.rarely(price, None, 0.0, -price), self.rarely(units, None)
             price, units = 25.0 if product == "p03" else price, 4 if product == "p04" else units
             is_rush = product == HOT and self.random.random() < 0.5
-            when = day(200 if is_rush else self.random.randrange(385 if product == "p05" else 0, 400))
+            launch = 385 if product == "p05" else 0
+            when = day(200 if is_rush else self.random.randrange(launch, 400))
             status = self.rarely("no", "yes", " YES ", "", None, chance=0.3)
             rows.append(
                 (sale_id, self.rarely(when, None), self.rarely(product, None), units, price, status)
@@ -135,8 +137,9 @@ class _Shop:
         for number in range(240):
             product = self.random.choice(PRODUCTS[-8:])
             fields = [f"o{self.random.randrange(150)}", self.random.randrange(1, 4), product]
-            line = ",".join(map(str, [*fields, self.rarely(self.price(product, 3), ""), '"a, ""b"""']))
-            rows.append((f"drop_{number % 3}.csv", number // 3 + 1, self.rarely(line, *broken, chance=0.2)))
+            fields += [self.rarely(self.price(product, 3), ""), '"a, ""b"""']
+            line = self.rarely(",".join(map(str, fields)), *broken, chance=0.2)
+            rows.append((f"drop_{number % 3}.csv", number // 3 + 1, line))
         return rows
 
     def request(self):
@@ -145,7 +148,9 @@ class _Shop:
         return self.rarely(product, None, None, "P00", "given away", chance=0.3), price
 
     def quote_requests(self):
-        return self.with_copies([(number, moment(number), *self.request()) for number in range(400)])
+        return self.with_copies(
+            [(number, moment(number), *self.request()) for number in range(400)]
+        )
 
     def quote_messages(self):
         rows = []

@@ -27,7 +27,8 @@ def test_a_stream(store, small_dir):
 
 
 @pytest.mark.parametrize(
-    ("kind", "name"), [("job", "quote_prices"), ("stream", "answer_quotes"), ("query", "time_split")]
+    ("kind", "name"),
+    [("job", "quote_prices"), ("stream", "answer_quotes"), ("query", "time_split")],
 )
 def test_help_lists_what_can_be_run(capsys, kind, name):
     with pytest.raises(SystemExit):

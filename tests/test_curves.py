@@ -117,5 +117,6 @@ def test_a_category_shares_the_best_of_all_exponents(spark):
         fits = {product: errors_and_scales(series[product]) for product in products}
         best = sum(errors for errors, _ in fits.values()).argmin()
         for product, (_, scales) in fits.items():
-            assert (curves[product].b, curves[product].a) == (EXPONENTS[best], pytest.approx(scales[best]))
+            assert curves[product].b == EXPONENTS[best]
+            assert curves[product].a == pytest.approx(scales[best])
     assert curves["unlisted"][1:] == ("unknown", 2, pytest.approx(12), -1)

@@ -106,8 +106,11 @@ def test_each_quarter_is_scored_by_a_model_of_the_earlier_ones(spark, odd_dir, d
 
 def test_the_latest_rows_are_scored_at_two_prices(spark, odd_dir, halves):
     features = training.forecast_features(*read_tables(spark, odd_dir, *CORE_TABLES)).toPandas()
-    latest = features.dropna(subset=X).sort_values(["sale_date", "sale_id"]).groupby("product_id").tail(1)
-    raised = latest.assign(price=latest.price * 1.05, price_gap=latest.price_gap + latest.price / 20)
+    scorable = features.dropna(subset=X).sort_values(["sale_date", "sale_id"])
+    latest = scorable.groupby("product_id").tail(1)
+    raised = latest.assign(
+        price=latest.price * 1.05, price_gap=latest.price_gap + latest.price / 20
+    )
     weights = least_squares(halves[0])
     forecasts = (forecast(weights, latest), forecast(weights, raised))
     expected = zip(latest.product_id, latest.sale_date, latest.price, *forecasts)

@@ -30,7 +30,8 @@ def test_roundings_equal_python_and_numpy_for_every_candidate_price(spark):
 
 
 def test_exact_rounding_to_four_digits_on_halves_and_extremes(spark):
-    items = [(n + 0.5) / 10_000 for n in range(0, 10**9, 999_983)] + [0.03125, 1e-300, 123456789.12345]
+    items = [(n + 0.5) / 10_000 for n in range(0, 10**9, 999_983)]
+    items += [0.03125, 1e-300, 123456789.12345]
     rounded = derive(numbers(spark, [*items, None]), y=numeric.round_exact("x", 4))
     assert values(rounded, "y") == [*(round(item, 4) for item in items), None]
 
@@ -42,11 +43,16 @@ def test_clip_keeps_null(spark):
 
 def test_money_mean_is_the_double_nearest_to_the_exact_mean(spark):
     draw = random.Random(1)
-    cents = {group: [draw.randrange(-500, 90_000) for _ in range(group + 1)] for group in range(200)}
+    cents = {
+        group: [draw.randrange(-500, 90_000) for _ in range(group + 1)] for group in range(200)
+    }
     rows = [(group, amount / 100) for group, amounts in cents.items() for amount in amounts]
     table = local_table(spark, [*rows, (0, None), (-1, None)], columns(id=LONG, x=DOUBLE))
-    means = dict(table.repartition(5).groupBy("id").agg(*named(m=numeric.money_mean("x"))).collect())
-    assert means == {-1: None} | {g: float(Fraction(sum(c), 100 * len(c))) for g, c in cents.items()}
+    means = dict(
+        table.repartition(5).groupBy("id").agg(*named(m=numeric.money_mean("x"))).collect()
+    )
+    exact = {group: float(Fraction(sum(c), 100 * len(c))) for group, c in cents.items()}
+    assert means == exact | {-1: None}
 
 
 def test_correlation_with_a_constant_is_null(spark):

@@ -37,7 +37,8 @@ def last_change_set(spark, store, table):
 def test_a_second_load_leaves_the_same_three_tables(spark, store, odd_dir):
     def loaded():
         report = load.load_market_tables(store, *read_tables(spark, odd_dir, *ORDER_TABLES)).report
-        return report, [sorted(values(rows)) for rows in read_tables(spark, store.root, *CORE_TABLES)]
+        tables = read_tables(spark, store.root, *CORE_TABLES)
+        return report, [sorted(values(rows)) for rows in tables]
 
     report, (sales, competitors, inventory) = loaded()
     assert loaded()[1] == [sales, competitors, inventory]
@@ -120,7 +121,11 @@ def test_every_raw_line_and_message_is_typed_or_quarantined(spark, store, odd_di
 
 
 def test_a_failing_row_is_quarantined_once_with_all_its_rules(spark, store):
-    sales = [(1, day(0), "a", 0, 2.0, None), (2, day(0), "a", -1, 0.0, None), (3, None, "A", 1, 2.0, None)]
+    sales = [
+        (1, day(0), "a", 0, 2.0, None),
+        (2, day(0), "a", -1, 0.0, None),
+        (3, None, "A", 1, 2.0, None),
+    ]
     ingest.validate_core_tables(
         store,
         frame(spark, schemas.SALES_HISTORY, sales),
@@ -156,7 +161,8 @@ def test_a_refresh_rewrites_only_the_touched_days(spark, store):
         ("b", day(0), 1, 4.5, None),
         ("c", day(1), 1, 1.0, 1),
     ]
-    assert sorted(values(refresh.refresh_daily_sales(store, items, headers, lines).rows)) == expected
+    refreshed = refresh.refresh_daily_sales(store, items, headers, lines).rows
+    assert sorted(values(refreshed)) == expected
     written = values(last_change_set(spark, store, schemas.DAILY_SALES), "product_id", "sale_date")
     assert sorted(written) == [("a", day(0)), ("a", day(1)), ("b", day(0))]
     again = refresh.refresh_daily_sales(store, items, headers, lines).rows
@@ -164,7 +170,9 @@ def test_a_refresh_rewrites_only_the_touched_days(spark, store):
 
 
 def test_inventory_updates_may_come_in_any_batches_and_twice(spark, store, odd_dir):
-    inventory, updates = read_tables(spark, odd_dir, schemas.INVENTORY_COST, schemas.INVENTORY_UPDATES)
+    inventory, updates = read_tables(
+        spark, odd_dir, schemas.INVENTORY_COST, schemas.INVENTORY_UPDATES
+    )
     batches = [updates.where(f"pmod(update_id, 3) = {remainder}") for remainder in (2, 0, 2, 1)]
     for batch in batches[:-1]:
         refresh.upsert_inventory_cost(store, inventory, batch)
@@ -198,7 +206,8 @@ def test_a_curve_refresh_writes_only_the_products_with_new_sales(spark, store):
 
 def test_repricing_changed_costs_leaves_what_a_full_run_would_store(spark, store, odd_dir):
     sales, competitors, inventory = read_tables(spark, odd_dir, *CORE_TABLES)
-    updated = changes.updated_inventory(inventory, read_table(spark, odd_dir, schemas.INVENTORY_UPDATES))
+    ledger = changes.latest_updates(read_table(spark, odd_dir, schemas.INVENTORY_UPDATES))
+    updated = changes.updated_inventory(inventory, ledger)
     book = materialize(current_price_book(sales, competitors, inventory))
     before = values(store.replace(RECOMMENDATIONS, recommend_prices(book)))
     refresh.reprice_after_cost_changes(store, book, updated)

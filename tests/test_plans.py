@@ -29,7 +29,9 @@ def skewed(spark):
     draw = random.Random(3)
     rows = []
     for row_id in draw.sample(range(-(10**17), 10**17), ROWS):
-        key = draw.choice(["hot", "hot", "wärm", None, *(f"k{draw.randrange(90)}" for _ in range(2))])
+        key = draw.choice(
+            ["hot", "hot", "wärm", None, *(f"k{draw.randrange(90)}" for _ in range(2))]
+        )
         value = draw.choice([None, 0.0, 0.0, draw.gauss(0, 9), draw.gauss(0, 9)])
         rows.append((key, day(0 if key == "hot" else draw.randrange(50)), row_id, value))
     return materialize(local_table(spark, rows, columns(key=STRING, day=DATE, id=LONG, x=DOUBLE)))
@@ -83,7 +85,9 @@ def test_a_lookup_neither_loses_nor_repeats_rows(skewed, slices):
 
 
 def test_rows_are_numbered_without_gaps_in_order(skewed):
-    expected = sorted(values(skewed, "x", "id"), key=lambda r: (r[0] is not None, -(r[0] or 0), r[1]))
+    expected = sorted(
+        values(skewed, "x", "id"), key=lambda r: (r[0] is not None, -(r[0] or 0), r[1])
+    )
     ranked = sorted(values(numbered(skewed, ["-x", "id"], "n"), "n", "x", "id"))
     assert ranked == [(number, *row) for number, row in enumerate(expected, start=1)]
 

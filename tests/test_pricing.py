@@ -104,7 +104,7 @@ def test_recommended_price(spark, case, expected):
 def test_revenue_impact_uses_the_published_figures(spark):
     book = book_of(spark, [{}, {"a": None, "b": None}, {"price": 0.009}])
     impact = pricing.with_revenue_impact(pricing.recommend_prices(book))
-    shown = ("predicted_demand", "optimal_revenue", "old_revenue", "new_revenue", "revenue_change_pct")
+    shown = "predicted_demand optimal_revenue old_revenue new_revenue revenue_change_pct".split()
     assert values(impact, *shown) == [
         pytest.approx((86.42, 7777.78, 7000, 7777.8, 11.11)),
         (0, 0, 49_000, 0, -100),
@@ -125,7 +125,9 @@ def test_the_search_agrees_with_scoring_every_candidate(spark, policy):
     def best(price, cost_price, b):
         lowest = max(cost_price * (1 + policy.min_margin), price * (1 - policy.max_discount))
         offers = (round(price * multiplier, 2) for multiplier in policy.multipliers)
-        allowed = [offer for offer in offers if lowest <= offer <= price * (1 + policy.max_increase)]
+        allowed = [
+            offer for offer in offers if lowest <= offer <= price * (1 + policy.max_increase)
+        ]
         return round(max([price, *allowed], key=lambda offer: offer ** (1 + b)), 2)
 
     chosen = values(pricing.optimize_prices(book_of(spark, cases), policy), "optimal_price")
@@ -133,8 +135,17 @@ def test_the_search_agrees_with_scoring_every_candidate(spark, policy):
 
 
 def test_every_request_gets_one_answer_or_a_status(spark):
-    asked = [("0", None), ("0", 0.0), ("0", 55.0), ("0", -1.0), ("1", 9.0), ("0 ", 9.0), (None, None)]
-    requests = frame(spark, QUOTE_REQUESTS, [(n, None, *request) for n, request in enumerate(asked)] * 2)
+    asked = [
+        ("0", None),
+        ("0", 0.0),
+        ("0", 55.0),
+        ("0", -1.0),
+        ("1", 9.0),
+        ("0 ", 9.0),
+        (None, None),
+    ]
+    rows = [(number, None, *request) for number, request in enumerate(asked)]
+    requests = frame(spark, QUOTE_REQUESTS, rows * 2)
     answers = quotes.quote_prices(requests, book_of(spark, [{}, {"a": None}])).orderBy("request_id")
     assert values(answers, "status", "optimal_price", "price_change_pct", "elasticity") == [
         ("ok", 90, -10, -2),

@@ -48,7 +48,9 @@ def checks(request, spark, small_dir, odd_dir, tmp_path_factory):
         if item.function is test_query
     ]
     with settings(spark, {MIN_ROWS_SETTING: "20"}), ThreadPoolExecutor(6) as pool:
-        yield {(shop, name): pool.submit(check, spark, name, folders[shop]) for shop, name in selected}
+        yield {
+            (shop, name): pool.submit(check, spark, name, folders[shop]) for shop, name in selected
+        }
         pool.shutdown(cancel_futures=True)
 
 

@@ -1,4 +1,4 @@
-"""Parsing of raw order lines and price requests. All broken texts here are made up for the tests."""
+"""Parsing of raw order lines and price requests. The broken texts are made up for these tests."""
 
 import json
 import math
@@ -62,9 +62,12 @@ def check_in_python(body):
 
 
 def bodies():
-    members = """ "a" "" "\\u00e9\\n" "7" "true" "[x" "{" "\\"" "1e3" "01" "1." "null" "NaN" "1e999" 7 -0
-        1.50 2E-3 1e999 -1e999 1e-999 123456789012345678901234567890123456789012 0.1234567890123456789
-        01 .5 +1 NaN Infinity 'a' true false null [] [1] {} {"product_id":"a"} {"k":1,"k":2}""".split()
+    members = r"""
+        "a" "" "\t\n" "7" "true" "[x" "{" "\"" "1e3" "01" "1." "null" "NaN" "1e999" 7 -0 "\u00e9\n"
+        1.50 2E-3 1e999 -1e999 1e-999 123456789012345678901234567890123456789012
+        0.1234567890123456789 01 .5 +1 NaN Infinity 'a' true false null
+        [] [1] {} {"product_id":"a"} {"k":1,"k":2}
+    """.split()
     members += ['" 7"', '"7\\n"', "9" * 400]
     texts = [None, "", " ", "null", "7", '"a"', "{}", "[]", '[{"product_id": "a"}]']
     for member in members:

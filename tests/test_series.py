@@ -84,10 +84,15 @@ def test_a_sale_sees_observations_up_to_the_end_of_its_day_and_no_later(spark):
 
 
 def test_tiles_pair_each_sale_with_each_observation_once(spark):
-    history = sales_of(spark, both=[(5.0, 1)] * 200, sold=[(5.0, 1)] * 150, seen=[(5.0, 1)], alone=[(5.0, 1)])
+    days = {"both": 200, "sold": 150, "seen": 1, "alone": 1}
+    history = sales_of(spark, **{product: [(5.0, 1)] * count for product, count in days.items()})
     watched = ["both"] * 140 + ["sold"] * 2 + ["seen"] * 200 + [None] * 150
-    seen = frame(spark, COMPETITOR_INTELLIGENCE, [(n, p, "x", 4.0, None) for n, p in enumerate(watched)])
-    tiled = competitors.market_observations(history, seen, frame(spark, INVENTORY_COST, []), tile_rows=20)
+    seen = frame(
+        spark, COMPETITOR_INTELLIGENCE, [(n, p, "x", 4.0, None) for n, p in enumerate(watched)]
+    )
+    tiled = competitors.market_observations(
+        history, seen, frame(spark, INVENTORY_COST, []), tile_rows=20
+    )
     plain = history.join(seen, "product_id", "left")
     assert "sales_slice" in physical_plan(tiled) and "seen_slice" in physical_plan(tiled)
     assert_same_rows(values(tiled, "sale_id", "intel_id"), values(plain, "sale_id", "intel_id"))

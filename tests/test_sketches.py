@@ -12,7 +12,8 @@ from tests.support import assert_matches_sql, by_key, duckdb_over, values
 
 def test_small_distinct_counts_are_exact(spark, odd_dir):
     exact = f"""
-    SELECT coalesce(category, 'unknown') AS category, date_trunc('month', sale_date)::DATE AS month_start,
+    SELECT coalesce(category, 'unknown') AS category,
+        date_trunc('month', sale_date)::DATE AS month_start,
         count(*) AS order_lines, count(DISTINCT order_id) AS approx_orders,
         count(DISTINCT product_id) AS approx_products
     FROM ({CATEGORIZED_ORDER_LINES}) WHERE sale_date IS NOT NULL GROUP BY 1, 2
@@ -22,7 +23,10 @@ def test_small_distinct_counts_are_exact(spark, odd_dir):
 
 def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
     lines = spark.range(0, 200_000, 1, 1).selectExpr(
-        "string(id) AS order_id", "'' AS product_id", "DATE '2024-01-09' AS sale_date", "'c' AS category"
+        "string(id) AS order_id",
+        "'' AS product_id",
+        "DATE '2024-01-09' AS sale_date",
+        "'c' AS category",
     )
     once = values(monthly_coverage(lines), "approx_orders", "approx_products")
     assert once == [(pytest.approx(200_000, rel=0.05), 1)]
@@ -33,7 +37,7 @@ def test_large_distinct_counts_are_close_and_unmoved_by_repeats(spark):
 def test_competitor_bands_are_within_their_rank_error(spark, odd_dir):
     bands = by_key(approx_competitor_bands(spark, odd_dir))
     with duckdb_over(odd_dir) as connection:
-        seen = connection.sql("SELECT product_id, competitor_price FROM competitor_intelligence").df()
+        seen = connection.table("competitor_intelligence").df()[["product_id", "competitor_price"]]
     products = seen.dropna().groupby("product_id").competitor_price
     assert len(bands) == len(products)
     for product, prices in products:

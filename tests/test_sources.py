@@ -53,7 +53,8 @@ def test_optional_columns_are_filled_and_narrow_types_widened(spark):
 
 
 def test_a_csv_export_is_read_by_its_header_after_a_byte_order_mark(spark, tmp_path):
-    text = 'order_purchase_timestamp,channel,order_id\r\n2024-01-02 12:00:00,"a, b",007\r\n,web,é\r\n'
+    text = "order_purchase_timestamp,channel,order_id\r\n"
+    text += '2024-01-02 12:00:00,"a, b",007\r\n,web,é\r\n'
     (tmp_path / "order_headers.csv").write_bytes(text.encode("utf-8-sig"))
     headers = read_table(spark, str(tmp_path), ORDER_HEADERS)
     assert values(headers) == [("007", None, moment(1.5)), ("é", None, None)]
@@ -68,7 +69,9 @@ def test_a_csv_export_without_a_required_column_fails(spark, tmp_path):
 
 
 def test_raw_files_keep_their_line_numbers_when_read_in_many_blocks(spark, tmp_path):
-    files = {"a+b 1%.csv": [f"line {n} é\r" if n % 7 else "" for n in range(900)], "z.csv": ["only"]}
+    files = {
+        "a+b 1%.csv": [f"line {n} é\r" if n % 7 else "" for n in range(900)], "z.csv": ["only"]
+    }
     (tmp_path / "order_files").mkdir()
     for name, lines in files.items():
         (tmp_path / "order_files" / name).write_bytes("\n".join(lines).encode())
@@ -87,7 +90,8 @@ def test_the_fingerprint_changes_with_the_input_files(spark, tmp_path):
 
 def test_stored_csv_reads_back_exactly(spark, store):
     table = Table("odd", columns(id=STRING, x=DOUBLE, on=DATE), file_format="csv")
-    ids = [None, "", " ", " a ", "007", "null", '"', 'a,"b"', "a\nb", "a\r\nb", "\\", "#1", "id", "😀"]
+    ids = [None, "", " ", " a ", "007", "null", "#1", "id", "😀"]
+    ids += ['"', 'a,"b"', "a\nb", "a\r\nb", "\\"]
     amounts = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, 2e-3, 1 / 3, None, -1e22]
     rows = [(name, amounts[n % 7], day(n * 400) if n else None) for n, name in enumerate(ids)]
     store.replace(table, frame(spark, table, rows))

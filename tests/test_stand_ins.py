@@ -31,7 +31,8 @@ def test_the_panel_spans_all_sales_weekly_for_products_with_a_positive_price(spa
 def test_panel_prices_are_uniform_around_the_mean(spark, odd_dir):
     panel = loads.competitor_panel(spark, odd_dir).toPandas()
     assert panel.competitor_price.tolist() == cents(panel.competitor_price)
-    assert ((panel.competitor_price - panel.avg_price).abs() <= 0.15 * panel.avg_price + 0.005).all()
+    distance = (panel.competitor_price - panel.avg_price).abs()
+    assert (distance <= 0.15 * panel.avg_price + 0.005).all()
     ratio = panel.competitor_price / panel.avg_price
     assert ratio.mean() == pytest.approx(1, abs=0.001 + 0.5 / len(panel) ** 0.5)
     assert ratio.std() == pytest.approx(0.3 / 12**0.5, rel=0.05)
@@ -70,7 +71,8 @@ def test_assumed_demand_follows_volume_and_price_tier(spark, medium_dir):
     level = np.maximum(5, (assumed.total_orders / 365 * 3).astype(int))
     assert (assumed.daily_level == level).all() and level.max() > 7
     assert assumed.base_demand.between(np.maximum(5, level - 2), level + 9).all()
-    for above, up_to, low, high in ((100, 1e9, -2, -1.2), (50, 100, -1.8, -0.9), (0, 50, -1.5, -0.7)):
+    tiers = ((100, 1e9, -2, -1.2), (50, 100, -1.8, -0.9), (0, 50, -1.5, -0.7))
+    for above, up_to, low, high in tiers:
         tier = assumed.elasticity[assumed.real_avg_price.between(above, up_to, "right")]
         assert tier.between(low, high).all() and tier.tolist() == cents(tier)
         assert tier.mean() == pytest.approx((low + high) / 2, abs=1.3 / len(tier) ** 0.5)
@@ -81,11 +83,13 @@ def test_the_scenario_is_a_year_of_sales_that_respond_to_price(spark, odd_dir):
     rows = loads.sales_scenario(spark, odd_dir).join(profiles, "product_id").toPandas()
     assert set(rows.groupby("product_id").sale_date.nunique()) == {365}
     assert len(rows) == 365 * profiles.count()
-    assert (rows.sale_date.min(), rows.sale_date.max()) == (dt.date(2017, 1, 1), dt.date(2017, 12, 31))
+    assert rows.sale_date.min() == dt.date(2017, 1, 1)
+    assert rows.sale_date.max() == dt.date(2017, 12, 31)
     shares = rows.multiplier.value_counts(normalize=True).to_dict()
     assert shares == pytest.approx(stand_ins.PRICE_STEP_CHANCES, abs=2.5 / len(rows) ** 0.5)
     drawn = cents(rows.real_avg_price * rows.multiplier)
-    assert (rows.price == np.clip(drawn, 0.9 * rows.real_min_price, 1.1 * rows.real_max_price)).all()
+    limited = np.clip(drawn, 0.9 * rows.real_min_price, 1.1 * rows.real_max_price)
+    assert (rows.price == limited).all()
     response = 1 + rows.elasticity * (rows.price / rows.real_avg_price - 1)
     assert np.allclose(rows.expected_units, rows.base_demand * response)
     assert rows.units_sold.min() >= 1
