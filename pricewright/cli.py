@@ -4,22 +4,26 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from inspect import getdoc
+from dataclasses import replace
+from inspect import getdoc, signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright import schemas
 from pricewright.jobs import chain, forecast, ingest, load, pricing, refresh
 from pricewright.jobs.outcome import Outcome
+from pricewright.policy import STANDARD_POLICY
 from pricewright.queries import all_queries
+from pricewright.queries.features import latest_snapshot
+from pricewright.queries.shared import forecast_features
 from pricewright.schemas import CATALOG_TABLES, CORE_TABLES, ORDER_TABLES
 from pricewright.session import build_session
 from pricewright.sources.inputs import read_table, stream_table
 from pricewright.sources.store import Store
 from pricewright.streaming import aggregates, quotes, recommendations, undercuts
 
-# Each job with the input tables that it takes after the store.
+# Each job with what it takes after the store: input tables, or queries on the input folder.
 JOBS = {
     load.load_market_tables: ORDER_TABLES,
     load.load_hybrid_market_tables: (*ORDER_TABLES, *CATALOG_TABLES),
@@ -32,13 +36,17 @@ JOBS = {
     pricing.recommendation_summary: (),
     pricing.impact_report: (),
     pricing.quote_prices: (schemas.QUOTE_REQUESTS,),
+    pricing.reprice_with_stored_curves: (latest_snapshot,),
     forecast.build_training_dataset: CORE_TABLES,
     forecast.publish_training_features: CORE_TABLES,
     forecast.linear_demand_forecast: (),
+    forecast.score_latest_demand: (forecast_features,),
     forecast.forest_demand_forecast: (),
+    forecast.forest_price_search: (forecast_features, schemas.INVENTORY_COST),
     refresh.merge_order_files: (schemas.ORDER_ITEMS, schemas.ORDER_FILE_LINES),
     refresh.refresh_daily_sales: (*ORDER_TABLES, schemas.ORDER_FILE_LINES),
     refresh.upsert_inventory_cost: (schemas.INVENTORY_COST, schemas.INVENTORY_UPDATES),
+    refresh.refresh_demand_curves: (schemas.SALES_HISTORY,),
 }
 # Each stream with the table that it streams, followed by its static tables.
 STREAMS = {
@@ -49,6 +57,8 @@ STREAMS = {
     recommendations.maintain_recommendations: CORE_TABLES,
     undercuts.maintain_undercut_spells: (schemas.COMPETITOR_INTELLIGENCE, schemas.SALES_HISTORY),
 }
+# The settings of the pricing policy that can be given as options, each a share such as 0.1.
+GUARDRAILS = ("min_margin", "max_discount", "max_increase")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -68,20 +78,33 @@ def main(argv: Sequence[str] | None = None) -> None:
         outcome.rows.show(truncate=False)
 
 
+def _open(spark: SparkSession, args: argparse.Namespace, inputs: Sequence) -> list[DataFrame]:
+    return [
+        source(spark, args.input) if callable(source) else read_table(spark, args.input, source)
+        for source in inputs
+    ]
+
+
+def _policy(args: argparse.Namespace) -> dict:
+    """The ``policy`` argument, for the commands that take one."""
+    limits = {name: value for name, value in vars(args).items() if name in GUARDRAILS}
+    return {"policy": replace(STANDARD_POLICY, **limits)} if limits else {}
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    tables = (read_table(spark, args.input, table) for table in JOBS[args.function])
-    return args.function(Store(spark, args.store), *tables)
+    tables = _open(spark, args, JOBS[args.function])
+    return args.function(Store(spark, args.store), *tables, **_policy(args))
 
 
 def _run_chain(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    return args.function(spark, args.input, args.store)
+    return args.function(spark, args.input, args.store, **_policy(args))
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     streamed, *static = STREAMS[args.function]
     rows = stream_table(spark, args.input, streamed, args.files_per_batch)
-    tables = (read_table(spark, args.input, table) for table in static)
-    return args.function(Store(spark, args.store), rows, *tables, interval=args.interval)
+    store, tables = Store(spark, args.store), _open(spark, args, static)
+    return args.function(store, rows, *tables, interval=args.interval, **_policy(args))
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -110,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(function=function, run=run)
         for flag in flags:
             command.add_argument(flag, **options[flag])
+        if "policy" in signature(function).parameters:
+            for name in GUARDRAILS:
+                flag, default = f"--{name.replace('_', '-')}", getattr(STANDARD_POLICY, name)
+                command.add_argument(flag, type=float, default=default, help=f"default {default}")
 
     jobs = kind("job", "run a batch job against a store")
     offer(jobs, chain.reprice_from_orders, _run_chain, "--input", "--store", "--save")

@@ -23,8 +23,7 @@ class Outcome:
 
 def finish(job: str, rows: DataFrame, /, **figures: Figure) -> Outcome:
     """Work out the figures side by side and log them."""
-    values = concurrently(rows.sparkSession, *figures.values()) if figures else []
-    report = dict(zip(figures, values))
+    report = dict(zip(figures, concurrently(rows.sparkSession, *figures.values())))
     for name, value in report.items():
         log.info("%s: %s = %s", job, name, value)
     return Outcome(rows, report)

@@ -14,7 +14,7 @@ from pricewright.operators import changes
 from pricewright.operators.curves import fit_demand_curves
 from pricewright.operators.orders import daily_sales
 from pricewright.operators.raw_feeds import parse_order_lines
-from pricewright.operators.sales import dated_sales
+from pricewright.operators.sales import dated_sales, split_by_age
 from pricewright.plans.staging import concurrently, materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import (
@@ -34,6 +34,8 @@ from pricewright.schemas import (
 )
 from pricewright.sources.store import Store
 
+REFRESH_DAYS = 7
+
 MERGED_ORDER_ITEMS = Table(ORDER_ITEMS.name, columns(*ORDER_ITEMS.schema, origin=STRING))
 MERGED_INVENTORY = Table(INVENTORY_COST.name, columns(*INVENTORY_COST.schema, last_update_id=LONG))
 INVENTORY_LEDGER = replace(INVENTORY_UPDATES, name="inventory_ledger", key=("product_id",))
@@ -103,12 +105,17 @@ def upsert_inventory_cost(store: Store, inventory: DataFrame, updates: DataFrame
     return finish("upsert inventory", store.replace(MERGED_INVENTORY, merged))
 
 
-def refresh_demand_curves(store: Store, sales: DataFrame, new_sales: DataFrame) -> Outcome:
-    """Refit the products of ``new_sales`` over all their ``sales``, and upsert those curves.
+def refresh_demand_curves(
+    store: Store, sales: DataFrame, new_sales: DataFrame | None = None
+) -> Outcome:
+    """Refit the products that have new sales, over their whole history, and upsert their curves.
 
-    The result is every stored curve with its ``refresh_state``: kept, added or refitted.
+    Unless ``new_sales`` is given, the last seven days of ``sales`` are new. The result is every
+    stored curve with its ``refresh_state``: kept, added or refitted.
     """
-    sales, new_sales = SALES_HISTORY.conform(sales), SALES_HISTORY.conform(new_sales)
+    sales = SALES_HISTORY.conform(sales)
+    if new_sales is None:
+        _, new_sales = split_by_age(dated_sales(sales), REFRESH_DAYS)
     known = derive(store.read(DEMAND_CURVES).select("product_id"), refresh_state="'refitted'")
     sold = dated_sales(new_sales).select("product_id").distinct()
     touched = sold.join(known, "product_id", "left")

@@ -7,7 +7,7 @@ from pricewright.functions.expressions import derive, double, named
 from pricewright.functions.numeric import money_mean, round_scaled
 from pricewright.operators.sales import SALE_KEY, sales_series
 from pricewright.plans.slices import SLICE, Slices
-from pricewright.plans.staging import fan_out
+from pricewright.plans.staging import shuffle_partitions
 
 _IS_PRICED = "product_id IS NOT NULL AND competitor_price IS NOT NULL"
 
@@ -91,8 +91,10 @@ def market_observations(
     right = sold.copy_to_slices(seen.rows.withColumnRenamed(SLICE, "seen_slice"))
     right = right.withColumnRenamed(SLICE, "sales_slice")
     tile = [name for name in left.columns if name in right.columns]
-    # A merge join can spill, and it keeps the tiles on the tasks that they were spread over.
-    pairs = fan_out(left, *tile).join(fan_out(right, *tile).hint("merge"), tile, "left")
+    # A fixed partition count and a merge join keep the tiles spread, however small the inputs are.
+    partitions = shuffle_partitions(sales.sparkSession)
+    left, right = (side.repartition(partitions, *tile) for side in (left, right))
+    pairs = left.join(right.hint("merge"), tile, "left")
     return with_price_gap(pairs).select(
         "sale_id",
         "intel_id",

@@ -123,8 +123,8 @@ def with_broken_rules(name: str, rows: DataFrame, products: DataFrame) -> DataFr
     checked = rows.join(known, "product_id", "left")
     if "repeated_day" in RULES[name]:
         checked = checked.join(_repeated_days(rows), ["product_id", "sale_date"], "left")
-    broken = ", ".join(f"if({test}, {string(rule)}, NULL)" for rule, test in RULES[name].items())
-    return checked.selectExpr(*rows.columns, f"array_compact(array({broken})) AS broken_rules")
+    broken = (f"if({test}, array({string(rule)}), array())" for rule, test in RULES[name].items())
+    return checked.selectExpr(*rows.columns, f"concat({', '.join(broken)}) AS broken_rules")
 
 
 def _repeated_days(sales: DataFrame) -> DataFrame:

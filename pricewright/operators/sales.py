@@ -12,7 +12,7 @@ from pricewright.functions.numeric import (
     round_scaled,
 )
 from pricewright.plans.slices import Slices
-from pricewright.plans.staging import fan_out
+from pricewright.plans.staging import shuffle_partitions
 
 SALE_KEY = ("sale_id", "product_id", "sale_date")
 SERIES_ORDER = ("sale_date", "sale_id")
@@ -124,7 +124,10 @@ def calendar_demand(sales: DataFrame) -> DataFrame:
     calendar bounds the size of the windows.
     """
     by_day = Window.partitionBy("product_id").orderBy("sale_date")
-    observed = fan_out(dedupe_daily(dated_sales(sales)), "product_id").withColumns(
+    # A fixed partition count, because filling in days multiplies the rows of each task.
+    partitions = shuffle_partitions(sales.sparkSession)
+    sold = dedupe_daily(dated_sales(sales)).repartition(partitions, "product_id")
+    observed = sold.withColumns(
         {
             "price": F.last("price", ignorenulls=True).over(by_day),
             "next_date": F.lead("sale_date").over(by_day),

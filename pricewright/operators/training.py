@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.draws import DEFAULT_SEED, Draws
 from pricewright.functions.expressions import derive, double
-from pricewright.operators import sales as series_of
 from pricewright.operators.competitors import competitor_average
+from pricewright.operators.sales import (
+    DEMAND_TREND,
+    INVENTORY_VELOCITY,
+    SERIES_ORDER,
+    WEEK_ROWS,
+    ZERO_FILLED_ELASTICITY,
+    coming_demand,
+    previous_sale,
+    sales_series,
+    trailing_demand,
+)
 from pricewright.plans.ranking import numbered
 from pricewright.schemas import TRAINING_DATASET
 
@@ -30,37 +40,33 @@ def forecast_features(sales: DataFrame, competitors: DataFrame, inventory: DataF
     All windows share one shuffle and one sort. Competitor prices are averaged before they are
     joined, so they never multiply the rows of a series.
     """
-    series = series_of.sales_series(sales)
-    window, week = series.window, series_of.WEEK_ROWS
-    neighbours = (
-        series_of.previous_sale(window)
-        | series_of.trailing_demand(window)
-        | series_of.coming_demand(window)
-    )
-    rows = series.with_window_columns(neighbours, before=week, after=week)
+    series = sales_series(sales)
+    window = series.window
+    neighbours = previous_sale(window) | trailing_demand(window) | coming_demand(window)
+    rows = series.with_window_columns(neighbours, before=WEEK_ROWS, after=WEEK_ROWS)
     rows = series.lookup(series.lookup(rows, competitor_average(competitors)), inventory)
     return derive(
         rows,
-        price_elasticity=series_of.ZERO_FILLED_ELASTICITY,
-        inventory_velocity=series_of.INVENTORY_VELOCITY,
+        price_elasticity=ZERO_FILLED_ELASTICITY,
+        inventory_velocity=INVENTORY_VELOCITY,
         price_gap="price - competitor_price",
-        demand_trend=series_of.DEMAND_TREND,
+        demand_trend=DEMAND_TREND,
     ).selectExpr(*TRAINING_DATASET.columns)
 
 
-def complete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+def complete_rows(rows: DataFrame, required: Sequence[str] = (*FEATURES, TARGET)) -> DataFrame:
     """The rows in which none of the ``required`` columns is null."""
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in required))
 
 
 def training_dataset(sales: DataFrame, competitors: DataFrame, inventory: DataFrame) -> DataFrame:
     """The sales whose features and target are all known."""
-    return complete_rows(forecast_features(sales, competitors, inventory), (*FEATURES, TARGET))
+    return complete_rows(forecast_features(sales, competitors, inventory))
 
 
 def latest_features(features: DataFrame) -> DataFrame:
     """Each product's last row of ``forecast_features`` that can be scored; it needs no target."""
-    newest = F.max(F.struct(*series_of.SERIES_ORDER, *FEATURES)).alias("newest")
+    newest = F.max(F.struct(*SERIES_ORDER, *FEATURES)).alias("newest")
     scorable = complete_rows(features, FEATURES)
     return scorable.groupBy("product_id").agg(newest).select("product_id", "newest.*")
 

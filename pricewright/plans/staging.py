@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,13 +44,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that are about to be multiplied.
+def fan_out(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that are about to be multiplied, by a key that is unique among them.
 
     Adaptive execution sizes tasks by what they read, and would leave a small table that explodes
-    into a large one to a single task. It does not touch an explicit partition count.
+    into a large one to a single task. It keeps an explicit partition count, unless the rows are
+    partitioned that way already; hence the hash.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(key))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -60,6 +62,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in pending]

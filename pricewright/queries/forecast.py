@@ -7,8 +7,9 @@ from pricewright.operators import forest, linear, statistics, training
 from pricewright.operators.sales import SALE_KEY
 from pricewright.operators.training import FEATURES, IS_TEST, IS_TRAIN, TARGET
 from pricewright.plans.staging import materialize
-from pricewright.schemas import CORE_TABLES, TRAINING_DATASET
-from pricewright.sources.inputs import read_tables
+from pricewright.queries.shared import forecast_features
+from pricewright.schemas import CORE_TABLES, INVENTORY_COST, TRAINING_DATASET
+from pricewright.sources.inputs import read_table, read_tables
 from pricewright.sources.store import Store
 
 
@@ -95,9 +96,8 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_latest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's demand by the stored linear model, at each product's price and at 5% more."""
-    store, tables = Store.scratch(spark), read_tables(spark, data_dir, *CORE_TABLES)
-    features = materialize(training.forecast_features(*tables))
-    jobs.train_linear_model(store, training.complete_rows(features, (*FEATURES, TARGET)))
+    store, features = Store.scratch(spark), materialize(forecast_features(spark, data_dir))
+    jobs.train_linear_model(store, training.complete_rows(features))
     return jobs.score_latest_demand(store, features).rows
 
 
@@ -115,8 +115,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_price_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's best feasible price by the stored forest instead of its demand curve."""
-    sales, competitors, inventory = read_tables(spark, data_dir, *CORE_TABLES)
-    features = materialize(training.forecast_features(sales, competitors, inventory))
-    store = Store.scratch(spark)
-    jobs.train_forest_model(store, training.complete_rows(features, (*FEATURES, TARGET)))
+    store, features = Store.scratch(spark), materialize(forecast_features(spark, data_dir))
+    inventory = read_table(spark, data_dir, INVENTORY_COST)
+    jobs.train_forest_model(store, training.complete_rows(features))
     return jobs.forest_price_search(store, features, inventory).rows

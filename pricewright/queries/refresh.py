@@ -10,7 +10,7 @@ from pricewright.jobs import refresh as jobs
 from pricewright.operators import pricing
 from pricewright.operators.changes import latest_updates, updated_inventory
 from pricewright.operators.features import current_snapshot
-from pricewright.operators.sales import IS_DATED, split_by_age
+from pricewright.operators.sales import dated_sales, split_by_age
 from pricewright.plans.staging import concurrently, materialize
 from pricewright.queries.shared import store_with_curves
 from pricewright.schemas import (
@@ -26,7 +26,6 @@ from pricewright.schemas import (
 from pricewright.sources.inputs import read_table, read_tables
 from pricewright.sources.store import Store
 
-REFRESH_DAYS = 7
 OLD_MODEL_DAYS = 28
 
 
@@ -50,8 +49,8 @@ def upsert_inventory_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_demand_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last week's curves after refitting only the products that sold since."""
-    sales = read_table(spark, data_dir, SALES_HISTORY).where(IS_DATED)
-    old, new = split_by_age(sales, REFRESH_DAYS)
+    sales = read_table(spark, data_dir, SALES_HISTORY)
+    old, new = split_by_age(dated_sales(sales), jobs.REFRESH_DAYS)
     return jobs.refresh_demand_curves(store_with_curves(old), sales, new).rows
 
 

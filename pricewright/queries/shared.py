@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.jobs.pricing import retrain_demand_model
-from pricewright.operators import pricing
+from pricewright.operators import pricing, training
 from pricewright.operators.curves import fit_demand_curves
 from pricewright.schemas import CORE_TABLES, DEMAND_CURVES
 from pricewright.sources.inputs import read_tables
@@ -23,6 +23,10 @@ def fresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.with_revenue_impact(fresh_recommendations(spark, data_dir))
 
 
+def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.forecast_features(*read_tables(spark, data_dir, *CORE_TABLES))
+
+
 def trained_store(spark: SparkSession, data_dir: str) -> Store:
     """A scratch store that holds curves and pricing features."""
     store = Store.scratch(spark)

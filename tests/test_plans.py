@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from pricewright.plans.ranking import exact_quantiles, numbered, top_rows
 from pricewright.plans.slices import MAX_REACH, Slices
-from pricewright.plans.staging import CHECKPOINT_SETTING, local_table, materialize, scratch_folder
+from pricewright.plans.staging import (
+    CHECKPOINT_SETTING,
+    fan_out,
+    local_table,
+    materialize,
+    scratch_folder,
+)
 from pricewright.schemas import DATE, DOUBLE, LONG, STRING, columns
 from tests.support import assert_same_rows, day, physical_plan, values
 
@@ -107,6 +113,12 @@ def test_quantiles_are_exact(skewed):
     assert_same_rows(values(exact_quantiles(keyed, "key", "x", shares)), expected, 1e-12)
 
 
+def test_a_small_aggregate_is_spread_before_it_explodes(skewed):
+    spread = fan_out(skewed.groupBy("key").count(), "key")
+    tasks = spread.selectExpr("explode(sequence(1, count))").selectExpr("spark_partition_id() AS n")
+    assert len(set(values(tasks, "n"))) == 8
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark, skewed):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in skewed.inputFiles())
