@@ -8,6 +8,7 @@ from pricewright.functions.expressions import named
 from pricewright.jobs.outcome import Outcome, finish, one_row, short_list
 from pricewright.operators import features, pricing, quotes, reports
 from pricewright.operators.curves import curve_fit_summary, fit_demand_curves
+from pricewright.operators.sales import sales_series
 from pricewright.plans.staging import concurrently
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import (
@@ -56,16 +57,16 @@ def retrain_demand_model(
 
     The result is each stored curve with the number and last date of its product's feature rows.
     """
-    sales = SALES_HISTORY.conform(sales)
     competitors = COMPETITOR_INTELLIGENCE.conform(competitors)
     if inventory is not None:
         inventory = INVENTORY_COST.conform(inventory)
+    series = sales_series(SALES_HISTORY.conform(sales))
 
     def store_curves() -> DataFrame:
-        return store.replace(DEMAND_CURVES, fit_demand_curves(sales), tag)
+        return store.replace(DEMAND_CURVES, fit_demand_curves(series), tag)
 
     def store_features() -> DataFrame:
-        rows = features.pricing_features(sales, competitors, inventory, policy)
+        rows = features.pricing_features(series, competitors, inventory, policy)
         return store.replace(PRICING_FEATURES, rows, tag)
 
     curves, feature_rows = concurrently(store.spark, store_curves, store_features)

@@ -14,7 +14,7 @@ from pricewright.operators import changes
 from pricewright.operators.curves import fit_demand_curves
 from pricewright.operators.orders import daily_sales
 from pricewright.operators.raw_feeds import parse_order_lines
-from pricewright.operators.sales import dated_sales, split_by_age
+from pricewright.operators.sales import dated_sales, sales_series, split_by_age
 from pricewright.plans.staging import concurrently, materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import (
@@ -120,7 +120,7 @@ def refresh_demand_curves(
     sold = dated_sales(new_sales).select("product_id").distinct()
     touched = sold.join(known, "product_id", "left")
     touched = materialize(touched.fillna({"refresh_state": "added"}))
-    store.upsert(DEMAND_CURVES, fit_demand_curves(sales, touched))
+    store.upsert(DEMAND_CURVES, fit_demand_curves(sales_series(sales).only(touched)))
     refreshed = store.read(DEMAND_CURVES).join(touched, "product_id", "left")
     return finish("refresh curves", refreshed.fillna({"refresh_state": "kept"}))
 

@@ -9,9 +9,9 @@ from pricewright.functions.numeric import money_mean, percent_change
 from pricewright.functions.prices import daily_demand
 from pricewright.operators import curve_search
 from pricewright.operators.curve_search import FLATTEST, STEEPEST, STEPS_PER_UNIT
-from pricewright.operators.curves import fit_curves, summarize_prices
+from pricewright.operators.curves import fit_curves, summarize_prices, with_curves
 from pricewright.operators.orders import MIN_HISTORY_DAYS, label_category
-from pricewright.operators.sales import SERIES_ORDER, dated_sales
+from pricewright.operators.sales import sales_series
 from pricewright.plans.slices import Slices
 from pricewright.plans.staging import fan_out, materialize
 from pricewright.schemas import DOUBLE
@@ -20,18 +20,17 @@ from pricewright.schemas import DOUBLE
 _STRIDES = (998, 32, 1)
 
 
-def _fittable(sales: DataFrame) -> DataFrame:
-    return dated_sales(sales).where("units_sold IS NOT NULL AND price > 0")
+def _fittable_series(sales: DataFrame) -> Slices:
+    return sales_series(sales.where("units_sold IS NOT NULL AND price > 0"))
 
 
 def curve_backtest(
     sales: DataFrame, train_percent: int = 70, min_days: int = MIN_HISTORY_DAYS
 ) -> DataFrame:
     """Fit each product on its earlier rows; score the curve, and the mean, on the later ones."""
-    usable = _fittable(sales)
-    series = Slices(usable, "product_id", SERIES_ORDER, sales.count())
+    series = _fittable_series(sales)
     eligible = (
-        usable.groupBy("product_id")
+        series.rows.groupBy("product_id")
         .agg(*named(cut=f"count(*) * {train_percent} div 100", days="count(DISTINCT sale_date)"))
         .where(f"days >= {min_days}")
     )
@@ -40,19 +39,18 @@ def curve_backtest(
         placed.selectExpr(*series.keys, "price", "units_sold", "place <= cut AS is_train")
     )
     train, test = rows.where("is_train"), rows.where("NOT is_train")
-    means = train.groupBy("product_id").agg(*named(mean_units="avg(units_sold)"))
-    models = fit_curves(train, ["product_id"]).join(means, "product_id")
+    models = with_curves(summarize_prices(train, ["product_id"]))
     return (
         series.lookup(test, models)
         .groupBy("product_id")
         .agg(
             *named(
-                train_rows="max(sales_rows)",
+                train_rows="max(n)",
                 test_rows="count(*)",
                 b="max(b)",
                 is_fallback="max(is_fallback)",
                 mae=f"avg(abs(units_sold - {daily_demand('price')}))",
-                baseline_mae="avg(abs(units_sold - mean_units))",
+                baseline_mae="avg(abs(units_sold - base_demand))",
             )
         )
     )
@@ -60,7 +58,8 @@ def curve_backtest(
 
 def elasticity_drift(sales: DataFrame) -> DataFrame:
     """Each product's exponent per calendar quarter, beside that of its last fitted quarter."""
-    quarters = derive(dated_sales(sales), quarter_start="trunc(sale_date, 'quarter')")
+    rows = sales_series(sales).rows_by_group
+    quarters = derive(rows, quarter_start="trunc(sale_date, 'quarter')")
     by_quarter = Window.partitionBy("product_id").orderBy("quarter_start")
     return (
         fit_curves(quarters, ["product_id", "quarter_start"])
@@ -82,8 +81,9 @@ def promotion_lift(sales: DataFrame) -> DataFrame:
     their price effect is unknown. A large lift means that promotions bias the usual curve.
     """
     is_promoted = "(trim(promotion_status) RLIKE '(?i)^yes$') IS TRUE"
-    curves = fit_curves(_fittable(sales.where(f"NOT ({is_promoted})")), ["product_id"])
-    promoted = Slices(_fittable(sales.where(is_promoted)), "product_id", SERIES_ORDER)
+    regular = _fittable_series(sales.where(f"NOT ({is_promoted})"))
+    promoted = _fittable_series(sales.where(is_promoted))
+    curves = fit_curves(regular.rows_by_group, ["product_id"])
     expected = f"sum({daily_demand('price')})"
     return (
         promoted.lookup(promoted.rows, curves.where("NOT is_fallback"), "inner")
@@ -109,7 +109,7 @@ def category_demand_curves(
     This gives a curve to products with too little price history for their own. A category in
     which no product ever changed its price gets ``b = -1``.
     """
-    summaries = summarize_prices(_fittable(sales), ["product_id"]).selectExpr(
+    summaries = summarize_prices(_fittable_series(sales).rows_by_group, ["product_id"]).selectExpr(
         "product_id", "n AS sales_rows", "cells", "curvature", "least_price < most_price AS varies"
     )
     summaries = materialize(fan_out(label_category(summaries, products, translation), "product_id"))

@@ -13,7 +13,8 @@ from pricewright.functions.expressions import derive, named
 from pricewright.functions.numeric import below_cents, mean_of_parts, round_exact, whole_cents
 from pricewright.operators import curve_search
 from pricewright.operators.curve_search import CELLS_PER_LOG_UNIT, TERMS
-from pricewright.operators.sales import dated_sales, sales_series
+from pricewright.operators.sales import sales_series
+from pricewright.plans.slices import Slices
 from pricewright.schemas import DEMAND_CURVES, DOUBLE, columns
 
 CURVE = ("a", "b", "r2", "is_fallback")
@@ -115,10 +116,10 @@ def fit_curves(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     return curves.selectExpr(*keys, *CURVE, *means, "n AS sales_rows")
 
 
-def fit_demand_curves(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """The demand curve of every product, or of the given ones, from all its dated sales."""
-    rows = dated_sales(sales) if products is None else sales_series(sales).only(products).rows
-    return fit_curves(rows, ["product_id"]).selectExpr(*DEMAND_CURVES.columns)
+def fit_demand_curves(sales: DataFrame | Slices) -> DataFrame:
+    """The demand curve of every product, from all its dated sales."""
+    curves = fit_curves(sales_series(sales).rows_by_group, ["product_id"])
+    return curves.selectExpr(*DEMAND_CURVES.columns)
 
 
 def curve_fit_summary(curves: DataFrame) -> DataFrame:

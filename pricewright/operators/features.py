@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from pricewright.functions.expressions import derive, double, named
-from pricewright.functions.numeric import last_known
+from pricewright.functions.numeric import below_cents, last_known, mean_of_parts, whole_cents
 from pricewright.operators.competitors import competitor_average
 from pricewright.operators.sales import (
     CLIPPED_ELASTICITY,
@@ -80,8 +80,15 @@ def pricing_base(
 
 def with_price_ratio(series: Slices, rows: DataFrame) -> DataFrame:
     """Add the product's means over its whole series, and the row's price relative to that mean."""
-    means = series.rows.groupBy("product_id").agg(*named(**PRODUCT_MEANS))
-    return derive(series.lookup(rows, means), price_ratio=_PRICE_RATIO)
+    totals = series.with_group_totals(
+        rows,
+        cents=f"sum({whole_cents('price')})",
+        remainder=f"sum({below_cents('price')})",
+        price_rows="count(price)",
+        base_demand=PRODUCT_MEANS["base_demand"],
+    )
+    means = derive(totals, avg_price=mean_of_parts("cents", "remainder", "price_rows"))
+    return derive(means, price_ratio=_PRICE_RATIO)
 
 
 def price_ratio(sales: DataFrame) -> DataFrame:
@@ -92,7 +99,7 @@ def price_ratio(sales: DataFrame) -> DataFrame:
 
 
 def pricing_features(
-    sales: DataFrame,
+    sales: DataFrame | Slices,
     competitors: DataFrame,
     inventory: DataFrame | None,
     policy: PricingPolicy = STANDARD_POLICY,
@@ -104,7 +111,7 @@ def pricing_features(
     """
     series = sales_series(sales)
     moves = derive(with_previous_sale(series), price_elasticity=CLIPPED_ELASTICITY)
-    rows = with_price_ratio(series, moves.where("price_elasticity IS NOT NULL"))
+    rows = with_price_ratio(series, moves).where("price_elasticity IS NOT NULL")
     rows = with_market_price(rows, competitor_average(competitors), series.lookup)
     if inventory is not None:
         rows = with_cost(rows, inventory, policy, series.lookup)
@@ -138,26 +145,19 @@ def with_price_moves(series: Slices) -> DataFrame:
     return derive(rows, move_no=move_no, move_date="sale_date", move_price="price")
 
 
-def at_last_move(products: DataFrame, *kept: str) -> DataFrame:
+def at_last_move(products: DataFrame) -> DataFrame:
     """Snapshot columns from the aggregates ``LAST_MOVE`` and ``PRODUCT_MEANS`` of each product."""
-    latest = products.where("move_no IS NOT NULL").selectExpr(
-        "product_id",
-        "move_date AS sale_date",
-        "move_price AS price",
-        "move_elasticity AS price_elasticity",
-        *PRODUCT_MEANS,
-        *kept,
-    )
+    names = {"move_date": "sale_date", "move_price": "price", "move_elasticity": "price_elasticity"}
+    latest = products.where("move_no IS NOT NULL").drop("move_no").withColumnsRenamed(names)
     return derive(latest, price_ratio=_PRICE_RATIO)
 
 
-def latest_prices(sales: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """The part of the snapshot that depends on the sales alone, for all or the given products.
+def latest_prices(sales: DataFrame | Slices) -> DataFrame:
+    """The part of the snapshot that depends on the sales alone.
 
     The aggregation runs on the partitions of the window, so the sales are shuffled once.
     """
-    series = sales_series(sales)
-    moves = with_price_moves(series if products is None else series.only(products))
+    moves = with_price_moves(sales_series(sales))
     return at_last_move(moves.groupBy("product_id").agg(*named(**LAST_MOVE, **PRODUCT_MEANS)))
 
 

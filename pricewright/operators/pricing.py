@@ -31,11 +31,15 @@ def price_book(snapshot: DataFrame, curves: DataFrame) -> DataFrame:
     return snapshot.join(curves.selectExpr("product_id", *CURVE), "product_id", "left")
 
 
-def latest_prices_on_curves(sales: DataFrame) -> DataFrame:
-    """``latest_prices`` with freshly fitted curves, from one scan and one shuffle of the sales."""
+def _latest_prices_and_summary(sales: DataFrame) -> DataFrame:
+    """``latest_prices`` and ``summarize_prices`` together, from one scan and one shuffle."""
     moves = features.with_price_moves(sales_series(sales))
-    summary = summarize_prices(moves, ["product_id"], **features.LAST_MOVE)
-    return features.at_last_move(with_curves(summary), *CURVE)
+    return features.at_last_move(summarize_prices(moves, ["product_id"], **features.LAST_MOVE))
+
+
+def latest_prices_on_curves(sales: DataFrame) -> DataFrame:
+    """Each product's latest price with a freshly fitted curve."""
+    return with_curves(_latest_prices_and_summary(sales)).selectExpr("product_id", "price", *CURVE)
 
 
 def current_price_book(
@@ -45,8 +49,10 @@ def current_price_book(
     policy: PricingPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """The price book straight from the core tables, with freshly fitted curves."""
-    averages = competitor_average(competitors)
-    return features.complete_snapshot(latest_prices_on_curves(sales), averages, inventory, policy)
+    latest, averages = _latest_prices_and_summary(sales), competitor_average(competitors)
+    # The joins come first: after a Python step Spark no longer knows how rows are partitioned.
+    book = with_curves(features.complete_snapshot(latest, averages, inventory, policy))
+    return book.selectExpr("product_id", "sale_date", *features.FEATURE_VALUES, *CURVE)
 
 
 def priceable(rows: DataFrame, policy: PricingPolicy = STANDARD_POLICY) -> DataFrame:

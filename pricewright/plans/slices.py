@@ -77,6 +77,15 @@ class Slices:
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self._order)
 
+    @property
+    def rows_by_group(self) -> DataFrame:
+        """The rows, ready for a chain of aggregations within their groups.
+
+        Without hot groups one shuffle serves the whole chain. With them each step shuffles its own
+        partial results.
+        """
+        return self.rows if self._is_cut else self.rows.repartition(*self.keys)
+
     @property
     def sequence_no(self) -> Column:
         """A window column that rises, with gaps, along each group: the order as a single number."""
@@ -110,6 +119,15 @@ class Slices:
         padded = padded.withColumn(SLICE, number + F.col("_shift"))
         return padded.withColumns(dict(columns)).where("_shift = 0").drop("_shift")
 
+    def with_group_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
+        """Add aggregates over whole groups to ``rows``: all of ``self.rows``, with more columns."""
+        totals = {name: F.expr(aggregate) for name, aggregate in aggregates.items()}
+        if self._is_cut:
+            per_group = (total.alias(name) for name, total in totals.items())
+            return self.lookup(rows, self.rows.groupBy(self._key).agg(*per_group))
+        group = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+
     def with_running_total(self, name: str, weight: str = "1") -> DataFrame:
         """Add the sum of the whole number ``weight`` up to each row: by default, its row number."""
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

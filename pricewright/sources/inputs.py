@@ -7,6 +7,7 @@ valid input folder for the pricing jobs.
 
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.plans.staging import concurrently
@@ -53,6 +54,12 @@ def stream_table(
 ) -> DataFrame:
     """The Parquet files of a table as a stream, those present now and those that arrive later."""
     path = f"{str(folder).rstrip('/')}/{table.name}.parquet"
+    try:
+        table.conform(spark.read.parquet(path))
+    except AnalysisException as error:
+        # A feed may start out without any file to check.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern; this pattern matches just the one file.
         path = path.removesuffix("parquet") + "{parquet}"

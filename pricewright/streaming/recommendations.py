@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricewright.operators.competitors import competitor_average
 from pricewright.operators.features import complete_snapshot, latest_prices
 from pricewright.operators.pricing import price_book, recommend_prices
-from pricewright.operators.sales import IS_DATED
+from pricewright.operators.sales import IS_DATED, sales_series
 from pricewright.plans.staging import materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import DATE, DEMAND_CURVES, RECOMMENDATIONS, SALES_HISTORY, Table, columns
@@ -42,7 +42,7 @@ def maintain_recommendations(
     def take_batch(batch: DataFrame, tag: str) -> None:
         store.append(RECEIVED_SALES, batch, tag)
         with cached(batch.select("product_id").distinct()) as touched:
-            latest = latest_prices(store.read(RECEIVED_SALES), touched)
+            latest = latest_prices(sales_series(store.read(RECEIVED_SALES)).only(touched))
             snapshot = complete_snapshot(latest, market, inventory, policy)
             priced = recommend_prices(price_book(snapshot, curves), policy)
             rows = priced.withColumnRenamed("sale_date", "snapshot_date")

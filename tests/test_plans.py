@@ -83,6 +83,15 @@ def test_running_totals_carry_over_slices(skewed, slices):
     assert_same_rows(values(sliced, "id", "total"), values(plain, "id", "total"))
 
 
+@pytest.mark.parametrize("keys", ["key IS NOT NULL", "key LIKE 'k%'"], ids=["cut", "uncut"])
+def test_group_totals_cover_whole_groups(skewed, keys):
+    rows = skewed.where(keys)
+    slices = Slices(rows, "key", ["day", "id"])
+    totals = slices.with_group_totals(slices.rows, count="count(*)")
+    plain = rows.join(rows.groupBy("key").count(), "key")
+    assert_same_rows(values(totals, "id", "count"), values(plain, "id", "count"))
+
+
 def test_a_lookup_neither_loses_nor_repeats_rows(skewed, slices):
     sizes = skewed.where("key != 'wärm'").groupBy("key").count()
     plain = skewed.join(sizes, "key", "left")

@@ -16,7 +16,7 @@ from pricewright.schemas import (
     columns,
 )
 from pricewright.sources import store as store_module
-from pricewright.sources.inputs import fingerprint, read_table
+from pricewright.sources.inputs import fingerprint, read_table, stream_table
 from pricewright.sources.store import Store
 from tests.support import (
     PowerCut,
@@ -80,6 +80,14 @@ def test_raw_files_keep_their_line_numbers_when_read_in_many_blocks(spark, tmp_p
         assert sorted(values(read_table(spark, str(tmp_path), ORDER_FILE_LINES))) == expected
 
 
+def test_a_stream_may_start_empty_but_not_with_a_column_missing(spark, tmp_path):
+    (tmp_path / "prices.parquet").mkdir()
+    assert stream_table(spark, str(tmp_path), PRICES).isStreaming
+    write_table(tmp_path, replace(PRICES, schema=columns(id=STRING)), [("a",)])
+    with pytest.raises(SchemaError, match="price"):
+        stream_table(spark, str(tmp_path), PRICES)
+
+
 def test_the_fingerprint_changes_with_the_input_files(spark, tmp_path):
     write_table(tmp_path, PRICES, [("a", 1.0)], "first")
     before = fingerprint(spark, str(tmp_path), PRICES)
