@@ -21,7 +21,7 @@ from pricewright.schemas import CATALOG_TABLES, CORE_TABLES, ORDER_TABLES
 from pricewright.session import build_session
 from pricewright.sources.inputs import read_table, stream_table
 from pricewright.sources.store import Store
-from pricewright.streaming import aggregates, quotes, recommendations, undercuts
+from pricewright.streaming import aggregates, daily_sales, quotes, recommendations, undercuts
 
 # Each job with what it takes after the store: input tables, or queries on the input folder.
 JOBS = {
@@ -50,7 +50,7 @@ JOBS = {
 }
 # Each stream with the table that it streams, followed by its static tables.
 STREAMS = {
-    aggregates.maintain_daily_sales: ORDER_TABLES,
+    daily_sales.maintain_daily_sales: ORDER_TABLES,
     aggregates.maintain_competitor_weeks: (schemas.COMPETITOR_INTELLIGENCE,),
     aggregates.maintain_latest_sales: (schemas.SALES_HISTORY,),
     quotes.answer_quotes: (schemas.QUOTE_MESSAGES,),

@@ -48,9 +48,20 @@ def below_cents(amount: str) -> str:
     return f"({amount} - {whole_cents(amount)} / 100)"
 
 
-def mean_of_parts(cents: str, remainder: str, count: str) -> str:
-    """Mean amount from the sums of ``whole_cents`` and ``below_cents``; null for no amounts."""
-    return f"(try_divide({cents}, 100D * {count}) + try_divide({remainder}, {count}))"
+def money_sums(amount: str) -> dict[str, str]:
+    """Aggregates that add up across sets of rows, and from which ``mean_of_sums`` follows."""
+    return {
+        "cents": f"sum({whole_cents(amount)})",
+        "remainder": f"sum({below_cents(amount)})",
+        "price_rows": f"count({amount})",
+    }
+
+
+def mean_of_sums(
+    cents: str = "cents", remainder: str = "remainder", price_rows: str = "price_rows"
+) -> str:
+    """The mean amount from ``money_sums``; null if there was no amount."""
+    return f"(try_divide({cents}, 100D * {price_rows}) + try_divide({remainder}, {price_rows}))"
 
 
 def money_mean(amount: str) -> str:
@@ -59,9 +70,7 @@ def money_mean(amount: str) -> str:
     For whole cents it is the double nearest to the exact mean. Equal means therefore compare as
     equal, and a day with an unchanged price cannot pass for a price move.
     """
-    return mean_of_parts(
-        f"sum({whole_cents(amount)})", f"sum({below_cents(amount)})", f"count({amount})"
-    )
+    return mean_of_sums(**money_sums(amount))
 
 
 def correlation(x: str, y: str) -> str:

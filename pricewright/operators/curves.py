@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.expressions import derive, named
-from pricewright.functions.numeric import below_cents, mean_of_parts, round_exact, whole_cents
+from pricewright.functions.numeric import below_cents, mean_of_sums, round_exact, whole_cents
 from pricewright.operators import curve_search
 from pricewright.operators.curve_search import CELLS_PER_LOG_UNIT, TERMS
 from pricewright.operators.sales import sales_series
@@ -75,7 +75,7 @@ def summarize_prices(sales: DataFrame, keys: Sequence[str], **carried: str) -> D
     return derive(
         summary,
         curvature=f"if(most_units > 0, squares * pow({spread}, 2) / sqrt(3), 0D)",
-        avg_price=mean_of_parts("cents", "remainder", "price_rows"),
+        avg_price=mean_of_sums(),
         base_demand="try_divide(units, unit_rows)",
     )
 

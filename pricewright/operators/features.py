@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from pricewright.functions.expressions import derive, double, named
-from pricewright.functions.numeric import below_cents, last_known, mean_of_parts, whole_cents
+from pricewright.functions.numeric import last_known, mean_of_sums, money_sums
 from pricewright.operators.competitors import competitor_average
 from pricewright.operators.sales import (
     CLIPPED_ELASTICITY,
@@ -80,14 +80,8 @@ def pricing_base(
 
 def with_price_ratio(series: Slices, rows: DataFrame) -> DataFrame:
     """Add the product's means over its whole series, and the row's price relative to that mean."""
-    totals = series.with_group_totals(
-        rows,
-        cents=f"sum({whole_cents('price')})",
-        remainder=f"sum({below_cents('price')})",
-        price_rows="count(price)",
-        base_demand=PRODUCT_MEANS["base_demand"],
-    )
-    means = derive(totals, avg_price=mean_of_parts("cents", "remainder", "price_rows"))
+    sums = money_sums("price") | {"base_demand": PRODUCT_MEANS["base_demand"]}
+    means = derive(series.with_group_totals(rows, **sums), avg_price=mean_of_sums())
     return derive(means, price_ratio=_PRICE_RATIO)
 
 

@@ -52,13 +52,13 @@ def categorized_order_lines(
     return lines.select(*items.columns, "sale_date", "product_category_name", "category")
 
 
-def daily_sales(items: DataFrame, headers: DataFrame) -> DataFrame:
-    """Units and mean price per product and day. ``items`` may be a stream."""
+def daily_sales(items: DataFrame, headers: DataFrame, **extra: str) -> DataFrame:
+    """Units and mean price per product and day, and any ``extra`` aggregates of the lines."""
     return (
         attach_order_date(items, headers)
         .where("product_id IS NOT NULL AND sale_date IS NOT NULL")
         .groupBy("product_id", "sale_date")
-        .agg(*named(**DAILY_FIGURES))
+        .agg(*named(**DAILY_FIGURES, **extra))
     )
 
 

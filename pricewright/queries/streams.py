@@ -14,15 +14,15 @@ from pricewright.schemas import (
 )
 from pricewright.sources.inputs import read_table, read_tables, stream_table
 from pricewright.sources.store import Store
-from pricewright.streaming import aggregates, quotes, recommendations, undercuts
+from pricewright.streaming import aggregates, daily_sales, quotes, recommendations, undercuts
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales, kept current as order lines arrive."""
     store, items = Store.scratch(spark), stream_table(spark, data_dir, ORDER_ITEMS)
     headers = read_table(spark, data_dir, ORDER_HEADERS)
-    aggregates.maintain_daily_sales(store, items, headers).awaitTermination()
-    return store.read(DAILY_SALES)
+    daily_sales.maintain_daily_sales(store, items, headers).awaitTermination()
+    return store.read(daily_sales.LIVE_DAILY_SALES).select(*DAILY_SALES.columns)
 
 
 def stream_competitor_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ class Store:
         return cls(spark, scratch_folder(spark))
 
     def has(self, name: str) -> bool:
-        return bool(self._current(name))
+        return any(self._finished(name))
 
     def last_tag(self, name: str) -> str | None:
         """The tag of the latest finished write, by which a restarted job recognizes its work."""

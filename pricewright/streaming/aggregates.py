@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.operators.competitors import competitor_weekly
-from pricewright.operators.orders import daily_sales
 from pricewright.operators.sales import latest_sales
-from pricewright.schemas import DAILY_SALES, DATE, DOUBLE, LONG, STRING, Table, columns
+from pricewright.schemas import DATE, DOUBLE, LONG, STRING, Table, columns
 from pricewright.sources.store import Store
 from pricewright.streaming.runner import start
 
@@ -38,13 +37,6 @@ LATEST_SALES = Table(
 )
 
 
-def maintain_daily_sales(
-    store: Store, items: DataFrame, headers: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the daily sales current from a stream of order lines and a static table of headers."""
-    return _maintain(daily_sales(items, headers), store, DAILY_SALES, interval)
-
-
 def maintain_competitor_weeks(
     store: Store, observations: DataFrame, interval: str | None = None
 ) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pricewright.plans.staging import materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import DOUBLE, LONG, STRING, TIMESTAMP, Table, columns
 from pricewright.sources.store import Store
-from pricewright.streaming.runner import cached, start
+from pricewright.streaming.runner import cached, start, stored_matches
 
 QUOTES = Table(
     "quotes",
@@ -37,11 +37,18 @@ def answer_quotes(
     policy: PricingPolicy = STANDARD_POLICY,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append one answer per message id, by the model that is stored when the stream starts."""
+    """Append one answer per message id, by the model that is stored when the stream starts.
+
+    The stored answers themselves tell which messages are redeliveries, so the stream has no state.
+    """
     book = materialize(stored_price_book(store, policy))
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        with cached(parse_quote_messages(batch).drop("body_text")) as checked:
-            store.append(QUOTES, quote_messages(checked, book, policy), tag)
+        with cached(parse_quote_messages(batch).drop("body_text").distinct()) as checked:
+            new = checked
+            if store.has(QUOTES.name):
+                answered = stored_matches(store, QUOTES, checked, "message_id")
+                new = checked.join(answered, "message_id", "left_anti")
+            store.append(QUOTES, quote_messages(new, book, policy), tag)
 
-    return start(messages.dropDuplicates(["message_id"]), store, QUOTES, take_batch, interval)
+    return start(messages, store, QUOTES, take_batch, interval)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.schemas import Table
@@ -17,21 +18,42 @@ def start(
     take_batch: Callable[[DataFrame, str], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand each batch to ``take_batch``, with a tag that is the same if the batch is replayed.
+    """Hand each batch to ``take_batch``, whose last step writes ``table`` with the given tag.
 
+    A batch that is replayed after a stop is not taken again if the table already has its tag.
     With an ``interval`` such as "5 minutes" the stream runs until it is stopped. Without one it
     works through what has arrived and ends. Progress is kept in the store, so either way the next
     start goes on from there.
     """
+
+    def take_once(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch_{batch_id}"
+        if store.last_tag(table.name) != tag:
+            take_batch(batch, tag)
+        else:
+            # The batch must still run, for Spark to save the state of a streaming aggregation.
+            batch.write.format("noop").mode("append").save()
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_streams/{table.name}")
-        .foreachBatch(lambda batch, batch_id: take_batch(batch, f"batch_{batch_id}"))
+        .foreachBatch(take_once)
     )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start()
 
 
+def stored_matches(store: Store, table: Table, rows: DataFrame, rising: str) -> DataFrame:
+    """The stored rows that share their key with one of ``rows``.
+
+    ``rising`` is a key column that mostly grows over time. Its range in ``rows`` is pushed to the
+    scan, which can then skip most of a long history.
+    """
+    low, high = rows.agg(F.min(rising), F.max(rising)).collect()[0]
+    in_range = store.read(table).where(F.col(rising).between(low, high))
+    return in_range.join(rows, list(table.key), "left_semi")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows that one batch reads several times, and let them go when the batch is done.

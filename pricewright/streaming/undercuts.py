@@ -45,11 +45,8 @@ def maintain_undercut_spells(
     prices = materialize(latest_prices(sales).select("product_id", "price"))
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        last_tag = store.last_tag(UNDERCUT_SPELLS.name)
-        if last_tag == tag:
-            return
         arrived = undercut_days(batch, prices, min_gap)
-        if last_tag is None:
+        if not store.has(UNDERCUT_SPELLS.name):
             store.replace(UNDERCUT_SPELLS, merge_spells(arrived, break_days), tag)
             return
         with cached(arrived):

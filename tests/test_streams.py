@@ -1,5 +1,6 @@
 """Streams fed out of order in several batches, and stopped in one, end up with the batch result."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from pricewright.operators.curves import fit_demand_curves
 from pricewright.queries import streams_sql
 from pricewright.schemas import COMPETITOR_INTELLIGENCE, CORE_TABLES, SALES_HISTORY
 from pricewright.sources.inputs import read_table, read_tables, stream_table
-from pricewright.streaming import aggregates, quotes, recommendations, undercuts
+from pricewright.streaming import aggregates, daily_sales, quotes, recommendations, undercuts
 from tests.support import (
     assert_matches_sql,
     day,
@@ -26,9 +27,9 @@ from tests.support import (
 
 # Each stream with its streamed and static inputs, the table it maintains and that table's SQL.
 STREAMS = {
-    aggregates.maintain_daily_sales: (
+    daily_sales.maintain_daily_sales: (
         schemas.ORDER_TABLES,
-        schemas.DAILY_SALES,
+        replace(daily_sales.LIVE_DAILY_SALES, schema=schemas.DAILY_SALES.schema),
         streams_sql.STREAM_DAILY_SALES,
     ),
     aggregates.maintain_competitor_weeks: (
