@@ -11,9 +11,9 @@ STRING, TIMESTAMP = T.StringType(), T.TimestampNTZType()
 
 # Types accepted in place of a declared one. Zoned timestamps are read in the session's zone.
 _ALSO_ACCEPTED = {
-    LONG: (T.ByteType(), T.ShortType(), T.IntegerType()),
-    DOUBLE: (T.FloatType(),),
-    TIMESTAMP: (T.TimestampType(),),
+    LONG: (T.ByteType, T.ShortType, T.IntegerType),
+    DOUBLE: (T.FloatType, T.DecimalType),
+    TIMESTAMP: (T.TimestampType,),
 }
 
 
@@ -51,10 +51,10 @@ class Table:
             return rows
         self.require_columns(list(found))
         for name, wanted in declared.items():
-            if found.get(name, wanted) not in (wanted, *_ALSO_ACCEPTED.get(wanted, ())):
+            held = found.get(name, wanted)
+            if held != wanted and not isinstance(held, _ALSO_ACCEPTED.get(wanted, ())):
                 raise SchemaError(
-                    f"{self.name}.{name} is {found[name].simpleString()}, "
-                    f"expected {wanted.simpleString()}"
+                    f"{self.name}.{name} is {held.simpleString()}, expected {wanted.simpleString()}"
                 )
         return rows.selectExpr(
             *(

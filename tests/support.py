@@ -4,7 +4,6 @@ import datetime as dt
 import math
 from contextlib import contextmanager
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricewright.plans.staging import local_table
 from pricewright.schemas import SALES_HISTORY, Table
-from pricewright.sources.filesystem import Folder
 
 FIRST_DAY = dt.date(2024, 1, 1)
 
@@ -78,24 +76,6 @@ def settings(spark, changes: dict[str, str]):
                 spark.conf.set(name, value)
 
 
-class PowerCut(Exception):
-    pass
-
-
-@contextmanager
-def stopped_before_commit(table_name: str):
-    """Let writes of the table finish their files, and then fail instead of committing them."""
-    touch = Folder.touch
-
-    def fail_or_touch(folder: Folder, name: str) -> None:
-        if Path(folder.path).parent.name == table_name:
-            raise PowerCut(folder.path)
-        touch(folder, name)
-
-    with patch.object(Folder, "touch", fail_or_touch):
-        yield
-
-
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

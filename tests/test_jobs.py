@@ -15,8 +15,8 @@ from pricewright.plans.staging import materialize
 from pricewright.queries import pricing_sql, refresh_sql
 from pricewright.schemas import CORE_TABLES, DEMAND_CURVES, ORDER_TABLES, RECOMMENDATIONS
 from pricewright.sources.inputs import read_table, read_tables
+from tests.faults import PowerCut, stopped_before_commit
 from tests.support import (
-    PowerCut,
     assert_matches_sql,
     assert_same_rows,
     by_key,
@@ -24,7 +24,6 @@ from tests.support import (
     frame,
     moment,
     sales_of,
-    stopped_before_commit,
     values,
     write_table,
 )

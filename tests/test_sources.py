@@ -18,17 +18,8 @@ from pricewright.schemas import (
 from pricewright.sources import store as store_module
 from pricewright.sources.inputs import fingerprint, read_table, stream_table
 from pricewright.sources.store import Store
-from tests.support import (
-    PowerCut,
-    assert_same_rows,
-    day,
-    frame,
-    moment,
-    settings,
-    stopped_before_commit,
-    values,
-    write_table,
-)
+from tests.faults import PowerCut, stopped_before_commit
+from tests.support import assert_same_rows, day, frame, moment, settings, values, write_table
 
 PRICES = Table("prices", columns(id=STRING, price=DOUBLE), key=("id",))
 
@@ -46,7 +37,7 @@ def test_a_missing_column_or_a_wrong_type_fails_before_any_row_is_read(spark):
 
 
 def test_optional_columns_are_filled_and_narrow_types_widened(spark):
-    found = spark.sql("SELECT 2D AS base_cost, 'x' AS extra, 1 AS current_stock, 'a' AS product_id")
+    found = spark.sql("SELECT 2.0 AS base_cost, 'x' AS extra, 1 AS current_stock, 'a' AS product_id")
     conformed = INVENTORY_COST.conform(found)
     assert values(conformed) == [("a", 1, 2.0, None)]
     assert conformed.schema.simpleString() == INVENTORY_COST.schema.simpleString()

@@ -14,16 +14,8 @@ from pricewright.queries import streams_sql
 from pricewright.schemas import COMPETITOR_INTELLIGENCE, CORE_TABLES, SALES_HISTORY
 from pricewright.sources.inputs import read_table, read_tables, stream_table
 from pricewright.streaming import aggregates, daily_sales, quotes, recommendations, undercuts
-from tests.support import (
-    assert_matches_sql,
-    day,
-    frame,
-    moment,
-    sales_of,
-    stopped_before_commit,
-    values,
-    write_table,
-)
+from tests.faults import stopped_before_commit
+from tests.support import assert_matches_sql, day, frame, moment, sales_of, values, write_table
 
 # Each stream with its streamed and static inputs, the table it maintains and that table's SQL.
 STREAMS = {
