@@ -47,6 +47,7 @@ JOBS = {
     refresh.refresh_daily_sales: (*ORDER_TABLES, schemas.ORDER_FILE_LINES),
     refresh.upsert_inventory_cost: (schemas.INVENTORY_COST, schemas.INVENTORY_UPDATES),
     refresh.refresh_demand_curves: (schemas.SALES_HISTORY,),
+    refresh.reprice_after_cost_changes: (schemas.INVENTORY_COST,),
 }
 # Each stream with the table that it streams, followed by its static tables.
 STREAMS = {

@@ -1,6 +1,6 @@
 """Bringing stored tables up to date after corrections, without rebuilding them.
 
-Each job commits its change in one step, so it can simply be run again after a stop.
+Every step of a job can be repeated without harm, so after a stop the job is simply run again.
 """
 
 from dataclasses import replace
@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from pricewright.functions.expressions import derive
 from pricewright.jobs.outcome import Outcome, finish
+from pricewright.jobs.pricing import stored_price_book
 from pricewright.operators import changes
 from pricewright.operators.curves import fit_demand_curves
+from pricewright.operators.features import FEATURE_VALUES
 from pricewright.operators.orders import daily_sales
 from pricewright.operators.raw_feeds import parse_order_lines
 from pricewright.operators.sales import dated_sales, sales_series, split_by_age
@@ -20,6 +22,7 @@ from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import (
     DAILY_SALES,
     DEMAND_CURVES,
+    DOUBLE,
     INVENTORY_COST,
     INVENTORY_UPDATES,
     LONG,
@@ -40,6 +43,13 @@ MERGED_ORDER_ITEMS = Table(ORDER_ITEMS.name, columns(*ORDER_ITEMS.schema, origin
 MERGED_INVENTORY = Table(INVENTORY_COST.name, columns(*INVENTORY_COST.schema, last_update_id=LONG))
 INVENTORY_LEDGER = replace(INVENTORY_UPDATES, name="inventory_ledger", key=("product_id",))
 REJECTED_UPDATES = replace(INVENTORY_UPDATES, name="rejected_inventory_updates", key=("update_id",))
+# The price book at the costs that the stored recommendations rest on.
+REPRICING_BOOK = Table(
+    "repricing_book",
+    columns(product_id=STRING, **dict.fromkeys((*FEATURE_VALUES, "a", "b"), DOUBLE)),
+    key=("product_id",),
+)
+_REPRICED = "repriced"
 
 
 def _corrections(file_lines: DataFrame) -> DataFrame:
@@ -126,19 +136,27 @@ def refresh_demand_curves(
 
 
 def reprice_after_cost_changes(
-    store: Store, book: DataFrame, inventory: DataFrame, policy: PricingPolicy = STANDARD_POLICY
+    store: Store,
+    inventory: DataFrame,
+    policy: PricingPolicy = STANDARD_POLICY,
+    book: DataFrame | None = None,
 ) -> Outcome:
     """Upsert new recommendations for the products whose cost in ``inventory`` has changed.
 
-    ``book`` is the price book behind the stored recommendations. The result shows each such
-    product's cost and recommendation before and after.
+    The first call after a full pricing run takes over that run's ``book``, by default that of the
+    stored model. Later calls compare with the costs that the call before them left. The result
+    shows each repriced product's cost and recommendation before and after.
     """
-    before = store.read(RECOMMENDATIONS).selectExpr(
-        "product_id", "optimal_price AS old_optimal_price", "decision AS old_decision"
-    )
-    repriced = materialize(changes.reprice_changed_costs(book, inventory, policy))
-    store.upsert(RECOMMENDATIONS, repriced)
-    moves = repriced.join(before, "product_id", "left").selectExpr(
+    inventory = INVENTORY_COST.conform(inventory)
+    if not store.has(RECOMMENDATIONS.name):
+        raise FileNotFoundError(f"{store.root} holds no recommendations to bring up to date")
+    if store.last_tag(RECOMMENDATIONS.name) != _REPRICED:
+        store.replace(REPRICING_BOOK, stored_price_book(store, policy) if book is None else book)
+    repriced = changes.reprice_changed_costs(store.read(REPRICING_BOOK), inventory, policy)
+    repriced = materialize(repriced)
+    store.upsert(RECOMMENDATIONS, repriced, tag=_REPRICED)
+    store.upsert(REPRICING_BOOK, repriced)
+    moves = repriced.selectExpr(
         "product_id",
         "old_cost",
         "cost_price AS new_cost",

@@ -102,6 +102,11 @@ def updated_inventory(inventory: DataFrame, ledger: DataFrame) -> DataFrame:
 def reprice_changed_costs(
     book: DataFrame, inventory: DataFrame, policy: PricingPolicy = STANDARD_POLICY
 ) -> DataFrame:
-    """New recommendations, with ``old_cost``, for just the products whose cost has changed."""
-    recosted = with_cost(book.withColumnRenamed("cost_price", "old_cost"), inventory, policy)
-    return recommend_prices(recosted.where("cost_price != old_cost"), policy)
+    """New recommendations, beside the old ones, for just the products whose cost has changed."""
+    costs = with_cost(derive(book, old_cost="cost_price"), inventory, policy)
+    changed = costs.where("cost_price != old_cost")
+    before = recommend_prices(derive(changed, new_cost="cost_price", cost_price="old_cost"), policy)
+    recosted = derive(
+        before, cost_price="new_cost", old_optimal_price="optimal_price", old_decision="decision"
+    )
+    return recommend_prices(recosted, policy)

@@ -10,6 +10,7 @@ Where it finds no hot group, the plans are the plain ones.
 import json
 from collections.abc import Mapping, Sequence
 from copy import copy
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -149,7 +150,7 @@ class Slices:
             {name: list(numbers) for name, numbers in self._hot.items() if name is not None},
             T.MapType(T.StringType(), T.ArrayType(T.IntegerType())),
         )
-        targets = F.when(self._is_hot(), numbers[F.col(self._key)]).otherwise(F.lit([0]))
+        targets = F.when(self._is_hot, numbers[F.col(self._key)]).otherwise(F.lit([0]))
         return table.withColumn(SLICE, F.explode(targets))
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
@@ -181,14 +182,15 @@ class Slices:
             cuts[numbers.start - 1].update(dict.fromkeys(self._order))
         # A table without a key that is too small to cut is a single slice.
         cuts = cuts or [dict.fromkeys(self._order)]
-        point, is_hot, number = F.struct(*self._point_type.names), self._is_hot(), F.col(SLICE)
+        point, number = F.struct(*self._point_type.names), F.col(SLICE)
         rows = rows.withColumn(SLICE, F.lit(0))
         for level in reversed(range(len(cuts).bit_length())):
             probes = _literal(cuts[2**level - 1 :: 2 ** (level + 1)], T.ArrayType(self._point_type))
-            is_passed = F.when(is_hot & (F.get(probes, number) <= point), 1).otherwise(0)
+            is_passed = F.when(self._is_hot & (F.get(probes, number) <= point), 1).otherwise(0)
             rows = rows.withColumn(SLICE, number * 2 + is_passed)
         return rows
 
+    @cached_property
     def _is_hot(self) -> Column:
         if self._key is None:
             return F.lit(True)

@@ -62,7 +62,7 @@ def reprice_after_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     store.replace(RECOMMENDATIONS, pricing.recommend_prices(book))
     updated = updated_inventory(inventory, latest_updates(updates))
-    return jobs.reprice_after_cost_changes(store, book, updated).rows
+    return jobs.reprice_after_cost_changes(store, updated, book=book).rows
 
 
 def reprice_with_stored_curves(spark: SparkSession, data_dir: str) -> DataFrame:

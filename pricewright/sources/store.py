@@ -13,7 +13,7 @@ a time. Versions left by earlier runs are never deleted; ``superseded`` lists th
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -123,6 +123,10 @@ class Store:
         else:
             self._commit(table.name, _CHANGED, changes.write.parquet, tag)
 
+    def compact(self, table: Table) -> None:
+        """Fold a table's appends and upserts into one full version, keeping its tag."""
+        self.replace(table, self.read(table), self.last_tag(table.name))
+
     def publish(self, name: str, write: Callable[[str], None], tag: str | None = None) -> str:
         """Have ``write`` fill a new folder, then make that the full version of ``name``."""
         return self._commit(name, _FULL, write, tag)
@@ -159,7 +163,7 @@ class Store:
         matches = filter(None, map(_VERSION_NAME.fullmatch, folder.names()))
         return [_Version(f"{folder.path}/{m[0]}", m[0], int(m[1]), m[2], m[3]) for m in matches]
 
-    def _finished(self, name: str):
+    def _finished(self, name: str) -> Iterator[_Version]:
         """The finished versions, newest first."""
         folder = self._folder(name)
         newest_first = reversed(self._versions(name))

@@ -11,7 +11,6 @@ from pricewright.jobs import chain, ingest, load, pricing, refresh
 from pricewright.operators import changes
 from pricewright.operators.curves import fit_demand_curves
 from pricewright.operators.pricing import current_price_book, recommend_prices
-from pricewright.plans.staging import materialize
 from pricewright.queries import pricing_sql, refresh_sql
 from pricewright.schemas import CORE_TABLES, DEMAND_CURVES, ORDER_TABLES, RECOMMENDATIONS
 from pricewright.sources.inputs import read_table, read_tables
@@ -207,10 +206,15 @@ def test_repricing_changed_costs_leaves_what_a_full_run_would_store(spark, store
     sales, competitors, inventory = read_tables(spark, odd_dir, *CORE_TABLES)
     ledger = changes.latest_updates(read_table(spark, odd_dir, schemas.INVENTORY_UPDATES))
     updated = changes.updated_inventory(inventory, ledger)
-    book = materialize(current_price_book(sales, competitors, inventory))
-    before = values(store.replace(RECOMMENDATIONS, recommend_prices(book)))
-    refresh.reprice_after_cost_changes(store, book, updated)
+    pricing.retrain_demand_model(store, sales, competitors, inventory)
+    before = values(pricing.recommend_prices(store).rows)
+    refresh.reprice_after_cost_changes(store, updated)
     after = values(store.read(RECOMMENDATIONS))
     full_run = recommend_prices(current_price_book(sales, competitors, updated))
     assert_same_rows(after, values(full_run, *RECOMMENDATIONS.columns))
     assert sorted(after) != sorted(before)
+
+    with stopped_before_commit(refresh.REPRICING_BOOK.name), pytest.raises(PowerCut):
+        refresh.reprice_after_cost_changes(store, inventory)
+    assert refresh.reprice_after_cost_changes(store, inventory).rows.count() > 0
+    assert_same_rows(values(store.read(RECOMMENDATIONS)), before)

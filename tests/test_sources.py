@@ -37,7 +37,7 @@ def test_a_missing_column_or_a_wrong_type_fails_before_any_row_is_read(spark):
 
 
 def test_optional_columns_are_filled_and_narrow_types_widened(spark):
-    found = spark.sql("SELECT 2.0 AS base_cost, 'x' AS extra, 1 AS current_stock, 'a' AS product_id")
+    found = spark.sql("SELECT 2.0 AS base_cost, 0 AS extra, 1 AS current_stock, 'a' AS product_id")
     conformed = INVENTORY_COST.conform(found)
     assert values(conformed) == [("a", 1, 2.0, None)]
     assert conformed.schema.simpleString() == INVENTORY_COST.schema.simpleString()
@@ -130,6 +130,15 @@ def test_an_append_is_not_repeated(spark, store):
     assert sorted(values(store.read(PRICES))) == [("a", 1.0), ("b", 2.0)]
 
 
+def test_compacting_keeps_the_rows_and_the_tag(spark, store):
+    store.append(PRICES, prices(spark, a=1.0), "one")
+    store.append(PRICES, prices(spark, b=2.0), "two")
+    store.compact(PRICES)
+    store.append(PRICES, prices(spark, b=2.0), "two")
+    assert sorted(values(store.read(PRICES))) == [("a", 1.0), ("b", 2.0)]
+    assert len(store.superseded(PRICES.name)) == 2
+
+
 def test_many_upserts_are_folded_and_only_versions_of_this_run_removed(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 1)
     Store(spark, store.root).replace(PRICES, prices(spark, old=0.0))
