@@ -87,7 +87,7 @@ def bodies():
     return texts
 
 
-def test_messages_are_judged_as_a_strict_json_parser_would(spark):
+def test_messages_are_checked_as_a_strict_json_parser_would(spark):
     messages = frame(spark, QUOTE_MESSAGES, [(n, None, body) for n, body in enumerate(bodies())])
     parsed = parse_quote_messages(messages.repartition(2))
     results = values(parsed, "body_text", "status", "product_id", "current_price")
