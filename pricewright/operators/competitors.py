@@ -142,22 +142,25 @@ def competitor_position(prices: DataFrame, competitors: DataFrame) -> DataFrame:
 
     Names that differ only in case or outer spaces are one competitor.
     """
-    offers = (
-        derive(competitors, competitor="lower(trim(competitor_name))")
-        .where("trim(competitor_name) != '' AND recorded_at IS NOT NULL AND competitor_price > 0")
-        .groupBy("product_id", "competitor")
-        .agg(*named(offer="max_by(competitor_price, struct(recorded_at, intel_id))"))
+    usable = competitors.where(
+        "trim(competitor_name) != '' AND recorded_at IS NOT NULL AND competitor_price > 0"
     )
+    cleaned = derive(usable, competitor="lower(trim(competitor_name))")
+    # Cutting by name keeps each competitor's observations in one slice.
+    seen = Slices(cleaned, "product_id", ["competitor"], competitors.count())
+    offers = seen.rows.groupBy(*seen.keys, "competitor").agg(
+        *named(offer="max_by(competitor_price, struct(recorded_at, intel_id))")
+    )
+    cheapest = "min_by(competitor, struct(offer, competitor)) FILTER (WHERE offer IS NOT NULL)"
     return (
-        prices.select("product_id", "price")
-        .join(offers, "product_id", "left")
+        seen.lookup(offers, prices.select("product_id", "price"), "right")
         .groupBy("product_id", "price")
         .agg(
             *named(
                 competitors="count(offer)",
                 cheaper_competitors="count_if(offer < price)",
                 lowest_price="min(offer)",
-                lowest_competitor="min(struct(offer, competitor)).competitor",
+                lowest_competitor=cheapest,
             )
         )
     )

@@ -37,9 +37,10 @@ class Slices:
     """A table whose hot groups are cut into slices, numbered from 1. Other rows are in slice 0.
 
     ``key`` is the string column that forms the groups, or None to take the table as one group.
-    The ``order`` columns sort ascending and must be unique within a group. ``row_count`` saves a
-    pass where the caller knows the size of the table, or a close upper bound. ``slice_rows``
-    overrides the size of a slice, normally a quarter of an average shuffle partition.
+    The ``order`` columns sort ascending. Rows that tie in them share a slice, and for windows there
+    must be no ties. ``row_count`` saves a pass where the caller knows the size of the table, or a
+    close upper bound. ``slice_rows`` overrides the size of a slice, normally a quarter of an
+    average shuffle partition.
     """
 
     def __init__(

@@ -96,3 +96,15 @@ def test_tiles_pair_each_sale_with_each_observation_once(spark):
     plain = history.join(seen, "product_id", "left")
     assert "sales_slice" in physical_plan(tiled) and "seen_slice" in physical_plan(tiled)
     assert_same_rows(values(tiled, "sale_id", "intel_id"), values(plain, "sale_id", "intel_id"))
+
+
+def test_a_product_with_very_many_competitors_is_placed_among_all_of_them(spark, tiny_slices):
+    earlier = [(n, "a", f" SELLER {n}", 0.5, moment(0)) for n in range(400)]
+    latest = [(400 + n, "a", f"seller {n}", 401.0 - n, moment(1)) for n in range(400)]
+    seen = frame(spark, COMPETITOR_INTELLIGENCE, earlier + latest)
+    placed = competitors.competitor_position(sales_of(spark, a=[(12.0, 1)], b=[(3.0, 1)]), seen)
+    assert "_slice" in physical_plan(placed)
+    assert sorted(values(placed)) == [
+        ("a", 12, 400, 10, 2, "seller 399"),
+        ("b", 3, 0, 0, None, None),
+    ]
