@@ -14,7 +14,7 @@ from pricewright.functions.numeric import below_cents, mean_of_sums, round_exact
 from pricewright.operators import curve_search
 from pricewright.operators.curve_search import CELLS_PER_LOG_UNIT, TERMS
 from pricewright.operators.sales import sales_series
-from pricewright.plans.slices import Slices
+from pricewright.plans.slices import SLICE, Slices
 from pricewright.schemas import DEMAND_CURVES, DOUBLE, columns
 
 CURVE = ("a", "b", "r2", "is_fallback")
@@ -28,7 +28,9 @@ def summarize_prices(sales: DataFrame, keys: Sequence[str], **carried: str) -> D
     each factor of e, or under 10,000 from a cent to a million. ``carried`` are further aggregates
     to take along; each must also apply to its own results.
     """
-    by_price = sales.groupBy(*keys, "price").agg(
+    # Rows that come partitioned by slice need no shuffle for this first step.
+    within = [SLICE] if SLICE in sales.columns else []
+    by_price = sales.groupBy(*keys, *within, "price").agg(
         *named(
             n="count(*)",
             unit_rows="count(units_sold)",
