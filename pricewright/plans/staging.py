@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ from pricewright.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that all executors can reach, removed when the application exits."""
@@ -40,6 +43,25 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function like ``materialize`` whose tables last only until the block ends.
+
+    What is needed afterwards must be materialized or collected within the block.
+    """
+    folder = scratch_folder(spark)
+
+    def stage(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/tables/{uuid.uuid4().hex}"
+        rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield stage
+    finally:
+        Folder(spark, folder).remove("tables")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
