@@ -1,0 +1,49 @@
+"""Joins against a lookup table that stay even when one key holds much of the large side."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricewright.plans.staging import shuffle_partitions
+
+BROADCAST_SETTING = "spark.pricewright.maxBroadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 48 << 20
+_HASH_TABLE_BYTES_PER_ROW = 32
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table of numbers and strings against ``BROADCAST_SETTING``."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    width = F.lit(_HASH_TABLE_BYTES_PER_ROW + 8 * len(table.columns))
+    for name, kind in table.dtypes:
+        if kind == "string":
+            width += F.zeroifnull(F.octet_length(name))
+    return (table.agg(F.sum(width)).first()[0] or 0) <= limit
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join on ``key``, dealing the rows of each key over all tasks by their ``spread_by`` column.
+
+    A row of ``table`` is copied only to the salts at which its key occurs, so a rare key costs one
+    copy and the most common one a copy per shuffle partition.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast ``table`` if it measures small enough, and use ``salted_join`` otherwise."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin ``rows`` out ahead of a join with ``wanted``, if its keys are few enough to broadcast."""
+    keys = wanted.select(key).distinct()
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
