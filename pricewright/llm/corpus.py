@@ -62,3 +62,13 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
             yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=arrow_schema)
 
     return rows.mapInArrow(apply, spark_schema)
+
+
+def text_score(score: Callable[[bytes], float], text: Column | str) -> Column:
+    """A function of a text's UTF-8 bytes as a column, fed in Arrow batches."""
+
+    @F.arrow_udf("double")
+    def apply(column: pa.Array) -> pa.Array:
+        return pa.array((score(value.as_py()) for value in column), pa.float64())
+
+    return apply(F.coalesce(text, F.lit("")).cast("binary"))

@@ -6,9 +6,25 @@ Texts and lists are reported by their SHA-256 digests, so two runs are cheap to
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm import decontamination, line_dedup, mixing, simhash, substring_dedup
+from pricewright.llm import (
+    decontamination,
+    line_dedup,
+    mixing,
+    pii,
+    quality,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from pricewright.llm.corpus import words
-from pricewright.llm.recipe import STANDARD_MIXTURE, read_corpus_table
+from pricewright.llm.pii_examples import made_up_examples
+from pricewright.llm.recipe import (
+    HELD_OUT,
+    STANDARD_MIXTURE,
+    read_corpus_table,
+    toxicity_model,
+    training_labels,
+)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +59,40 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, and counts of those that are certain."""
+    model = pii.train_span_model(made_up_examples(spark))
+    found = pii.find_personal_data(read_corpus_table(spark, data_dir), model)
+    certain = "filter(spans, span -> span.certain)"
+    counts = (
+        F.expr(f"bigint(size(filter({certain}, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    )
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))")
+
+    return found.select(
+        "doc_id",
+        *counts,
+        _digest(listed(certain)).alias("base_sha256"),
+        F.array_join(listed("spans"), ",").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    docs = read_corpus_table(spark, data_dir)
+    model = quality.train_quality_model(docs, training_labels(spark, data_dir, "quality"))
+    return _verdicts(docs, model.score(), 0.5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_corpus_table(spark, data_dir)
+    return _verdicts(docs, toxicity_model(spark, docs, data_dir).score(), toxicity.REJECT_AT)
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one within two edits."""
     kept = line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir))
@@ -51,3 +101,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _digest(parts: Column, separator: str = ",") -> Column:
     return F.sha2(F.array_join(parts, separator), 256)
+
+
+def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

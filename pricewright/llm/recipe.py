@@ -3,9 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.llm.mixing import Mixture, weights_in_turn
+from pricewright.llm.toxicity import ToxicityModel, train_toxicity_model
 
 STANDARD_MIXTURE = Mixture(weights_in_turn(5, 2, 1), budget_share=1.0, max_repeats=3)
 
+# The third of the documents that no classifier learns from, so that it can be judged on them.
+HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return labels.selectExpr("doc_id", f"{column} AS label")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    labels = training_labels(spark, data_dir, "toxic")
+    return train_toxicity_model(docs.where(f"NOT {HELD_OUT}"), labels)
