@@ -47,6 +47,21 @@ def remove_repeated_lines(
     Rows that share an id are one document: each comes back, with the line numbers that stay in any
     of them. An empty table gives no rows.
     """
+    kept = spare_name(docs, "kept")
+    marked = _with_kept_lines(docs, kept, max_edits, block_lines)
+    return _rewrite(marked, kept, "n_lines", "removed_lines")
+
+
+def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Like ``remove_repeated_lines``, but add no column and drop the rows that lose all they said."""
+    kept, count, removed = (spare_name(docs, name) for name in ("kept", "count", "removed"))
+    marked = _with_kept_lines(docs, kept, max_edits, BLOCK_LINES)
+    left = marked.where(f"{kept} IS NOT NULL OR coalesce(text, '') NOT RLIKE r'{WORD}'")
+    return _rewrite(left, kept, count, removed).drop(count, removed)
+
+
+def _with_kept_lines(docs: DataFrame, kept: str, max_edits: int, block_lines: int) -> DataFrame:
+    """Add the numbers of the non-blank lines that stay, or null if none does, as column ``kept``."""
     if max_edits < 0 or block_lines < 1:
         raise ValueError("max_edits must not be negative, and a block holds at least one line")
     corpus = texts(docs)
@@ -55,8 +70,8 @@ def remove_repeated_lines(
         members = stage(_bucket_members(corpus, distinct, max_edits, block_lines, stage))
         near = _near_copies(members, max_edits, block_lines, stage)
         originals = distinct.join(near, _PLACE, "left_anti")
-        kept = materialize(originals.groupBy("doc_id").agg(F.collect_set("line_no").alias("kept")))
-    return _rewrite(docs, kept)
+        numbers = materialize(originals.groupBy("doc_id").agg(F.collect_set("line_no").alias(kept)))
+    return docs.where("doc_id IS NOT NULL").join(numbers, "doc_id", "left")
 
 
 def _lines(corpus: DataFrame) -> DataFrame:
@@ -196,17 +211,15 @@ def _match_cell(lines: list[dict], max_edits: int) -> Iterator[tuple[int, int]]:
             earlier.append((place, line))
 
 
-def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    numbers, lines = spare_name(docs, "kept"), spare_name(docs, "lines")
+def _rewrite(docs: DataFrame, kept: str, count: str, removed: str) -> DataFrame:
+    lines = spare_name(docs, "lines")
     written = f"array_compact(transform({lines}, (line, n) -> IF(line RLIKE r'{WORD}', n, NULL)))"
-    staying = f"array_except(transform({lines}, (line, n) -> n), removed_lines)"
+    staying = f"array_except(transform({lines}, (line, n) -> n), {removed})"
     rejoined = f"array_join(transform({staying}, n -> {lines}[n]), '\\n')"
     return (
-        docs.where("doc_id IS NOT NULL")
-        .join(kept.withColumnRenamed("kept", numbers), "doc_id", "left")
-        .withColumn(lines, F.expr("IF(text != '', split(text, '\\n'), array())"))
-        .withColumn("n_lines", F.size(lines).cast("long"))
-        .withColumn("removed_lines", F.expr(f"array_except({written}, nvl({numbers}, array()))"))
-        .withColumn("text", F.expr(f"IF(size(removed_lines) > 0, {rejoined}, text)"))
-        .drop(numbers, lines)
+        docs.withColumn(lines, F.expr("IF(text != '', split(text, '\\n'), array())"))
+        .withColumn(count, F.size(lines).cast("long"))
+        .withColumn(removed, F.expr(f"array_except({written}, coalesce({kept}, array()))"))
+        .withColumn("text", F.expr(f"IF(size({removed}) > 0, {rejoined}, text)"))
+        .drop(kept, lines)
     )
