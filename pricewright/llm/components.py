@@ -7,7 +7,7 @@ never grows, and even a chain takes only a logarithmic number of steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.joins import lookup
+from pricewright.plans.joins import lookup
 from pricewright.plans.staging import materialize, staging_area
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.corpus import texts
-from pricewright.llm.joins import lookup
 from pricewright.llm.phrase_index import find_phrases, postings, terms
+from pricewright.plans.joins import lookup
 from pricewright.plans.staging import materialize, staging_area
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricewright.llm.corpus import WORD, flat_map, spare_name, texts
 from pricewright.llm.edit_distance import within_edits
-from pricewright.llm.joins import lookup, prefilter
+from pricewright.plans.joins import lookup, prefilter
 from pricewright.plans.staging import Stage, materialize, shuffle_partitions, staging_area
 
 MAX_EDITS = 2

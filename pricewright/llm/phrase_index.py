@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.corpus import texts
-from pricewright.llm.joins import lookup, prefilter
+from pricewright.plans.joins import lookup, prefilter
 from pricewright.plans.staging import Stage, materialize, staging_area
 
 # A run of digits, letters a to z and anything beyond ASCII.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.corpus import texts
-from pricewright.llm.joins import lookup
+from pricewright.plans.joins import lookup
 from pricewright.plans.staging import Stage
 
 

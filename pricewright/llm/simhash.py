@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from pricewright.llm.components import connected_components
 from pricewright.llm.corpus import flat_map, one_row_per_document, texts
-from pricewright.llm.joins import salted_join
+from pricewright.plans.joins import salted_join
 from pricewright.plans.staging import fan_out, materialize
 
 SHINGLE_WORDS = 3

@@ -6,8 +6,8 @@ import pytest
 
 from pricewright.llm import queries
 from pricewright.llm.decontamination import ContaminationRule, contamination, drop_contaminated
-from pricewright.llm.joins import BROADCAST_SETTING
 from pricewright.llm.phrase_index import find_phrases, postings
+from pricewright.plans.joins import BROADCAST_SETTING
 from tests.llm.corpora import corpus, given_texts, table, with_clashing_columns
 from tests.support import settings, values
 

@@ -4,8 +4,8 @@ import pytest
 
 from pricewright.llm import queries
 from pricewright.llm.edit_distance import within_edits
-from pricewright.llm.joins import BROADCAST_SETTING
 from pricewright.llm.line_dedup import remove_repeated_lines
+from pricewright.plans.joins import BROADCAST_SETTING
 from tests.llm.corpora import corpus, given_texts, prose, with_clashing_columns
 from tests.support import settings, values
 

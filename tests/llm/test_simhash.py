@@ -6,13 +6,13 @@ from xxhash import xxh64_intdigest
 
 from pricewright.llm import queries
 from pricewright.llm.components import connected_components
-from pricewright.llm.joins import BROADCAST_SETTING
 from pricewright.llm.simhash import (
     close_pairs,
     drop_near_duplicates,
     near_duplicate_groups,
     simhash,
 )
+from pricewright.plans.joins import BROADCAST_SETTING
 from tests.llm.corpora import corpus, given_texts, prose, table, with_clashing_columns
 from tests.support import settings, values
 
