@@ -161,12 +161,12 @@ def test_the_forest_is_about_as_good_as_least_squares_on_held_out_rows(spark, me
     assert scores(test.actual, test.predicted)[2] >= linear_r2 - 0.05
 
 
-def test_a_forest_of_several_groves_is_stored_and_finds_the_price_cliff(spark, store, stepped):
+def test_a_forest_is_stored_and_finds_the_price_cliff(spark, store, stepped):
     store.replace(TRAINING_DATASET, stepped)
-    outcome = jobs.forest_demand_forecast(store, trees=10, min_grove_rows=700)
+    outcome = jobs.forest_demand_forecast(store, trees=10)
     assert outcome.report["metrics"]["r2"] > 0.99
     model = jobs.stored_forest(store)
-    assert [grove.getNumTrees for grove in model.groves] == [4, 3, 3]
+    assert model.model.getNumTrees == 10
 
     ranking = sorted(values(forest.feature_importance(spark, model)), key=lambda row: row[2])
     assert ranking[0][0] in ("price", "price_gap")
@@ -181,9 +181,18 @@ def test_a_forest_of_several_groves_is_stored_and_finds_the_price_cliff(spark, s
     }
 
 
+def test_a_large_table_still_gives_one_forest_of_a_hundred_trees_on_all_rows(spark, store, stepped):
+    copies = derive(stepped, sale_id="explode(sequence(sale_id * 25, sale_id * 25 + 24))")
+    train = jobs.train_forest_model(store, copies, max_depth=1).where(training.IS_TRAIN).count()
+    assert train > 50_000 and jobs.stored_forest(store).model.getNumTrees == 100
+    nodes = spark.read.parquet(f"{store.location(jobs.FOREST_MODEL)}/trees/data")
+    drawn = values(nodes.where("nodeData.id = 0"), "nodeData.rawCount")
+    assert drawn == pytest.approx([train] * 100, rel=0.03)
+
+
 def test_a_saved_forest_predicts_the_same(spark, tmp_path, stepped):
     model = forest.fit_forest(stepped, trees=3)
-    model.save(spark, str(tmp_path))
+    model.save(str(tmp_path))
     loaded = forest.Forest.load(spark, str(tmp_path))
     assert values(forest.predict(loaded, stepped)) == values(forest.predict(model, stepped))
 
