@@ -24,8 +24,9 @@ CELLS_PER_LOG_UNIT = 512
 TERMS = 6
 # A cell is its centre, TERMS sums weighted by row count, and TERMS sums weighted by units.
 _CELL_WIDTH = 1 + 2 * TERMS
-# These two bound the working memory of a task.
+# These bound the working memory of a task.
 _GROUPS_PER_SEARCH = 512
+_INTERVALS_PER_STEP = 16_384
 _CELLS_PER_PASS = 32_768
 
 # Send these functions along with the tasks, so that executors need not have the package installed.
@@ -36,12 +37,15 @@ class _Fits(NamedTuple):
     """The best curves for given exponents.
 
     ``error`` is the squared error less a constant of the group. It ranks exponents as ``gain``
-    does, but is summed from residuals and so keeps its digits where the fits hardly differ.
+    does, but is summed from residuals and so keeps its digits where the fits hardly differ. Where
+    net returns force ``a = 0``, the error is flat and would give a search nothing to prune by.
+    So the search goes by ``rank``, which there adds the gain that a negative ``a`` would bring.
     """
 
     scale: np.ndarray
     gain: np.ndarray
     error: np.ndarray
+    rank: np.ndarray
 
 
 class _Cells:
@@ -81,13 +85,14 @@ class _Cells:
         units = self._units[cell] + extra_units
         norms = self._rows[cell] + _series(self._norm_terms, cell, b)
         height = np.exp(b * self._rises[cell])
-        sy = np.maximum(np.add.reduceat(height * units, firsts), 0)
-        scale = sy / np.add.reduceat(height**2 * norms, firsts)
+        sy, sn = np.add.reduceat(height * units, firsts), np.add.reduceat(height**2 * norms, firsts)
+        scale = np.maximum(sy, 0) / sn
 
         between = (units - np.repeat(scale, counts) * height * norms) ** 2
         within = self._units[cell] * _series(self._net_terms, cell, b) + extra_units**2
         error = np.add.reduceat((between - within) / norms, firsts)
-        return _Fits(scale * np.exp(-exponents * self._centres[starts]), scale * sy, error)
+        rank = error + np.minimum(sy, 0) ** 2 / sn
+        return _Fits(scale * np.exp(-exponents * self._centres[starts]), scale * sy, error, rank)
 
 
 def _series(coefficients: np.ndarray, cell: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -106,40 +111,46 @@ def _best_steps(cells: _Cells, groups: np.ndarray, curvature: np.ndarray) -> np.
     ``curvature * w^2 / 8``. Intervals are halved until none could hold a better step, so the
     optimum is global even where the error has several valleys.
     """
-    owner = np.arange(len(groups))
     low, high = np.full(len(groups), STEEPEST), np.full(len(groups), FLATTEST)
-    at_low, at_high = cells.fits(groups, low).error, cells.fits(groups, high).error
+    at_low, at_high = cells.fits(groups, low).rank, cells.fits(groups, high).rank
     best, least = np.where(at_high < at_low, high, low), np.minimum(at_low, at_high)
-    while True:
+    # Taking the newest chunk first leaves at most one waiting for each of the 16 halvings.
+    chunks = [(np.arange(len(groups)), low, high, at_low, at_high)]
+    while chunks:
+        owner, low, high, at_low, at_high = chunk = chunks.pop()
         slack = curvature[owner] * ((high - low) / STEPS_PER_UNIT) ** 2 / 8
         is_open = (high - low > 1) & (np.minimum(at_low, at_high) - slack < least[owner])
         if not is_open.any():
-            # Where no curve beats a = 0, all exponents tie.
-            return np.where(cells.fits(groups, best).gain > 0, best, STEEPEST)
-        owner, low, high = owner[is_open], low[is_open], high[is_open]
+            continue
+        owner, low, high, at_low, at_high = (column[is_open] for column in chunk)
         middle = (low + high) // 2
-        at_middle = cells.fits(groups[owner], middle).error
+        at_middle = cells.fits(groups[owner], middle).rank
 
         best[owner[at_middle < least[owner]]] = FLATTEST
         np.minimum.at(least, owner, at_middle)
         leads = at_middle == least[owner]
         np.minimum.at(best, owner[leads], middle[leads])
 
-        owner, low, high = np.r_[owner, owner], np.r_[low, middle], np.r_[middle, high]
-        at_low, at_high = np.r_[at_low[is_open], at_middle], np.r_[at_middle, at_high[is_open]]
+        halves = (owner, low, middle, at_low, at_middle), (owner, middle, high, at_middle, at_high)
+        if 2 * len(owner) > _INTERVALS_PER_STEP:
+            chunks += halves
+        else:
+            chunks.append(tuple(map(np.concatenate, zip(*halves))))
+    # Where no curve beats a = 0, all exponents tie.
+    return np.where(cells.fits(groups, best).gain > 0, best, STEEPEST)
 
 
 def fit(cells: pa.Array, curvature: pa.Array) -> pa.Array:
-    """The best ``a`` and ``b`` of each group, with their ``gain``; zeros for one without cells."""
+    """The best ``a`` and ``b`` of each group, with their ``error``; zeros if it has no cells."""
     batch, curvatures = _Cells(cells), curvature.to_numpy(zero_copy_only=False)
-    a, b, gain = np.zeros((3, len(cells)))
+    a, b, error = np.zeros((3, len(cells)))
     fittable = np.flatnonzero(batch.counts)
     for start in range(0, len(fittable), _GROUPS_PER_SEARCH):
         groups = fittable[start : start + _GROUPS_PER_SEARCH]
         steps = _best_steps(batch, groups, curvatures[groups])
-        a[groups], gain[groups], _ = batch.fits(groups, steps)
+        a[groups], _, error[groups], _ = batch.fits(groups, steps)
         b[groups] = steps / STEPS_PER_UNIT
-    return pa.StructArray.from_arrays([a, b, gain], ["a", "b", "gain"])
+    return pa.StructArray.from_arrays([a, b, error], ["a", "b", "error"])
 
 
 def gains_at(cells: pa.Array, steps: pa.Array) -> pa.Array:

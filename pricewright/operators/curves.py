@@ -20,6 +20,15 @@ from pricewright.schemas import DEMAND_CURVES, DOUBLE, columns
 CURVE = ("a", "b", "r2", "is_fallback")
 CURVE_DIGITS = 4
 
+# The squared deviations of units from their mean. Their bulk is taken off in whole numbers, as
+# doubles would lose the little that is left of large and nearly equal units.
+_WHOLE = "AS decimal(19, 0)"
+_EXCESS = "(units - rint(units / n) * n)"
+_BULK = f"try_cast(rint(units / n) {_WHOLE}) * try_cast(units + {_EXCESS} {_WHOLE})"
+_SCATTER = (
+    f"coalesce(double(exact_squares - {_BULK}) - pow({_EXCESS}, 2) / n, squares - units * units / n)"
+)
+
 
 def summarize_prices(sales: DataFrame, keys: Sequence[str], **carried: str) -> DataFrame:
     """One row per group with all that a fit needs: totals, a ``curvature`` bound and ``cells``.
@@ -36,6 +45,7 @@ def summarize_prices(sales: DataFrame, keys: Sequence[str], **carried: str) -> D
             unit_rows="count(units_sold)",
             units="sum(double(units_sold))",
             squares="sum(double(units_sold) * units_sold)",
+            exact_squares=f"try_sum(CAST(units_sold {_WHOLE}) * CAST(units_sold {_WHOLE}))",
             least_units="min(units_sold)",
             most_units="max(units_sold)",
             **carried,
@@ -55,6 +65,7 @@ def summarize_prices(sales: DataFrame, keys: Sequence[str], **carried: str) -> D
     summed = ("n", "unit_rows", "price_rows", "units", "squares", "cents", "remainder")
     totals = {
         **{name: f"sum({name})" for name in summed},
+        "exact_squares": "if(count(exact_squares) = count(*), try_sum(exact_squares), NULL)",
         **{name: f"min({name})" for name in ("least_units", "least_price")},
         **{name: f"max({name})" for name in ("most_units", "most_price")},
         **carried,
@@ -68,7 +79,10 @@ def summarize_prices(sales: DataFrame, keys: Sequence[str], **carried: str) -> D
         by_price.groupBy(*keys, "centre")
         .agg(*named(cell=f"array(centre, {', '.join(power_sums)})", **totals))
         .groupBy(*keys)
-        .agg(*named(cells="flatten(sort_array(collect_list(cell)))", **totals))
+        .agg(
+            *named(cells="flatten(sort_array(collect_list(cell)))", **totals),
+            *named(scatter_in_cells=f"sum({_SCATTER})"),
+        )
     )
     # The gain is the squared projection of the units onto the unit vector along price^b. That
     # vector's second derivative in b is no longer than spread^2 / sqrt(12), where spread is the
@@ -90,14 +104,14 @@ def with_curves(summary: DataFrame) -> DataFrame:
     values have four decimals; those of a fallback are not rounded.
     """
     is_unfit = "least(price_rows, unit_rows) < n OR least_price <= 0 OR least_price = most_price"
-    search = F.arrow_udf(curve_search.fit, columns(a=DOUBLE, b=DOUBLE, gain=DOUBLE))
+    search = F.arrow_udf(curve_search.fit, columns(a=DOUBLE, b=DOUBLE, error=DOUBLE))
     best = search(F.expr(f"if({is_unfit}, array(), cells)"), "curvature")
     # A falling curve meets constant units exactly only if they are all zero.
     scored = derive(
         summary.withColumn("best", best),
         is_fallback=is_unfit,
         r2="CASE WHEN least_units = most_units THEN if(most_units = 0, 1D, 0D) "
-        "ELSE 1 - try_divide(squares - best.gain, squares - units * units / n) END",
+        f"ELSE 1 - try_divide(scatter_in_cells + best.error, {_SCATTER}) END",
     )
     return derive(
         scored,
@@ -113,9 +127,13 @@ def _published(fitted: str, fallback: str) -> str:
 
 def fit_curves(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One curve per group, with the group's means and its number of rows."""
+    return published_curves(with_curves(summarize_prices(sales, keys)), keys)
+
+
+def published_curves(fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The columns of ``with_curves`` that are stored, with the means rounded like the curve."""
     means = (f"{_published(name, name)} AS {name}" for name in ("avg_price", "base_demand"))
-    curves = with_curves(summarize_prices(sales, keys))
-    return curves.selectExpr(*keys, *CURVE, *means, "n AS sales_rows")
+    return fitted.selectExpr(*keys, *CURVE, *means, "n AS sales_rows")
 
 
 def fit_demand_curves(sales: DataFrame | Slices) -> DataFrame:

@@ -1,8 +1,11 @@
 """The curve fit against trying all 49,901 exponents on the raw rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
+from pricewright.operators import curve_search
 from pricewright.operators.curve_studies import category_demand_curves
 from pricewright.operators.curves import fit_demand_curves, summarize_prices
 from pricewright.schemas import CATEGORY_TRANSLATION, PRODUCTS
@@ -41,6 +44,27 @@ def test_the_fit_finds_the_best_of_all_exponents(spark):
         assert curves[product].r2 == pytest.approx(r2, abs=5.1e-5)
 
 
+@pytest.mark.parametrize(("products", "looseness"), [(512, 1), (64, 1e12)])
+def test_net_returns_are_searched_in_bounded_memory_even_if_nothing_is_pruned(
+    spark, products, looseness
+):
+    sales = sales_of(spark, **{f"p{n}": [(10.0, 1), (11.0, -5)] for n in range(products)})
+    summary = summarize_prices(sales, ["product_id"]).selectExpr("cells", f"curvature * {looseness}")
+    arguments = [column.combine_chunks() for column in summary.toArrow().columns]
+    tracemalloc.start()
+    fits = curve_search.fit(*arguments)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 << 20
+    assert {(fit["a"], fit["b"]) for fit in fits.to_pylist()} == {(0, -5)}
+
+
+def test_r2_survives_large_and_nearly_equal_units(spark):
+    points = [(10.0, 10**9 + 4), (10.0, 10**9 + 2), (10.01, 10**9 + 1), (11.0, 10**9 - 1)]
+    curve = fit_demand_curves(sales_of(spark, a=points)).first()
+    assert curve.r2 == pytest.approx(1 - errors_and_scales(points)[0].min() / 13, rel=1e-9)
+
+
 def test_the_hard_cases_do_have_two_valleys():
     slopes = [np.sign(np.diff(errors_and_scales(points)[0])) for points in TWO_VALLEYS]
     assert all((np.diff(slope) < 0).any() for slope in slopes[1:])
