@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.expressions import derive, double, named
 from pricewright.functions.numeric import money_mean, round_scaled
-from pricewright.operators.sales import SALE_KEY, sales_series
-from pricewright.plans.slices import SLICE, Slices
-from pricewright.plans.staging import shuffle_partitions
+from pricewright.operators.sales import SALE_KEY, dated_sales, sales_series
+from pricewright.plans.joins import lookup
+from pricewright.plans.slices import Slices
+from pricewright.plans.staging import materialize, shuffle_partitions
 
 _IS_PRICED = "product_id IS NOT NULL AND competitor_price IS NOT NULL"
 
@@ -73,24 +74,35 @@ def market_observations(
     """Each sale beside each observation of its product, for exploring the market.
 
     A product yields its sales times its observations, so no other job builds on this table;
-    ``price_gap_as_of`` gives one row per sale. Both sides are cut into slices of about
-    ``tile_rows``, and a task joins one slice of a product's sales to one of its observations.
+    ``price_gap_as_of`` gives one row per sale. Hashes of the row ids deal each side of a product
+    into shares of about ``tile_rows``, and a tile joins one share of each. So a larger table has
+    more tiles, never larger ones.
     """
-    sold = sales_series(sales, tile_rows)
-    seen = Slices(
-        competitors.where("product_id IS NOT NULL").select(
-            "product_id", "intel_id", "competitor_price"
-        ),
-        "product_id",
-        ["intel_id"],
-        competitors.count(),
-        tile_rows,
+    sold = dated_sales(sales)
+    seen = competitors.where("product_id IS NOT NULL").select(
+        "product_id", "intel_id", "competitor_price"
+    )
+
+    def shares(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("product_id").agg(*named(**{name: f"ceil(count(*) / {tile_rows})"}))
+
+    tiling = materialize(
+        shares(sold, "sold_shares")
+        .join(shares(seen, "seen_shares"), "product_id", "left")
+        .join(inventory.select("product_id", "current_stock", "base_cost"), "product_id", "left")
+        .fillna({"seen_shares": 1})
     )
-    stocked = sold.lookup(sold.rows, inventory).withColumnRenamed(SLICE, "sales_slice")
-    left = seen.copy_to_slices(stocked).withColumnRenamed(SLICE, "seen_slice")
-    right = sold.copy_to_slices(seen.rows.withColumnRenamed(SLICE, "seen_slice"))
-    right = right.withColumnRenamed(SLICE, "sales_slice")
-    tile = [name for name in left.columns if name in right.columns]
+
+    def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        places = {
+            f"{own}_share": f"pmod(xxhash64({row_id}), {own}_shares)",
+            f"{other}_share": f"explode(sequence(0, {other}_shares - 1))",
+        }
+        return derive(lookup(rows, tiling, "product_id", spread_by=row_id), **places)
+
+    tile = ["product_id", "sold_share", "seen_share"]
+    left = tiled(sold, "sale_id", "sold", "seen")
+    right = tiled(seen, "intel_id", "seen", "sold").select(*tile, "intel_id", "competitor_price")
     # A fixed partition count and a merge join keep the tiles spread, however small the inputs are.
     partitions = shuffle_partitions(sales.sparkSession)
     left, right = (side.repartition(partitions, *tile) for side in (left, right))

@@ -12,6 +12,7 @@ from pricewright.operators.curve_search import FLATTEST, STEEPEST, STEPS_PER_UNI
 from pricewright.operators.curves import fit_curves, summarize_prices, with_curves
 from pricewright.operators.orders import MIN_HISTORY_DAYS, label_category
 from pricewright.operators.sales import sales_series
+from pricewright.plans.joins import lookup
 from pricewright.plans.slices import Slices
 from pricewright.plans.staging import fan_out, materialize
 from pricewright.schemas import DOUBLE
@@ -114,7 +115,8 @@ def category_demand_curves(
     )
     summaries = materialize(fan_out(label_category(summaries, products, translation), "product_id"))
     shared = _shared_steps(summaries.where("varies"))
-    stepped = summaries.join(shared, "category", "left").fillna({"best_step": -STEPS_PER_UNIT})
+    stepped = lookup(summaries, shared, "category", spread_by="product_id", how="left")
+    stepped = stepped.fillna({"best_step": -STEPS_PER_UNIT})
     scale = F.arrow_udf(curve_search.scale_at, DOUBLE)
     return stepped.select(
         "product_id",
@@ -159,5 +161,5 @@ def _shared_steps(summaries: DataFrame) -> DataFrame:
             .groupBy("category", "best_step")
             .agg(*named(step=f"array_distinct(flatten(collect_list({refined})))"))
         )
-        probing = summaries.join(leads, "category")
+        probing = lookup(summaries, leads, "category", spread_by="product_id")
     return leads.select("category", "best_step")

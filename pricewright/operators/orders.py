@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.expressions import derive, double, named
 from pricewright.functions.numeric import money_mean
+from pricewright.plans.joins import lookup
 from pricewright.plans.ranking import top_rows
 from pricewright.plans.staging import materialize
 
@@ -34,8 +35,8 @@ def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame
 
 
 def attach_category(rows: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Add the category to the rows whose product is in the catalog, and drop the others."""
-    return rows.join(product_categories(products, translation), "product_id")
+    """Add the category to the order lines whose product is in the catalog, and drop the others."""
+    return lookup(rows, product_categories(products, translation), "product_id", "order_id")
 
 
 def label_category(rows: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:

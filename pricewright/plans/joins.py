@@ -11,12 +11,14 @@ _HASH_TABLE_BYTES_PER_ROW = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers and strings against ``BROADCAST_SETTING``."""
+    """Measure a table of numbers, strings and arrays of numbers against ``BROADCAST_SETTING``."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     width = F.lit(_HASH_TABLE_BYTES_PER_ROW + 8 * len(table.columns))
     for name, kind in table.dtypes:
         if kind == "string":
             width += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith("array"):
+            width += 8 * F.zeroifnull(F.size(name))
     return (table.agg(F.sum(width)).first()[0] or 0) <= limit
 
 

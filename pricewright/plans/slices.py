@@ -39,8 +39,7 @@ class Slices:
     ``key`` is the string column that forms the groups, or None to take the table as one group.
     The ``order`` columns sort ascending. Rows that tie in them share a slice, and for windows there
     must be no ties. ``row_count`` saves a pass where the caller knows the size of the table, or a
-    close upper bound. ``slice_rows`` overrides the size of a slice, normally a quarter of an
-    average shuffle partition.
+    close upper bound. A slice holds about a quarter of an average shuffle partition.
     """
 
     def __init__(
@@ -49,7 +48,6 @@ class Slices:
         key: str | None,
         order: Sequence[str],
         row_count: int | None = None,
-        slice_rows: int | None = None,
     ):
         self._key = key
         self._group = [key] if key else []
@@ -57,7 +55,7 @@ class Slices:
         points = rows.selectExpr(*self._group, *order)
         self._point_type = points.schema
         total = rows.count() if row_count is None else row_count
-        size = max(slice_rows or _slice_size(rows, total), total // MAX_SLICES)
+        size = max(_slice_size(rows, total), total // MAX_SLICES)
 
         # The slice numbers of each hot group, and the sample positions that each slice spans.
         self._hot: dict[str | None, range] = {}

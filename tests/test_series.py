@@ -94,7 +94,7 @@ def test_tiles_pair_each_sale_with_each_observation_once(spark):
         history, seen, frame(spark, INVENTORY_COST, []), tile_rows=20
     )
     plain = history.join(seen, "product_id", "left")
-    assert "sales_slice" in physical_plan(tiled) and "seen_slice" in physical_plan(tiled)
+    assert "sold_share" in physical_plan(tiled) and "seen_share" in physical_plan(tiled)
     assert_same_rows(values(tiled, "sale_id", "intel_id"), values(plain, "sale_id", "intel_id"))
 
 
