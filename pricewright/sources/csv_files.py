@@ -17,15 +17,19 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": _ROWS_PER_FILE,
 }
+# Without column pruning, a record with too few or too many fields fails whichever are read.
 _READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "mode": "FAILFAST",
     "enforceSchema": False,
-    # An empty field reads as null whatever this is set to. With a Unicode noncharacter here, the
-    # quoted empty string stays a string.
-    "nullValue": chr(0xFFFF),
+    "columnPruning": False,
 }
+# An empty field reads as null whatever the null value is. With a Unicode noncharacter as that, the
+# quoted empty string stays a string.
+_NO_NULL_VALUE = chr(0xFFFF)
+_FIELD = '(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = f"^{_FIELD}(?:,{_FIELD})*+$"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -35,7 +39,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     reader = spark.read.options(**_READ_OPTIONS, multiLine=True, lineSep="\n")
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).csv(path, nullValue=_NO_NULL_VALUE)
 
 
 def header_schema(spark: SparkSession, path: str, table: Table) -> StructType:
@@ -49,12 +53,17 @@ def header_schema(spark: SparkSession, path: str, table: Table) -> StructType:
 def read_csv(spark: SparkSession, path: str, table: Table, multi_line: bool = False) -> DataFrame:
     """Read an export as ``table``, matching columns by their header.
 
-    Extra columns and a byte order mark are ignored. A missing column fails at once, and a value
-    that does not parse fails when it is read. ``multi_line`` allows line breaks in quoted fields,
-    at the cost of reading each file in a single task.
+    Extra columns and a byte order mark are ignored, and an empty field is null, quoted or not. A
+    missing column fails at once; a broken record or a value that does not parse fails when it is
+    read. Files are split among tasks only after a scan has shown every line to be a whole record.
+    ``multi_line`` skips that scan, for exports that are known to hold quoted line breaks.
     """
-    reader = spark.read.options(**_READ_OPTIONS, multiLine=multi_line)
-    return table.conform(reader.schema(header_schema(spark, path, table)).csv(path))
+    schema = header_schema(spark, path, table)
+    partial_records = spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD))
+    reader = spark.read.options(
+        **_READ_OPTIONS, multiLine=multi_line or not partial_records.isEmpty()
+    )
+    return table.conform(reader.schema(schema).csv(path))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,8 @@ valid input folder for the pricing jobs.
 """
 
 from functools import partial
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +34,25 @@ def table_path(spark: SparkSession, folder: str, table: Table) -> str:
     raise FileNotFoundError(f"{inputs.path} holds none of {', '.join(names)}")
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, table: Table, multi_line: bool = False
+) -> DataFrame:
     """Open one table. A missing column or a wrong type fails here, before any row is read."""
     path = table_path(spark, folder, table)
-    if path.endswith(".parquet"):
-        return table.conform(spark.read.parquet(path))
-    if path.endswith(".csv"):
-        return read_csv(spark, path, table)
+    if path.endswith((".parquet", ".csv")):
+        return read_path(spark, path, table, multi_line)
     if path.endswith(f"/{ORDER_FILES}"):
         return read_text_lines(spark, path)
     return Store(spark, folder).read(table)
 
 
+def read_path(spark: SparkSession, path: str, table: Table, multi_line: bool = False) -> DataFrame:
+    """Open a file or folder of any name: as headed CSV if it ends in ``.csv``, else as Parquet."""
+    if path.endswith(".csv"):
+        return read_csv(spark, path, table, multi_line)
+    return table.conform(spark.read.parquet(path))
+
+
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Open several tables side by side, since each means listing files and reading a footer."""
     return concurrently(spark, *(partial(read_table, spark, folder, table) for table in tables))
@@ -72,6 +81,23 @@ def stream_table(
 
 def fingerprint(spark: SparkSession, folder: str, *tables: Table) -> int:
     """A number that changes when a file of these tables is added, removed or rewritten."""
-    paths = [table_path(spark, folder, table) for table in tables]
+    return _files_digest(spark, [table_path(spark, folder, table) for table in tables])
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A name for the rows of a table, in whatever order they come."""
+    totals = rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20, 0)))").first()
+    return sha256(repr(tuple(totals)).encode()).hexdigest()[:16]
+
+
+def source_digest(rows: DataFrame) -> str:
+    """A name for a table by its files and its row count, or by its content if it has no files."""
+    files = rows.inputFiles()
+    if not files:
+        return content_digest(rows)
+    return f"{abs(_files_digest(rows.sparkSession, list(map(unquote, files)))):x}_{rows.count()}"
+
+
+def _files_digest(spark: SparkSession, paths: list[str]) -> int:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
