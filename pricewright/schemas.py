@@ -25,7 +25,8 @@ class SchemaError(ValueError):
 class Table:
     """Name and layout of a table.
 
-    ``key`` identifies a row in upserts. ``optional`` columns may be absent from the data.
+    ``key`` identifies a row in upserts. ``optional`` columns may be absent from the data. A
+    stored table is partitioned by the first column of its ``layout`` and sorted by the others.
     """
 
     name: str
@@ -33,6 +34,7 @@ class Table:
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     file_format: str = "parquet"
+    layout: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -178,6 +180,16 @@ PRICING_FEATURES = Table(
     optional=("cost_price",),
     file_format="csv",
 )
+# The last known value of each feature per product, which is all that a pricing run reads of them.
+LATEST_FEATURES = Table(
+    "latest_features", columns(*PRICING_FEATURES.schema[1:]), optional=("cost_price",)
+)
+# Features that come from outside, which have a date but no sale id.
+FEATURE_FILE = Table(
+    "feature_file",
+    columns(*PRICING_FEATURES.schema[3:], product_id=STRING, date=DATE),
+    optional=("cost_price",),
+)
 RECOMMENDATIONS = Table(
     "recommendations",
     columns(

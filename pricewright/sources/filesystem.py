@@ -16,6 +16,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """Names of the direct children in sorted order; none if the folder does not exist."""
         if not self._files.exists(self._location):

@@ -4,9 +4,10 @@ Spark's overwrite mode deletes a table before it writes the new one, so a job th
 leaves neither. Here every write goes to a new numbered folder, which counts only once it carries
 the commit marker::
 
-    <root>/<table>/00000001-full/       all rows
-    <root>/<table>/00000002-added/      rows with new keys
-    <root>/<table>/00000003-changed/    rows upserted or removed by key
+    <root>/<table>/00000001-full/                all rows
+    <root>/<table>/00000002-added/               rows with new keys
+    <root>/<table>/00000003-changed/             rows upserted or removed by key
+    <root>/<table>/00000019.00000009-changed/    the folders from number 9 on, folded into one
 
 A table is its latest full version together with the folders after it. Each table has one writer at
 a time. Versions left by earlier runs are never deleted; ``superseded`` lists those that can go.
@@ -15,7 +16,7 @@ a time. Versions left by earlier runs are never deleted; ``superseded`` lists th
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,12 @@ from pricewright.sources import csv_files
 from pricewright.sources.filesystem import Folder
 
 COMMIT_MARKER = "_COMMITTED"
-# After this many upserts the table is written out in full, to keep reads cheap.
+# Beyond this many appends and upserts, the newest are folded together to keep reads cheap.
 MAX_CHANGE_SETS = 16
 
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
 _REMOVED = "_removed"
-_VERSION_NAME = re.compile(rf"(\d{{8}})-({_FULL}|{_ADDED}|{_CHANGED})(?:-(\w+))?")
+_VERSION_NAME = re.compile(rf"(\d{{8}})(?:\.(\d{{8}}))?-({_FULL}|{_ADDED}|{_CHANGED})(?:-(\w+))?")
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,7 @@ class _Version:
     path: str
     name: str
     number: int
+    since: int
     kind: str
     tag: str | None
 
@@ -73,11 +75,9 @@ class Store:
             if table.optional:
                 schema = csv_files.header_schema(self.spark, path, table)
             return csv_files.read_written_csv(self.spark, path, schema)
-        plain = [version.path for version in versions if version.kind != _CHANGED]
-        rows = self.spark.read.schema(table.schema).parquet(*plain)
-        reader = self.spark.read.schema(columns(*table.schema, **{_REMOVED: BOOLEAN}))
-        change_sets = [reader.parquet(v.path) for v in versions if v.kind == _CHANGED]
-        return _apply_changes(table, rows, change_sets) if change_sets else rows
+        rows = self._scan(table, [version for version in versions if version.kind != _CHANGED])
+        change_sets = [version for version in versions if version.kind == _CHANGED]
+        return _apply_changes(table, rows, self._changes(table, change_sets)) if change_sets else rows
 
     def replace(self, table: Table, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
@@ -87,7 +87,7 @@ class Store:
             rows = rows.selectExpr(*present)
             path = self.publish(table.name, lambda path: csv_files.write_csv(rows, path), tag)
             return csv_files.read_written_csv(self.spark, path, rows.schema)
-        path = self.publish(table.name, rows.write.parquet, tag)
+        path = self.publish(table.name, partial(_write, table, rows), tag)
         return self.spark.read.schema(table.schema).parquet(path)
 
     def append(self, table: Table, rows: DataFrame, tag: str) -> None:
@@ -95,7 +95,8 @@ class Store:
         latest = next(self._finished(table.name), None)
         if latest is None or latest.tag != tag:
             kind = _ADDED if latest else _FULL
-            self._commit(table.name, kind, table.conform(rows).write.parquet, tag)
+            self._commit(table.name, kind, partial(_write, table, table.conform(rows)), tag)
+            self._fold(table)
 
     def upsert(
         self,
@@ -115,13 +116,15 @@ class Store:
             return
         changes = table.conform(rows).withColumn(_REMOVED, F.lit(False))
         if remove is not None:
-            removed = remove.select(*table.key, F.lit(True).alias(_REMOVED))
+            placed = dict.fromkeys((*table.key, *table.layout))
+            removed = remove.select(*placed, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        if table.file_format == "csv" or len(current) > MAX_CHANGE_SETS:
+        if table.file_format == "csv":
             self.replace(table, _apply_changes(table, self.read(table), [changes]), tag)
-            self._tidy(table.name, before=current[0].number)
+            self._tidy(table.name, previous=current)
         else:
-            self._commit(table.name, _CHANGED, changes.write.parquet, tag)
+            self._commit(table.name, _CHANGED, partial(_write, table, changes), tag)
+            self._fold(table)
 
     def compact(self, table: Table) -> None:
         """Fold a table's appends and upserts into one full version, keeping its tag."""
@@ -132,13 +135,51 @@ class Store:
         return self._commit(name, _FULL, write, tag)
 
     def superseded(self, name: str) -> list[str]:
-        """Folders that are older than the latest full version and no longer read."""
-        oldest = self._require(name)[0].number
-        return [version.path for version in self._versions(name) if version.number < oldest]
+        """Folders that a later version has replaced or folded, and that are no longer read."""
+        current = self._require(name)
+        older = (version for version in self._versions(name) if version.number < current[-1].number)
+        return [version.path for version in older if version not in current]
+
+    def _scan(self, table: Table, versions: list[_Version]) -> DataFrame:
+        reader, paths = self.spark.read.schema(table.schema), [v.path for v in versions]
+        # Spark finds partitions below one folder at a time.
+        groups = [[path] for path in paths] if table.layout else [paths]
+        return reduce(DataFrame.union, (reader.parquet(*group) for group in groups))
+
+    def _changes(self, table: Table, versions: list[_Version]) -> list[DataFrame]:
+        reader = self.spark.read.schema(columns(*table.schema, **{_REMOVED: BOOLEAN}))
+        return [reader.parquet(version.path) for version in versions]
 
-    def _commit(self, name: str, kind: str, write: Callable[[str], None], tag: str | None) -> str:
+    def _fold(self, table: Table) -> None:
+        """Merge the newer half of too many folders, and any older ones that are not much larger.
+
+        So a row is rewritten only a logarithmic number of times, however long a stream runs.
+        """
+        current = self._current(table.name)
+        if len(current) <= MAX_CHANGE_SETS + 1:
+            return
+        sizes = [Folder(self.spark, version.path).size() for version in current]
+        first = len(current) // 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        folded, newest = current[first:], current[-1]
+        if any(version.kind != newest.kind for version in folded):
+            self.compact(table)
+        else:
+            if newest.kind == _ADDED:
+                rows = self._scan(table, folded)
+            else:
+                rows = _latest_changes(table, self._changes(table, folded))
+            write = partial(_write, table, rows)
+            self._commit(table.name, newest.kind, write, newest.tag, folded[0].since)
+        self._tidy(table.name, previous=current)
+
+    def _commit(
+        self, name: str, kind: str, write: Callable[[str], None], tag: str | None, since: int = 0
+    ) -> str:
         number = max((version.number for version in self._versions(name)), default=0) + 1
-        version = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
+        numbers = f"{number:08d}.{since:08d}" if since else f"{number:08d}"
+        version = f"{numbers}-{kind}" + (f"-{tag}" if tag else "")
         if not _VERSION_NAME.fullmatch(version):
             raise ValueError(f"a tag holds only letters, digits and underscores, not {tag!r}")
         path = f"{self.root}/{name}/{version}"
@@ -147,10 +188,14 @@ class Store:
         self._written_here.add(path)
         return path
 
-    def _tidy(self, name: str, before: int) -> None:
-        """Remove old versions that this object wrote, so a long stream does not pile them up."""
+    def _tidy(self, name: str, previous: list[_Version]) -> None:
+        """Remove old versions that this object wrote, so a long stream does not pile them up.
+
+        The ``previous`` ones stay for now, as a reader may still have them open.
+        """
+        in_use = {*previous, *self._current(name)}
         for version in self._versions(name):
-            if version.number < before and version.path in self._written_here:
+            if version not in in_use and version.path in self._written_here:
                 self._folder(name).remove(version.name)
                 self._written_here.remove(version.path)
 
@@ -161,13 +206,18 @@ class Store:
         """All versions from old to new, finished or not."""
         folder = self._folder(name)
         matches = filter(None, map(_VERSION_NAME.fullmatch, folder.names()))
-        return [_Version(f"{folder.path}/{m[0]}", m[0], int(m[1]), m[2], m[3]) for m in matches]
+        return [
+            _Version(f"{folder.path}/{m[0]}", m[0], int(m[1]), int(m[2] or m[1]), m[3], m[4])
+            for m in matches
+        ]
 
     def _finished(self, name: str) -> Iterator[_Version]:
-        """The finished versions, newest first."""
-        folder = self._folder(name)
-        newest_first = reversed(self._versions(name))
-        return (v for v in newest_first if folder.contains(f"{v.name}/{COMMIT_MARKER}"))
+        """The finished versions that have not been folded into a later one, newest first."""
+        folder, covered = self._folder(name), float("inf")
+        for version in reversed(self._versions(name)):
+            if version.number < covered and folder.contains(f"{version.name}/{COMMIT_MARKER}"):
+                covered = version.since
+                yield version
 
     def _current(self, name: str) -> list[_Version]:
         """The latest full version, followed by the finished versions after it."""
@@ -185,15 +235,25 @@ class Store:
         return current
 
 
-def _apply_changes(table: Table, rows: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
+def _write(table: Table, rows: DataFrame, path: str) -> None:
+    if table.layout:
+        rows = rows.hint("rebalance", table.layout[0]).sortWithinPartitions(*table.layout)
+    rows.write.parquet(path, partitionBy=table.layout[0] if table.layout else None)
+
+
+def _latest_changes(table: Table, change_sets: list[DataFrame]) -> DataFrame:
     """Per key the newest change set decides, and within it a row outranks a removal."""
     aged = (changes.withColumn("_age", F.lit(-n)) for n, changes in enumerate(change_sets))
-    changes = reduce(DataFrame.unionByName, aged)
-    latest = (
-        changes.groupBy(*table.key)
+    return (
+        reduce(DataFrame.unionByName, aged)
+        .groupBy(*table.key)
         .agg(F.expr(f"min_by(struct(*), struct(_age, {_REMOVED})) AS latest"))
-        .where(f"NOT latest.{_REMOVED}")
-        .selectExpr(*(f"latest.{name}" for name in table.columns))
+        .selectExpr(*(n if n in table.key else f"latest.{n}" for n in (*table.columns, _REMOVED)))
     )
-    unchanged = rows.join(changes.select(*table.key), list(table.key), "left_anti")
+
+
+def _apply_changes(table: Table, rows: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
+    changed = reduce(DataFrame.union, (changes.select(*table.key) for changes in change_sets))
+    unchanged = rows.join(changed, list(table.key), "left_anti")
+    latest = _latest_changes(table, change_sets).where(f"NOT {_REMOVED}").drop(_REMOVED)
     return unchanged.selectExpr(*table.columns).unionByName(latest)

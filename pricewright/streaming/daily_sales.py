@@ -1,12 +1,15 @@
 """Keeping the daily sales current as order lines arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.functions.expressions import derive, named
 from pricewright.functions.numeric import mean_of_sums, money_sums
 from pricewright.operators.orders import daily_sales
-from pricewright.schemas import DAILY_SALES, DOUBLE, LONG, Table, columns
+from pricewright.schemas import DAILY_SALES, DOUBLE, LONG, ORDER_HEADERS, Table, columns
+from pricewright.sources.layouts import by_hash
 from pricewright.sources.store import Store
 from pricewright.streaming.runner import cached, start, stored_matches
 
@@ -16,6 +19,8 @@ LIVE_DAILY_SALES = Table(
     columns(*DAILY_SALES.schema, cents=DOUBLE, remainder=DOUBLE, price_rows=LONG),
     key=DAILY_SALES.key,
 )
+BY_ORDER = by_hash("order_id")
+LIVE_HEADERS = BY_ORDER.table(replace(ORDER_HEADERS, name="live_order_headers"))
 
 
 def maintain_daily_sales(
@@ -25,12 +30,14 @@ def maintain_daily_sales(
 
     Each batch is added to the stored days that it touches. As a stateful aggregation, the stream
     would hold every product-day for ever, and Spark would not split the join for a huge order.
+    The headers are stored by order id at the start, so that a batch reads only those near its own.
     """
+    headers = store.replace(LIVE_HEADERS, BY_ORDER.place(headers.drop("order_status")))
     sums = money_sums("price")
     totals = {name: f"sum({name})" for name in ("units_sold", *sums)}
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        arrived = daily_sales(batch, headers, **sums)
+        arrived = daily_sales(batch, BY_ORDER.near(headers, batch), **sums)
         if not store.has(LIVE_DAILY_SALES.name):
             store.replace(LIVE_DAILY_SALES, arrived, tag)
             return

@@ -12,10 +12,12 @@ from pricewright.operators.sales import IS_DATED, sales_series
 from pricewright.plans.staging import materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import DATE, DEMAND_CURVES, RECOMMENDATIONS, SALES_HISTORY, Table, columns
+from pricewright.sources.layouts import by_hash
 from pricewright.sources.store import Store
 from pricewright.streaming.runner import cached, start
 
-RECEIVED_SALES = replace(SALES_HISTORY, name="received_sales")
+BY_PRODUCT = by_hash("product_id")
+RECEIVED_SALES = BY_PRODUCT.table(replace(SALES_HISTORY, name="received_sales"))
 LIVE_RECOMMENDATIONS = Table(
     "live_recommendations",
     columns(*RECOMMENDATIONS.schema, snapshot_date=DATE),
@@ -34,15 +36,17 @@ def maintain_recommendations(
     """Reprice the products that each batch of sales touches, with the stored curves.
 
     A late row can undo any earlier price move, so no bounded state per product would do. The rows
-    are appended to a table instead, and touched products are worked out again from there.
+    are appended to a table that is laid out by product, and the touched products are worked out
+    again from their parts of it.
     """
     curves = store.read(DEMAND_CURVES)
     market = materialize(competitor_average(competitors))
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        store.append(RECEIVED_SALES, batch, tag)
+        store.append(RECEIVED_SALES, BY_PRODUCT.place(batch), tag)
         with cached(batch.select("product_id").distinct()) as touched:
-            latest = latest_prices(sales_series(store.read(RECEIVED_SALES)).only(touched))
+            history = BY_PRODUCT.near(store.read(RECEIVED_SALES), touched)
+            latest = latest_prices(sales_series(history).only(touched))
             snapshot = complete_snapshot(latest, market, inventory, policy)
             priced = recommend_prices(price_book(snapshot, curves), policy)
             rows = priced.withColumnRenamed("sale_date", "snapshot_date")

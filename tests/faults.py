@@ -11,15 +11,26 @@ class PowerCut(Exception):
     pass
 
 
-@contextmanager
 def stopped_before_commit(table_name: str):
     """Let writes of the table finish their files, and then fail instead of committing them."""
+    return _stopped(table_name, commit=False)
+
+
+def stopped_after_commit(table_name: str):
+    """Let a write of the table commit, and fail before the job can go on."""
+    return _stopped(table_name, commit=True)
+
+
+@contextmanager
+def _stopped(table_name: str, commit: bool):
     touch = Folder.touch
 
-    def fail_or_touch(folder: Folder, name: str) -> None:
-        if Path(folder.path).parent.name == table_name:
+    def touch_and_fail(folder: Folder, name: str) -> None:
+        is_target = Path(folder.path).parent.name == table_name
+        if commit or not is_target:
+            touch(folder, name)
+        if is_target:
             raise PowerCut(folder.path)
-        touch(folder, name)
 
-    with patch.object(Folder, "touch", fail_or_touch):
+    with patch.object(Folder, "touch", touch_and_fail):
         yield

@@ -51,6 +51,21 @@ def test_a_csv_export_is_read_by_its_header_after_a_byte_order_mark(spark, tmp_p
     assert values(headers) == [("007", None, moment(1.5)), ("é", None, None)]
 
 
+@pytest.mark.parametrize("note", ['"a ""plain"" one"', '"two\nlines"', '"x\r\no,9,p,9,y"', '5" disk'])
+def test_quotes_and_line_breaks_in_an_export_invent_no_row(spark, tmp_path, note):
+    text = '"order_id","order_item_id","product_id","price","note"\r\n'
+    text += f'o,1,p,2.5,{note}\r\n"o","2","","",""\r\n'
+    (tmp_path / "order_items.csv").write_bytes(text.encode("utf-8-sig"))
+    items = read_table(spark, str(tmp_path), ORDER_ITEMS)
+    assert values(items) == [("o", 1, "p", 2.5), ("o", 2, None, None)]
+
+
+def test_a_cut_off_record_fails_the_read(spark, tmp_path):
+    (tmp_path / "order_items.csv").write_text("order_id,order_item_id,product_id,price,note\no,1\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        read_table(spark, str(tmp_path), ORDER_ITEMS).collect()
+
+
 def test_a_csv_export_without_a_required_column_fails(spark, tmp_path):
     (tmp_path / "order_items.csv").write_text("order_id,order_item_id,product_id\na,1,b\n")
     with pytest.raises(SchemaError, match="price"):
@@ -146,4 +161,24 @@ def test_many_upserts_are_folded_and_only_versions_of_this_run_removed(spark, st
         store.upsert(PRICES, prices(spark, latest=float(number), **{f"n{number}": 1.0}))
     assert dict(values(store.read(PRICES))) == dict(old=0, latest=3, n0=1, n1=1, n2=1, n3=1)
     left = sorted(path.name for path in Path(store.root, PRICES.name).iterdir())
-    assert left == ["00000001-full", "00000003-full", "00000004-changed", "00000005-full"]
+    assert [name.lstrip("0") for name in left] == [
+        *("1-full", "4-full", "5-changed", "6-changed", "7-full")
+    ]
+
+
+@pytest.mark.parametrize("is_upsert", [False, True])
+def test_dozens_of_batches_leave_few_folders_and_spare_the_bulk(spark, store, monkeypatch, is_upsert):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 4)
+    store.replace(PRICES, spark.range(20_000).selectExpr("md5(string(id)) AS id", "0D AS price"))
+    bulk, gone = store.location(PRICES.name), spark.sql("SELECT md5('7') AS id")
+    for number in range(1, 25):
+        rows, tag = prices(spark, **{f"n{number}": float(number)}), f"batch_{number}"
+        if is_upsert:
+            store.upsert(PRICES, rows, gone if number == 3 else None, tag)
+        else:
+            store.append(PRICES, rows, tag)
+        assert store.last_tag(PRICES.name) == tag
+        assert len(list(Path(store.root, PRICES.name).iterdir())) <= 12
+    assert store.location(PRICES.name) == bulk
+    assert len({Path(name).parent for name in store.read(PRICES).inputFiles()}) <= 5
+    assert sorted(values(store.read(PRICES), "price")) == [0] * (20_000 - is_upsert) + [*range(1, 25)]

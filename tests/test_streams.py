@@ -109,3 +109,23 @@ def test_a_late_sale_can_take_a_recommendation_away(spark, store, tmp_path):
 
     assert recommended_after("first", moved) == ["a"]
     assert recommended_after("late", [(3, day(1), "a", 8, None, None)]) == []
+
+
+def test_a_batch_does_not_open_the_history_of_other_products(spark, store, tmp_path):
+    history = sales_of(spark, a=[(10.0, 9), (11.0, 7), (12.0, 6)], b=[(10.0, 9), (11.0, 7)])
+    store.replace(schemas.DEMAND_CURVES, fit_demand_curves(history))
+    static = [frame(spark, table, []) for table in CORE_TABLES[1:]]
+
+    def deliver(name: str, condition: str) -> None:
+        write_table(tmp_path, SALES_HISTORY, values(history.where(condition)), name)
+        stream = stream_table(spark, str(tmp_path), SALES_HISTORY)
+        recommendations.maintain_recommendations(store, stream, *static).awaitTermination()
+
+    deliver("first", "sale_id != 3")
+    others = store.read(recommendations.RECEIVED_SALES).where("product_id = 'b'")
+    # Made-up damage, which would fail any batch that read these rows.
+    for name in set(values(others.selectExpr("input_file_name() AS name"), "name")):
+        Path(name.removeprefix("file://")).write_text("unreadable")
+    deliver("second", "sale_id = 3")
+    priced = values(store.read(recommendations.LIVE_RECOMMENDATIONS), "product_id", "current_price")
+    assert sorted(priced) == [("a", 12.0), ("b", 11.0)]
