@@ -8,19 +8,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pricewright.functions.expressions import derive
+from pricewright.functions.expressions import derive, named
 from pricewright.jobs.outcome import Outcome, finish
 from pricewright.jobs.pricing import stored_price_book
 from pricewright.operators import changes
-from pricewright.operators.curves import fit_demand_curves
+from pricewright.operators.curves import fit_curves
 from pricewright.operators.features import FEATURE_VALUES
-from pricewright.operators.orders import daily_sales
+from pricewright.operators.orders import attach_order_date
 from pricewright.operators.raw_feeds import parse_order_lines
 from pricewright.operators.sales import dated_sales, sales_series, split_by_age
-from pricewright.plans.staging import concurrently, materialize
+from pricewright.plans.staging import concurrently, local_table, materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import (
     DAILY_SALES,
+    DATE,
     DEMAND_CURVES,
     DOUBLE,
     INVENTORY_COST,
@@ -35,6 +36,8 @@ from pricewright.schemas import (
     Table,
     columns,
 )
+from pricewright.sources.inputs import content_digest, source_digest
+from pricewright.sources.layouts import by_date, by_hash
 from pricewright.sources.store import Store
 
 REFRESH_DAYS = 7
@@ -51,6 +54,20 @@ REPRICING_BOOK = Table(
 )
 _REPRICED = "repriced"
 
+# What a refresh of the daily sales keeps: the original lines and headers, every correction so far,
+# and the units that the days touched by the last drop had before it.
+BY_DAY, BY_ORDER = by_date("sale_date"), by_hash("order_id")
+_DATED_LINE = columns(*ORDER_ITEMS.schema, sale_date=DATE)
+STORED_DAYS = BY_DAY.table(DAILY_SALES)
+ORIGINAL_LINES = BY_DAY.table(Table("original_order_lines", _DATED_LINE))
+ORIGINAL_HEADERS = BY_ORDER.table(replace(ORDER_HEADERS, name="original_order_headers"))
+CORRECTION_LEDGER = BY_DAY.table(
+    Table("correction_ledger", columns(*_DATED_LINE, file_name=STRING, line_no=LONG, drop_no=LONG))
+)
+UNITS_BEFORE = Table(
+    "units_before_refresh", columns(product_id=STRING, sale_date=DATE, units_before=LONG)
+)
+
 
 def _corrections(file_lines: DataFrame) -> DataFrame:
     return changes.latest_corrections(parse_order_lines(ORDER_FILE_LINES.conform(file_lines)))
@@ -67,31 +84,58 @@ def refresh_daily_sales(
 ) -> Outcome:
     """Rewrite the stored product-days that raw order files touch, however old they are.
 
-    ``items`` are the lines that the stored table was built from; it is built first if it is not
-    there. The result is the refreshed table with each row's ``previous_units``.
+    The table always equals the daily sales of ``items`` and ``headers`` after all files so far.
+    The first run builds it and lays those inputs out in the store; later runs read only the dates
+    and orders concerned, and rebuild only if the inputs have changed. The result is the refreshed
+    table with each row's ``previous_units``, which a rerun with the same files reports unchanged.
     """
     items, headers = ORDER_ITEMS.conform(items), ORDER_HEADERS.conform(headers)
+    offered, *sources = concurrently(
+        store.spark,
+        partial(_corrections, file_lines),
+        *(partial(source_digest, rows) for rows in (items, headers)),
+    )
+    source, drop = "_".join(sources), content_digest(offered)
+    if any(store.last_tag(t.name) != source for t in (ORIGINAL_LINES, ORIGINAL_HEADERS, DAILY_SALES)):
+        _rebuild_daily_sales(store, items, headers, source)
 
-    def stored_days() -> DataFrame:
-        if store.has(DAILY_SALES.name):
-            return store.read(DAILY_SALES)
-        return store.replace(DAILY_SALES, daily_sales(items, headers))
-
-    def touched_days() -> DataFrame:
-        return changes.corrected_days(items, headers, _corrections(file_lines))
+    dated = materialize(_dated(offered, BY_ORDER.near(store.read(ORIGINAL_HEADERS), offered)))
+    drop_no = store.read(CORRECTION_LEDGER).selectExpr("zeroifnull(max(drop_no)) + 1").first()[0]
+    store.append(CORRECTION_LEDGER, derive(dated, drop_no=f"{drop_no}L"), drop)
+    lines, ledger = (BY_DAY.near(store.read(t), dated) for t in (ORIGINAL_LINES, CORRECTION_LEDGER))
+    touched = materialize(changes.corrected_days(lines, ledger, offered).where("is_touched"))
 
     key = list(DAILY_SALES.key)
-    before, touched = concurrently(store.spark, stored_days, touched_days)
-    before = before.selectExpr(*key, "units_sold AS units_before")
-    touched = materialize(touched.join(before, key, "left"))
-    store.upsert(DAILY_SALES, touched.where("lines > 0"), remove=touched.where("lines = 0"))
-
-    history = touched.selectExpr(*key, "units_before", "true AS is_touched")
-    refreshed = store.read(DAILY_SALES).join(history, key, "left")
+    if store.last_tag(UNITS_BEFORE.name) != f"{source}_{drop}":
+        stored = BY_DAY.near(store.read(STORED_DAYS), touched)
+        before = touched.join(stored.selectExpr(*key, "units_sold AS units_before"), key, "left")
+        store.replace(UNITS_BEFORE, before, f"{source}_{drop}")
+    touched = BY_DAY.place(touched)
+    store.upsert(STORED_DAYS, touched.where("lines > 0"), touched.where("lines = 0"), source)
+
+    history = derive(store.read(UNITS_BEFORE), is_touched="true")
+    refreshed = store.read(STORED_DAYS).join(history, key, "left")
     previous = "if(is_touched, units_before, units_sold) AS previous_units"
     return finish("refresh daily sales", refreshed.selectExpr(*DAILY_SALES.columns, previous))
 
 
+def _dated(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    return BY_DAY.place(attach_order_date(lines, headers).where("sale_date IS NOT NULL"))
+
+
+def _rebuild_daily_sales(store: Store, items: DataFrame, headers: DataFrame, tag: str) -> None:
+    if not store.has(CORRECTION_LEDGER.name):
+        store.replace(CORRECTION_LEDGER, local_table(store.spark, [], CORRECTION_LEDGER.schema))
+    lines, _ = concurrently(
+        store.spark,
+        partial(store.replace, ORIGINAL_LINES, _dated(items, headers), tag),
+        partial(store.replace, ORIGINAL_HEADERS, BY_ORDER.place(headers), tag),
+    )
+    ledger = store.read(CORRECTION_LEDGER)
+    days = changes.corrected_days(lines, ledger, offered=ledger.limit(0))
+    store.replace(STORED_DAYS, BY_DAY.place(days.where("lines > 0")), tag)
+
+
 def upsert_inventory_cost(store: Store, inventory: DataFrame, updates: DataFrame) -> Outcome:
     """Store the inventory as it stands after this and all earlier batches of updates.
 
@@ -120,18 +164,24 @@ def refresh_demand_curves(
 ) -> Outcome:
     """Refit the products that have new sales, over their whole history, and upsert their curves.
 
-    Unless ``new_sales`` is given, the last seven days of ``sales`` are new. The result is every
-    stored curve with its ``refresh_state``: kept, added or refitted.
+    ``new_sales`` are the rows of ``sales`` that are new, by default those of the last seven days.
+    The result is every stored curve with its ``refresh_state``: kept without new rows, added with
+    only new ones, and otherwise refitted.
     """
     sales = SALES_HISTORY.conform(sales)
+    if not store.has(DEMAND_CURVES.name):
+        raise FileNotFoundError(f"{store.root} holds no curves to bring up to date")
     if new_sales is None:
         _, new_sales = split_by_age(dated_sales(sales), REFRESH_DAYS)
-    known = derive(store.read(DEMAND_CURVES).select("product_id"), refresh_state="'refitted'")
-    sold = dated_sales(new_sales).select("product_id").distinct()
-    touched = sold.join(known, "product_id", "left")
-    touched = materialize(touched.fillna({"refresh_state": "added"}))
-    store.upsert(DEMAND_CURVES, fit_demand_curves(sales_series(sales).only(touched)))
-    refreshed = store.read(DEMAND_CURVES).join(touched, "product_id", "left")
+    new_rows = named(new_rows="count(*)")
+    touched = materialize(dated_sales(new_sales).groupBy("product_id").agg(*new_rows))
+    curves = materialize(fit_curves(sales_series(sales).only(touched).rows_by_group, ["product_id"]))
+    # The refreshed curves still belong with the features of the last retraining.
+    store.upsert(DEMAND_CURVES, curves, tag=store.last_tag(DEMAND_CURVES.name))
+    states = curves.join(touched, "product_id").selectExpr(
+        "product_id", "if(sales_rows > new_rows, 'refitted', 'added') AS refresh_state"
+    )
+    refreshed = store.read(DEMAND_CURVES).join(states, "product_id", "left")
     return finish("refresh curves", refreshed.fillna({"refresh_state": "kept"}))
 
 

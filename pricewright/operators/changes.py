@@ -1,11 +1,10 @@
 """Working out what a feed of corrections changes in the tables that it applies to."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricewright.functions.expressions import derive, named
 from pricewright.operators.features import with_cost
-from pricewright.operators.orders import DAILY_FIGURES, order_dates
+from pricewright.operators.orders import DAILY_FIGURES
 from pricewright.operators.pricing import recommend_prices
 from pricewright.plans.staging import materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
@@ -30,7 +29,7 @@ def latest_corrections(parsed_lines: DataFrame) -> DataFrame:
         parsed_lines.groupBy(*_LINE)
         .agg(*named(last=last))
         .where("last.status = 'ok'")
-        .select(*_LINE, "last.product_id", "last.price")
+        .select(*_LINE, "last.product_id", "last.price", "last.file_name", "last.line_no")
     )
 
 
@@ -47,30 +46,25 @@ def merge_order_lines(items: DataFrame, corrections: DataFrame) -> DataFrame:
     return kept.selectExpr(*ORDER_ITEMS.columns, "'kept' AS origin").unionByName(applied)
 
 
-def corrected_days(items: DataFrame, headers: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The product-days that corrections take a line from or give one to, with their new sales.
+def corrected_days(lines: DataFrame, corrections: DataFrame, offered: DataFrame) -> DataFrame:
+    """The daily sales of the original ``lines`` after the latest of the ``corrections`` to each.
 
-    ``lines`` is 0 for a day left without any. Days are recomputed rather than adjusted, so applying
-    the same corrections twice does no harm. Only orders from the dates of corrected orders are
-    joined.
+    Both tables have a ``sale_date``. A day ``is_touched`` if any version of an ``offered`` line has
+    belonged to it, and has 0 ``lines`` if all have left it. Days are recomputed rather than
+    adjusted, so applying a correction twice does no harm.
     """
-    dates = order_dates(headers)
-    corrected_dates = dates.join(corrections, "order_id", "left_semi").drop("order_id").distinct()
-    # The calendar bounds the size of this broadcast.
-    dates = dates.join(F.broadcast(corrected_dates), "sale_date", "left_semi")
-    replaced = corrections.selectExpr(*_LINE, "'replaced' AS change")
-    lines = items.join(replaced, _LINE, "left").unionByName(derive(corrections, change="'new'"))
-    stays = "change IS DISTINCT FROM 'replaced'"
+    version = "struct(file_name, line_no, drop_no)"
+    final = corrections.groupBy(*_LINE).agg(*named(final=f"max({version})"))
+    final = final.join(offered.selectExpr(*_LINE, "true AS is_offered"), _LINE, "left")
+    versions = lines.unionByName(derive(corrections, version=version), allowMissingColumns=True)
+    stays = "version <=> final"
     counted = derive(
-        lines, order_item_id=f"if({stays}, order_item_id, NULL)", price=f"if({stays}, price, NULL)"
+        versions.where("product_id IS NOT NULL").join(materialize(final), _LINE, "left"),
+        order_item_id=f"if({stays}, order_item_id, NULL)",
+        price=f"if({stays}, price, NULL)",
     )
-    return (
-        counted.where("product_id IS NOT NULL")
-        .join(dates, "order_id")
-        .groupBy(*_DAY)
-        .agg(*named(**DAILY_FIGURES, lines=f"count_if({stays})", changes="count(change)"))
-        .where("changes > 0")
-        .drop("changes")
+    return counted.groupBy(*_DAY).agg(
+        *named(**DAILY_FIGURES, lines=f"count_if({stays})", is_touched="any(is_offered)")
     )
 
 
