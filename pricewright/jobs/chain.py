@@ -1,22 +1,25 @@
-"""The whole way from order lines to revenue impact, as one job that can be restarted."""
+"""The whole way from order lines to revenue impact, as one job."""
 
 import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricewright.functions.draws import DEFAULT_SEED
 from pricewright.functions.expressions import named
 from pricewright.jobs import pricing
-from pricewright.jobs.load import build_sales_history
+from pricewright.jobs.load import DEMAND_ASSUMPTIONS, build_sales_history, load_hybrid_market_tables
 from pricewright.jobs.outcome import Outcome
+from pricewright.operators.curves import CURVE
 from pricewright.operators.orders import MIN_HISTORY_DAYS
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import (
     COMPETITOR_INTELLIGENCE,
+    CORE_TABLES,
     DEMAND_CURVES,
     INVENTORY_COST,
+    LATEST_FEATURES,
     ORDER_TABLES,
-    PRICING_FEATURES,
     RECOMMENDATIONS,
     REVENUE_IMPACT,
     SALES_HISTORY,
@@ -57,11 +60,11 @@ def reprice_from_orders(
         pricing.recommend_prices(store, policy, tag)
 
     def assess() -> None:
-        pricing.revenue_impact(store, tag)
+        pricing.revenue_impact(store)
 
     outputs_by_stage = {
         load: [SALES_HISTORY],
-        retrain: [DEMAND_CURVES, PRICING_FEATURES],
+        retrain: pricing.MODEL_TABLES,
         recommend: [RECOMMENDATIONS],
         assess: [REVENUE_IMPACT],
     }
@@ -75,6 +78,46 @@ def reprice_from_orders(
     return Outcome(_overview(store), {"stages_run": stages_run})
 
 
+def reprice_from_profiles(
+    store: Store,
+    items: DataFrame,
+    headers: DataFrame,
+    products: DataFrame,
+    translation: DataFrame,
+    policy: PricingPolicy = STANDARD_POLICY,
+    top_products: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> Outcome:
+    """Load stand-in demand for a thinly sold catalog, then retrain, recommend and assess.
+
+    The result shows each fitted elasticity beside the one that its demand was drawn with.
+    """
+    load_hybrid_market_tables(store, items, headers, products, translation, top_products, seed)
+    report = pricing.retrain_demand_model(store, *map(store.read, CORE_TABLES), policy).report
+    report |= pricing.recommend_prices(store, policy).report
+    impact = pricing.revenue_impact(store)
+    rows = store.read(DEMAND_ASSUMPTIONS)
+    for stored in store.read(DEMAND_CURVES), store.read(LATEST_FEATURES), impact.rows:
+        rows = rows.join(stored, "product_id", "left")
+    compared = rows.selectExpr(
+        "product_id",
+        "category",
+        "real_avg_price",
+        "elasticity AS assumed_elasticity",
+        *CURVE,
+        "price AS snapshot_price",
+        "cost_price",
+        "current_price",
+        "optimal_price",
+        "predicted_demand",
+        "decision",
+        *policy.signal_columns,
+        "old_revenue",
+        "new_revenue",
+    )
+    return Outcome(compared, report | impact.report)
+
+
 def _overview(store: Store) -> DataFrame:
     days = store.read(SALES_HISTORY).groupBy("product_id").agg(*named(sales_days="count(*)"))
     return (

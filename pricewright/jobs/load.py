@@ -2,6 +2,7 @@
 
 import logging
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +12,16 @@ from pricewright.functions.expressions import derive, named
 from pricewright.functions.numeric import money_mean
 from pricewright.jobs.outcome import Outcome, finish, one_value
 from pricewright.operators import orders, stand_ins
-from pricewright.operators.quality import mean_correlation
+from pricewright.operators.quality import history_by_setting, mean_correlation
 from pricewright.plans.ranking import numbered
 from pricewright.plans.staging import concurrently, materialize
-from pricewright.schemas import COMPETITOR_INTELLIGENCE, INVENTORY_COST, SALES_HISTORY
+from pricewright.schemas import (
+    COMPETITOR_INTELLIGENCE,
+    DOUBLE,
+    INVENTORY_COST,
+    SALES_HISTORY,
+    STRING,
+)
 from pricewright.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -23,6 +30,13 @@ log = logging.getLogger(__name__)
 CORRELATION_TARGET = -0.4
 HYBRID_WEEKS = 52
 HYBRID_COMPETITOR_SPREAD = 0.12
+# The choices of minimum days and best-seller cut that are compared before a load; 0 keeps all.
+USUAL_MIN_DAYS, USUAL_TOP_PRODUCTS = (1, 30, 60), (0, 30, 50)
+
+DEMAND_ASSUMPTIONS = schemas.Table(
+    "demand_assumptions",
+    schemas.columns(product_id=STRING, category=STRING, real_avg_price=DOUBLE, elasticity=DOUBLE),
+)
 
 
 def build_sales_history(
@@ -33,11 +47,11 @@ def build_sales_history(
 ) -> DataFrame:
     """The daily sales of products with enough history, numbered by product and day.
 
-    With ``top_products``, only that many best sellers are kept.
+    With ``top_products`` above 0, only that many best sellers are kept.
     """
     items, headers = schemas.ORDER_ITEMS.conform(items), schemas.ORDER_HEADERS.conform(headers)
     daily = orders.daily_sales(items, headers)
-    if top_products is None:
+    if not top_products:
         kept = orders.min_history_filter(daily, min_days)
     else:
         kept = orders.top_products_by_units(daily, top_products, min_days)
@@ -66,6 +80,27 @@ def load_market_tables(
     return finish("load", sales, **_load_figures(sales, competitors, inventory))
 
 
+def choose_load_settings(
+    store: Store,
+    items: DataFrame,
+    headers: DataFrame,
+    min_days: int = orders.MIN_HISTORY_DAYS,
+    top_products: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> Outcome:
+    """Show how much history the usual settings and the chosen one keep, and load the chosen one."""
+    items, headers = schemas.ORDER_ITEMS.conform(items), schemas.ORDER_HEADERS.conform(headers)
+    top_products = top_products or 0
+    settings = sorted({*product(USUAL_MIN_DAYS, USUAL_TOP_PRODUCTS), (min_days, top_products)})
+    compared, loaded = concurrently(
+        store.spark,
+        partial(history_by_setting, orders.daily_sales(items, headers), settings),
+        partial(load_market_tables, store, items, headers, min_days, top_products, seed),
+    )
+    is_loaded = f"min_days = {min_days} AND top_n = {top_products}"
+    return Outcome(derive(compared, loaded=is_loaded), loaded.report)
+
+
 def load_hybrid_market_tables(
     store: Store,
     items: DataFrame,
@@ -82,7 +117,7 @@ def load_hybrid_market_tables(
     tables = (*schemas.ORDER_TABLES, *schemas.CATALOG_TABLES)
     inputs = map(schemas.Table.conform, tables, (items, headers, products, translation))
     profiles = orders.product_profiles(*inputs)
-    if top_products is not None:
+    if top_products:
         profiles = orders.top_product_profiles(profiles, top_products)
     assumed = materialize(stand_ins.demand_assumptions(profiles, seed))
     listed = numbered(assumed, ["product_id"], "product_no")
@@ -101,10 +136,11 @@ def load_hybrid_market_tables(
         f"date_add({start}, {7 * (HYBRID_WEEKS - 1)}) AS last_day",
     )
     panel = stand_ins.weekly_competitor_prices(markets, HYBRID_COMPETITOR_SPREAD, seed)
-    sales, competitors = concurrently(
+    sales, competitors, _ = concurrently(
         store.spark,
         partial(store.replace, SALES_HISTORY, scenario),
         partial(store.replace, COMPETITOR_INTELLIGENCE, _observations(panel, "product_no")),
+        partial(store.replace, DEMAND_ASSUMPTIONS, assumed),
     )
 
     sold = sales.groupBy("product_id").agg(

@@ -1,22 +1,29 @@
 """The pricing run: retrain, recommend and assess, and the jobs that read what those store."""
 
 import logging
+import uuid
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pricewright.functions.expressions import named
+from pricewright.functions.expressions import derive, named
 from pricewright.jobs.outcome import Outcome, finish, one_row, short_list
 from pricewright.operators import features, pricing, quotes, reports
-from pricewright.operators.curves import curve_fit_summary, fit_demand_curves
+from pricewright.operators.competitors import competitor_average
+from pricewright.operators.curves import curve_fit_summary, published_curves
 from pricewright.operators.sales import sales_series
-from pricewright.plans.staging import concurrently
+from pricewright.plans.staging import concurrently, local_table, materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import (
     BOOLEAN,
     COMPETITOR_INTELLIGENCE,
     DEMAND_CURVES,
     DOUBLE,
+    FEATURE_FILE,
     INVENTORY_COST,
+    LATEST_FEATURES,
     PRICING_FEATURES,
     QUOTE_REQUESTS,
     RECOMMENDATIONS,
@@ -26,10 +33,19 @@ from pricewright.schemas import (
     Table,
     columns,
 )
+from pricewright.sources.csv_files import header_schema, read_csv
 from pricewright.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+MODEL_TABLES = (DEMAND_CURVES, LATEST_FEATURES, PRICING_FEATURES)
+FILE_RECOMMENDATIONS = replace(
+    RECOMMENDATIONS,
+    schema=columns(
+        *columns(product_id=STRING, has_curve=BOOLEAN, cost_price=DOUBLE),
+        *RECOMMENDATIONS.schema[1:],
+    ),
+)
 REVENUE_LOSSES = Table(
     "revenue_losses",
     columns(
@@ -45,6 +61,10 @@ REVENUE_LOSSES = Table(
 )
 
 
+class MixedRunError(RuntimeError):
+    """Tables that belong together were left by different runs, as after a stop between two."""
+
+
 def retrain_demand_model(
     store: Store,
     sales: DataFrame,
@@ -55,15 +75,27 @@ def retrain_demand_model(
 ) -> Outcome:
     """Replace the stored demand curves and pricing features.
 
-    The result is each stored curve with the number and last date of its product's feature rows.
+    The latest features of each product are also stored on their own, so that no pricing job has to
+    parse the sales-sized CSV. All three tables carry the ``tag`` of this run. The result is each
+    stored curve with the number and last date of its product's feature rows.
     """
+    tag = tag or uuid.uuid4().hex[:16]
     competitors = COMPETITOR_INTELLIGENCE.conform(competitors)
     if inventory is not None:
         inventory = INVENTORY_COST.conform(inventory)
     series = sales_series(SALES_HISTORY.conform(sales))
 
     def store_curves() -> DataFrame:
-        return store.replace(DEMAND_CURVES, fit_demand_curves(series), tag)
+        products = materialize(pricing.curves_and_last_moves(series))
+        latest = features.at_last_move(products)
+        latest = features.with_market_price(latest, competitor_average(competitors))
+        if inventory is not None:
+            latest = features.with_cost(latest, inventory, policy)
+        return concurrently(
+            store.spark,
+            partial(store.replace, DEMAND_CURVES, published_curves(products, ["product_id"]), tag),
+            partial(store.replace, LATEST_FEATURES, latest, tag),
+        )[0]
 
     def store_features() -> DataFrame:
         rows = features.pricing_features(series, competitors, inventory, policy)
@@ -77,10 +109,24 @@ def retrain_demand_model(
     return finish("retrain", model, fit=one_row(curve_fit_summary(curves)))
 
 
+def common_tag(store: Store, *tables: Table) -> str | None:
+    """The run that wrote all these tables. It fails if one is missing or is from another run."""
+    for table in tables:
+        store.location(table.name)
+    tags = {table.name: store.last_tag(table.name) for table in tables}
+    if len(set(tags.values())) > 1:
+        raise MixedRunError(f"{store.root} holds parts of different runs, {tags}; finish the last")
+    return tags[tables[0].name]
+
+
 def stored_price_book(store: Store, policy: PricingPolicy = STANDARD_POLICY) -> DataFrame:
-    """The price book from what ``retrain_demand_model`` stored."""
-    rows = features.default_cost(store.read(PRICING_FEATURES), policy)
-    return pricing.price_book(features.latest_snapshot(rows), store.read(DEMAND_CURVES))
+    """The price book from what one finished ``retrain_demand_model`` stored."""
+    common_tag(store, *MODEL_TABLES)
+    latest = store.read(LATEST_FEATURES)
+    # Costs are null only where the retraining had no inventory table, and then all of them are.
+    if latest.selectExpr("cost_price IS NULL").take(1) == [(True,)]:
+        latest = features.default_cost(latest.drop("cost_price"), policy)
+    return pricing.price_book(latest, store.read(DEMAND_CURVES))
 
 
 def recommend_prices(
@@ -92,10 +138,10 @@ def recommend_prices(
     return finish("recommend", stored, summary=one_row(reports.recommendation_summary(stored)))
 
 
-def revenue_impact(store: Store, tag: str | None = None) -> Outcome:
+def revenue_impact(store: Store) -> Outcome:
     """Work out what the stored recommendations earn, and replace the stored impact table."""
     impact = pricing.revenue_impact(store.read(RECOMMENDATIONS), stored_price_book(store))
-    stored = store.replace(REVENUE_IMPACT, impact, tag)
+    stored = store.replace(REVENUE_IMPACT, impact, store.last_tag(LATEST_FEATURES.name))
     return finish(
         "impact",
         stored,
@@ -139,6 +185,40 @@ def impact_report(store: Store) -> Outcome:
     return finish("report", reports.impact_report(store.read(REVENUE_IMPACT)))
 
 
+def lookup_stored_run(store: Store, product_ids: str | Sequence[str] | DataFrame) -> Outcome:
+    """Look products up in the published run, without reading the core tables or refitting.
+
+    ``product_ids`` is one id, several, or a table with a ``product_id`` column.
+    """
+    common_tag(store, *MODEL_TABLES, REVENUE_IMPACT)
+    published = [store.read(table) for table in (REVENUE_IMPACT, LATEST_FEATURES, DEMAND_CURVES)]
+    if not isinstance(product_ids, DataFrame):
+        listed = [product_ids] if isinstance(product_ids, str) else list(product_ids)
+        published = [rows.where(rows.product_id.isin(listed)) for rows in published]
+        product_ids = local_table(store.spark, zip(listed), columns(product_id=STRING))
+    return finish("lookup", reports.product_lookup(product_ids, *published))
+
+
+def price_feature_file(
+    store: Store,
+    feature_file: str,
+    name: str = "feature_file",
+    policy: PricingPolicy = STANDARD_POLICY,
+) -> Outcome:
+    """Price a headed CSV of features, with or without costs, on the stored curves.
+
+    Products without a curve hold. The result replaces the stored table ``NAME_recommendations``.
+    """
+    rows = read_csv(store.spark, feature_file, FEATURE_FILE).withColumnRenamed("date", "sale_date")
+    if "cost_price" not in header_schema(store.spark, feature_file, FEATURE_FILE).names:
+        rows = features.default_cost(rows.drop("cost_price"), policy)
+    latest = features.latest_snapshot(rows.where("product_id IS NOT NULL"))
+    priced = pricing.recommend_prices(pricing.price_book(latest, store.read(DEMAND_CURVES)), policy)
+    table = replace(FILE_RECOMMENDATIONS, name=f"{name}_recommendations")
+    stored = store.replace(table, derive(priced, has_curve="a IS NOT NULL"))
+    return finish(f"price {name}", stored, summary=one_row(reports.recommendation_summary(stored)))
+
+
 def quote_prices(
     store: Store, requests: DataFrame, policy: PricingPolicy = STANDARD_POLICY
 ) -> Outcome:

@@ -12,7 +12,6 @@ from pricewright.operators.sales import (
     CLIPPED_ELASTICITY,
     PRODUCT_MEANS,
     SALE_KEY,
-    SERIES_ORDER,
     previous_sale,
     sales_series,
     with_previous_sale,
@@ -21,7 +20,7 @@ from pricewright.plans.ranking import numbered
 from pricewright.plans.slices import Slices
 from pricewright.plans.staging import materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
-from pricewright.schemas import PRICING_FEATURES
+from pricewright.schemas import LATEST_FEATURES, PRICING_FEATURES
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +113,7 @@ def pricing_features(
 
 def default_cost(features: DataFrame, policy: PricingPolicy = STANDARD_POLICY) -> DataFrame:
     """Supply an assumed cost, with a warning, to features that have no cost column."""
-    PRICING_FEATURES.require_columns(features.columns)
+    LATEST_FEATURES.require_columns(features.columns)
     if "cost_price" in features.columns:
         return features
     log.warning(
@@ -125,8 +124,15 @@ def default_cost(features: DataFrame, policy: PricingPolicy = STANDARD_POLICY) -
 
 
 def latest_snapshot(features: DataFrame) -> DataFrame:
-    """One row per product with the last known value of each feature."""
-    latest = {name: last_known(name, ", ".join(SERIES_ORDER)) for name in FEATURE_VALUES}
+    """One row per product with the last known value of each feature.
+
+    Within a day the later ``sale_id`` wins, and in features without ids the greater value.
+    """
+    has_ids = "sale_id" in features.columns
+    latest = {
+        name: last_known(name, f"sale_date, {'sale_id' if has_ids else name}")
+        for name in FEATURE_VALUES
+    }
     return features.groupBy("product_id").agg(*named(sale_date="max(sale_date)", **latest))
 
 

@@ -13,7 +13,8 @@ from pricewright.functions.signals import highest_multiplier, lowest_multiplier,
 from pricewright.operators import features
 from pricewright.operators.competitors import competitor_average
 from pricewright.operators.curves import CURVE, summarize_prices, with_curves
-from pricewright.operators.sales import sales_series
+from pricewright.operators.sales import PRODUCT_MEANS, sales_series
+from pricewright.plans.slices import Slices
 from pricewright.plans.staging import fan_out
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 
@@ -37,6 +38,13 @@ def _latest_prices_and_summary(sales: DataFrame) -> DataFrame:
     return features.at_last_move(summarize_prices(moves, ["product_id"], **features.LAST_MOVE))
 
 
+def curves_and_last_moves(sales: DataFrame | Slices) -> DataFrame:
+    """Every product's curve, means and ``LAST_MOVE``, also if its price never moved."""
+    moves = features.with_price_moves(sales_series(sales))
+    fitted = with_curves(summarize_prices(moves, ["product_id"], **features.LAST_MOVE))
+    return fitted.selectExpr("product_id", *CURVE, *PRODUCT_MEANS, "n", *features.LAST_MOVE)
+
+
 def latest_prices_on_curves(sales: DataFrame) -> DataFrame:
     """Each product's latest price with a freshly fitted curve."""
     return with_curves(_latest_prices_and_summary(sales)).selectExpr("product_id", "price", *CURVE)

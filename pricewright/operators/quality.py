@@ -1,7 +1,8 @@
 """Checks on the data that pricing rests on."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from pricewright.functions.expressions import double, named, string
 from pricewright.functions.numeric import correlation
 from pricewright.operators.features import latest_prices
 from pricewright.operators.sales import IS_DATED
+from pricewright.plans.joins import lookup
 from pricewright.plans.ranking import top_rows
 from pricewright.plans.staging import materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
@@ -95,6 +97,34 @@ def mean_correlation(sales: DataFrame) -> DataFrame:
     return product_correlations(sales).selectExpr("avg(correlation) AS mean_correlation")
 
 
+def history_by_setting(daily: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:
+    """How much of the daily sales each pair of ``min_days`` and ``top_n`` (0 for all) would keep."""
+    has_curve = "count(price) = count(*) AND min(price) > 0 AND min(price) < max(price)"
+    figures = named(
+        days="count(*)",
+        units="sum(units_sold)",
+        has_curve=has_curve,
+        correlation=correlation("price", "if(price IS NULL, NULL, double(units_sold))"),
+    )
+    products = materialize(daily.groupBy("product_id").agg(*figures))
+
+    def kept_by(min_days: int, top_n: int) -> DataFrame:
+        kept = products.where(f"days >= {min_days}")
+        if top_n:
+            kept = kept.orderBy(-kept.units, "product_id").limit(top_n)
+        return kept.selectExpr(
+            f"{min_days} AS min_days",
+            f"{top_n} AS top_n",
+            "count(*) AS products",
+            "zeroifnull(sum(days)) AS sales_rows",
+            "zeroifnull(sum(units)) AS total_units",
+            "count_if(has_curve) AS fittable_products",
+            "avg(correlation) AS mean_correlation",
+        )
+
+    return reduce(DataFrame.union, starmap(kept_by, settings))
+
+
 def price_demand_correlation(sales: DataFrame) -> DataFrame:
     """``product_correlations`` beside their mean and the correlation over all rows pooled."""
     products = product_correlations(sales)
@@ -120,7 +150,7 @@ def duplicate_audit(sales: DataFrame, count: int = 10) -> DataFrame:
 def with_broken_rules(name: str, rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``broken_rules`` to a core table: the names of all its ``RULES`` that the row breaks."""
     known = products.selectExpr("product_id", "true AS _in_catalog")
-    checked = rows.join(known, "product_id", "left")
+    checked = lookup(rows, known, "product_id", spread_by=rows.columns[0], how="left")
     if "repeated_day" in RULES[name]:
         checked = checked.join(_repeated_days(rows), ["product_id", "sale_date"], "left")
     broken = (f"if({test}, array({string(rule)}), array())" for rule, test in RULES[name].items())

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pricewright.functions.expressions import derive, double, named, string
 from pricewright.functions.numeric import money_mean, percent_change, round_scaled
 from pricewright.functions.prices import margin_floor
+from pricewright.operators.curves import CURVE
 from pricewright.operators.orders import label_category
+from pricewright.operators.pricing import SEARCH_RESULT
 from pricewright.plans.ranking import numbered, top_rows
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 
@@ -145,6 +147,34 @@ def product_detail(
     )
 
 
+def product_lookup(
+    asked: DataFrame, impact: DataFrame, snapshot: DataFrame, curves: DataFrame
+) -> DataFrame:
+    """What a run has on each distinct id that is ``asked`` for, matched exactly.
+
+    ``status`` is 'priced', 'curve_only' for a product that was fitted but not priced, or 'not_found'.
+    """
+    priced = impact.join(snapshot.selectExpr("product_id", "sale_date AS snapshot_date"), "product_id")
+    status = "nvl2(decision, 'priced', nvl2(is_fallback, 'curve_only', 'not_found'))"
+    return (
+        asked.select("product_id")
+        .dropna()
+        .distinct()
+        .join(priced, "product_id", "left")
+        .join(curves, "product_id", "left")
+        .selectExpr(
+            "product_id",
+            f"{status} AS status",
+            "snapshot_date",
+            *SEARCH_RESULT,
+            "old_revenue",
+            "new_revenue",
+            *STANDARD_POLICY.signal_columns,
+            *CURVE,
+        )
+    )
+
+
 def category_revenue_impact(
     impact: DataFrame, products: DataFrame, translation: DataFrame
 ) -> DataFrame:

@@ -26,6 +26,12 @@ def load_market_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_market_tables(Store.scratch(spark), *tables).rows
 
 
+def choose_load_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much history nine load settings keep; the one of 30 days and all products is loaded."""
+    tables = read_tables(spark, data_dir, *ORDER_TABLES)
+    return load.choose_load_settings(Store.scratch(spark), *tables, min_days=30).rows
+
+
 def load_hybrid_market_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the core tables with stand-in demand, and return a row of checks per product."""
     tables = read_tables(spark, data_dir, *ORDER_TABLES, *CATALOG_TABLES)

@@ -9,7 +9,13 @@ from pricewright.plans.staging import scratch_folder
 from pricewright.policy import STANDARD_POLICY
 from pricewright.queries.features import latest_snapshot
 from pricewright.queries.shared import fresh_book, fresh_recommendations, trained_store
-from pricewright.schemas import COMPETITOR_INTELLIGENCE, QUOTE_REQUESTS, SALES_HISTORY
+from pricewright.schemas import (
+    CATALOG_TABLES,
+    COMPETITOR_INTELLIGENCE,
+    ORDER_TABLES,
+    QUOTE_REQUESTS,
+    SALES_HISTORY,
+)
 from pricewright.sources.inputs import read_table, read_tables
 from pricewright.sources.store import Store
 
@@ -70,6 +76,20 @@ def quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.quote_prices(trained_store(spark, data_dir), requests).rows
 
 
+def lookup_stored_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a run, then look up in it every product that the price requests name."""
+    store = trained_store(spark, data_dir)
+    jobs.recommend_prices(store)
+    jobs.revenue_impact(store)
+    return jobs.lookup_stored_run(store, read_table(spark, data_dir, QUOTE_REQUESTS)).rows
+
+
 def reprice_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from raw order lines to recommended prices and their revenue impact."""
     return chain.reprice_from_orders(spark, data_dir, scratch_folder(spark)).rows
+
+
+def reprice_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices for a catalog with stand-in demand, with the fitted and the assumed elasticities."""
+    tables = read_tables(spark, data_dir, *ORDER_TABLES, *CATALOG_TABLES)
+    return chain.reprice_from_profiles(Store.scratch(spark), *tables).rows

@@ -14,7 +14,7 @@ from pricewright.operators.pricing import current_price_book, recommend_prices
 from pricewright.queries import pricing_sql, refresh_sql
 from pricewright.schemas import CORE_TABLES, DEMAND_CURVES, ORDER_TABLES, RECOMMENDATIONS
 from pricewright.sources.inputs import read_table, read_tables
-from tests.faults import PowerCut, stopped_before_commit
+from tests.faults import PowerCut, stopped_after_commit, stopped_before_commit
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -22,6 +22,7 @@ from tests.support import (
     day,
     frame,
     moment,
+    physical_plan,
     sales_of,
     values,
     write_table,
@@ -29,7 +30,7 @@ from tests.support import (
 
 
 def last_change_set(spark, store, table):
-    return spark.read.parquet(str(max(Path(store.root, table.name).glob("*-changed"))))
+    return spark.read.parquet(str(max(Path(store.root, table.name).glob("*-changed*"))))
 
 
 def test_a_second_load_leaves_the_same_three_tables(spark, store, odd_dir):
@@ -164,7 +165,53 @@ def test_a_refresh_rewrites_only_the_touched_days(spark, store):
     written = values(last_change_set(spark, store, schemas.DAILY_SALES), "product_id", "sale_date")
     assert sorted(written) == [("a", day(0)), ("a", day(1)), ("b", day(0))]
     again = refresh.refresh_daily_sales(store, items, headers, lines).rows
-    assert sorted(values(again.drop("previous_units"))) == [row[:4] for row in expected]
+    assert sorted(values(again)) == expected
+
+
+def test_a_line_that_moves_on_counts_once_wherever_the_refresh_stops(spark, store):
+    headers = frame(spark, schemas.ORDER_HEADERS, [("o", None, moment(0)), ("p", None, moment(40))])
+    items = frame(spark, schemas.ORDER_ITEMS, [("o", 1, "a", 4.0), ("p", 1, "z", 1.0)])
+    untouched = ("z", day(40), 1, 1.0, 1)
+
+    def refreshed(file_name: str, product: str, lines=items) -> list[tuple]:
+        drop = frame(spark, schemas.ORDER_FILE_LINES, [(file_name, 1, f"o,1,{product},4.0,")])
+        return sorted(values(refresh.refresh_daily_sales(store, lines, headers, drop).rows))
+
+    assert refreshed("drop1", "b") == [("b", day(0), 1, 4.0, None), untouched]
+    # Made-up damage to the lines of another month, which a refresh has no reason to open.
+    for path in Path(store.location(refresh.ORIGINAL_LINES.name), "month=202402").glob("*.parquet"):
+        path.write_text("unreadable")
+    for table in refresh.CORRECTION_LEDGER, refresh.UNITS_BEFORE, schemas.DAILY_SALES:
+        with stopped_after_commit(table.name), pytest.raises(PowerCut):
+            refreshed("drop2", "c")
+    assert refreshed("drop2", "c") == [("c", day(0), 1, 4.0, None), untouched]
+    assert refreshed("drop1", "b") == [("c", day(0), 1, 4.0, 1), untouched]
+    assert refreshed("drop1", "b", items.where("order_id = 'o'")) == [("c", day(0), 1, 4.0, 1)]
+
+
+def test_curves_and_features_of_different_retrainings_are_refused(spark, store, odd_dir):
+    tables = read_tables(spark, odd_dir, *CORE_TABLES)
+    pricing.retrain_demand_model(store, *tables)
+    with stopped_before_commit(schemas.LATEST_FEATURES.name), pytest.raises(PowerCut):
+        pricing.retrain_demand_model(store, *tables)
+    with pytest.raises(pricing.MixedRunError):
+        pricing.recommend_prices(store)
+    pricing.retrain_demand_model(store, *tables)
+    refresh.refresh_demand_curves(store, tables[0])
+    assert "csv" not in physical_plan(pricing.stored_price_book(store))
+    assert list(Path(store.location(schemas.PRICING_FEATURES.name)).glob("*.csv"))
+
+
+def test_curves_recover_the_elasticities_behind_stand_in_demand(spark, store, medium_dir):
+    inputs = read_tables(spark, medium_dir, *ORDER_TABLES, *schemas.CATALOG_TABLES)
+    outcome = chain.reprice_from_profiles(store, *inputs)
+    rows = outcome.rows.toPandas()
+    fitted, priced = rows[~rows.is_fallback], rows.dropna(subset="decision")
+    assert len(rows) == outcome.report["fit"]["products_fitted"] > 30
+    assert (fitted.b - fitted.assumed_elasticity).abs().median() <= 0.2 and fitted.r2.mean() >= 0.6
+    assert len(priced) == outcome.report["kpis"]["products"]
+    on_curve = 7 * priced.a * priced.current_price ** (1 + priced.b)
+    assert priced.old_revenue.tolist() == pytest.approx(on_curve.tolist())
 
 
 def test_inventory_updates_may_come_in_any_batches_and_twice(spark, store, odd_dir):
@@ -193,8 +240,9 @@ def test_a_curve_refresh_writes_only_the_products_with_new_sales(spark, store):
     store.replace(DEMAND_CURVES, fit_demand_curves(sales_of(spark, kept=points, grown=points[:2])))
     sales = sales_of(spark, kept=points, grown=points, new=points)
     arrived = sales.where("sale_id > 5")
-    with stopped_before_commit(DEMAND_CURVES.name), pytest.raises(PowerCut):
-        refresh.refresh_demand_curves(store, sales, arrived)
+    for stopped in stopped_before_commit, stopped_after_commit:
+        with stopped(DEMAND_CURVES.name), pytest.raises(PowerCut):
+            refresh.refresh_demand_curves(store, sales, arrived)
     refreshed = refresh.refresh_demand_curves(store, sales, arrived).rows
     states = dict(values(refreshed, "product_id", "refresh_state"))
     assert states == {"kept": "kept", "grown": "refitted", "new": "added"}

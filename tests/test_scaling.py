@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from pricewright.operators import orders, sales
+from pricewright.operators import orders, quality, sales
+from pricewright.plans.joins import BROADCAST_SETTING
 from pricewright.queries import curves, features, forecast, reports
-from pricewright.schemas import ORDER_TABLES, SALES_HISTORY
+from pricewright.schemas import ORDER_HEADERS, ORDER_TABLES, SALES_HISTORY
 from pricewright.sources.inputs import read_table, read_tables
+from pricewright.streaming.daily_sales import BY_ORDER, LIVE_HEADERS
 from tests.support import physical_plan, settings, values
 
 WITHOUT_BROADCASTS = {
@@ -67,3 +69,35 @@ def test_the_join_of_lines_and_headers_can_split_a_huge_order(spark, tmp_path):
         daily = orders.daily_sales(*read_tables(spark, str(tmp_path), *ORDER_TABLES))
         assert len(values(daily)) == 30_000
     assert "skew=true" in physical_plan(daily)
+
+
+def test_a_best_seller_is_spread_over_tasks_when_the_catalog_is_too_large_to_broadcast(spark):
+    rows = spark.range(0, 30_000, 1, 2).selectExpr(
+        "id AS intel_id",
+        "string(id) AS order_id",
+        "string(if(id % 3 = 0, 0, id)) AS product_id",
+        "1D AS competitor_price",
+        "TIMESTAMP_NTZ '2024-01-01 09:00:00' AS recorded_at",
+    )
+    products = spark.range(30_000).selectExpr("string(id) product_id", "'x' product_category_name")
+    names = spark.sql("SELECT 'x' product_category_name, 'y' product_category_name_english")
+    spread_out = {
+        BROADCAST_SETTING: "0",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, WITHOUT_BROADCASTS | spread_out):
+        for joined in (
+            orders.attach_category(rows, products, names),
+            quality.with_broken_rules("competitor_intelligence", rows, products),
+        ):
+            tasks = joined.selectExpr("*", "spark_partition_id() AS task").toPandas().task
+            assert len(tasks) == 30_000 and tasks.value_counts(normalize=True).max() < 0.06
+
+
+def test_a_batch_of_order_lines_scans_only_the_headers_near_its_own(spark, store, small_dir):
+    headers = read_table(spark, small_dir, ORDER_HEADERS)
+    wanted = headers.where(headers.order_id == headers.first().order_id)
+    near = BY_ORDER.near(store.replace(LIVE_HEADERS, BY_ORDER.place(headers)), wanted)
+    assert re.search(r"PartitionFilters: \[.*bucket.*PushedFilters: \[.*slot", physical_plan(near))
+    assert set(values(wanted)) <= set(values(near)) and near.count() < 5
