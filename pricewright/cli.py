@@ -5,13 +5,14 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright import schemas
-from pricewright.jobs import chain, forecast, ingest, load, pricing, refresh
+from pricewright.jobs import backfill, chain, forecast, ingest, load, pricing, refresh
 from pricewright.jobs.outcome import Outcome
 from pricewright.policy import STANDARD_POLICY
 from pricewright.queries import all_queries
@@ -19,14 +20,16 @@ from pricewright.queries.features import latest_snapshot
 from pricewright.queries.shared import forecast_features
 from pricewright.schemas import CATALOG_TABLES, CORE_TABLES, ORDER_TABLES
 from pricewright.session import build_session
-from pricewright.sources.inputs import read_table, stream_table
+from pricewright.sources.inputs import read_path, read_table, stream_table
 from pricewright.sources.store import Store
 from pricewright.streaming import aggregates, daily_sales, quotes, recommendations, undercuts
 
 # Each job with what it takes after the store: input tables, or queries on the input folder.
 JOBS = {
     load.load_market_tables: ORDER_TABLES,
+    load.choose_load_settings: ORDER_TABLES,
     load.load_hybrid_market_tables: (*ORDER_TABLES, *CATALOG_TABLES),
+    chain.reprice_from_profiles: (*ORDER_TABLES, *CATALOG_TABLES),
     ingest.ingest_order_files: (schemas.ORDER_FILE_LINES,),
     ingest.validate_quote_messages: (schemas.QUOTE_MESSAGES,),
     ingest.validate_core_tables: (*CORE_TABLES, schemas.PRODUCTS),
@@ -35,6 +38,8 @@ JOBS = {
     pricing.revenue_impact: (),
     pricing.recommendation_summary: (),
     pricing.impact_report: (),
+    pricing.price_feature_file: (),
+    backfill.backfill_pricing_runs: CORE_TABLES,
     pricing.quote_prices: (schemas.QUOTE_REQUESTS,),
     pricing.reprice_with_stored_curves: (latest_snapshot,),
     forecast.build_training_dataset: CORE_TABLES,
@@ -60,6 +65,16 @@ STREAMS = {
 }
 # The settings of the pricing policy that can be given as options, each a share such as 0.1.
 GUARDRAILS = ("min_margin", "max_discount", "max_increase")
+# A command has an option for each of these parameters that its function takes.
+SETTINGS = {
+    "min_days": {"type": int, "help": "fewest days of sales that a product needs"},
+    "top_products": {"type": int, "help": "keep only so many best sellers; 0 keeps all"},
+    "seed": {"type": int, "help": "seed of the stand-in data"},
+    "months": {"nargs": "+", "metavar": "YYYY-MM", "help": "replace only the runs of these months"},
+    "feature_file": {"required": True, "help": "headed CSV file, or a folder of them"},
+    "name": {"help": "the result is stored as NAME_recommendations"},
+}
+PRODUCT_IDS = schemas.Table("product_ids", schemas.columns(product_id=schemas.STRING))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -80,41 +95,50 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _open(spark: SparkSession, args: argparse.Namespace, inputs: Sequence) -> list[DataFrame]:
-    return [
-        source(spark, args.input) if callable(source) else read_table(spark, args.input, source)
-        for source in inputs
-    ]
+    read = partial(read_table, spark, args.input, multi_line=args.multi_line)
+    return [source(spark, args.input) if callable(source) else read(source) for source in inputs]
 
 
-def _policy(args: argparse.Namespace) -> dict:
-    """The ``policy`` argument, for the commands that take one."""
+def _settings(args: argparse.Namespace) -> dict:
+    """The keyword arguments of the command's function, with a ``policy`` if it takes one."""
+    given = {name: value for name, value in vars(args).items() if name in SETTINGS}
     limits = {name: value for name, value in vars(args).items() if name in GUARDRAILS}
-    return {"policy": replace(STANDARD_POLICY, **limits)} if limits else {}
+    return given | ({"policy": replace(STANDARD_POLICY, **limits)} if limits else {})
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    tables = _open(spark, args, JOBS[args.function])
-    return args.function(Store(spark, args.store), *tables, **_policy(args))
+    tables = _open(spark, args, JOBS[args.function]) if JOBS[args.function] else []
+    return args.function(Store(spark, args.store), *tables, **_settings(args))
 
 
 def _run_chain(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    return args.function(spark, args.input, args.store, **_policy(args))
+    return args.function(spark, args.input, args.store, **_settings(args))
+
+
+def _run_lookup(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    asked = args.product_ids or read_path(spark, args.ids_from, PRODUCT_IDS)
+    return args.function(Store(spark, args.store), asked)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     streamed, *static = STREAMS[args.function]
     rows = stream_table(spark, args.input, streamed, args.files_per_batch)
     store, tables = Store(spark, args.store), _open(spark, args, static)
-    return args.function(store, rows, *tables, interval=args.interval, **_policy(args))
+    return args.function(store, rows, *tables, interval=args.interval, **_settings(args))
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return Outcome(args.function(spark, args.input), {})
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _parser() -> argparse.ArgumentParser:
     options = {
         "--input": {"required": True, "help": "folder of input tables"},
+        "--multi-line": {"action": "store_true", "help": "CSV inputs hold quoted line breaks"},
         "--store": {"required": True, "help": "folder of stored outputs"},
         "--save": {"help": "new folder for the result as Parquet, instead of showing its start"},
         "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
@@ -127,25 +151,32 @@ def _parser() -> argparse.ArgumentParser:
     def kind(name: str, summary: str):
         return kinds.add_parser(name, help=summary).add_subparsers(required=True, metavar="NAME")
 
-    def offer(names, function: Callable, run: Callable, *flags: str) -> None:
-        text = getdoc(function)
+    def offer(names, function: Callable, run: Callable, *flags: str) -> argparse.ArgumentParser:
+        text, parameters = getdoc(function), signature(function).parameters
         summary = text.splitlines()[0].replace("%", "%%")
         command = names.add_parser(function.__name__, help=summary, description=text)
         command.set_defaults(function=function, run=run)
         for flag in flags:
             command.add_argument(flag, **options[flag])
-        if "policy" in signature(function).parameters:
-            for name in GUARDRAILS:
-                flag, default = f"--{name.replace('_', '-')}", getattr(STANDARD_POLICY, name)
-                command.add_argument(flag, type=float, default=default, help=f"default {default}")
-
+        for name in filter(parameters.__contains__, SETTINGS):
+            command.add_argument(_flag(name), default=parameters[name].default, **SETTINGS[name])
+        for name in GUARDRAILS if "policy" in parameters else ():
+            default = getattr(STANDARD_POLICY, name)
+            command.add_argument(_flag(name), type=float, default=default, help=f"default {default}")
+        return command
+
+    reading = ("--input", "--multi-line")
     jobs = kind("job", "run a batch job against a store")
     offer(jobs, chain.reprice_from_orders, _run_chain, "--input", "--store", "--save")
+    lookup = offer(jobs, pricing.lookup_stored_run, _run_lookup, "--store", "--save")
+    asked = lookup.add_mutually_exclusive_group(required=True)
+    asked.add_argument("--product-ids", nargs="+", metavar="ID", help="the products to look up")
+    asked.add_argument("--ids-from", help="a .parquet or .csv table with a product_id column")
     for job, tables in JOBS.items():
-        offer(jobs, job, _run_job, *(["--input"] if tables else []), "--store", "--save")
+        offer(jobs, job, _run_job, *(reading if tables else ()), "--store", "--save")
     streams = kind("stream", "keep a stored table current as files arrive")
     for stream in STREAMS:
-        offer(streams, stream, _run_stream, "--input", "--store", "--interval", "--files-per-batch")
+        offer(streams, stream, _run_stream, *reading, "--store", "--interval", "--files-per-batch")
     queries = kind("query", "answer a question straight from the input tables")
     for query in all_queries().values():
         offer(queries, query, _run_query, "--input", "--save")

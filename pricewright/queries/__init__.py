@@ -21,6 +21,7 @@ AREAS = (
     "pricing",
     "reports",
     "policy",
+    "hindsight",
     "forecast",
     "refresh",
     "streams",

@@ -3,6 +3,7 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -13,8 +14,9 @@ from tests.support import assert_matches_sql, physical_plan, settings
 
 QUERIES = all_queries()
 SQL = {
-    name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
+    name: find_spec(module) and getattr(import_module(module), name.upper(), None)
     for name, query in QUERIES.items()
+    for module in [f"{query.__module__}_sql"]
 }
 # Queries without SQL have tests of their own, and are only run on the empty shop here.
 CASES = [(shop, name) for shop in ("given", "odd") for name in QUERIES if SQL[name]]
@@ -33,6 +35,8 @@ def check(spark, name: str, folder: str) -> None:
         assert_matches_sql(rows, folder, SQL[name])
     elif name == "approx_feature_quantiles":
         assert [(row.row_count, row.estimate) for row in rows.collect()] == [(0, None)] * 30
+    elif name == "choose_load_settings":
+        assert [row[2:7] for row in rows.collect()] == [(0, 0, 0, 0, None)] * 9
     else:
         assert rows.collect() == []
 
