@@ -7,14 +7,16 @@ that meet in a bucket are verified with a banded bit-parallel edit distance.
 
 Equal lines collapse to their first occurrence beforehand, and only hashes are shuffled until a line
 is known to share a bucket. No pairs are formed: a line is settled by the first earlier one it
-matches. A crowded bucket is dealt into blocks, so no task holds more than two blocks of it.
+matches. A crowded bucket is dealt into blocks, which settles a large group of near copies. What is
+left, such as lines that share a template, is indexed anew under the rarest short segments of each
+line. Blocks meet blocks only within those finer buckets, and no task holds more than two at a time.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.corpus import WORD, flat_map, spare_name, texts
@@ -28,6 +30,7 @@ BLOCK_LINES = 2048
 # Segment sizes go in steps, so that lines of about the same length share an index.
 _SEGMENT_STEP = 4
 _SHORTEST_SEGMENT = 8
+_FINE_SEGMENT = 4
 _CHARACTER_CLASSES = 64
 _PLACE = ["doc_id", "line_no"]
 
@@ -152,9 +155,7 @@ def _near_copies(members: DataFrame, max_edits: int, block_lines: int, stage: St
         return stage(_verify(cells, max_edits))
 
     def without(lines: DataFrame, settled: DataFrame) -> DataFrame:
-        rest = lines.drop("blocks").join(settled, _PLACE, "left_anti")
-        sizes = rest.groupBy("key").agg(_blocks(block_lines))
-        return stage(lookup(rest, sizes, "key", spread_by="doc_id"))
+        return _in_blocks(lines.join(settled, _PLACE, "left_anti"), block_lines, stage)
 
     found = within_blocks(members)
     crowded = members.where("blocks > 1")
@@ -166,7 +167,43 @@ def _near_copies(members: DataFrame, max_edits: int, block_lines: int, stage: St
     while 0 < (left := pending.count()) <= before // 2:
         found = found.union(within_blocks(pending))
         pending, before = without(pending, found), left
-    return found.union(_verify(_across_blocks(pending, crowded.where("indexed")), max_edits))
+    sides = _by_rarest_segments(pending, crowded.where("indexed"), max_edits, stage)
+    cells = _across_blocks(*(_in_blocks(side, block_lines, stage) for side in sides))
+    return found.union(_verify(cells, max_edits))
+
+
+def _in_blocks(lines: DataFrame, block_lines: int, stage: Stage) -> DataFrame:
+    lines = stage(lines.drop("blocks"))
+    return lookup(lines, lines.groupBy("key").agg(_blocks(block_lines)), "key", spread_by="doc_id")
+
+
+def _by_rarest_segments(
+    probes: DataFrame, index: DataFrame, max_edits: int, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides under finer keys. Any ``max_edits + 1`` disjoint segments leave one intact."""
+
+    def segments(lines: DataFrame, reach: int) -> DataFrame:
+        # With four bytes to every code point, a segment is cut without scanning the line.
+        segment = f"substring(wide, 4 * (n * {_FINE_SEGMENT} + shift) + 1, {4 * _FINE_SEGMENT})"
+        last = f"int((length(line) + {reach}) div {_FINE_SEGMENT}) - 1"
+        shifted = f"transform(sequence({-reach}, {reach}), shift -> xxhash64(key, n, {segment}))"
+        keys = f"flatten(transform(sequence(0, {last}), n -> {shifted}))"
+        widened = lines.withColumn("wide", F.encode("line", "UTF-32"))
+        return widened.selectExpr("key", *_PLACE, f"explode(array_distinct({keys})) AS fine")
+
+    def rekeyed(lines: DataFrame, keys: DataFrame) -> DataFrame:
+        return lines.join(keys, ["key", *_PLACE]).drop("key").withColumnRenamed("fine", "key")
+
+    held = segments(index, reach=0)
+    rarest_first = Window.partitionBy("key", *_PLACE).orderBy("count", "fine")
+    chosen = stage(
+        lookup(held, stage(held.groupBy("fine").count()), "fine", spread_by="doc_id")
+        .withColumn("rarity", F.row_number().over(rarest_first))
+        .where(f"rarity <= {max_edits + 1}")
+        .select(*held.columns)
+    )
+    hits = lookup(segments(probes, max_edits), chosen.select("fine").distinct(), "fine", "doc_id")
+    return rekeyed(probes, hits), rekeyed(index, chosen)
 
 
 def _across_blocks(probes: DataFrame, index: DataFrame) -> DataFrame:

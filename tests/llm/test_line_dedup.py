@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from pricewright.llm import queries
+from pricewright.llm import line_dedup, queries
 from pricewright.llm.edit_distance import within_edits
 from pricewright.llm.line_dedup import remove_repeated_lines
 from pricewright.plans.joins import BROADCAST_SETTING
@@ -80,6 +80,22 @@ def test_a_large_group_of_near_copies_leaves_one_line(spark):
     assert values(result.where("text != ''"), "doc_id") == [0]
 
 
+def test_lines_that_share_a_template_are_told_apart_by_their_rare_parts(spark, monkeypatch):
+    draw = random.Random(3)
+    texts = [f"This made-up page was last edited by {prose(draw, 9)[:16]}" for _ in range(6000)]
+    texts += [edited(draw, text, 2) for text in texts[:50]]
+    verify, compared = line_dedup._verify, []
+
+    def count_and_verify(cells, max_edits):
+        compared.append(cells.count())
+        return verify(cells, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_verify", count_and_verify)
+    result = remove_repeated_lines(corpus(spark, texts), block_lines=32)
+    assert sorted(values(result.where("text = ''"), "doc_id")) == list(range(6000, 6050))
+    assert sum(compared) < 25 * len(texts)
+
+
 def test_no_line_of_the_given_corpus_is_left_twice(spark, medium_dir):
     rows = queries.repeated_lines(spark, medium_dir).collect()
     left = [line for row in rows for line in row.text.split("\n") if line.strip()]
