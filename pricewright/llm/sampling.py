@@ -19,7 +19,13 @@ def known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def first_drawn(rows: DataFrame, limit: int, seed: int) -> DataFrame:
-    return rows.orderBy(draw(seed), "doc_id").limit(limit)
+    """The ``limit`` documents with the lowest draws.
+
+    A filter that passes about twice as many comes first, so the final sort stays that small too.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    likely = rows.where(draw(seed) / 2.0**64 + 0.5 <= share)
+    return likely.orderBy(draw(seed), "doc_id").limit(limit)
 
 
 def with_texts(sample: DataFrame, docs: DataFrame, stage: Stage) -> DataFrame:
