@@ -64,6 +64,12 @@ def mean_of_sums(
     return f"(try_divide({cents}, 100D * {price_rows}) + try_divide({remainder}, {price_rows}))"
 
 
+def merged_mean(name: str) -> dict[str, str]:
+    """Aggregates that add up rows of ``money_sums`` and give the mean of them all as ``name``."""
+    sums = {column: f"sum({column})" for column in money_sums(name)}
+    return sums | {name: mean_of_sums(**sums)}
+
+
 def money_mean(amount: str) -> str:
     """Aggregate: the mean amount, unaffected by the order in which Spark adds the rows.
 

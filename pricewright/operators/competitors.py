@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.expressions import derive, double, named
-from pricewright.functions.numeric import money_mean, round_scaled
+from pricewright.functions.numeric import money_mean, money_sums, round_scaled
 from pricewright.operators.sales import SALE_KEY, dated_sales, sales_series
 from pricewright.plans.joins import lookup
 from pricewright.plans.slices import Slices
@@ -44,7 +44,7 @@ def competitor_bands(competitors: DataFrame, accuracy: int = 400) -> DataFrame:
 
 
 def competitor_weekly(competitors: DataFrame) -> DataFrame:
-    """Observed prices per product and week, from Monday. ``competitors`` may be a stream."""
+    """Observed prices per product and week, from Monday, with the ``money_sums`` of the mean."""
     day = "date(recorded_at)"
     observed = competitors.where(f"{_IS_PRICED} AND recorded_at IS NOT NULL")
     return (
@@ -56,6 +56,7 @@ def competitor_weekly(competitors: DataFrame) -> DataFrame:
                 mean_price=money_mean("competitor_price"),
                 min_price="min(competitor_price)",
                 max_price="max(competitor_price)",
+                **money_sums("competitor_price"),
             )
         )
     )

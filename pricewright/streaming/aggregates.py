@@ -1,13 +1,16 @@
-"""Batch aggregations run as streams. Spark keeps the running state and emits the changed groups."""
+"""Running figures per product, kept current from streams of observations and of sales."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pricewright.functions.numeric import merged_mean
 from pricewright.operators.competitors import competitor_weekly
 from pricewright.operators.sales import latest_sales
 from pricewright.schemas import DATE, DOUBLE, LONG, STRING, Table, columns
 from pricewright.sources.store import Store
-from pricewright.streaming.runner import start
+from pricewright.streaming.runner import add_to_stored, start
 
 COMPETITOR_WEEKS = Table(
     "competitor_weeks",
@@ -21,6 +24,11 @@ COMPETITOR_WEEKS = Table(
     ),
     key=("product_id", "week_start"),
 )
+# The same table with the sums that let later observations be added to a week's mean.
+_SUMMED_WEEKS = replace(
+    COMPETITOR_WEEKS,
+    schema=columns(*COMPETITOR_WEEKS.schema, cents=DOUBLE, remainder=DOUBLE, price_rows=LONG),
+)
 LATEST_SALES = Table(
     "latest_sales",
     columns(
@@ -40,21 +48,31 @@ LATEST_SALES = Table(
 def maintain_competitor_weeks(
     store: Store, observations: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each product's weekly competitor prices current from a stream of observations."""
-    return _maintain(competitor_weekly(observations), store, COMPETITOR_WEEKS, interval)
+    """Keep each product's weekly competitor prices current from a stream of observations.
+
+    Each batch is added to the stored weeks that it touches, so no state grows with the calendar.
+    """
+    merged = merged_mean("mean_price") | {
+        "observations": "sum(observations)",
+        "min_price": "min(min_price)",
+        "max_price": "max(max_price)",
+    }
+
+    def take_batch(batch: DataFrame, tag: str) -> None:
+        add_to_stored(store, _SUMMED_WEEKS, competitor_weekly(batch), "week_start", tag, **merged)
+
+    return start(observations, store, COMPETITOR_WEEKS, take_batch, interval)
 
 
 def maintain_latest_sales(
     store: Store, sales: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each product's last known values and running means current from a stream of sales."""
-    return _maintain(latest_sales(sales), store, LATEST_SALES, interval)
+    """Keep each product's last known values and running means current from a stream of sales.
 
+    Spark holds one row of state per product and emits the totals of those that changed.
+    """
 
-def _maintain(
-    groups: DataFrame, store: Store, table: Table, interval: str | None
-) -> StreamingQuery:
-    """A batch holds totals rather than increments, so a replayed one upserts the same rows."""
-    return start(
-        groups, store, table, lambda rows, tag: store.upsert(table, rows, tag=tag), interval
-    )
+    def take_batch(totals: DataFrame, tag: str) -> None:
+        store.upsert(LATEST_SALES, totals, tag=tag)
+
+    return start(latest_sales(sales), store, LATEST_SALES, take_batch, interval)

@@ -5,13 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewright.functions.expressions import derive, named
-from pricewright.functions.numeric import mean_of_sums, money_sums
+from pricewright.functions.numeric import merged_mean, money_sums
 from pricewright.operators.orders import daily_sales
 from pricewright.schemas import DAILY_SALES, DOUBLE, LONG, ORDER_HEADERS, Table, columns
 from pricewright.sources.layouts import by_hash
 from pricewright.sources.store import Store
-from pricewright.streaming.runner import cached, start, stored_matches
+from pricewright.streaming.runner import add_to_stored, start
 
 # The daily sales, with the sums that let later lines be added to a day's mean price.
 LIVE_DAILY_SALES = Table(
@@ -33,17 +32,10 @@ def maintain_daily_sales(
     The headers are stored by order id at the start, so that a batch reads only those near its own.
     """
     headers = store.replace(LIVE_HEADERS, BY_ORDER.place(headers.drop("order_status")))
-    sums = money_sums("price")
-    totals = {name: f"sum({name})" for name in ("units_sold", *sums)}
+    merged = merged_mean("price") | {"units_sold": "sum(units_sold)"}
 
     def take_batch(batch: DataFrame, tag: str) -> None:
-        arrived = daily_sales(batch, BY_ORDER.near(headers, batch), **sums)
-        if not store.has(LIVE_DAILY_SALES.name):
-            store.replace(LIVE_DAILY_SALES, arrived, tag)
-            return
-        with cached(arrived):
-            stored = stored_matches(store, LIVE_DAILY_SALES, arrived, "sale_date")
-            days = stored.unionByName(arrived).groupBy(*DAILY_SALES.key).agg(*named(**totals))
-            store.upsert(LIVE_DAILY_SALES, derive(days, price=mean_of_sums()), tag=tag)
+        arrived = daily_sales(batch, BY_ORDER.near(headers, batch), **money_sums("price"))
+        add_to_stored(store, LIVE_DAILY_SALES, arrived, "sale_date", tag, **merged)
 
     return start(items, store, LIVE_DAILY_SALES, take_batch, interval)

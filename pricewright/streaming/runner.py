@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricewright.functions.expressions import named
 from pricewright.schemas import Table
 from pricewright.sources.store import Store
 
@@ -54,6 +55,18 @@ def stored_matches(store: Store, table: Table, rows: DataFrame, rising: str) ->
     return in_range.join(rows, list(table.key), "left_semi")
 
 
+def add_to_stored(
+    store: Store, table: Table, arrived: DataFrame, rising: str, tag: str, **merged: str
+) -> None:
+    """Upsert a batch's groups, combined with their stored rows by the ``merged`` aggregates."""
+    if not store.has(table.name):
+        store.replace(table, arrived, tag)
+        return
+    with cached(arrived):
+        both = stored_matches(store, table, arrived, rising).unionByName(arrived)
+        store.upsert(table, both.groupBy(*table.key).agg(*named(**merged)), tag=tag)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows that one batch reads several times, and let them go when the batch is done.
