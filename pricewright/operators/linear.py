@@ -42,10 +42,12 @@ class Moments:
     @classmethod
     def by_group(cls, rows: DataFrame, names: Sequence[str], *keys: str) -> dict[tuple, "Moments"]:
         """The moments of each group, of which there must be few; none for an empty table."""
-        origin = list(rows.selectExpr(*(f"avg({name})" for name in names)).collect()[0])
-        if None in origin:
+        # Any typical point keeps the sums from cancelling, so it is not worth a pass of its own.
+        glance = rows.select(*names).take(101)
+        if not glance:
             return {}
-        shifted = {name: f"{name} - ({double(mean)})" for name, mean in zip(names, origin)}
+        origin = np.median(glance, axis=0)
+        shifted = {name: f"{name} - ({double(centre)})" for name, centre in zip(names, origin)}
 
         def each(function: str, terms: Iterable[str] = names) -> str:
             return f"array({', '.join(f'{function}({term})' for term in terms)})"
@@ -56,7 +58,7 @@ class Moments:
         )
         groups = derive(rows, **shifted).groupBy(*keys).agg(*named(n="count(*)"), *totals)
         return {
-            row[: len(keys)]: cls(np.array(origin), row.n, *map(np.array, row[-len(totals) :]))
+            row[: len(keys)]: cls(origin, row.n, *map(np.array, row[-len(totals) :]))
             for row in groups.collect()
         }
 
