@@ -19,7 +19,7 @@ class Calibration:
 
     @classmethod
     def fit(cls, scores: np.ndarray, labels: np.ndarray) -> "Calibration":
-        """Fit on rows that the scorer has not learnt from. Without any, all scores give one half."""
+        """Fit on rows that the scorer has not learnt from. Without any, all scores give 0.5."""
         if not len(scores):
             return cls(0.0, 0.0)
         # Targets short of 0 and 1 keep the slope finite when the scores separate the classes.

@@ -94,13 +94,14 @@ STANDARD_LAYOUTS = (
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOUTS) -> DataFrame:
     """A ``role`` and ``text`` for each turn in the JSON ``record`` of each row.
 
-    A record holds a whole conversation or some of it; ``conv_id`` says which, and ``sequence`` where
-    in it. Both are passed on, null or not, with the turn's ``position`` in its record, the name of
-    the first ``layout`` that fits, and the ``schema_fingerprint``. Other columns are ignored.
-
-    A null or missing text or role is empty, and a repeated record repeats its turns. A record that is
-    null, is not JSON or fits no layout gives one row with a null ``layout``, so that unknown schemas
-    can be counted by their fingerprints.
+    A record holds a whole conversation or some of it; ``conv_id`` says which, and ``sequence``
+    where in it. Both are passed on, null or not, with the turn's ``position`` in its record, the
+    name of the first ``layout`` that fits, and the ``schema_fingerprint``. Other columns are
+    ignored.
+
+    A null or missing text or role is empty, and a repeated record repeats its turns. A record that
+    is null, is not JSON or fits no layout gives one row with a null ``layout``, so that unknown
+    schemas can be counted by their fingerprints.
     """
     chosen: dict[str, Layout | None] = {}
 

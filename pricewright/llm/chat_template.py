@@ -58,10 +58,11 @@ def format_conversations(
 ) -> DataFrame:
     """The ``text`` of each conversation of ``canonical_turns``, and the ``loss_spans`` to train on.
 
-    A span has a ``start`` and an exclusive ``end`` in code points from 0, and covers the escaped text
-    of one turn of a trained role. A conversation is one row unless it is very long: it is cut into
-    a ``section`` per ``part_turns`` sequence numbers, which go to different tasks, and a section
-    into a ``piece`` per ``part_turns`` turns. In that order, the parts add up to the whole text.
+    A span has a ``start`` and an exclusive ``end`` in code points from 0, and covers the escaped
+    text of one turn of a trained role. A conversation is one row unless it is very long: it is cut
+    into a ``section`` per ``part_turns`` sequence numbers, which go to different tasks, and a
+    section into a ``piece`` per ``part_turns`` turns. In that order, the parts add up to the whole
+    text.
 
     Turns go by sequence, null last, then by position, role and text; repeated turns all stay. Null
     roles and texts are empty, a null ``conv_id`` is one conversation, and the rows of unreadable
@@ -77,7 +78,8 @@ def format_conversations(
         F.concat(start, template.escape("role"), middle).alias("head"),
         template.escape("text").alias("body"),
     )
-    in_section = Window.partitionBy("conv_id", "section").orderBy("sequence", "position", "role", "body")
+    order = "sequence", "position", "role", "body"
+    in_section = Window.partitionBy("conv_id", "section").orderBy(*order)
     so_far = Window.partitionBy(*PART).orderBy("number")
     body_end = F.sum(F.length("turn")).over(so_far) - len(template.turn_end)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")

@@ -1,10 +1,11 @@
 """Fingerprints from which the paragraphs that differ between two versions can be read back.
 
-A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011) of the digests of
-a text's distinct paragraphs, its non-blank lines. Each digest is entered in one cell of each of three
-tables, and a cell keeps the count, and the XOR of the digests and of their checksums. Subtracting one
-fingerprint from another cancels all they share. A cell left with one digest gives it away; taking
-that digest out of its other cells frees more of them, until none is left or the peeling is stuck.
+A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011) of the digests
+of a text's distinct paragraphs, its non-blank lines. Each digest is entered in one cell of each of
+three tables, and a cell keeps the count, and the XOR of the digests and of their checksums.
+Subtracting one fingerprint from another cancels all they share. A cell left with one digest gives
+it away; taking that digest out of its other cells frees more of them, until none is left or the
+peeling is stuck.
 
 So the size of a fingerprint limits the difference that it can tell, not the length of the text.
 Everything here is an array expression within one row: there is no shuffle and no Python.
@@ -84,7 +85,8 @@ def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH) -
         f" (tried, attempt) -> IF(size(tried.cells) = 0, tried, {retry}))"
     )
     rows = derive(rows, difference=retried)
-    return derive(rows, difference=_report("difference", f"size({digests}.old)")).drop(digests, cells)
+    report = _report("difference", f"size({digests}.old)")
+    return derive(rows, difference=report).drop(digests, cells)
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -107,7 +109,7 @@ def _entries(digest: str, count: str, width: str) -> str:
 
 
 def _combine(entries: str) -> str:
-    """Add up entries by place, in one sort and one pass, and drop the cells that come to nothing."""
+    """Add up entries by place, in one sort and one pass, and drop the cells that cancel out."""
     is_last = "NOT entry.place <=> get(sorted, n + 1).place"
     ends = f"array_compact(transform(sorted, (entry, n) -> IF({is_last}, n, NULL)))"
     added = _cell(
@@ -128,12 +130,13 @@ def _sketch(digests: str, width: str) -> str:
 
 
 def _reconcile(old_cells: str, new_cells: str, width: str) -> str:
-    """Subtract and peel. Gives the ``width``, the ``cells`` left over and the digests ``peeled``."""
+    """Subtract and peel. Gives the ``width``, the ``cells`` left and the digests ``peeled``."""
     negated = _cell("cell.place", "-cell.count", "cell.digest", "cell.checksum")
     cells = _combine(f"concat({old_cells}, transform({new_cells}, cell -> {negated}))")
     lone = "filter(state.cells, cell -> abs(cell.count) = 1 AND cell.checksum = hash(cell.digest))"
     pure = _distinct_digests(lone)
-    taken_out = f"flatten(transform(pure, one -> {_entries('one.digest', '-one.count', 'state.width')}))"
+    undone = _entries("one.digest", "-one.count", "state.width")
+    taken_out = f"flatten(transform(pure, one -> {undone}))"
 
     def state(size: str, left: str, peeled: str, stuck: str) -> str:
         return f"struct({size} AS width, {left} AS cells, {peeled} AS peeled, {stuck} AS stuck)"
@@ -150,7 +153,8 @@ def _reconcile(old_cells: str, new_cells: str, width: str) -> str:
 def _distinct_digests(cells: str) -> str:
     """Each digest once with its count, as a digest may be alone in several of its cells."""
     listed = f"sort_array(transform({cells}, cell -> struct(cell.digest, cell.count)))"
-    return _let("listed", listed, "filter(listed, (one, n) -> NOT one.digest <=> get(listed, n - 1).digest)")
+    is_new = "NOT one.digest <=> get(listed, n - 1).digest"
+    return _let("listed", listed, f"filter(listed, (one, n) -> {is_new})")
 
 
 def _report(result: str, old_size: str) -> str:

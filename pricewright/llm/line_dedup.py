@@ -56,7 +56,7 @@ def remove_repeated_lines(
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Like ``remove_repeated_lines``, but add no column and drop the rows that lose all they said."""
+    """Like ``remove_repeated_lines``, but add no column and drop rows that lose all they said."""
     kept, count, removed = (spare_name(docs, name) for name in ("kept", "count", "removed"))
     marked = _with_kept_lines(docs, kept, max_edits, BLOCK_LINES)
     left = marked.where(f"{kept} IS NOT NULL OR coalesce(text, '') NOT RLIKE r'{WORD}'")
@@ -64,7 +64,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFram
 
 
 def _with_kept_lines(docs: DataFrame, kept: str, max_edits: int, block_lines: int) -> DataFrame:
-    """Add the numbers of the non-blank lines that stay, or null if none does, as column ``kept``."""
+    """Add the numbers of the non-blank lines that stay, or null if none does, as ``kept``."""
     if max_edits < 0 or block_lines < 1:
         raise ValueError("max_edits must not be negative, and a block holds at least one line")
     corpus = texts(docs)
@@ -115,7 +115,8 @@ def _keys(max_edits: int) -> str:
 
     def keys(size: str, wanted: str) -> str:
         listed = ", ".join(key(size, *probe) for probe in probes)
-        return f"IF(least({own}, {size}) >= {_SHORTEST_SEGMENT} AND {wanted}, array({listed}), array())"
+        is_long = f"least({own}, {size}) >= {_SHORTEST_SEGMENT}"
+        return f"IF({is_long} AND {wanted}, array({listed}), array())"
 
     own = size_at(0)
     nearby = [keys(size, f"{size} != {own}") for size in map(size_at, (-max_edits, max_edits))]

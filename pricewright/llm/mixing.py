@@ -135,7 +135,8 @@ def _routes(sizes: Mapping[Pattern, int], mixture: Mixture) -> list[tuple]:
         end = 0
         for source in pattern:
             begin, end = end, end + flow[source][pattern]
-            routes.append((pattern, source, source_sizes[source], targets[source], size, begin, end))
+            figures = source_sizes[source], targets[source]
+            routes.append((pattern, source, *figures, size, begin, end))
     return routes
 
 

@@ -27,13 +27,13 @@ def terms(text: Column | str) -> Column:
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """``term``, ``doc_id`` and ``position``, from 0, of every word. Store it before searching it."""
+    """``term``, ``doc_id`` and ``position``, from 0, of every word. Store it before a search."""
     listed = texts(docs).select("doc_id", F.posexplode(terms("text")).alias("position", "term"))
     return listed.select("term", "doc_id", "position")
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Where the ``terms`` of each ``phrase_id`` occur in order, with at most ``slop`` words between.
+    """Where the ``terms`` of each ``phrase_id`` occur in order, among at most ``slop`` others.
 
     Returns ``phrase_id``, ``doc_id``, the ``start`` and exclusive ``end`` of the shortest match at
     each start, and its number of ``gaps``, which is 0 for the exact phrase. ``phrases`` has one row
@@ -65,7 +65,7 @@ def _by_rarity(index: DataFrame, phrases: DataFrame, stage: Stage) -> DataFrame:
 
 
 def _intersect(index: DataFrame, candidates: DataFrame, wanted: DataFrame, slop: int) -> DataFrame:
-    """The postings of the ``wanted`` terms, each ``shift`` words from where a candidate needs it."""
+    """The postings of the ``wanted`` terms, ``shift`` words from where a candidate needs them."""
     needed = (
         lookup(candidates, wanted, "phrase_id", spread_by="doc_id")
         .selectExpr("*", f"explode(sequence({-slop}, {slop})) AS shift")

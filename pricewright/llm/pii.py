@@ -122,7 +122,8 @@ def redact(found: DataFrame) -> DataFrame:
         return f"decode({_BYTE_ORDER_MARK} || {cut}, 'UTF-32')"
 
     tagged = f"{piece(f'{work}.ends[n]', 'span.start')} || '<' || upper(span.kind) || '>'"
-    pieces = f"transform({work}.starts, (span, n) -> IF({work}.ends[n] <= span.start, {tagged}, ''))"
+    follows_gap = f"{work}.ends[n] <= span.start"
+    pieces = f"transform({work}.starts, (span, n) -> IF({follows_gap}, {tagged}, ''))"
     rest = piece(f"array_max({work}.ends)", "length(text)")
     rows = derive(found, **{work: f"IF(size(spans) > 0, {prepared}, NULL)"})
     return derive(rows, text=f"coalesce(array_join({pieces}, '') || {rest}, text)").drop(work)

@@ -65,7 +65,8 @@ GENERATORS = (
         "disguised_email",
         "email",
         r"@|[\[({](?i:at)",
-        rf"(?i)(?<!{_ANY_MAILBOX}){_ANY_MAILBOX}++{_ANY_AT}{_ANY_LABEL}(?:{_ANY_DOT}{_ANY_LABEL})++",
+        rf"(?i)(?<!{_ANY_MAILBOX}){_ANY_MAILBOX}++{_ANY_AT}"
+        rf"{_ANY_LABEL}(?:{_ANY_DOT}{_ANY_LABEL})++",
     ),
     Generator(
         "ipv6",
@@ -77,7 +78,8 @@ GENERATORS = (
         "card_groups",
         "card",
         _DIGITS,
-        r"(?<![0-9])[0-9]{4}(?:(?:[ .-][0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{5}|[0-9]{9,15})(?![0-9])",
+        r"(?<![0-9])[0-9]{4}"
+        r"(?:(?:[ .-][0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{5}|[0-9]{9,15})(?![0-9])",
     ),
     Generator(
         "dialled_at_home",
@@ -164,7 +166,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def candidates(docs: DataFrame) -> DataFrame:
     """Each proposed ``kind``, ``start`` and ``end``, whether it is ``certain``, and its features.
 
-    Offsets count code points from 0, and the end is exclusive. Those of different generators overlap.
+    Offsets count code points from 0, and the end is exclusive. Those of different generators
+    overlap.
     """
     needs = {pattern: f"has_{n}" for n, pattern in enumerate(sorted({g.needs for g in GENERATORS}))}
     checked = derive(
@@ -190,7 +193,7 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def _matches(number: int, generator: Generator) -> str:
-    """SQL for the matches in ``text``; the gaps between them give their places and their context."""
+    """SQL for the matches in ``text``; the gaps between them give their places and context."""
     pattern = string(generator.pattern)
     match = f"""named_struct(
         'generator', {number}, 'kind', '{generator.kind}', 'number', n, 'value', value,

@@ -49,7 +49,7 @@ _NEVER = (
     "20##-0#-1#", "20##0#1#", "19##-20##", "1#:!#:0#", "1#########", "1############",
     "#.###.###.###.###", "!## ### ### EUR", "$!##.###.###", "1 ### ### ###", "9##.##.#.###",
     "978-#-###-#####-#", "978##########", "4##############&", "5### #### #### ###&",
-    "37############&", "4###-####-####-###&", "########################", "0000 0000 0000 0000 0000",
+    "37############&", "4###-####-####-###&", "######################", "0000 0000 0000 0000 0000",
     "^^a##########f^^^^^^^^^^^^^^b#########c^", "^^^^^^^^-^^^^-####-####-############",
     "~~~-###-###-####", "~~~/##########/~~", "###-###-####-##", "AB00 #### #### #### ##",
     "XY00##############", "~~~~ @ ##.##", "~~~ (at) #.#", "^^:^^:^^", "+# ###", "#.##########",
@@ -62,7 +62,7 @@ _ENDINGS = ("", ".", " ~~~~ ~~~", ", ~~ ~~~~", ") ~~~", "\n~~~~", ". ~~~", " ##
 
 
 def made_up_examples(spark: SparkSession, count: int = 8000, seed: int = 42) -> DataFrame:
-    """``doc_id``, ``text`` and the ``spans`` of personal data in it: one, or none for a look-alike."""
+    """``doc_id``, ``text`` and the ``spans`` in it: one, or none for a look-alike."""
 
     def pick(choices: str, purpose: str) -> str:
         return f"{choices}[int(pmod(xxhash64({seed}, doc_id, {purpose}), size({choices})))]"
@@ -108,7 +108,11 @@ def _strings(values: Iterable[str]) -> str:
 
 def _formats() -> list[str]:
     """Each format with its kind, and the stances of the words before it that make it personal."""
-    groups = (_ALWAYS, ("cue", "none", "counter")), (_USUALLY, ("cue", "none")), (_IF_CUED, ("cue",))
+    groups = (
+        (_ALWAYS, ("cue", "none", "counter")),
+        (_USUALLY, ("cue", "none")),
+        (_IF_CUED, ("cue",)),
+    )
     listed = [
         (string(kind), shape, stances)
         for formats, stances in groups

@@ -70,7 +70,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def listed(spans: str) -> Column:
-        return F.expr(f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))")
+        return F.expr(f"transform({spans}, one -> concat_ws(':', one.kind, one.start, one.end))")
 
     return found.select(
         "doc_id",

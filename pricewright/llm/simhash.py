@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from pricewright.functions.expressions import derive
 from pricewright.llm.components import connected_components
 from pricewright.llm.corpus import flat_map, one_row_per_document, texts
 from pricewright.plans.joins import salted_join
@@ -99,10 +100,8 @@ def close_pairs(
     embedded = fan_out(points.selectExpr("node", "fingerprint", f"{home} AS home"), "node")
     left = _cells_within(embedded, (max_distance + 1) // 2, segment_bits).alias("a")
     right = _cells_within(embedded, max_distance // 2, segment_bits).alias("b")
-    manhattan = " + ".join(
-        f"abs({_segment('a.home', shift, segment_bits)} - {_segment('b.home', shift, segment_bits)})"
-        for shift in shifts
-    )
+    counts = ([_segment(f"{side}.home", shift, segment_bits) for side in "ab"] for shift in shifts)
+    manhattan = " + ".join(f"abs({a} - {b})" for a, b in counts)
     # Of all the cells that two points share, only those midway on a shortest path count.
     midway = f"a.steps - b.steps IN (0, 1) AND {manhattan} = a.steps + b.steps"
     verified = f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}"
@@ -123,7 +122,7 @@ def _cells_within(points: DataFrame, radius: int, segment_bits: int) -> DataFram
     moves = [(shift, step) for shift in range(0, _BITS, segment_bits) for step in (-1, 1)]
     listed = ", ".join(f"({shift}, {step})" for shift, step in [*moves, (_BITS, 0)])
     count = _segment("cell", "shift", segment_bits)
-    cells = points.selectExpr("*", "home AS cell", "0 AS steps", "-1 AS last_shift", "0 AS last_step")
+    cells = derive(points, cell="home", steps="0", last_shift="-1", last_step="0")
     for _ in range(radius):
         cells = (
             cells.selectExpr("*", f"inline(array({listed})) AS (shift, step)")

@@ -1,9 +1,9 @@
 """Score texts for toxicity, learning from confirmed toxic documents and unlabelled ones.
 
-Spark counts the cues, which are words and word beginnings, in a sample of each kind, and keeps those
-that stand out in the toxic sample. A linear model over them is fitted by non-negative
-positive-unlabelled learning. A cue can only add to a score, and counts by its presence as well as by
-its density, so burying an insult in harmless text does not hide it.
+Spark counts the cues, which are words and word beginnings, in a sample of each kind, and keeps
+those that stand out in the toxic sample. A linear model over them is fitted by non-negative
+positive-unlabelled learning. A cue can only add to a score, and counts by its presence as well as
+by its density, so burying an insult in harmless text does not hide it.
 """
 
 import re
@@ -26,7 +26,7 @@ REJECT_AT = 0.7
 
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (4, 5, 6, 7)
-# A cue needs this log-likelihood ratio, and this estimated share of toxic texts among those it is in.
+# A cue needs this log-likelihood ratio, and this estimated toxic share among the texts it is in.
 _MIN_EVIDENCE = 6.0
 _MIN_TOXIC_SHARE = 0.3
 # The density feature of a cue rises with the share of distinct words that hold it, up to 2%.
@@ -91,9 +91,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose ``label`` is 1, against all of ``docs`` taken as unlabelled.
 
-    A label of 0 serves only to estimate the prior, which must be given if there is none. Null labels
-    and ids, and ids that ``docs`` lacks, are ignored; a repeated row counts once. Without a toxic
-    example, all texts get one score near the prior, which is then 0.5 at most.
+    A label of 0 serves only to estimate the prior, which must be given if there is none. Null
+    labels and ids, and ids that ``docs`` lacks, are ignored; a repeated row counts once. Without a
+    toxic example, all texts get one score near the prior, which is then 0.5 at most.
     """
     with staging_area(docs.sparkSession) as stage:
         known = stage(known_labels(docs, labels))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.plans.staging import local_table
+from tests.support import values
 
 # Names that the operators use for their working and result columns.
 CLASHING = (
-    "bin bucket cell copy count digest fingerprint kept key label line line_no lines n_lines n_words"
-    " offset pattern position rank removed_lines salt score size spans start starts takers term"
+    "bin bucket cell copy count digest fingerprint kept key label line line_no lines n_lines"
+    " n_words offset pattern position rank removed_lines salt score size spans start takers term"
 ).split()
 
 
@@ -30,8 +31,9 @@ def with_clashing_columns(docs):
 
 
 def prose(draw: random.Random, words: int) -> str:
-    return " ".join("".join(draw.choices(ascii_lowercase, k=draw.randint(2, 8))) for _ in range(words))
+    letters = (draw.choices(ascii_lowercase, k=draw.randint(2, 8)) for _ in range(words))
+    return " ".join(map("".join, letters))
 
 
 def given_texts(spark, folder) -> dict[int, str]:
-    return dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    return dict(values(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text"))

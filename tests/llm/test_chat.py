@@ -47,13 +47,15 @@ def test_every_layout_gives_the_same_turns(spark):
 
 
 def test_a_fingerprint_depends_on_the_paths_alone_and_a_new_layout_is_declared(spark):
-    contents = [{"log": [{"who": "a", "said": "x"}]}, {"log": [{"said": "y"}, {"who": 1}]}, {"log": []}]
+    logs = [{"who": "a", "said": "x"}], [{"said": "y"}, {"who": 1}], []
+    contents = [{"log": entries} for entries in logs]
     unknown = canonical_turns(records(spark, *contents)).orderBy("conv_id").collect()
     assert [row.layout for row in unknown] == [None] * 3
     first, second, third = (row.schema_fingerprint for row in unknown)
     assert first == second != third
 
-    log = Layout("log", ("log[].said",), (Turns(("said",), role_path="who", each="log[]"),), {"a": "user"})
+    each_entry = Turns(("said",), role_path="who", each="log[]")
+    log = Layout("log", ("log[].said",), (each_entry,), roles={"a": "user"})
     known = canonical_turns(records(spark, contents[0]), [log])
     assert values(known, "role", "text", "schema_fingerprint") == [("user", "x", first)]
 
@@ -102,7 +104,8 @@ def test_odd_rows(spark):
     rows += [(1, 2, None), (1, 3, '{"cut'), (2, 0, "[1]"), (2, 1, "")]
     turns = canonical_turns(with_clashing_columns(table(spark, RECORDS, rows)))
     assert turns.where("layout IS NULL").count() == 4
-    parts = format_conversations(with_clashing_columns(turns)).withColumn("turns", parse_turns("text"))
+    parts = format_conversations(with_clashing_columns(turns))
+    parts = parts.withColumn("turns", parse_turns("text"))
     assert {row[:3]: row.turns for row in parts.collect()} == {
         (1, 0, 0): [("", ""), ("", ""), ("user", "a"), ("user", "b")],
         (1, None, 0): [("user", "last")],

@@ -48,12 +48,14 @@ def test_calibration_recovers_a_logistic_curve():
 
 def test_the_risk_needs_no_negative_labels_and_is_never_negative():
     positives, negatives = [{0: 1.0}, {0: 2.0, 1: 1.0}], [{1: 1.0}, {}, {0: 0.5}] * 2
-    positive, negative, mixed = map(pu_learning.Examples.of, (positives, negatives, positives + negatives))
+    samples = positives, negatives, positives + negatives
+    positive, negative, mixed = map(pu_learning.Examples.of, samples)
     weights = np.array([1.5, 0.5, -1.0])
     supervised = 0.25 * positive.loss(weights, 1)[0] + 0.75 * negative.loss(weights, 0)[0]
     risk, gradient = pu_learning.non_negative_risk(weights, positive, mixed, prior=0.25)
     assert risk == pytest.approx(supervised)
-    nudged = [pu_learning.non_negative_risk(weights + h, positive, mixed, 0.25)[0] for h in 1e-6 * np.eye(3)]
+    nearby = weights + 1e-6 * np.eye(3)
+    nudged = [pu_learning.non_negative_risk(point, positive, mixed, 0.25)[0] for point in nearby]
     assert gradient == pytest.approx((np.array(nudged) - risk) / 1e-6, abs=1e-5)
     overstated = pu_learning.non_negative_risk(weights, positive, mixed, prior=0.9)[0]
     assert overstated == pytest.approx(0.9 * positive.loss(weights, 1)[0])

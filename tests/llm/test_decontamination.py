@@ -84,7 +84,8 @@ def test_odd_rows(spark):
     benchmark = with_clashing_columns(table(spark, BENCHMARK, items))
     rows = [(1, "a b"), (1, "a b"), (2, None), (3, ""), (4, "z"), (None, "a b")]
     docs = with_clashing_columns(corpus(spark, [*rows, (5, "x " * 300_000 + "a b")]))
-    report = values(contamination(docs, benchmark).orderBy("doc_id"), "n_words", "n_hit", "item_ids")
+    found = contamination(docs, benchmark).orderBy("doc_id")
+    report = values(found, "n_words", "n_hit", "item_ids")
     assert report == [(2, 2, [1]), (0, 0, []), (0, 0, []), (1, 1, []), (300_002, 2, [1])]
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and sorted(values(kept, "doc_id")) == [2, 3, 5]

@@ -15,7 +15,8 @@ PAIRS = "old string, new string"
 
 
 def digests(text: str | None) -> set[int]:
-    unsigned = {xxh64_intdigest(line.encode(), 42) for line in (text or "").split("\n") if line.strip()}
+    lines = (text or "").split("\n")
+    unsigned = {xxh64_intdigest(line.encode(), 42) for line in lines if line.strip()}
     return {digest - (digest >> 63 << 64) for digest in unsigned}
 
 

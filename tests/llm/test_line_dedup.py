@@ -99,7 +99,7 @@ def test_lines_that_share_a_template_are_told_apart_by_their_rare_parts(spark, m
 def test_no_line_of_the_given_corpus_is_left_twice(spark, medium_dir):
     rows = queries.repeated_lines(spark, medium_dir).collect()
     left = [line for row in rows for line in row.text.split("\n") if line.strip()]
-    distinct = {line for text in given_texts(spark, medium_dir).values() for line in text.split("\n")}
+    distinct = set("\n".join(given_texts(spark, medium_dir).values()).split("\n"))
     assert len(left) == len(set(left)) and set(left) <= distinct
     assert len(left) > 0.98 * len(distinct)
 

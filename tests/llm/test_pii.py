@@ -48,8 +48,8 @@ def test_trees_learn_an_interaction_and_give_the_same_margins_in_sql(spark):
     margins = boosting.margins(trees, features)
     assert ((margins > 0) == labels).all()
     total = " + ".join(boosting.tree_sql(tree, "abc") for tree in trees)
-    rows = table(spark, "a long, b long, c long", features.tolist()).selectExpr(f"{total} AS margin")
-    assert values(rows, "margin") == pytest.approx(margins.tolist())
+    rows = table(spark, "a long, b long, c long", features.tolist())
+    assert values(rows.selectExpr(f"{total} AS sum"), "sum") == pytest.approx(margins.tolist())
 
 
 def test_certain_spans_agree_with_plain_patterns_on_jumbled_text(spark, model):

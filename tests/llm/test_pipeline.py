@@ -15,10 +15,13 @@ FOOTER = "All rights reserved by the made-up publisher"
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     path = str(tmp_path_factory.mktemp("corpus"))
-    labels = [(n, 1, int(n < 40)) for n in range(0, 200, 2)]
-    table(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{path}/labels.parquet")
-    table(spark, "item_id long, text string", [(1, QUESTION)]).write.parquet(f"{path}/benchmark.parquet")
-    table(spark, DOCUMENTS, []).write.parquet(f"{path}/documents.parquet")
+    tables = {
+        "labels": ("doc_id long, toxic int", [(n, int(n < 40)) for n in range(0, 200, 2)]),
+        "benchmark": ("item_id long, text string", [(1, QUESTION)]),
+        "documents": (DOCUMENTS, []),
+    }
+    for name, content in tables.items():
+        table(spark, *content).write.parquet(f"{path}/{name}.parquet")
     return path
 
 
@@ -29,11 +32,13 @@ def test_each_stage_removes_what_it_is_for_and_copes_with_odd_rows(spark, folder
     texts |= {n: f"{texts[n]}\n{FOOTER}{'!' * (n % 2)}" for n in (50, 51, 52)}
     texts |= {200: texts[60], 201: texts[61].upper(), 202: f"{prose(draw, 30)} {QUESTION}?"}
     texts |= {203: None, 204: "", 205: prose(draw, 50_000), None: "no id"}
-    rows = [(n, text, None, draw.choice(["a", "b", None]), len(text or "")) for n, text in texts.items()]
+    sources = "a", "b", None
+    rows = [(n, text, None, draw.choice(sources), len(text or "")) for n, text in texts.items()]
     docs = with_clashing_columns(table(spark, DOCUMENTS, [*rows, rows[70]]))
 
     *filters, (_, mix) = corpus_pipeline.STAGES
-    for (_, stage), gone in zip(filters, [set(range(40)), {200, None}, {201, 204}, {202}], strict=True):
+    losses = set(range(40)), {200, None}, {201, 204}, {202}
+    for (_, stage), gone in zip(filters, losses, strict=True):
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
         assert set(values(docs, "doc_id")) - set(values(kept, "doc_id")) == gone

@@ -47,7 +47,8 @@ def test_the_grid_finds_exactly_the_close_pairs(spark, distance, segment_bits):
     draw = random.Random(distance)
     cloud = [0, (1 << 64) - 1, draw.getrandbits(64), draw.getrandbits(64)]
     for _ in range(400):
-        cloud.append(draw.choice(cloud) ^ 1 << draw.choice([0, 1, 2, 3, 62, 63, draw.randrange(64)]))
+        bit = draw.choice([0, 1, 2, 3, 62, 63, draw.randrange(64)])
+        cloud.append(draw.choice(cloud) ^ 1 << bit)
     fingerprints = dict(enumerate(set(cloud)))
     signed = [(node, bits - (bits >> 63 << 64)) for node, bits in fingerprints.items()]
     found = close_pairs(table(spark, "node long, fingerprint long", signed), distance, segment_bits)
