@@ -161,8 +161,8 @@ def _parser() -> argparse.ArgumentParser:
         for name in filter(parameters.__contains__, SETTINGS):
             command.add_argument(_flag(name), default=parameters[name].default, **SETTINGS[name])
         for name in GUARDRAILS if "policy" in parameters else ():
-            default = getattr(STANDARD_POLICY, name)
-            command.add_argument(_flag(name), type=float, default=default, help=f"default {default}")
+            share = getattr(STANDARD_POLICY, name)
+            command.add_argument(_flag(name), type=float, default=share, help=f"default {share}")
         return command
 
     reading = ("--input", "--multi-line")

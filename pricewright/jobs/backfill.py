@@ -57,9 +57,7 @@ def backfill_pricing_runs(
     calendar = local_table(store.spark, pairwise(run_dates), columns(before=DATE, run_date=DATE))
     earlier = Window.partitionBy("product_id").orderBy("run_date")
     follows_on = F.lag("run_date").over(earlier) == F.col("before")
-    history = (
-        store.read(PRICING_RUNS)
-        .join(calendar, "run_date", "left")
-        .withColumn("previous_optimal_price", F.when(follows_on, F.lag("optimal_price").over(earlier)))
-    )
-    return finish("backfill", history.drop("before"), runs_stored=lambda: len(chosen))
+    previous = F.when(follows_on, F.lag("optimal_price").over(earlier))
+    history = store.read(PRICING_RUNS).join(calendar, "run_date", "left")
+    history = history.withColumn("previous_optimal_price", previous).drop("before")
+    return finish("backfill", history, runs_stored=lambda: len(chosen))

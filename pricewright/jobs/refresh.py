@@ -96,7 +96,8 @@ def refresh_daily_sales(
         *(partial(source_digest, rows) for rows in (items, headers)),
     )
     source, drop = "_".join(sources), content_digest(offered)
-    if any(store.last_tag(t.name) != source for t in (ORIGINAL_LINES, ORIGINAL_HEADERS, DAILY_SALES)):
+    built = ORIGINAL_LINES, ORIGINAL_HEADERS, STORED_DAYS
+    if any(store.last_tag(table.name) != source for table in built):
         _rebuild_daily_sales(store, items, headers, source)
 
     dated = materialize(_dated(offered, BY_ORDER.near(store.read(ORIGINAL_HEADERS), offered)))
@@ -175,7 +176,8 @@ def refresh_demand_curves(
         _, new_sales = split_by_age(dated_sales(sales), REFRESH_DAYS)
     new_rows = named(new_rows="count(*)")
     touched = materialize(dated_sales(new_sales).groupBy("product_id").agg(*new_rows))
-    curves = materialize(fit_curves(sales_series(sales).only(touched).rows_by_group, ["product_id"]))
+    history = sales_series(sales).only(touched)
+    curves = materialize(fit_curves(history.rows_by_group, ["product_id"]))
     # The refreshed curves still belong with the features of the last retraining.
     store.upsert(DEMAND_CURVES, curves, tag=store.last_tag(DEMAND_CURVES.name))
     states = curves.join(touched, "product_id").selectExpr(

@@ -25,9 +25,8 @@ CURVE_DIGITS = 4
 _WHOLE = "AS decimal(19, 0)"
 _EXCESS = "(units - rint(units / n) * n)"
 _BULK = f"try_cast(rint(units / n) {_WHOLE}) * try_cast(units + {_EXCESS} {_WHOLE})"
-_SCATTER = (
-    f"coalesce(double(exact_squares - {_BULK}) - pow({_EXCESS}, 2) / n, squares - units * units / n)"
-)
+_EXACT_SCATTER = f"double(exact_squares - {_BULK}) - pow({_EXCESS}, 2) / n"
+_SCATTER = f"coalesce({_EXACT_SCATTER}, squares - units * units / n)"
 
 
 def summarize_prices(sales: DataFrame, keys: Sequence[str], **carried: str) -> DataFrame:

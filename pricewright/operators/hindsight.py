@@ -82,7 +82,8 @@ def recommendation_confidence(sales: DataFrame, priced: DataFrame) -> DataFrame:
     is_defined = f"NOT is_fallback AND sales_rows >= 3 AND spread > 0 AND b NOT IN ({limits})"
     std_error = f"if({is_defined}, sqrt(try_divide(error, (sales_rows - 2) * spread)), NULL)"
     reach = f"{double(CONFIDENCE_REACH)} * std_error"
-    bounded = derive(derive(products, std_error=std_error), b_low=f"b - {reach}", b_high=f"b + {reach}")
+    products = derive(products, std_error=std_error)
+    bounded = derive(products, b_low=f"b - {reach}", b_high=f"b + {reach}")
     return bounded.selectExpr(
         "product_id",
         "decision",
@@ -125,5 +126,7 @@ def recommendations_as_of(
     latest = features.at_last_move(summarize_prices(moves, run, **features.LAST_MOVE))
     observed = in_later_runs(competitors, "date(recorded_at)")
     market = observed.groupBy(*run).agg(*named(competitor_price=money_mean("competitor_price")))
-    latest = features.with_market_price(latest, market, lambda rows, _: rows.join(market, run, "left"))
+    latest = features.with_market_price(
+        latest, market, lookup=lambda rows, _: rows.join(market, run, "left")
+    )
     return recommend_prices(with_curves(features.with_cost(latest, inventory, policy)), policy)

@@ -98,7 +98,7 @@ def mean_correlation(sales: DataFrame) -> DataFrame:
 
 
 def history_by_setting(daily: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:
-    """How much of the daily sales each pair of ``min_days`` and ``top_n`` (0 for all) would keep."""
+    """How much of the daily sales each pair of ``min_days`` and ``top_n`` (0 for all) keeps."""
     has_curve = "count(price) = count(*) AND min(price) > 0 AND min(price) < max(price)"
     figures = named(
         days="count(*)",

@@ -152,9 +152,11 @@ def product_lookup(
 ) -> DataFrame:
     """What a run has on each distinct id that is ``asked`` for, matched exactly.
 
-    ``status`` is 'priced', 'curve_only' for a product that was fitted but not priced, or 'not_found'.
+    ``status`` is 'priced', 'curve_only' for a product that was fitted but not priced, or
+    'not_found'.
     """
-    priced = impact.join(snapshot.selectExpr("product_id", "sale_date AS snapshot_date"), "product_id")
+    dates = snapshot.selectExpr("product_id", "sale_date AS snapshot_date")
+    priced = impact.join(dates, "product_id")
     status = "nvl2(decision, 'priced', nvl2(is_fallback, 'curve_only', 'not_found'))"
     return (
         asked.select("product_id")

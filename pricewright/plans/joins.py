@@ -46,6 +46,6 @@ def lookup(
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Thin ``rows`` out ahead of a join with ``wanted``, if its keys are few enough to broadcast."""
+    """Thin ``rows`` out ahead of a join with ``wanted``, if its keys fit into a broadcast."""
     keys = wanted.select(key).distinct()
     return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows

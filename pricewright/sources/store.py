@@ -77,7 +77,9 @@ class Store:
             return csv_files.read_written_csv(self.spark, path, schema)
         rows = self._scan(table, [version for version in versions if version.kind != _CHANGED])
         change_sets = [version for version in versions if version.kind == _CHANGED]
-        return _apply_changes(table, rows, self._changes(table, change_sets)) if change_sets else rows
+        if not change_sets:
+            return rows
+        return _apply_changes(table, rows, self._changes(table, change_sets))
 
     def replace(self, table: Table, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""

@@ -20,7 +20,7 @@ def test_a_pricing_run_job_by_job(spark, store, tmp_path, small_dir, capsys):
 
     published = saved.first()
     (tmp_path / "ids.csv").write_text(f"product_id\n{published.product_id}\nunknown\n")
-    ways = [["--product-ids", published.product_id, "unknown"], ["--ids-from", f"{tmp_path}/ids.csv"]]
+    ways = ["--product-ids", published.product_id, "unknown"], ["--ids-from", f"{tmp_path}/ids.csv"]
     for number, asked in enumerate(ways):
         main([*lookup, *asked, "--save", f"{tmp_path}/{number}"])
         found = by_key(spark.read.parquet(f"{tmp_path}/{number}"))
@@ -31,7 +31,8 @@ def test_a_pricing_run_job_by_job(spark, store, tmp_path, small_dir, capsys):
 def test_an_outside_feature_file_without_costs_is_priced(spark, store, tmp_path, caplog):
     curve = ("a", 4000.0, -2.0, 1.0, 15.0, 25.0, False)
     store.replace(DEMAND_CURVES, frame(spark, DEMAND_CURVES, [curve]))
-    text = "date,note,price,product_id,avg_price,base_demand,price_ratio,price_elasticity,price_gap\n"
+    text = "date,note,price,product_id,avg_price,base_demand,"
+    text += "price_ratio,price_elasticity,price_gap\n"
     text += '2024-01-03,,"",a,15,70,1,-0.5,0\n2024-01-01,,5,a,,,,,\n2024-01-02,"x,y",20,a,,9,,,\n'
     text += "2024-01-01,,7,new,7,1,1,0,0\n2024-01-01,,0,free,7,1,1,0,0\n"
     path = tmp_path / "mine.txt"

@@ -49,7 +49,8 @@ def test_net_returns_are_searched_in_bounded_memory_even_if_nothing_is_pruned(
     spark, products, looseness
 ):
     sales = sales_of(spark, **{f"p{n}": [(10.0, 1), (11.0, -5)] for n in range(products)})
-    summary = summarize_prices(sales, ["product_id"]).selectExpr("cells", f"curvature * {looseness}")
+    summary = summarize_prices(sales, ["product_id"])
+    summary = summary.selectExpr("cells", f"curvature * {looseness}")
     arguments = [column.combine_chunks() for column in summary.toArrow().columns]
     tracemalloc.start()
     fits = curve_search.fit(*arguments)

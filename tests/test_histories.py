@@ -55,8 +55,9 @@ def test_a_quarter_that_cannot_be_fitted_is_skipped_in_the_drift(spark):
 
 def test_promotions_are_measured_against_the_curve_of_the_other_days(spark):
     points = [(40, 10.0, "no"), (10, 20.0, None), (200, 5.0, " YES "), (50, 10.0, "yes")]
-    sales = frame(spark, SALES_HISTORY, [(n, day(n), "a", *point) for n, point in enumerate(points)])
-    assert_same_rows(values(curve_studies.promotion_lift(sales)), [("a", 2, 15.0, 7.5, 250, 200.0, 25.0)])
+    rows = [(n, day(n), "a", *point) for n, point in enumerate(points)]
+    lift = curve_studies.promotion_lift(frame(spark, SALES_HISTORY, rows))
+    assert_same_rows(values(lift), [("a", 2, 15.0, 7.5, 250, 200.0, 25.0)])
 
 
 def test_only_rows_with_a_whole_next_week_and_a_stock_are_trained_on(spark):
@@ -66,10 +67,11 @@ def test_only_rows_with_a_whole_next_week_and_a_stock_are_trained_on(spark):
         frame(spark, schemas.COMPETITOR_INTELLIGENCE, [(1, "a", None, 9.0, None)]),
         frame(spark, schemas.INVENTORY_COST, [("a", 40, 1.0, None)]),
     )
-    assert_same_rows(
-        values(dataset),
-        [(1, "a", day(0), 10.0, 10, 0.0, 0.25, 1.0, 0.0, 41), (2, "a", day(1), 8.0, 20, -5.0, 0.375, -1.0, 0.5, 28)],
-    )
+    expected = [
+        (1, "a", day(0), 10.0, 10, 0.0, 0.25, 1.0, 0.0, 41),
+        (2, "a", day(1), 8.0, 20, -5.0, 0.375, -1.0, 0.5, 28),
+    ]
+    assert_same_rows(values(dataset), expected)
 
 
 def test_scores_and_correlations_of_a_few_rows(spark):
@@ -107,7 +109,8 @@ def test_a_move_is_supported_only_if_its_whole_interval_agrees(spark, tiny_slice
     rows = by_key(hindsight.recommendation_confidence(sales, pricing.recommend_prices(book)))
     # Two prices with the weights 2 * 10² and 2 * 40², ln 2 apart.
     spread = 200 * 3200 / 3400 * log(2) ** 2
-    for name, std_error in ("clear", sqrt(120 / (118 * 30 * spread))), ("noisy", sqrt(162 / spread)):
+    std_errors = {"clear": sqrt(120 / (118 * 30 * spread)), "noisy": sqrt(162 / spread)}
+    for name, std_error in std_errors.items():
         reach = 1.96 * std_error
         assert rows[name][3:7] == pytest.approx((-2, std_error, -2 - reach, -2 + reach))
     assert {name: (row.std_error is not None, row.supported) for name, row in rows.items()} == {
@@ -119,7 +122,7 @@ def test_a_move_is_supported_only_if_its_whole_interval_agrees(spark, tiny_slice
     }
 
 
-def test_each_backfilled_run_equals_a_run_on_the_data_of_its_day(spark, store, odd_dir, tiny_slices):
+def test_each_backfilled_run_equals_a_run_on_its_own_day(spark, store, odd_dir, tiny_slices):
     sales, competitors, inventory = tables = read_tables(spark, odd_dir, *CORE_TABLES)
     history = backfill.backfill_pricing_runs(store, *tables).rows.collect()
     run_dates = hindsight.month_ends(sales)

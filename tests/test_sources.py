@@ -51,7 +51,7 @@ def test_a_csv_export_is_read_by_its_header_after_a_byte_order_mark(spark, tmp_p
     assert values(headers) == [("007", None, moment(1.5)), ("é", None, None)]
 
 
-@pytest.mark.parametrize("note", ['"a ""plain"" one"', '"two\nlines"', '"x\r\no,9,p,9,y"', '5" disk'])
+@pytest.mark.parametrize("note", ['"a ""b"" c"', '"two\nlines"', '"x\r\no,9,p,9,y"', '5" disk'])
 def test_quotes_and_line_breaks_in_an_export_invent_no_row(spark, tmp_path, note):
     text = '"order_id","order_item_id","product_id","price","note"\r\n'
     text += f'o,1,p,2.5,{note}\r\n"o","2","","",""\r\n'
@@ -167,7 +167,7 @@ def test_many_upserts_are_folded_and_only_versions_of_this_run_removed(spark, st
 
 
 @pytest.mark.parametrize("is_upsert", [False, True])
-def test_dozens_of_batches_leave_few_folders_and_spare_the_bulk(spark, store, monkeypatch, is_upsert):
+def test_many_batches_leave_few_folders_and_spare_the_bulk(spark, store, monkeypatch, is_upsert):
     monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 4)
     store.replace(PRICES, spark.range(20_000).selectExpr("md5(string(id)) AS id", "0D AS price"))
     bulk, gone = store.location(PRICES.name), spark.sql("SELECT md5('7') AS id")
@@ -181,4 +181,5 @@ def test_dozens_of_batches_leave_few_folders_and_spare_the_bulk(spark, store, mo
         assert len(list(Path(store.root, PRICES.name).iterdir())) <= 12
     assert store.location(PRICES.name) == bulk
     assert len({Path(name).parent for name in store.read(PRICES).inputFiles()}) <= 5
-    assert sorted(values(store.read(PRICES), "price")) == [0] * (20_000 - is_upsert) + [*range(1, 25)]
+    expected = [0] * (20_000 - is_upsert) + [*range(1, 25)]
+    assert sorted(values(store.read(PRICES), "price")) == expected

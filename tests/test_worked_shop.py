@@ -1,7 +1,8 @@
 """The queries on a made-up shop that is small enough to work out by hand.
 
-``elastic`` sells 1,440,000 / price² and ``staple`` 200 / √price. ``murky`` has a missing price and so
-the fallback 90 / price, ``fixed`` never changes its price, and ``unsold`` is only in the catalog.
+``elastic`` sells 1,440,000 / price² and ``staple`` 200 / √price. ``murky`` has a missing price and
+so the fallback 90 / price, ``fixed`` never changes its price, and ``unsold`` is only in the
+catalog.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -153,7 +154,10 @@ EXPECTED = {
         ("murky", -2, day(4), 6.0, -3.0, 0.0, None),
     ],
     "curve_fit_summary": [(4, 2, 0.5, 0.0, 1.0, -1.125, -2.0, -0.5)],
-    "predict_demand": [(1, "elastic", 60.0, True, 400.0, 2800.0), (2, "Elastic", 60.0, False, 0, 0)],
+    "predict_demand": [
+        (1, "elastic", 60.0, True, 400.0, 2800.0),
+        (2, "Elastic", 60.0, False, 0.0, 0.0),
+    ],
     "price_ladder": [
         (name, number, step, *on_curve(name, round(PRICES[name][0] * step, 2)))
         for name, (number, step) in product(PRICES, STEPS)
