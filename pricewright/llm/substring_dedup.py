@@ -2,8 +2,8 @@
 
 Every window of consecutive words gets a Rabin-Karp hash. Each task first settles the repeats among
 the documents at hand, so a passage that fills a third of the corpus is sent once per chunk of
-windows. The rest is shuffled into buckets of hashes, packed at about ten bytes a window, and counted
-there. The repeated windows of a document then merge into maximal intervals.
+windows. The rest is shuffled into buckets of hashes, packed at about ten bytes a window, and
+counted there. The repeated windows of a document then merge into maximal intervals.
 
 A window is known by a 64-bit hash together with its bucket, which a second hash picks. Buckets grow
 in number with the corpus, so the chance of mistaking a window stays near 1e-13 at any size.
@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ _BUCKET_TEXT_BYTES = 4 << 20
 _BUCKETS_PER_PARTITION = 4
 
 _REPEATS = pa.schema({"doc_id": pa.int64(), "starts": pa.list_(pa.int32())})
+_OCCURRENCES = pa.schema({"doc_id": pa.int64(), "start": pa.int32()})
 _PACKETS = pa.schema({"bucket": pa.int64(), "hashes": pa.binary(), "places": pa.binary()})
 _PACKETS_OR_REPEATS = pa.unify_schemas([_PACKETS, _REPEATS])
 _RESULT = (
@@ -83,9 +85,9 @@ def _repeated_windows(corpus: DataFrame, window: int) -> DataFrame:
         # Repeats that are settled already ride along, which saves hashing the corpus twice.
         .withColumn("bucket", F.expr(f"coalesce(bucket, pmod(xxhash64(doc_id), {buckets}))"))
         .groupBy("bucket")
-        .applyInArrow(_count_bucket, from_arrow_schema(_REPEATS))
+        .applyInArrow(_count_bucket, from_arrow_schema(_OCCURRENCES))
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_set("starts")).alias("starts"))
+        .agg(F.collect_set("start").alias("starts"))
     )
 
 
@@ -154,7 +156,9 @@ def _unpack_places(packed: bytes) -> np.ndarray:
 
 def _count_bucket(rows: pa.Table) -> pa.Table:
     """The occurrences in one bucket whose hash also occurs in a document with a smaller id."""
-    settled = rows.select(_REPEATS.names).drop_null().cast(_REPEATS)
+    ids, lists = rows.select(_REPEATS.names).drop_null().combine_chunks().columns
+    flat = [ids.take(pc.list_parent_indices(lists)), pc.list_flatten(lists)]
+    settled = pa.table(flat, schema=_OCCURRENCES)
     packets = rows.select(_PACKETS.names).drop_null()
     if not packets.num_rows:
         return settled
@@ -164,7 +168,8 @@ def _count_bucket(rows: pa.Table) -> pa.Table:
     owners = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(owners, groups, doc_ids)
     later = doc_ids > owners[groups]
-    return pa.concat_tables([settled, _by_document(doc_ids[later], starts[later])])
+    counted = pa.table([doc_ids[later], starts[later].astype(np.int32)], schema=_OCCURRENCES)
+    return pa.concat_tables([settled, counted])
 
 
 def _by_document(doc_ids: np.ndarray, starts: np.ndarray) -> pa.Table:
