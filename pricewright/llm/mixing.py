@@ -73,6 +73,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     # A stretch takes a document once for every time that it passes the document's middle.
     copies = F.expr(f"IF(size = 0, 0, {passes('end')} - {passes('begin')})")
+    # The broadcast has at most max_routes rows.
     return (
         _with_offsets(sized, mixture.seed)
         .join(F.broadcast(routes), "pattern")

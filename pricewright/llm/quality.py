@@ -3,7 +3,7 @@
 One Zstandard dictionary is built from documents labelled good and one from those labelled bad. The
 difference of a text's two compressed sizes, relative to the larger, is calibrated on documents that
 went into neither dictionary. The labelled sample is dealt into folds that take turns at being held
-back, so that every label serves both purposes, and the folds' verdicts are averaged.
+back, so that every label serves both purposes, and the folds' scores are averaged.
 """
 
 from collections.abc import Sequence

@@ -84,13 +84,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality."""
     docs = read_corpus_table(spark, data_dir)
     model = quality.train_quality_model(docs, training_labels(spark, data_dir, "quality"))
-    return _verdicts(docs, model.score(), 0.5)
+    return _predictions(docs, model.score(), 0.5)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic."""
     docs = read_corpus_table(spark, data_dir)
-    return _verdicts(docs, toxicity_model(spark, docs, data_dir).score(), toxicity.REJECT_AT)
+    return _predictions(docs, toxicity_model(spark, docs, data_dir).score(), toxicity.REJECT_AT)
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,6 @@ def _digest(parts: Column, separator: str = ",") -> Column:
     return F.sha2(F.array_join(parts, separator), 256)
 
 
-def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

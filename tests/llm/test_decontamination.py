@@ -73,8 +73,8 @@ def test_the_given_corpus_agrees_with_brute_force(spark, medium_dir):
                     hit.update(range(start, start + length))
                     items |= quoted
         digest = sha256(",".join(sorted(items)).encode()).hexdigest()
-        verdict = 20 * len(hit) >= len(words) > 0
-        expected.append((doc_id, len(words), len(hit), len(items), digest, verdict))
+        flagged = 20 * len(hit) >= len(words) > 0
+        expected.append((doc_id, len(words), len(hit), len(items), digest, flagged))
     assert sorted(values(queries.benchmark_contamination(spark, medium_dir))) == expected
     assert any(row[-1] for row in expected)
 
