@@ -6,11 +6,14 @@ each operator says: a null text is empty, a row without an id is dropped by the
 repeated rows are one from the third stage on. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm import decontamination, line_dedup, mixing, recipe, simhash, toxicity
 from pricewright.plans.staging import materialize
+from pricewright.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
