@@ -49,8 +49,14 @@ def build_sales_history(
 
     With ``top_products`` above 0, only that many best sellers are kept.
     """
-    items, headers = schemas.ORDER_ITEMS.conform(items), schemas.ORDER_HEADERS.conform(headers)
-    daily = orders.daily_sales(items, headers)
+    return _numbered_history(_daily_sales(items, headers), min_days, top_products)
+
+
+def _daily_sales(items: DataFrame, headers: DataFrame) -> DataFrame:
+    return orders.daily_sales(*map(schemas.Table.conform, schemas.ORDER_TABLES, (items, headers)))
+
+
+def _numbered_history(daily: DataFrame, min_days: int, top_products: int | None) -> DataFrame:
     if not top_products:
         kept = orders.min_history_filter(daily, min_days)
     else:
@@ -68,7 +74,10 @@ def load_market_tables(
     seed: int = DEFAULT_SEED,
 ) -> Outcome:
     """Replace the core tables with real daily sales and stand-in competitors and inventory."""
-    history = build_sales_history(items, headers, min_days, top_products)
+    return _load_history(store, build_sales_history(items, headers, min_days, top_products), seed)
+
+
+def _load_history(store: Store, history: DataFrame, seed: int) -> Outcome:
     sales = store.replace(SALES_HISTORY, history)
     panel = stand_ins.competitor_panel(sales, seed=seed)
     stock = stand_ins.estimate_inventory_cost(stand_ins.product_averages(sales), seed)
@@ -89,14 +98,11 @@ def choose_load_settings(
     seed: int = DEFAULT_SEED,
 ) -> Outcome:
     """Show how much history the usual settings and the chosen one keep, and load the chosen one."""
-    items, headers = schemas.ORDER_ITEMS.conform(items), schemas.ORDER_HEADERS.conform(headers)
+    daily = materialize(_daily_sales(items, headers))
     top_products = top_products or 0
     settings = sorted({*product(USUAL_MIN_DAYS, USUAL_TOP_PRODUCTS), (min_days, top_products)})
-    compared, loaded = concurrently(
-        store.spark,
-        partial(history_by_setting, orders.daily_sales(items, headers), settings),
-        partial(load_market_tables, store, items, headers, min_days, top_products, seed),
-    )
+    compared = history_by_setting(daily, settings)
+    loaded = _load_history(store, _numbered_history(daily, min_days, top_products), seed)
     is_loaded = f"min_days = {min_days} AND top_n = {top_products}"
     return Outcome(derive(compared, loaded=is_loaded), loaded.report)
 
