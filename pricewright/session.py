@@ -13,7 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A pricing run generates more classes than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Streaming aggregations keep state for every key, which belongs on disk rather than the heap.
+    # The stream of latest sales keeps state for every product, which belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

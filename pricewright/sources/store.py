@@ -146,7 +146,8 @@ class Store:
         reader, paths = self.spark.read.schema(table.schema), [v.path for v in versions]
         # Spark finds partitions below one folder at a time.
         groups = [[path] for path in paths] if table.layout else [paths]
-        return reduce(DataFrame.union, (reader.parquet(*group) for group in groups))
+        rows = reduce(DataFrame.union, (reader.parquet(*group) for group in groups))
+        return table.conform(rows)
 
     def _changes(self, table: Table, versions: list[_Version]) -> list[DataFrame]:
         reader = self.spark.read.schema(columns(*table.schema, **{_REMOVED: BOOLEAN}))
