@@ -97,11 +97,16 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     gives no rows.
     """
     chosen = _without_overlaps(_accepted(materialize(candidates(docs)), model))
-    found = spare_name(docs, "found")
+    found, own_hash = spare_name(docs, "found"), spare_name(docs, "text_hash")
     by_document = materialize(chosen.select(F.struct("*").alias(found)))
-    same_row = F.expr(f"{found}.doc_id <=> doc_id AND {found}.text_hash = xxhash64(text)")
-    joined = docs.join(by_document, same_row, "left")
-    return joined.withColumn("spans", F.expr(f"coalesce({found}.spans, array())")).drop(found)
+    same_row = F.expr(f"{found}.doc_id <=> doc_id AND {found}.text_hash = {own_hash}")
+    # Hashing ahead of the join keeps the texts out of its shuffle unless the caller reads them.
+    return (
+        docs.withColumn(own_hash, F.xxhash64("text"))
+        .join(by_document, same_row, "left")
+        .withColumn("spans", F.expr(f"coalesce({found}.spans, array())"))
+        .drop(found, own_hash)
+    )
 
 
 def redact(found: DataFrame) -> DataFrame:
