@@ -6,11 +6,10 @@ can drive that estimate below zero by memorizing the positives; the non-negative
 al. (NeurIPS 2017) stops it at zero.
 """
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 from pricewright.llm.calibration import sigmoid
 
@@ -38,13 +37,11 @@ class Examples:
     values: np.ndarray
 
     @classmethod
-    def of(cls, examples: Sequence[Mapping[int, float]]) -> "Examples":
-        return cls(
-            len(examples),
-            np.repeat(np.arange(len(examples)), list(map(len, examples))),
-            np.fromiter(chain.from_iterable(examples), int),
-            np.fromiter(chain.from_iterable(example.values() for example in examples), float),
-        )
+    def of(cls, examples: pa.MapArray) -> "Examples":
+        """From a map of feature numbers to values per example, without a Python object for each."""
+        lengths = np.diff(examples.offsets.to_numpy())
+        rows = np.repeat(np.arange(len(examples)), lengths)
+        return cls(len(examples), rows, examples.keys.to_numpy(), examples.items.to_numpy())
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
         """The last weight is the bias."""

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,12 +111,10 @@ def train_toxicity_model(
         def describe(doc_id: int, label: int, text: bytes) -> Iterator[tuple]:
             yield doc_id, label, list(lexicon.features(text).items())
 
-        schema = "doc_id long, label int, features array<struct<number: int, value: double>>"
-        rows = sorted(flat_map(sample, describe, schema).collect())
-    toxic, unlabelled = (
-        pu_learning.Examples.of([dict(row.features) for row in rows if row.label == label])
-        for label in (1, 0)
-    )
+        described = flat_map(sample, describe, "doc_id long, label int, features map<int, double>")
+        rows = described.toArrow().sort_by("doc_id")
+    kinds = (rows.filter(pc.field("label") == label)["features"] for label in (1, 0))
+    toxic, unlabelled = (pu_learning.Examples.of(kind.combine_chunks()) for kind in kinds)
     weights = pu_learning.fit(toxic, unlabelled, 2 * len(lexicon.numbers), prior)
     return ToxicityModel(lexicon, weights)
 

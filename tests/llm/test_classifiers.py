@@ -2,6 +2,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricewright.llm import pu_learning, queries
@@ -49,7 +50,8 @@ def test_calibration_recovers_a_logistic_curve():
 def test_the_risk_needs_no_negative_labels_and_is_never_negative():
     positives, negatives = [{0: 1.0}, {0: 2.0, 1: 1.0}], [{1: 1.0}, {}, {0: 0.5}] * 2
     samples = positives, negatives, positives + negatives
-    positive, negative, mixed = map(pu_learning.Examples.of, samples)
+    maps = (pa.array(sample, pa.map_(pa.int32(), pa.float64())) for sample in samples)
+    positive, negative, mixed = map(pu_learning.Examples.of, maps)
     weights = np.array([1.5, 0.5, -1.0])
     supervised = 0.25 * positive.loss(weights, 1)[0] + 0.75 * negative.loss(weights, 0)[0]
     risk, gradient = pu_learning.non_negative_risk(weights, positive, mixed, prior=0.25)
