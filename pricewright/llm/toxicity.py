@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow.compute as pc
@@ -61,11 +62,11 @@ class Lexicon:
     def features(self, text: bytes) -> dict[int, float]:
         words = _distinct_words(text)
         likely = [word for word in words if word[: _STEM_LENGTHS[0]] in self._heads]
+        known = (self.numbers[cue] for cue in _cues(likely) if cue in self.numbers)
         features = {}
-        for cue, count in sorted(Counter(_cues(likely)).items()):
-            if (number := self.numbers.get(cue)) is not None:
-                density = min(_DENSITY_SLOPE * (count - 1) / len(words), _DENSITY_CAP)
-                features |= {2 * number: 1.0, 2 * number + 1: density}
+        for number, count in sorted(Counter(known).items()):
+            density = min(_DENSITY_SLOPE * (count - 1) / len(words), _DENSITY_CAP)
+            features |= {2 * number: 1.0, 2 * number + 1: density}
         return features
 
 
@@ -116,7 +117,11 @@ def train_toxicity_model(
     kinds = (rows.filter(pc.field("label") == label)["features"] for label in (1, 0))
     toxic, unlabelled = (pu_learning.Examples.of(kind.combine_chunks()) for kind in kinds)
     weights = pu_learning.fit(toxic, unlabelled, 2 * len(lexicon.numbers), prior)
-    return ToxicityModel(lexicon, weights)
+    # Cues that ended up without weight need not be looked for.
+    by_cue = weights[:-1].reshape(-1, 2)
+    is_used = by_cue.any(axis=1)
+    used = Lexicon(compress(lexicon.numbers, is_used))
+    return ToxicityModel(used, np.append(by_cue[is_used], weights[-1]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_at: float = REJECT_AT) -> DataFrame:
