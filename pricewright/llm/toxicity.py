@@ -28,7 +28,7 @@ REJECT_AT = 0.7
 
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (4, 5, 6, 7)
-# A cue needs this log-likelihood ratio, and this estimated toxic share among the texts it is in.
+# A cue needs this log-likelihood ratio, and this estimated toxic share among its occurrences.
 _MIN_EVIDENCE = 6.0
 _MIN_TOXIC_SHARE = 0.3
 # The density feature of a cue rises with the share of distinct words that hold it, up to 2%.
@@ -144,11 +144,15 @@ def _cues(words: Iterable[str]) -> list[str]:
 
 
 def _list_cues(doc_id: int, label: int, text: bytes) -> Iterator[tuple[int, list[str]]]:
-    yield label, list(set(_cues(_distinct_words(text))))
+    yield label, _cues(_distinct_words(text))
 
 
 def _telling_cues(sample: DataFrame, prior: float, limit: int, stage: Stage) -> list[str]:
-    """The cues that are in clearly more toxic documents than their length accounts for."""
+    """The cues that are clearly more common in toxic documents than their length accounts for.
+
+    A beginning counts once for each distinct word of a document that has it, so a few documents
+    that use an insult in many forms are enough to reveal its stem.
+    """
     cues = flat_map(sample, _list_cues, "label int, cues array<string>")
     both = named(toxic="count_if(label = 1)", other="count_if(label = 0)")
     counts = stage(cues.select("label", F.explode("cues").alias("cue")).groupBy("cue").agg(*both))
