@@ -4,6 +4,7 @@ Documents are summed up by their membership pattern, the set of their sources. A
 decides how many words each pattern gives to each source, repeating as little as it can. The
 documents of a pattern are then laid end to end on a loop in seeded order, and its sources take one
 stretch of that loop after another. So no document is repeated until all of its pattern are used.
+Only whole documents are taken, so the loop is turned to where the stretches fit them best.
 """
 
 from collections import Counter
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from pricewright.functions.expressions import derive, named
 from pricewright.llm.corpus import one_row_per_document, spare_name, words
 from pricewright.llm.quotas import Pattern, Source, capped_targets, min_cost_flow
 from pricewright.plans.staging import local_table, materialize, shuffle_partitions
@@ -22,6 +24,8 @@ from pricewright.plans.staging import local_table, materialize, shuffle_partitio
 Weights = Mapping[Source, float]
 
 _BINS_PER_PARTITION = 8
+# How many evenly spaced turns of each loop are tried.
+_TURNS = 32
 _ROUTES = (
     "pattern array<string>, source string, source_size long, target double,"
     " loop_size long, begin long, end long"
@@ -67,19 +71,10 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     sized = materialize(_sized_documents(docs))
     routes = _routes(_pattern_sizes(sized, mixture.max_routes), mixture)
     routes = local_table(docs.sparkSession, routes, StructType.fromDDL(_ROUTES))
-
-    def passes(until: str) -> str:
-        return f"({until} + loop_size - 1 - (offset + size div 2)) div loop_size"
-
-    # A stretch takes a document once for every time that it passes the document's middle.
-    copies = F.expr(f"IF(size = 0, 0, {passes('end')} - {passes('begin')})")
-    # The broadcast has at most max_routes rows.
-    return (
-        _with_offsets(sized, mixture.seed)
-        .join(F.broadcast(routes), "pattern")
-        .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
-        .withColumn("taken", F.expr("copies * size"))
-    )
+    # Both broadcasts have at most max_routes rows.
+    offered = materialize(_with_offsets(sized, mixture.seed)).join(F.broadcast(routes), "pattern")
+    plan = _with_copies(offered.join(F.broadcast(materialize(_best_turns(offered))), "pattern"))
+    return plan.select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -155,4 +150,29 @@ def _with_offsets(sized: DataFrame, seed: int) -> DataFrame:
     bin_sizes = drawn.groupBy("pattern", "bin").agg(F.sum("size").alias("size"))
     starts = bin_sizes.select("pattern", "bin", words_before(["pattern"], "bin").alias("start"))
     offset = F.col("start") + words_before(["pattern", "bin"], "draw", "doc_id")
-    return drawn.join(starts, ["pattern", "bin"]).withColumn("offset", offset)
+    placed = drawn.join(starts, ["pattern", "bin"])
+    return placed.select(*sized.columns, offset.alias("offset"))
+
+
+def _with_copies(offered: DataFrame) -> DataFrame:
+    """A stretch takes a document once for each time that it passes its middle, after a ``turn``."""
+    middle = f"(offset + size div 2 + loop_size * turn div {_TURNS}) % loop_size"
+
+    def passes(until: str) -> str:
+        return f"({until} + loop_size - 1 - {middle}) div loop_size"
+
+    counted = derive(offered, copies=f"IF(size = 0, 0, {passes('end')} - {passes('begin')})")
+    return derive(counted, taken="copies * size")
+
+
+def _best_turns(offered: DataFrame) -> DataFrame:
+    """Per pattern, the first ``turn`` at which its stretches miss their lengths by the least."""
+    return (
+        _with_copies(derive(offered, turn=f"explode(sequence(0, {_TURNS - 1}))"))
+        .groupBy("pattern", "turn", "begin", "end")
+        .agg(*named(miss="abs(sum(taken) - (end - begin))"))
+        .groupBy("pattern", "turn")
+        .agg(*named(miss="sum(miss)"))
+        .groupBy("pattern")
+        .agg(*named(turn="min(struct(miss, turn)).turn"))
+    )

@@ -79,6 +79,17 @@ def test_each_given_source_comes_within_half_a_document_of_its_target(spark, med
         assert max(copies) <= min(3, min(copies) + 1)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_one_very_long_document_does_not_throw_its_source_off_target(spark, seed):
+    sizes = [3000, *[10] * 700]
+    docs = table(spark, ONE_SOURCE, [(n, "w " * size, "web") for n, size in enumerate(sizes)])
+    sources = docs.selectExpr("doc_id", "text", "explode(sequence(0, 9)) AS n").selectExpr(
+        "10 * doc_id + n AS doc_id", "text", "string(n) AS source"
+    )
+    plan = plan_mix(sources, Mixture(weights_in_turn(1), budget_share=0.5, seed=seed))
+    assert values(plan.groupBy("source").sum("taken"), "sum(taken)") == [5000] * 10
+
+
 def test_too_many_patterns_are_refused(spark):
     docs = table(spark, ONE_SOURCE, [(n, "x", f"host{n}") for n in range(5)])
     with pytest.raises(ValueError, match="max_routes"):
