@@ -49,7 +49,7 @@ def compare_fingerprints(pairs: DataFrame, old: str, new: str) -> DataFrame:
     rows = derive(pairs, **{work: parsed})
     rows = derive(rows, difference=_reconcile(f"{work}.old", f"{work}.new", f"{work}.width"))
     old_size = f"aggregate({work}.old, 0, (total, cell) -> total + cell.count) div {_TABLES}"
-    return derive(rows, difference=_report("difference", old_size)).drop(work)
+    return _with_report(rows, old_size).drop(work)
 
 
 def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH) -> DataFrame:
@@ -85,8 +85,7 @@ def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH) -
         f" (tried, attempt) -> IF(size(tried.cells) = 0, tried, {retry}))"
     )
     rows = derive(rows, difference=retried)
-    report = _report("difference", f"size({digests}.old)")
-    return derive(rows, difference=report).drop(digests, cells)
+    return _with_report(rows, f"size({digests}.old)").drop(digests, cells)
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -157,17 +156,21 @@ def _distinct_digests(cells: str) -> str:
     return _let("listed", listed, f"filter(listed, (one, n) -> {is_new})")
 
 
-def _report(result: str, old_size: str) -> str:
+def _with_report(rows: DataFrame, old_size: str) -> DataFrame:
+    """Replace ``difference``, the state in which a peeling ended, by what it has found."""
+
     def digests(count: int) -> str:
-        return f"sort_array(filter({result}.peeled, one -> one.count = {count}).digest)"
+        return f"sort_array(filter(difference.peeled, one -> one.count = {count}).digest)"
 
     removed, added = digests(1), digests(-1)
-    decoded = f"size({result}.cells) <=> 0"
+    decoded = "size(difference.cells) <=> 0"
     jaccard = f"coalesce(try_divide({old_size} - size({removed}), {old_size} + size({added})), 1D)"
-    return (
-        f"struct({decoded} AS decoded, {result}.width AS width, {removed} AS removed,"
+    report = (
+        f"struct({decoded} AS decoded, difference.width AS width, {removed} AS removed,"
         f" {added} AS added, IF({decoded}, {jaccard}, NULL) AS likeness)"
     )
+    # A filter stops at a generator. Pushed further down, it would copy the peeling many times over.
+    return derive(rows, difference=f"explode(array({report}))")
 
 
 def _encode(cells: str, width: int) -> str:

@@ -8,6 +8,7 @@ from pricewright.llm.fingerprints import (
     compare_versions,
     with_fingerprint,
 )
+from pricewright.plans.staging import materialize
 from tests.llm.corpora import corpus, table, with_clashing_columns
 from tests.support import physical_plan, values
 
@@ -59,6 +60,14 @@ def test_small_stored_fingerprints_tell_a_small_edit_of_a_long_text(spark):
     assert [(one.decoded, one.likeness) for one in unreadable] == [(False, None)] * 3
 
 
+def test_a_filter_on_the_difference_does_not_repeat_the_peeling(spark):
+    pairs = materialize(table(spark, PAIRS, [("a\nb", "a\nb"), ("a\nb", "a\nc")]))
+    compared = compare_versions(pairs, "old", "new")
+    changed = compared.where("difference.likeness < 0.5")
+    assert physical_plan(changed).count("xxhash64") == physical_plan(compared).count("xxhash64")
+    assert values(changed, "new") == ["a\nc"]
+
+
 def test_odd_rows(spark):
     pairs = [(None, None), (None, ""), (" \n\n", "a"), ("a\na\nb", "b\na"), ("a", "b"), ("a", "b")]
     rows = with_clashing_columns(table(spark, PAIRS, [*pairs, ("é" * 10**6, "é" * 10**6 + "!")]))
