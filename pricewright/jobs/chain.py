@@ -57,7 +57,7 @@ def reprice_from_orders(
         pricing.retrain_demand_model(store, sales, competitors, inventory, policy, tag)
 
     def recommend() -> None:
-        pricing.recommend_prices(store, policy, tag)
+        pricing.recommend_prices(store, policy)
 
     def assess() -> None:
         pricing.revenue_impact(store)

@@ -39,6 +39,8 @@ from pricewright.sources.store import Store
 log = logging.getLogger(__name__)
 
 MODEL_TABLES = (DEMAND_CURVES, LATEST_FEATURES, PRICING_FEATURES)
+# Follows the run's tag on recommendations that were brought up to date with new costs.
+REPRICED = "_repriced"
 FILE_RECOMMENDATIONS = replace(
     RECOMMENDATIONS,
     schema=columns(
@@ -109,11 +111,12 @@ def retrain_demand_model(
     return finish("retrain", model, fit=one_row(curve_fit_summary(curves)))
 
 
-def common_tag(store: Store, *tables: Table) -> str | None:
+def common_tag(store: Store, *tables: Table) -> str:
     """The run that wrote all these tables. It fails if one is missing or is from another run."""
+    tags = {}
     for table in tables:
         store.location(table.name)
-    tags = {table.name: store.last_tag(table.name) for table in tables}
+        tags[table.name] = (store.last_tag(table.name) or "").removesuffix(REPRICED)
     if len(set(tags.values())) > 1:
         raise MixedRunError(f"{store.root} holds parts of different runs, {tags}; finish the last")
     return tags[tables[0].name]
@@ -129,19 +132,22 @@ def stored_price_book(store: Store, policy: PricingPolicy = STANDARD_POLICY) ->
     return pricing.price_book(latest, store.read(DEMAND_CURVES))
 
 
-def recommend_prices(
-    store: Store, policy: PricingPolicy = STANDARD_POLICY, tag: str | None = None
-) -> Outcome:
+def recommend_prices(store: Store, policy: PricingPolicy = STANDARD_POLICY) -> Outcome:
     """Price every product with the stored model and replace the stored recommendations."""
+    tag = common_tag(store, *MODEL_TABLES)
     priced = pricing.recommend_prices(stored_price_book(store, policy), policy)
     stored = store.replace(RECOMMENDATIONS, priced, tag)
     return finish("recommend", stored, summary=one_row(reports.recommendation_summary(stored)))
 
 
 def revenue_impact(store: Store) -> Outcome:
-    """Work out what the stored recommendations earn, and replace the stored impact table."""
+    """Work out what the stored recommendations earn, and replace the stored impact table.
+
+    Recommendations from before the last retraining are refused: their demand is on other curves.
+    """
+    tag = common_tag(store, RECOMMENDATIONS, *MODEL_TABLES)
     impact = pricing.revenue_impact(store.read(RECOMMENDATIONS), stored_price_book(store))
-    stored = store.replace(REVENUE_IMPACT, impact, store.last_tag(LATEST_FEATURES.name))
+    stored = store.replace(REVENUE_IMPACT, impact, tag)
     return finish(
         "impact",
         stored,

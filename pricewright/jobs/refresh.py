@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from pricewright.functions.expressions import derive, named
 from pricewright.jobs.outcome import Outcome, finish
-from pricewright.jobs.pricing import stored_price_book
+from pricewright.jobs.pricing import MODEL_TABLES, REPRICED, common_tag, stored_price_book
 from pricewright.operators import changes
 from pricewright.operators.curves import fit_curves
 from pricewright.operators.features import FEATURE_VALUES
@@ -52,7 +52,6 @@ REPRICING_BOOK = Table(
     columns(product_id=STRING, **dict.fromkeys((*FEATURE_VALUES, "a", "b"), DOUBLE)),
     key=("product_id",),
 )
-_REPRICED = "repriced"
 
 # What a refresh of the daily sales keeps: the original lines and headers, every correction so far,
 # and the units that the days touched by the last drop had before it.
@@ -202,11 +201,12 @@ def reprice_after_cost_changes(
     inventory = INVENTORY_COST.conform(inventory)
     if not store.has(RECOMMENDATIONS.name):
         raise FileNotFoundError(f"{store.root} holds no recommendations to bring up to date")
-    if store.last_tag(RECOMMENDATIONS.name) != _REPRICED:
+    tag = common_tag(store, RECOMMENDATIONS, *(MODEL_TABLES if book is None else ())) + REPRICED
+    if store.last_tag(RECOMMENDATIONS.name) != tag:
         store.replace(REPRICING_BOOK, stored_price_book(store, policy) if book is None else book)
     repriced = changes.reprice_changed_costs(store.read(REPRICING_BOOK), inventory, policy)
     repriced = materialize(repriced)
-    store.upsert(RECOMMENDATIONS, repriced, tag=_REPRICED)
+    store.upsert(RECOMMENDATIONS, repriced, tag=tag)
     store.upsert(REPRICING_BOOK, repriced)
     moves = repriced.selectExpr(
         "product_id",

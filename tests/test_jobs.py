@@ -202,6 +202,20 @@ def test_curves_and_features_of_different_retrainings_are_refused(spark, store,
     assert list(Path(store.location(schemas.PRICING_FEATURES.name)).glob("*.csv"))
 
 
+def test_recommendations_from_before_the_last_retraining_are_refused(spark, store, odd_dir):
+    sales, competitors, inventory = read_tables(spark, odd_dir, *CORE_TABLES)
+    pricing.retrain_demand_model(store, sales, competitors, inventory)
+    pricing.recommend_prices(store)
+    refresh.reprice_after_cost_changes(store, inventory)
+    assert pricing.revenue_impact(store).rows.count() == store.read(RECOMMENDATIONS).count()
+
+    pricing.retrain_demand_model(store, sales, competitors, inventory)
+    with pytest.raises(pricing.MixedRunError):
+        pricing.revenue_impact(store)
+    with pytest.raises(pricing.MixedRunError):
+        refresh.reprice_after_cost_changes(store, inventory)
+
+
 def test_curves_recover_the_elasticities_behind_stand_in_demand(spark, store, medium_dir):
     inputs = read_tables(spark, medium_dir, *ORDER_TABLES, *schemas.CATALOG_TABLES)
     outcome = chain.reprice_from_profiles(store, *inputs)
