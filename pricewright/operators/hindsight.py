@@ -14,6 +14,7 @@ from pricewright.operators.curve_search import FLATTEST, STEEPEST, STEPS_PER_UNI
 from pricewright.operators.curves import summarize_prices, with_curves
 from pricewright.operators.pricing import recommend_prices
 from pricewright.operators.sales import dated_sales, dedupe_daily, sales_series
+from pricewright.plans.slices import Slices
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 
 # The half-width of a 95% interval, in standard errors.
@@ -58,7 +59,7 @@ def price_change_outcomes(sales: DataFrame, curves: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_confidence(sales: DataFrame, priced: DataFrame) -> DataFrame:
+def recommendation_confidence(sales: DataFrame | Slices, priced: DataFrame) -> DataFrame:
     """An interval around each elasticity, and whether it lies wholly on the decision's side of -1.
 
     The standard error is that of the curve linearized at its fit. There is none for a fallback, for

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.jobs import backfill
-from pricewright.operators import hindsight
+from pricewright.operators import hindsight, pricing
 from pricewright.operators.curves import fit_demand_curves
-from pricewright.queries.shared import fresh_recommendations
+from pricewright.operators.sales import sales_series
 from pricewright.schemas import CORE_TABLES, SALES_HISTORY
 from pricewright.sources.inputs import read_table, read_tables
 from pricewright.sources.store import Store
@@ -25,5 +25,7 @@ def price_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which recommended moves rest on an elasticity that is clearly on one side of -1."""
-    sales = read_table(spark, data_dir, SALES_HISTORY)
-    return hindsight.recommendation_confidence(sales, fresh_recommendations(spark, data_dir))
+    sales, competitors, inventory = read_tables(spark, data_dir, *CORE_TABLES)
+    series = sales_series(sales)
+    priced = pricing.recommend_prices(pricing.current_price_book(series, competitors, inventory))
+    return hindsight.recommendation_confidence(series, priced)
