@@ -32,7 +32,7 @@ def price_book(snapshot: DataFrame, curves: DataFrame) -> DataFrame:
     return snapshot.join(curves.selectExpr("product_id", *CURVE), "product_id", "left")
 
 
-def _latest_prices_and_summary(sales: DataFrame) -> DataFrame:
+def _latest_prices_and_summary(sales: DataFrame | Slices) -> DataFrame:
     """``latest_prices`` and ``summarize_prices`` together, from one scan and one shuffle."""
     moves = features.with_price_moves(sales_series(sales))
     return features.at_last_move(summarize_prices(moves, ["product_id"], **features.LAST_MOVE))
@@ -51,7 +51,7 @@ def latest_prices_on_curves(sales: DataFrame) -> DataFrame:
 
 
 def current_price_book(
-    sales: DataFrame,
+    sales: DataFrame | Slices,
     competitors: DataFrame,
     inventory: DataFrame,
     policy: PricingPolicy = STANDARD_POLICY,
