@@ -5,12 +5,18 @@ the documents at hand, so a passage that fills a third of the corpus is sent onc
 windows. The rest is shuffled into buckets of hashes, packed at about ten bytes a window, and
 counted there. The repeated windows of a document then merge into maximal intervals.
 
-A window is known by a 64-bit hash together with its bucket, which a second hash picks. Buckets grow
-in number with the corpus, so the chance of mistaking a window stays near 1e-13 at any size.
+Buckets grow in number with the corpus. Where there are too many for one chunk to fill a packet for
+each, windows reach them in several passes: a coarse bucket is gathered in lots of bounded size, and
+each lot settles its own repeats and deals the rest into finer buckets.
+
+A window is known by a 64-bit hash together with its first bucket, which a second hash picks. The
+chance of mistaking it for another stays below 1e-9 up to 100 TB of text.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +31,8 @@ from pricewright.llm.corpus import flat_map, rows_of, texts
 from pricewright.plans.staging import shuffle_partitions
 
 WINDOW_WORDS = 50
+# A chunk that is dealt into this many packets still has 64 windows for each.
+MAX_FAN_OUT = 8192
 
 # Odd multipliers of the two rolling hashes, which are taken modulo 2**64.
 _IDENTITY_BASE = 0x9E3779B97F4A7C15
@@ -44,21 +52,24 @@ _RESULT = (
 )
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """Cut each word in a run of ``window`` words that a document with a smaller id also has.
 
     Returns ``doc_id``, the remaining ``text`` with its own white space, ``n_words``, ``n_removed``
     and the ``removed`` intervals of word positions (from 0, end exclusive). Windows are judged on
-    the input, and a passage that repeats only within one document stays.
+    the input, and a passage that repeats only within one document stays. ``max_fan_out`` bounds the
+    buckets that one pass deals into; it decides the number of passes and never the result.
 
     A null text is empty, a text shorter than the window stays whole, and a row without an id is
     left out. Rows that share an id are one document: each comes back, without the positions that
     are repeated in any of them. Other columns are ignored; an empty table gives no rows.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
+    if window < 1 or max_fan_out < 2:
+        raise ValueError("a window needs at least one word, and a pass at least two buckets")
     corpus = texts(docs).withColumn("text", F.col("text").cast("binary"))
-    marked = corpus.join(_repeated_windows(corpus, window), "doc_id", "left")
+    marked = corpus.join(_repeated_windows(corpus, window, max_fan_out), "doc_id", "left")
     kept = flat_map(marked, partial(_cut, window=window), _RESULT)
     return kept.withColumn("text", F.col("text").cast("string"))
 
@@ -72,18 +83,21 @@ def rolling_hashes(tokens: np.ndarray, window: int, base: int) -> np.ndarray:
     return (sums[window:] - sums[:-window]) * powers[window - 1 :]
 
 
-def _repeated_windows(corpus: DataFrame, window: int) -> DataFrame:
+def _repeated_windows(corpus: DataFrame, window: int, max_fan_out: int) -> DataFrame:
     """Per document, the ``starts`` of at least one occurrence of each window it has to give up."""
     text_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(
         _BUCKETS_PER_PARTITION * shuffle_partitions(corpus.sparkSession),
         text_bytes // _BUCKET_TEXT_BYTES,
     )
-    deal = partial(_deal_windows, window=window, buckets=buckets)
+    passes = next(n for n in count(1) if max_fan_out**n >= buckets)
+    fan_out = math.ceil(buckets ** (1 / passes))
+    deal = partial(_deal_windows, window=window, buckets=fan_out)
+    dealt = corpus.mapInArrow(deal, from_arrow_schema(_PACKETS_OR_REPEATS))
+    for done in range(1, passes):
+        dealt = _into_finer_buckets(dealt, fan_out, done, passes)
     return (
-        corpus.mapInArrow(deal, from_arrow_schema(_PACKETS_OR_REPEATS))
-        # Repeats that are settled already ride along, which saves hashing the corpus twice.
-        .withColumn("bucket", F.expr(f"coalesce(bucket, pmod(xxhash64(doc_id), {buckets}))"))
+        _with_repeats_placed(dealt, fan_out**passes)
         .groupBy("bucket")
         .applyInArrow(_count_bucket, from_arrow_schema(_OCCURRENCES))
         .groupBy("doc_id")
@@ -91,6 +105,23 @@ def _repeated_windows(corpus: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _into_finer_buckets(dealt: DataFrame, fan_out: int, done: int, passes: int) -> DataFrame:
+    """One more pass after those ``done``, in lots of about the size of a final bucket."""
+
+    def deal(rows: pa.Table) -> pa.Table:
+        return _deal_lot(rows, fan_out, digit=done - 1)
+
+    lot = F.expr(f"pmod(xxhash64(bucket, doc_id, hashes, places), {fan_out ** (passes - done)})")
+    lots = _with_repeats_placed(dealt, fan_out**done).withColumn("lot", lot)
+    return lots.groupBy("bucket", "lot").applyInArrow(deal, dealt.schema)
+
+
+def _with_repeats_placed(dealt: DataFrame, buckets: int) -> DataFrame:
+    """Repeats that are settled already ride along, which saves hashing the corpus twice."""
+    placed = F.expr(f"coalesce(bucket, pmod(xxhash64(doc_id), {buckets}))")
+    return dealt.withColumn("bucket", placed)
+
+
 def _tokens(text: bytes) -> np.ndarray:
     words = text.split()
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
@@ -113,7 +144,7 @@ def _deal_windows(
 
 
 def _deal_chunk(chunk: list[tuple[int, np.ndarray]], window: int, buckets: int) -> pa.Table:
-    """The first occurrence of each window, packed by bucket, and the repeats within the chunk."""
+    """Hash the windows of some documents' tokens, and deal them into their first buckets."""
     ids, token_lists = zip(*sorted(chunk, key=lambda document: document[0]), strict=True)
     lengths = np.array([len(tokens) for tokens in token_lists])
     counts = lengths - window + 1
@@ -123,11 +154,36 @@ def _deal_chunk(chunk: list[tuple[int, np.ndarray]], window: int, buckets: int)
 
     tokens = np.concatenate(token_lists)
     hashes = rolling_hashes(tokens, window, _IDENTITY_BASE)[inside]
+    targets = _high_bits(rolling_hashes(tokens, window, _BUCKET_BASE)[inside]) % buckets
+    return _deal(hashes, doc_ids, starts, targets)
+
+
+def _deal_lot(rows: pa.Table, fan_out: int, digit: int) -> pa.Table:
+    """Deal some packets of one bucket into finer ones, by one more ``digit`` of the hashes."""
+    tables = [_PACKETS.empty_table(), rows.select(_REPEATS.names).drop_null()]
+    packets = rows.select(_PACKETS.names).drop_null()
+    if packets.num_rows:
+        hashes, doc_ids, starts = _unpack(packets)
+        finer = _high_bits(hashes) // fan_out**digit % fan_out
+        targets = packets["bucket"][0].as_py() * fan_out + finer
+        order = np.lexsort((starts, doc_ids))
+        tables.append(_deal(hashes[order], doc_ids[order], starts[order], targets[order]))
+    return pa.concat_tables(tables, promote_options="default")
+
+
+def _high_bits(hashes: np.ndarray) -> np.ndarray:
+    """The low bits of a hash modulo a power of two are poorly mixed."""
+    return hashes >> 24
+
+
+def _deal(
+    hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, targets: np.ndarray
+) -> pa.Table:
+    """Of windows in order of their ids, the first occurrences packed by bucket, and the repeats."""
     _, firsts, groups = np.unique(hashes, return_index=True, return_inverse=True)
     later = doc_ids > doc_ids[firsts][groups]
 
-    # The low bits of a hash modulo a power of two are poorly mixed.
-    bucket_of = (rolling_hashes(tokens, window, _BUCKET_BASE)[inside[firsts]] >> 24) % buckets
+    bucket_of = targets[firsts]
     order = np.lexsort((firsts, bucket_of))
     used, begins = np.unique(bucket_of[order], return_index=True)
     members = np.split(firsts[order], begins[1:])
@@ -154,6 +210,12 @@ def _unpack_places(packed: bytes) -> np.ndarray:
     return numbers
 
 
+def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes, document ids and starts of all windows in some packets."""
+    hashes = np.frombuffer(b"".join(packets["hashes"].to_pylist()), np.uint64)
+    return hashes, *np.concatenate(list(map(_unpack_places, packets["places"].to_pylist()))).T
+
+
 def _count_bucket(rows: pa.Table) -> pa.Table:
     """The occurrences in one bucket whose hash also occurs in a document with a smaller id."""
     ids, lists = rows.select(_REPEATS.names).drop_null().combine_chunks().columns
@@ -162,8 +224,7 @@ def _count_bucket(rows: pa.Table) -> pa.Table:
     packets = rows.select(_PACKETS.names).drop_null()
     if not packets.num_rows:
         return settled
-    hashes = np.frombuffer(b"".join(packets["hashes"].to_pylist()), np.uint64)
-    doc_ids, starts = np.concatenate(list(map(_unpack_places, packets["places"].to_pylist()))).T
+    hashes, doc_ids, starts = _unpack(packets)
     distinct, groups = np.unique(hashes, return_inverse=True)
     owners = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(owners, groups, doc_ids)

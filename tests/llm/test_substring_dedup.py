@@ -7,7 +7,7 @@ import pytest
 from pricewright.llm import queries
 from pricewright.llm.substring_dedup import remove_repeated_passages, rolling_hashes
 from tests.llm.corpora import corpus, given_texts, prose, with_clashing_columns
-from tests.support import by_key, values
+from tests.support import by_key, physical_plan, values
 
 
 def kept_words(texts: dict, window: int) -> dict[int, list[bytes]]:
@@ -48,6 +48,17 @@ def test_agrees_with_brute_force_on_a_tiny_vocabulary(spark, window, partitions)
     assert kept == kept_words(texts, window)
 
 
+@pytest.mark.parametrize(("max_fan_out", "passes"), [(6, 2), (4, 3)])
+def test_several_passes_find_the_same_repeats(spark, max_fan_out, passes):
+    draw = random.Random(passes)
+    texts = {n: " ".join(draw.choices("abcdefgh", k=draw.randint(0, 80))) for n in range(-50, 50)}
+    texts |= {n: f"{texts[n]} a passage that many documents share" for n in range(-50, 50, 3)}
+    result = remove_repeated_passages(corpus(spark, texts.items()).repartition(9), 4, max_fan_out)
+    assert physical_plan(result).count("FlatMapGroupsInArrow") == passes
+    kept = {row.doc_id: row.text.encode().split() for row in result.collect()}
+    assert kept == kept_words(texts, 4)
+
+
 def test_the_given_corpus_agrees_with_brute_force(spark, medium_dir):
     rows = by_key(queries.repeated_passages(spark, medium_dir), "doc_id")
     expected = kept_words(given_texts(spark, medium_dir), 50)
