@@ -15,21 +15,20 @@ from pricewright.llm.corpus import texts
 from pricewright.plans.joins import lookup, prefilter
 from pricewright.plans.staging import Stage, materialize, staging_area
 
-# A run of digits, letters a to z and anything beyond ASCII.
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of ASCII letters, digits and anything beyond ASCII.
+_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _CANDIDATE = ["phrase_id", "doc_id", "origin"]
 
 
 def terms(text: Column | str) -> Column:
     """The words of a text as they are indexed: A to Z lower-cased, ASCII punctuation dropped."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_TERM), 0)
+    return F.transform(_words(text), _term)
 
 
 def postings(docs: DataFrame) -> DataFrame:
     """``term``, ``doc_id`` and ``position``, from 0, of every word. Store it before a search."""
-    listed = texts(docs).select("doc_id", F.posexplode(terms("text")).alias("position", "term"))
-    return listed.select("term", "doc_id", "position")
+    listed = texts(docs).select("doc_id", F.posexplode(_words("text")).alias("position", "word"))
+    return listed.select(_term(F.col("word")).alias("term"), "doc_id", "position")
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -53,6 +52,19 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         return materialize(_complete_matches(found, slop))
 
 
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+
+
+def _term(word: Column) -> Column:
+    """Lower-case just A to Z. ``translate`` is slow, so it gets only the words that may need it."""
+    return (
+        F.when(F.lower(word) == word, word)
+        .when(F.octet_length(word) == F.length(word), F.lower(word))
+        .otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
+    )
+
+
 def _by_rarity(index: DataFrame, phrases: DataFrame, stage: Stage) -> DataFrame:
     """Each ``term`` of each phrase with its ``offset``, ranked by the length of its list."""
     wanted = phrases.selectExpr(

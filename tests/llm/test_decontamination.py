@@ -6,7 +6,7 @@ import pytest
 
 from pricewright.llm import queries
 from pricewright.llm.decontamination import ContaminationRule, contamination, drop_contaminated
-from pricewright.llm.phrase_index import find_phrases, postings
+from pricewright.llm.phrase_index import find_phrases, postings, terms
 from pricewright.plans.joins import BROADCAST_SETTING
 from tests.llm.corpora import corpus, given_texts, table, with_clashing_columns
 from tests.support import settings, values
@@ -28,6 +28,14 @@ def shortest_match(words: list[str], start: int, phrase: list[str]) -> int | Non
     return end
 
 
+def test_only_a_to_z_are_lower_cased_and_only_ascii_parts_words(spark):
+    around_ascii = " ".join(f"A{chr(point)}b" for point in range(0x100))
+    text = f"ÉCOLE École İI ΣΟΦΟΣ Straße X😀Y \U0010ffffZ {around_ascii}"
+    docs = corpus(spark, [text])
+    assert values(postings(docs).orderBy("position"), "term") == plain_terms(text)
+    assert docs.select(terms("text")).first()[0] == plain_terms(text)
+
+
 @pytest.mark.parametrize(("slop", "broadcast_bytes"), [(0, "1000000"), (2, "0")])
 def test_phrase_and_proximity_matches_agree_with_brute_force(spark, slop, broadcast_bytes):
     draw = random.Random(slop)
