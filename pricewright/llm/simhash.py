@@ -106,7 +106,9 @@ def close_pairs(
     midway = f"a.steps - b.steps IN (0, 1) AND {manhattan} = a.steps + b.steps"
     verified = f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}"
     condition = F.expr(f"a.cell = b.cell AND a.node < b.node AND {midway} AND {verified}")
-    return left.join(right, condition).selectExpr("a.node AS left", "b.node AS right").distinct()
+    # Spark takes the cells to be as few as the points, and would broadcast millions of them.
+    pairs = left.join(right.hint("merge"), condition)
+    return pairs.selectExpr("a.node AS left", "b.node AS right").distinct()
 
 
 def _sign(doc_id: int, text: bytes, shingle_words: int) -> Iterator[tuple[int, int]]:

@@ -14,7 +14,7 @@ from pricewright.llm.simhash import (
 )
 from pricewright.plans.joins import BROADCAST_SETTING
 from tests.llm.corpora import corpus, given_texts, prose, table, with_clashing_columns
-from tests.support import settings, values
+from tests.support import physical_plan, settings, values
 
 
 def plain_simhash(text: str) -> int:
@@ -55,6 +55,14 @@ def test_the_grid_finds_exactly_the_close_pairs(spark, distance, segment_bits):
     assert sorted(values(found)) == sorted(plain_pairs(fingerprints, distance))
 
 
+def test_the_cells_of_a_small_file_of_points_are_not_broadcast(spark, tmp_path):
+    path = str(tmp_path / "points")
+    spark.range(100).selectExpr("id AS node", "xxhash64(id) AS fingerprint").write.parquet(path)
+    pairs = close_pairs(spark.read.parquet(path))
+    assert values(pairs) == []
+    assert "Broadcast" not in physical_plan(pairs)
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_components_of_a_chain_a_star_and_a_random_graph(spark, broadcast_bytes):
     draw = random.Random(3)
