@@ -65,7 +65,7 @@ def near_duplicate_groups(
     members = materialize(signed.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint")))
     points = materialize(members.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(close_pairs(points, max_distance, segment_bits))
-    groups = points.join(components, "node", "left").selectExpr(
+    groups = points.join(components.hint("merge"), "node", "left").selectExpr(
         "fingerprint", "coalesce(component, node) AS component_id"
     )
     grouped = salted_join(members, groups, "fingerprint", spread_by="doc_id")

@@ -81,6 +81,12 @@ def test_the_given_corpus_agrees_with_brute_force(spark, medium_dir):
     assert sorted(values(queries.simhash_groups(spark, medium_dir))) == expected
 
 
+def test_documents_get_their_groups_without_a_broadcast(spark):
+    groups = near_duplicate_groups(corpus(spark, [(1, "a b c"), (2, "A B C"), (3, "d e f")]))
+    assert sorted((doc, group) for doc, _, group in values(groups)) == [(1, 1), (2, 1), (3, 3)]
+    assert "Broadcast" not in physical_plan(groups)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(4), 200_000)
     rows = [(5, None), (4, ""), (6, " "), (7, long), (7, long), (8, f"{long} more"), (None, "x")]
