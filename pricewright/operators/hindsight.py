@@ -115,6 +115,8 @@ def recommendations_as_of(
 
     All runs share one scan and one shuffle of the sales. A row's price move depends only on earlier
     rows, so it is found once; the row is then counted towards every later run within its task.
+    So the number of tasks follows the rows times the runs. Curves are fitted before the joins,
+    which then carry a few numbers for each product and run instead of its price summary.
     """
     listed = ", ".join(f"DATE '{day}'" for day in run_dates)
 
@@ -123,11 +125,13 @@ def recommendations_as_of(
         return derive(rows, run_date=runs).where(f"run_date >= {day}")
 
     run = ["product_id", "run_date"]
-    moves = in_later_runs(features.with_price_moves(sales_series(sales)), "sale_date")
-    latest = features.at_last_move(summarize_prices(moves, run, **features.LAST_MOVE))
-    observed = in_later_runs(competitors, "date(recorded_at)")
+    series = sales_series(sales, growth=len(run_dates))
+    moves = in_later_runs(features.with_price_moves(series), "sale_date")
+    latest = with_curves(features.at_last_move(summarize_prices(moves, run, **features.LAST_MOVE)))
+    panel = Slices(competitors, "product_id", ["intel_id"], growth=len(run_dates))
+    observed = in_later_runs(panel.partitioned(panel.rows), "date(recorded_at)")
     market = observed.groupBy(*run).agg(*named(competitor_price=money_mean("competitor_price")))
     latest = features.with_market_price(
         latest, market, lookup=lambda rows, _: rows.join(market, run, "left")
     )
-    return recommend_prices(with_curves(features.with_cost(latest, inventory, policy)), policy)
+    return recommend_prices(features.with_cost(latest, inventory, policy), policy)
