@@ -101,7 +101,7 @@ def retrain_demand_model(
 
     def store_features() -> DataFrame:
         rows = features.pricing_features(series, competitors, inventory, policy)
-        return store.replace(PRICING_FEATURES, rows, tag)
+        return store.replace(PRICING_FEATURES, rows, tag, expected_rows=series.row_count)
 
     curves, feature_rows = concurrently(store.spark, store_curves, store_features)
     coverage = feature_rows.groupBy("product_id").agg(
