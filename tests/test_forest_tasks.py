@@ -30,3 +30,7 @@ def assert_trains_in_small_tasks(spark, query, folder):
 
 def test_the_forecast_trains_in_small_tasks(spark, odd_dir):
     assert_trains_in_small_tasks(spark, forecast.forest_demand_forecast, odd_dir)
+
+
+def test_the_price_search_trains_in_small_tasks(spark, odd_dir):
+    assert_trains_in_small_tasks(spark, forecast.forest_price_search, odd_dir)
