@@ -34,3 +34,7 @@ def test_the_forecast_trains_in_small_tasks(spark, odd_dir):
 
 def test_the_price_search_trains_in_small_tasks(spark, odd_dir):
     assert_trains_in_small_tasks(spark, forecast.forest_price_search, odd_dir)
+
+
+def test_the_feature_ranking_trains_in_small_tasks(spark, odd_dir):
+    assert_trains_in_small_tasks(spark, forecast.forest_feature_importance, odd_dir)
