@@ -17,6 +17,7 @@ from pricewright.operators.features import FEATURE_VALUES
 from pricewright.operators.orders import attach_order_date
 from pricewright.operators.raw_feeds import parse_order_lines
 from pricewright.operators.sales import dated_sales, sales_series, split_by_age
+from pricewright.plans.joins import sieve
 from pricewright.plans.staging import concurrently, local_table, materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import (
@@ -99,22 +100,26 @@ def refresh_daily_sales(
     if any(store.last_tag(table.name) != source for table in built):
         _rebuild_daily_sales(store, items, headers, source)
 
-    dated = materialize(_dated(offered, BY_ORDER.near(store.read(ORIGINAL_HEADERS), offered)))
+    orders, _ = sieve(BY_ORDER.near(store.read(ORIGINAL_HEADERS), offered), offered, ["order_id"])
+    dated = materialize(_dated(offered, orders))
     drop_no = store.read(CORRECTION_LEDGER).selectExpr("zeroifnull(max(drop_no)) + 1").first()[0]
     store.append(CORRECTION_LEDGER, derive(dated, drop_no=f"{drop_no}L"), drop)
     lines, ledger = (BY_DAY.near(store.read(t), dated) for t in (ORIGINAL_LINES, CORRECTION_LEDGER))
-    touched = materialize(changes.corrected_days(lines, ledger, offered).where("is_touched"))
+    touched = materialize(changes.touched_days(lines, ledger, offered))
 
     key = list(DAILY_SALES.key)
     if store.last_tag(UNITS_BEFORE.name) != f"{source}_{drop}":
-        stored = BY_DAY.near(store.read(STORED_DAYS), touched)
+        nearby = BY_DAY.near(store.read(STORED_DAYS, sparse_changes=True), touched)
+        stored, _ = sieve(nearby, touched, key)
         before = touched.join(stored.selectExpr(*key, "units_sold AS units_before"), key, "left")
         store.replace(UNITS_BEFORE, before, f"{source}_{drop}")
     touched = BY_DAY.place(touched)
     store.upsert(STORED_DAYS, touched.where("lines > 0"), touched.where("lines = 0"), source)
 
     history = derive(store.read(UNITS_BEFORE), is_touched="true")
-    refreshed = store.read(STORED_DAYS).join(history, key, "left")
+    candidates, untouched = sieve(store.read(STORED_DAYS, sparse_changes=True), history, key)
+    refreshed = candidates.join(history, key, "left")
+    refreshed = refreshed.unionByName(untouched, allowMissingColumns=True)
     previous = "if(is_touched, units_before, units_sold) AS previous_units"
     return finish("refresh daily sales", refreshed.selectExpr(*DAILY_SALES.columns, previous))
 

@@ -6,6 +6,7 @@ from pricewright.functions.expressions import derive, named
 from pricewright.operators.features import with_cost
 from pricewright.operators.orders import DAILY_FIGURES
 from pricewright.operators.pricing import recommend_prices
+from pricewright.plans.joins import sieve
 from pricewright.plans.staging import materialize
 from pricewright.policy import STANDARD_POLICY, PricingPolicy
 from pricewright.schemas import INVENTORY_COST, ORDER_ITEMS
@@ -68,6 +69,14 @@ def corrected_days(lines: DataFrame, corrections: DataFrame, offered: DataFrame)
     )
 
 
+def touched_days(lines: DataFrame, corrections: DataFrame, offered: DataFrame) -> DataFrame:
+    """The ``corrected_days`` that are touched, without shuffling the lines of the other days."""
+    versions = lines.select(*_LINE, *_DAY).union(corrections.select(*_LINE, *_DAY))
+    candidates, _ = sieve(versions, offered, _LINE)
+    on_their_days, _ = sieve(lines, materialize(candidates.select(*_DAY)), _DAY)
+    return corrected_days(on_their_days, corrections, offered).where("is_touched")
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """A ledger: each product's latest inventory update, by the time of the change and then by id.
 
