@@ -38,12 +38,14 @@ def merge_order_lines(items: DataFrame, corrections: DataFrame) -> DataFrame:
     """The order lines after ``latest_corrections``, each with its ``origin``.
 
     A correction replaces all stored copies of its line by one row, or is added if there is none.
+    Only the lines that may have a correction are shuffled.
     """
-    replaced = items.join(corrections, _LINE, "left_semi").groupBy(*_LINE).count()
+    candidates, untouched = sieve(items, corrections, _LINE)
+    replaced = candidates.join(corrections, _LINE, "left_semi").groupBy(*_LINE).count()
     applied = corrections.join(replaced, _LINE, "left").selectExpr(
         *ORDER_ITEMS.columns, "if(count IS NULL, 'inserted', 'updated') AS origin"
     )
-    kept = items.join(corrections, _LINE, "left_anti")
+    kept = candidates.join(corrections, _LINE, "left_anti").unionByName(untouched)
     return kept.selectExpr(*ORDER_ITEMS.columns, "'kept' AS origin").unionByName(applied)
 
 

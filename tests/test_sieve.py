@@ -67,3 +67,12 @@ def test_sparse_changes_are_applied_without_shuffling_the_table(store, lines):
     rows, shuffled = rows_and_shuffled(store.read(DAILY_SALES, sparse_changes=True))
     assert_same_rows(rows, values(store.read(DAILY_SALES)))
     assert len(rows) == LINES - 4 and 0 < shuffled < LINES / 4
+
+
+def test_a_merge_shuffles_only_the_lines_that_may_be_corrected(lines):
+    offered = lines.where("int(order_id) % 100 = 0")
+    corrections = derive(offered, order_item_id="order_item_id + 1", price="99D")
+    merged, shuffled = rows_and_shuffled(changes.merge_order_lines(lines, corrections))
+    origins = [row[-1] for row in merged]
+    assert list(map(origins.count, ("kept", "updated", "inserted"))) == [LINES - 100, 100, 100]
+    assert 0 < shuffled < LINES / 4
