@@ -38,3 +38,15 @@ def test_the_price_search_trains_in_small_tasks(spark, odd_dir):
 
 def test_the_feature_ranking_trains_in_small_tasks(spark, odd_dir):
     assert_trains_in_small_tasks(spark, forecast.forest_feature_importance, odd_dir)
+
+
+@pytest.fixture
+def mostly_empty_splits(spark):
+    """Write two files of one row group each, and cut them into many splits when they are read."""
+    layout = {"spark.sql.shuffle.partitions": "2", "spark.sql.files.maxPartitionBytes": "1k"}
+    with settings(spark, layout):
+        yield
+
+
+def test_empty_splits_do_not_enlarge_the_price_search_tasks(spark, odd_dir, mostly_empty_splits):
+    assert_trains_in_small_tasks(spark, forecast.forest_price_search, odd_dir)
