@@ -50,3 +50,7 @@ def mostly_empty_splits(spark):
 
 def test_empty_splits_do_not_enlarge_the_price_search_tasks(spark, odd_dir, mostly_empty_splits):
     assert_trains_in_small_tasks(spark, forecast.forest_price_search, odd_dir)
+
+
+def test_empty_splits_do_not_enlarge_the_feature_ranking_tasks(spark, odd_dir, mostly_empty_splits):
+    assert_trains_in_small_tasks(spark, forecast.forest_feature_importance, odd_dir)
